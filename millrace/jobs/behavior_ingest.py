@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from millrace.sinks.hourly_table import DEFAULT_TARGET_FILE_BYTES, Hour, HourlyT
 from millrace.sinks.keyed_tables import RollupTable
 from millrace.sources.feeds import RECORD_ORDER, TOPIC_RECORDS, Source, as_feed, topic_stream
 from millrace.sources.formats import BEHAVIOR
+from millrace.storage import work_folder
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run
 
@@ -38,6 +40,12 @@ def behavior_table(
     return HourlyTable(spark, name, location, columns, target_file_bytes)
 
 
+def temporary_table(spark: SparkSession, columns: str = COLUMNS) -> HourlyTable:
+    """An hourly table with a name and a shared location that nothing else uses."""
+    name = f"behavior_hourly_{uuid4().hex}"
+    return behavior_table(spark, name, work_folder(spark, "table").path, columns)
+
+
 def ingest_behavior(
     spark: SparkSession,
     source: Source,

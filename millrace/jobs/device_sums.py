@@ -12,6 +12,7 @@ from millrace.operators.expiring import DEFAULT_TTL, match_sums
 from millrace.operators.timers import watermark_timers
 from millrace.operators.transforms import connect, with_route
 from millrace.operators.watermarks import Watermark, with_joint_watermark
+from millrace.session import concurrently
 from millrace.sinks.folders import append_routed, append_rows
 from millrace.sinks.keyed_tables import RollupTable
 from millrace.sources.feeds import Source, line_stream
@@ -47,14 +48,20 @@ def match_device_sums(
     """
     table = timer_table(spark, timers)
 
+    def write_sums(readings: DataFrame, batch: Batch) -> None:
+        sums = match_sums(readings, ["device"], _ORDER, "ms", ttl, batch)
+        result = sums.select("side", "line_id", "device", "ms", "own_sum", "other_sum")
+        append_routed(with_route(result, F.col("other_sum").isNull()), main, side, batch.tag)
+
     def step(batch: Batch) -> None:
         parsed = connect(left=batch["left"], right=batch["right"])
         append_rows(READING.refused(parsed).drop("side_rank"), quarantine, batch.tag)
         readings = READING.accepted(parsed)
-        sums = match_sums(readings, ["device"], _ORDER, "ms", ttl, batch)
-        result = sums.select("side", "line_id", "device", "ms", "own_sum", "other_sum")
-        append_routed(with_route(result, F.col("other_sum").isNull()), main, side, batch.tag)
-        table.add(left_timers(readings, batch, disorder, timer_delay), batch.tag)
+        concurrently(
+            spark,
+            lambda: write_sums(readings, batch),
+            lambda: table.add(left_timers(readings, batch, disorder, timer_delay), batch.tag),
+        )
 
     run_batches(reading_streams(spark, left, right), step, run, aligned=True)
 

@@ -11,6 +11,7 @@ from millrace.sinks.folders import append_rows
 from millrace.sources.changelog import messages
 from millrace.sources.feeds import Source, change_stream, line_stream
 from millrace.sources.formats import FACT
+from millrace.storage import saved
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run
 from millrace.streaming.state import BOUNDED, State
@@ -41,7 +42,7 @@ def enrich_facts(
     def step(batch: Batch) -> None:
         append_rows(FACT.refused(batch["facts"]), quarantine, batch.tag)
         arrivals = _connected(FACT.accepted(batch["facts"]), messages(batch["users"], batch))
-        append_rows(_emissions(arrivals, ttl, batch), output, batch.tag)
+        append_rows(_emissions(batch.cache(arrivals), ttl, batch), output, batch.tag)
 
     run_batches(inputs, step, run, aligned=True)
 
@@ -52,7 +53,7 @@ def fact_outcomes(facts: DataFrame, users: DataFrame, ttl: timedelta = DEFAULT_T
     It was ``matched`` on arrival, ``answered`` by ``n_answers`` later messages, ``replaced`` by
     the next fact while it waited, or ``lost`` when its wait ran out.
     """
-    arrivals = _connected(FACT.valid(facts), messages(users)).drop("name")
+    arrivals = saved(_connected(FACT.valid(facts), messages(users)).drop("name"))
     matched = match_slots(arrivals, ["id"], _ORDER, ["cause_id"], ttl)
     # Each arrival reports on itself if it is a fact, and on the waiting fact that it touched.
     reports = matched.selectExpr(

@@ -15,8 +15,8 @@ from millrace.streaming.runs import Run, parquet_writer, run_writers
 
 # The header that names the record from which a published one was made.
 SOURCE_HEADER = "source_id"
+ORDER_LINE_JSON = {"orderId": "order_id", "orderTime": "order_time", "goodId": "good_id"}
 
-_PAYLOAD_FIELDS = {"orderId": "order_id", "orderTime": "order_time", "goodId": "good_id"}
 _ARCHIVE_SCHEMA = (
     "record_id bigint, order_id bigint, order_time bigint, good_id bigint, "
     "order_second timestamp, dt string, tim string"
@@ -36,7 +36,7 @@ def publish_orders(
     def step(batch: Batch) -> None:
         append_rows(ORDER_LINE.refused(batch.rows), quarantine, batch.tag)
         valid = ORDER_LINE.accepted(batch.rows)
-        topic.publish(json_records(valid, "order_id", _PAYLOAD_FIELDS, headers), batch.tag)
+        topic.publish(json_records(valid, "order_id", ORDER_LINE_JSON, headers), batch.tag)
 
     run_batches(parsed_order_lines(topic_stream(spark, source)), step, run)
 

@@ -91,7 +91,7 @@ def backfill_windows(records: DataFrame, windows: EventTimeWindows) -> DataFrame
     """All windows with their late lines; ``live_state`` says what the live job made of each."""
     verdict = "CASE n_late WHEN 0 THEN 'complete' WHEN n_rows THEN 'missing' ELSE 'short' END"
     return (
-        windows.assign(order_lines(records), RECORD_ORDER)
+        windows.assign(saved(order_lines(records)), RECORD_ORDER)
         .groupBy("order_id", "window_start")
         .agg(_good_ids(), F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
         .withColumn("live_state", F.expr(verdict))
@@ -104,7 +104,7 @@ def losses_by_delay(
     """How many lines and windows each watermark delay would lose, from one pass for all."""
     # A line is dropped under every delay that does not exceed how long its window was overdue.
     overdue = elapsed("window_end", "watermark_met", MILLISECOND)
-    lines = order_windows(size, timedelta(0)).assign(order_lines(records), RECORD_ORDER)
+    lines = order_windows(size, timedelta(0)).assign(saved(order_lines(records)), RECORD_ORDER)
     dropped = {f"_dropped{i}": delay // MILLISECOND for i, delay in enumerate(delays)}
     groups = (
         lines.withColumn("overdue_ms", overdue)

@@ -1,6 +1,8 @@
 """Products of the user change log: its messages, a replica, a history and an audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import local_instant
@@ -23,6 +25,7 @@ from millrace.sources.changelog import (
 )
 from millrace.sources.feeds import USER_CHANGES, Source, as_feed, change_stream
 from millrace.sources.formats import BEHAVIOR, SHOP_ZONE
+from millrace.storage import saved
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run
 
@@ -84,7 +87,7 @@ def read_replica(spark: SparkSession, location: str) -> DataFrame:
 
 def name_history(changes: DataFrame) -> DataFrame:
     """Which name each id had when: an add opens a version and the id's next message closes it."""
-    sent = messages(changes).where("id IS NOT NULL")
+    sent = saved(messages(changes).where("id IS NOT NULL"))
     timeline = Timeline.of(sent, ["id"], MESSAGE_ORDER)
     versions = timeline.scan(version=total(F.expr("int(diff > 0)")), valid_to=upcoming("arrived_at"))
     return versions.rows.where("diff > 0").selectExpr(
@@ -99,8 +102,9 @@ def write_name_history(spark: SparkSession, source: Source, output: str) -> None
 
 def with_user_at_arrival(behavior: DataFrame, changes: DataFrame) -> DataFrame:
     """Each decodable behaviour record with what was known of its user when it arrived."""
-    records = BEHAVIOR.decode(behavior).select("record_id", "id", "arrived_at")
-    known = as_of_join(records, messages(changes), ["id"], ["arrived_at"], ["change_id", "diff"])
+    records = saved(BEHAVIOR.decode(behavior).select("record_id", "id", "arrived_at"))
+    sent = saved(messages(changes))
+    known = as_of_join(records, sent, ["id"], ["arrived_at"], ["change_id", "diff"])
     return known.selectExpr(
         "record_id",
         "id",
@@ -112,7 +116,7 @@ def with_user_at_arrival(behavior: DataFrame, changes: DataFrame) -> DataFrame:
 
 def audit_changes(changes: DataFrame) -> DataFrame:
     """The changes that would corrupt a retract stream, with a row per ``problem``."""
-    unique = first_deliveries(changes)
+    unique = saved(first_deliveries(changes.drop("changed_local")))
     lacks = {
         "missing_old_row": F.col("op").isin(*RETRACTING_OPS) & F.col("old_row").isNull(),
         "missing_new_row": F.col("op").isin(*ADDING_OPS) & F.col("new_row").isNull(),
@@ -146,6 +150,6 @@ def _replica(spark: SparkSession, location: str) -> RollupTable:
     return balance_table(spark, location, "id bigint, name string, diff bigint")
 
 
-def _problems(rows: DataFrame, checks: dict) -> DataFrame:
+def _problems(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     found = F.array_compact(F.array(*(F.when(check, name) for name, check in checks.items())))
     return rows.select("change_id", F.explode(found).alias("problem"), "op")

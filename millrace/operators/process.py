@@ -14,6 +14,7 @@ from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -105,10 +106,10 @@ def process_keyed(
     schema = StructType([*(rows.schema[key] for key in keys), *output, *memory]).toNullable()
     arrow_schema = to_arrow_schema(schema)
     fields = [*keys, *(name for name in rows.columns if name not in keys)]
-    horizon = math.inf if state.final else state.clock
+    horizon = math.inf if state.final else -math.inf if state.clock is None else state.clock
 
     def run_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = _run_keys(_records(batches), fields, len(keys), len(output), logic, horizon)
+        results = _run_keys(_records(batches, len(keys)), len(output), logic, horizon)
         while chunk := list(islice(results, _ROWS_PER_ARROW_BATCH)):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 
@@ -123,41 +124,44 @@ def process_keyed(
     return processed.where("_timers IS NULL").select(*keys, *output.names)
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _records(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[tuple]:
+    """Each row as ``(key, named row, stored state, stored timers)``."""
     for batch in batches:
-        columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in batch)
-        yield from zip(*(values.to_pylist() for values in columns))
+        *columns, states, timers = map(_python_values, batch.columns)
+        as_row = namedtuple("Row", batch.column_names[:-2], rename=True)
+        yield from zip(zip(*columns[:n_keys]), map(as_row, *columns), states, timers)
+
+
+def _python_values(column: pa.Array) -> list:
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.int64())
+    # The way through NumPy is many times faster, where it keeps the values as they are.
+    if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 def _run_keys(
-    records: Iterator[tuple],
-    fields: Sequence[str],
-    n_keys: int,
-    n_outputs: int,
-    logic: KeyedLogic,
-    horizon: float | None,
+    records: Iterator[tuple], n_outputs: int, logic: KeyedLogic, horizon: float
 ) -> Iterator[tuple]:
     """Yield each key's emitted rows, then a row with what it still remembers."""
-    as_row = namedtuple("Row", fields)._make
-
-    def drain(context: KeyContext) -> list[tuple]:
-        emitted, context.emitted = context.emitted, []
-        return [(*context.key, *values, None, None) for values in emitted]
-
-    for key, group in groupby(records, key=lambda record: record[:n_keys]):
+    no_output, no_memory = (None,) * n_outputs, (None, None)
+    for key, group in groupby(records, key=itemgetter(0)):
         context = KeyContext(key)
-        for *values, stored_state, stored_timers in group:
+        emitted = context.emitted
+        for _, row, stored_state, stored_timers in group:
             if stored_timers is not None:
                 context.state, context.timers = stored_state, stored_timers
                 continue
-            row = as_row(values)
             context.fire_timers(logic, row.arrived_at)
             context.now = row.arrived_at
             logic.on_row(row, context)
-            if context.emitted:
-                yield from drain(context)
-        if horizon is not None:
-            context.fire_timers(logic, horizon)
-        yield from drain(context)
+            while emitted:
+                yield key + emitted.pop() + no_memory
+        context.fire_timers(logic, horizon)
+        while emitted:
+            yield key + emitted.pop() + no_memory
         if context.state is not None or context.timers:
-            yield (*key, *[None] * n_outputs, context.state, context.timers)
+            yield key + no_output + (context.state, context.timers)

@@ -21,8 +21,10 @@ DEFAULT_MIN_PIECE_ROWS = 25_000
 
 SALT = "salt"
 
-_PIECES_PER_TASK = 2
-_SAMPLES_PER_PIECE = 16
+# Pieces are hashed to tasks, so several small ones per task even out the load.
+_PIECES_PER_TASK = 8
+_ENOUGH_PIECES = 4096
+_SAMPLES_PER_PIECE = 8
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -32,14 +34,16 @@ def key_hash(keys: Sequence[str]) -> Column:
 def hot_key_cuts(
     rows: DataFrame, keys: Sequence[str], position: Sequence[Column] = ()
 ) -> list[tuple[int, ...]]:
-    """Points ``(key hash, *position)`` that cut each hot key into pieces of about half a task.
+    """Points ``(key hash, *position)`` that cut each hot key into pieces that fit a task.
 
     The points come from one pass that keeps a uniform sample. Its size follows from the
     session's parallelism, never from the data. Results do not depend on where the cuts fall.
     Without keys the whole table is one key, which is always cut.
     """
     spark = rows.sparkSession
-    sample_size = parallelism(spark) * _PIECES_PER_TASK * _SAMPLES_PER_PIECE
+    tasks = parallelism(spark)
+    pieces = max(tasks, min(tasks * _PIECES_PER_TASK, _ENOUGH_PIECES))
+    sample_size = pieces * _SAMPLES_PER_PIECE
     parts = {f"_part{i}": part for i, part in enumerate([key_hash(keys), *position])}
     strata = (
         rows.withColumns({"_draw": F.rand(seed=1), **parts})
@@ -50,9 +54,10 @@ def hot_key_cuts(
     if not strata:
         return []
 
-    rows_per_sample = sum(stratum[1] for stratum in strata) / len(strata)
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS))) if keys else 0
-    stride = max(_SAMPLES_PER_PIECE, math.ceil(min_rows / rows_per_sample))
+    n_rows = sum(stratum[1] for stratum in strata)
+    min_rows = int(spark.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
+    min_share = min_rows / n_rows if keys else min(min_rows / n_rows, 1 / tasks)
+    stride = max(_SAMPLES_PER_PIECE, math.ceil(min_share * len(strata)))
     sample = sorted(tuple(stratum[2:]) for stratum in strata)
     by_key = (list(points) for _, points in groupby(sample, key=itemgetter(0)))
     return [cut for points in by_key for cut in points[stride::stride]]

@@ -72,7 +72,10 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Order rows by integer or timestamp columns, nulls first. Null keys are equal."""
+        """Order rows by integer or timestamp columns, nulls first. Null keys are equal.
+
+        The rows are read more than once, so cache or save those that are costly to compute.
+        """
         position = [_as_number(rows, name) for name in order]
         cuts = hot_key_cuts(rows, keys, position)
         pieces = _with_piece(rows, F.array(key_hash(keys), *position), cuts)

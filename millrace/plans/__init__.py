@@ -9,17 +9,35 @@ Where SQL can state a query's result, a ``.sql`` file of the same name does so f
 an independent check. Those files build on the decoded feeds in ``feeds.sql``.
 """
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
 
+from pyspark.sql import DataFrame
 
-def expected_sql(query: str) -> str:
-    """The DuckDB statement for a query, over views that are named like the archive's tables."""
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    areas = [area.name for area in iter_modules(__path__) if area.ispkg]
+    modules = [import_module(f"{__name__}.{area}.queries") for area in areas]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def expected_sql(query: str) -> str | None:
+    """A query's DuckDB statement, if it has one, over views named like the archive's tables."""
     plans = files(__name__)
     statements = (area / f"{query}.sql" for area in plans.iterdir() if area.is_dir())
     for statement in statements:
         if statement.is_file():
             return over_decoded_feeds(statement.read_text("utf-8"))
-    raise LookupError(f"no SQL states the result of {query}")
+    return None
 
 
 def over_decoded_feeds(statement: str) -> str:

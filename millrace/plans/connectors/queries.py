@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from millrace.frames import union_all
 from millrace.functions.headers import header_map, header_text
 from millrace.functions.times import DAY, MILLISECOND, floored, instant, shifted
-from millrace.jobs import order_exports, order_windows, user_changes
+from millrace.jobs import order_exports, order_windows, topic_relay, user_changes
 from millrace.sinks.files import write_csv
-from millrace.sinks.topics import FolderTopic
+from millrace.sinks.topics import FolderTopic, KafkaTopic
 from millrace.sources.archive import Replay, read_table
 from millrace.sources.feeds import topic_stream
 from millrace.sources.files import read_csv
 from millrace.sources.formats import BEHAVIOR, ORDER_RECORD
-from millrace.sources.topics import FromLatest
+from millrace.sources.topics import FromLatest, KafkaFeed
 from millrace.storage import work_folder
 
+BROKERS = "spark.millrace.brokers"
+
 _BEHAVIOR_CSV = "record_id bigint, name string, id bigint, aptime string, rowtime timestamp"
 
 
@@ -84,8 +86,27 @@ def publish_orders_to_topic(spark: SparkSession, archive: str, batches: int = 1)
     order_exports.publish_orders(
         spark, replay["order_feed"], topic, replay.path("quarantine"), replay.run
     )
-    source_id = header_text("headers", order_exports.SOURCE_HEADER).cast("bigint")
-    return topic.published(spark).select(source_id.alias("source_id"), "record_key", "payload")
+    return _with_source_id(topic.published(spark))
+
+
+def live_topic_read_and_publish(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
+    """The clean records relayed from all three topics to their ``<topic>_clean`` counterparts.
+
+    If the session setting ``spark.millrace.brokers`` names Kafka brokers, the topics are read
+    from and published to them. Otherwise the archive and folders stand in for the brokers.
+    """
+    replay = Replay(spark, archive, *topic_relay.TOPICS, batches=batches)
+    brokers = spark.conf.get(BROKERS, None)
+    sources, targets = {}, {}
+    for name in topic_relay.TOPICS:
+        clean = f"{name}_clean"
+        sources[name] = KafkaFeed(brokers, name) if brokers else replay[name]
+        targets[name] = KafkaTopic(brokers, clean) if brokers else FolderTopic(replay.path(clean))
+    topic_relay.relay_topics(spark, sources, targets, replay.run)
+    return union_all(
+        _with_source_id(topic.published(spark)).select(F.lit(name).alias("topic"), "*")
+        for name, topic in targets.items()
+    )
 
 
 def named_order_windows_to_topic(spark: SparkSession, archive: str) -> DataFrame:
@@ -116,3 +137,8 @@ def labelled_text_output(spark: SparkSession, archive: str, batches: int = 1) ->
         spark, replay["user_info"], "users", replay.path("text"), replay.path("index"), replay.run
     )
     return replay.read("index")
+
+
+def _with_source_id(records: DataFrame) -> DataFrame:
+    source_id = header_text("headers", order_exports.SOURCE_HEADER).cast("bigint")
+    return records.select(source_id.alias("source_id"), "record_key", "payload")

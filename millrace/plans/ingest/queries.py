@@ -1,7 +1,6 @@
 """Queries on the hourly behaviour table."""
 
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +13,14 @@ from millrace.plans.drills import InterruptOnce
 from millrace.sinks.hourly_table import HourlyTable
 from millrace.sources.archive import Replay, archived, read_table
 from millrace.sources.formats import BEHAVIOR
-from millrace.storage import work_folder
 
 _HOUR = ["dt", "tim"]
 
 
-def new_behavior_table(spark: SparkSession, columns: str = job.COLUMNS) -> HourlyTable:
-    """An hourly table with a name and a location that nothing else uses."""
-    name = f"behavior_hourly_{uuid4().hex}"
-    return job.behavior_table(spark, name, work_folder(spark, "table").path, columns)
-
-
 def ingest_behavior_hourly(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """Every ingested row with its hour, and whether the watermark has committed that hour."""
     replay = Replay(spark, archive, "user_behavior", batches=batches)
-    table = new_behavior_table(spark)
+    table = job.temporary_table(spark)
     job.ingest_behavior(spark, replay["user_behavior"], table, replay.open_run)
     return (
         table.stored()
@@ -41,7 +33,7 @@ def ingest_resume_after_stop(spark: SparkSession, archive: str, batches: int = 3
     """Rows per hour after an ingest that is interrupted, resumed, and started once more."""
     replay = Replay(spark, archive, "user_behavior", batches=batches)
     source, run = replay["user_behavior"], replay.open_run
-    table = new_behavior_table(spark)
+    table = job.temporary_table(spark)
     interrupt = InterruptOnce(run.batches)
     try:
         job.ingest_behavior(spark, source, table, replace(run, after_batch=interrupt))
@@ -60,7 +52,7 @@ def ingest_resume_after_stop(spark: SparkSession, archive: str, batches: int = 3
 def ingest_without_sender_retries(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """The ingested rows when a record's copies within a minute of each other count once."""
     replay = Replay(spark, archive, "user_behavior", batches=batches)
-    table = new_behavior_table(spark, f"record_id bigint, {job.COLUMNS}")
+    table = job.temporary_table(spark, f"record_id bigint, {job.COLUMNS}")
     job.ingest_behavior(spark, replay["user_behavior"], table, replay.run, retry_window=MINUTE)
     return table.stored()
 
@@ -69,7 +61,7 @@ def partition_late_recommit(spark: SparkSession, archive: str, batches: int = 2)
     """The records that an ingest added to an hour after that hour was complete."""
     replay = Replay(spark, archive, "user_behavior", batches=batches)
     late = replay.path("late")
-    table = new_behavior_table(spark)
+    table = job.temporary_table(spark)
     job.ingest_behavior(spark, replay["user_behavior"], table, replay.run, late_output=late)
     return replay.read("late")
 
@@ -84,7 +76,7 @@ def partition_commit_log(spark: SparkSession, archive: str, batches: int = 1) ->
 def partition_publish(spark: SparkSession, archive: str) -> DataFrame:
     """Store all hours and publish the complete ones; then compare files, catalog and markers."""
     records = BEHAVIOR.decode(read_table(spark, archive, "user_behavior"))
-    table = new_behavior_table(spark)
+    table = job.temporary_table(spark)
     table.create_if_absent()
     hours = table.append(records, "rowtime", "backfill")
     table.publish(job.complete_hours(hours, Watermark("rowtime", job.DISORDER).advance(records)))
@@ -113,6 +105,6 @@ def hourly_table_range_read(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _rebuilt_table(spark: SparkSession, archive: str) -> HourlyTable:
-    table = new_behavior_table(spark)
+    table = job.temporary_table(spark)
     job.rebuild_behavior_table(spark, archived(archive, "user_behavior"), table, replace=True)
     return table

@@ -1,9 +1,12 @@
 """Queries over keyed state."""
 
+from datetime import timedelta
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MINUTE, period_number, shifted
+from millrace.functions.times import MINUTE, SECOND, period_number, shifted
 from millrace.jobs import device_sums, fact_enrichment, word_match
 from millrace.operators.expiring import value_lifetimes
 from millrace.operators.process import process_keyed
@@ -15,6 +18,7 @@ from millrace.sources.archive import Replay, read_table
 from millrace.sources.feeds import LINE_ORDER, RECORD_ORDER
 from millrace.sources.formats import BEHAVIOR, FACT, LINK, order_records, words
 from millrace.streaming.batches import Batch
+from millrace.streaming.runs import Run
 
 _WORD_FEEDS = ("left_words", "right_words")
 
@@ -42,6 +46,34 @@ def word_count_match_stream(spark: SparkSession, archive: str, batches: int = 1)
     return read_routed(spark, main, side).drop("printed")
 
 
+def wall_clock_expiry_and_timers(
+    spark: SparkSession, archive: str, span: timedelta = 2 * SECOND
+) -> DataFrame:
+    """The timers that a live word match fires on the real clock, after its input falls silent.
+
+    Sums expire and timers fire after ``span``, in place of the job's minute, so that the run is
+    short. It stops once the timers of all left tokens have been reported.
+    """
+    replay = Replay(spark, archive, *_WORD_FEEDS)
+    n_tokens = words(read_table(spark, archive, "left_words")).count()
+    all_fired = Event()
+
+    def check_timers(_batch: int) -> None:
+        if replay.read("timers").agg(F.zeroifnull(F.sum("n_rows"))).first()[0] >= n_tokens:
+            all_fired.set()
+
+    run = Run(
+        replay.run.checkpoint,
+        every=span,
+        wall_clock=True,
+        after_batch=check_timers,
+        until=all_fired.is_set,
+    )
+    outputs = map(replay.path, ("main", "side", "timers"))
+    word_match.match_words(spark, *replay.sources, *outputs, run, ttl=span, timer_delay=span)
+    return replay.read("timers").withColumnRenamed("n_rows", "n_tokens")
+
+
 def word_match_true_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Each token with its word's recent occurrences on both sides."""
     return word_match.match_occurrences(*(read_table(spark, archive, name) for name in _WORD_FEEDS))

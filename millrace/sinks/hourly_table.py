@@ -11,7 +11,8 @@ A table has one writer at a time.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, batched
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ DEFAULT_TARGET_FILE_BYTES = 128 * 1024
 MARKER = "_SUCCESS"
 
 _PARTITIONS_PER_STATEMENT = 500
+_CONCURRENT_REQUESTS = 8
 # Opening files costs more than filling small ones, so small hours are written side by side too.
 _WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -82,7 +84,7 @@ class HourlyTable:
             f"CREATE TABLE {self.name} ({self._schema}) USING parquet "
             f"PARTITIONED BY (dt, tim) LOCATION {_quoted(self._root)}"
         )
-        self._register([hour for hour in self.hours() if self._marker(hour).exists()])
+        self._register([hour for hour, marked in self._marked().items() if marked])
 
     def recreate(self) -> None:
         """Drop the table with its rows and partitions, if it exists, and create it empty."""
@@ -107,18 +109,18 @@ class HourlyTable:
             with fallback_settings(rows.sparkSession, _WRITE_IN_PARALLEL):
                 _write_hours(placed.hint("rebalance", "dt", "tim"), target)
 
+        def move_in(hour: Hour) -> None:
+            source, target = incoming / hour.folder, self._files(hour)
+            self._own(target.create_folder())
+            for name in source.names():
+                (source / name).move_to(target / name)
+
         incoming = self._root / "_incoming" / tag
         if receipt := incoming.create_once(write):
             if self._last_receipt:
                 self._last_receipt.remove()
             self._last_receipt = receipt
-        hours = _hours_under(incoming)
-        for hour in hours:
-            source, target = incoming / hour.folder, self._files(hour)
-            self._own(target.create_folder())
-            for name in source.names():
-                (source / name).move_to(target / name)
-        return hours
+        return list(_for_each(_hours_under(incoming), move_in))
 
     def commit(self, hours: Sequence[Hour]) -> None:
         """Compact, register and mark hours. An hour may be committed any number of times."""
@@ -127,30 +129,29 @@ class HourlyTable:
             self.publish(hours)
 
     def compact(self, hours: Sequence[Hour]) -> None:
-        """Merge the files of those hours whose average file is below half the target size.
+        """Merge the files of those hours that have more than the target size calls for.
 
-        An hour that is already compact is not rewritten for the sake of a few late rows.
+        A published hour may have twice as many, so that it is not rewritten for each late row.
         """
-        before = {hour: self._files(hour) for hour in hours}
+        registered = self.registered().intersection(hours)
+        before = self._folders(hours)
         wanted = {}
-        for hour, folder in before.items():
-            n_files, n_bytes = folder.size()
-            if n_files > 1 + 2 * n_bytes / self._target_file_bytes:
-                wanted[hour] = math.ceil(n_bytes / self._target_file_bytes)
+        for hour, (n_files, n_bytes) in _for_each(hours, lambda it: before[it].size()).items():
+            share = n_bytes / self._target_file_bytes
+            if n_files > (1 + 2 * share if hour in registered else math.ceil(share)):
+                wanted[hour] = math.ceil(share)
         if wanted:
             self._write_next_generation(wanted)
-        for hour in self.registered().intersection(hours):
-            # Also completes a compaction that was interrupted just before this step.
-            if not (files := self._files(hour)).path.endswith("generation=0"):
-                self._spark.sql(f"ALTER TABLE {self.name} {hour.spec} SET LOCATION {_quoted(files)}")
-        for hour in wanted:
-            self._remove_if_own(before[hour])
+        # This also completes a compaction that was interrupted just before this step.
+        for hour, folder in self._folders(registered).items():
+            if _value(folder.path) != "0":
+                self._alter(f"{hour.spec} SET LOCATION {_quoted(folder)}")
+        _for_each(wanted, lambda hour: self._remove_if_own(before[hour]))
 
     def publish(self, hours: Sequence[Hour]) -> None:
         """Register hours in the catalog, and only then write their success markers."""
         self._register(hours)
-        for hour in hours:
-            self._marker(hour).write_text("")
+        _for_each(hours, lambda hour: self._marker(hour).write_text(""))
 
     def hours(self) -> list[Hour]:
         """All hours that hold rows, published or pending."""
@@ -164,23 +165,23 @@ class HourlyTable:
     def publication(self) -> DataFrame:
         """Per stored hour: is it ``registered`` in the catalog, and ``has_marker``?"""
         registered = self.registered()
-        found = [(*hour, hour in registered, self._marker(hour).exists()) for hour in self.hours()]
+        found = [(*hour, hour in registered, marked) for hour, marked in self._marked().items()]
         schema = "dt string, tim string, registered boolean, has_marker boolean"
         return local_frame(self._spark, found, schema)
 
     def file_sizes(self) -> DataFrame:
         """Per stored hour, its data files: ``n_files`` and ``n_bytes``."""
-        found = [(*hour, *self._files(hour).size()) for hour in self.hours()]
+        found = _for_each(self.hours(), lambda hour: (*hour, *self._files(hour).size())).values()
         schema = "dt string, tim string, n_files bigint, n_bytes bigint"
         return local_frame(self._spark, found, schema)
 
     def stored(self, hours: Iterable[Hour] | None = None) -> DataFrame:
         """The rows in the files of some or all hours, including pending ones."""
-        folders = [self._files(hour).path for hour in (self.hours() if hours is None else hours)]
+        folders = self._folders(self.hours() if hours is None else hours).values()
         if not folders:
             return local_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._root.path)
-        return reader.parquet(*folders).select(*self._columns)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self._columns)
 
     def visible(self) -> DataFrame:
         """What a reader of the catalog table gets."""
@@ -219,18 +220,30 @@ class HourlyTable:
             .repartitionById(n_tasks, F.expr(file))
             .select(*self._columns)
         )
+
+        def move_in(hour: Hour) -> None:
+            generation = _following(self._root / hour.folder, "generation")
+            self._own(generation.create_once((scratch / "rows" / hour.folder).move_to))
+
         with (self._root / "_compacting").scratch() as scratch:
             _write_hours(rows, scratch / "rows")
-            for hour in _hours_under(scratch / "rows"):
-                generation = _following(self._root / hour.folder, "generation")
-                self._own(generation.create_once((scratch / "rows" / hour.folder).move_to))
+            _for_each(_hours_under(scratch / "rows"), move_in)
 
     def _register(self, hours: Sequence[Hour]) -> None:
-        for some in batched(hours, _PARTITIONS_PER_STATEMENT):
-            specs = " ".join(f"{hour.spec} LOCATION {_quoted(self._files(hour))}" for hour in some)
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        specs = [f"{hour.spec} LOCATION {_quoted(it)}" for hour, it in self._folders(hours).items()]
+        for some in batched(specs, _PARTITIONS_PER_STATEMENT):
+            self._alter(f"ADD IF NOT EXISTS {' '.join(some)}")
         self._spark.catalog.refreshTable(self.name)
 
+    def _alter(self, change: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _folders(self, hours: Iterable[Hour]) -> dict[Hour, Location]:
+        return _for_each(hours, self._files)
+
+    def _marked(self) -> dict[Hour, bool]:
+        return _for_each(self.hours(), lambda hour: self._marker(hour).exists())
+
     def _files(self, hour: Hour) -> Location:
         return _newest(self._root / hour.folder, "generation")
 
@@ -246,6 +259,13 @@ class HourlyTable:
             created.remove()
 
 
+def _for_each[T](hours: Iterable[Hour], request: Callable[[Hour], T]) -> dict[Hour, T]:
+    """Make one file system request per hour, several at a time since each mostly waits."""
+    listed = list(hours)
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as threads:
+        return dict(zip(listed, threads.map(request, listed), strict=True))
+
+
 def _write_hours(rows: DataFrame, target: Location) -> None:
     rows.write.partitionBy("dt", "tim").parquet(target.path)
 

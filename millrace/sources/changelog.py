@@ -1,12 +1,9 @@
 """A database's change log as add and retract messages."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from millrace.frames import struct_type
-from millrace.sources.feeds import TOPIC_RECORDS, Feed
 from millrace.streaming.state import BOUNDED, State
 
 # A change's retract (-1) comes before its add (+1).
@@ -61,32 +58,20 @@ def messages(changes: DataFrame, state: State = BOUNDED) -> DataFrame:
     return to_messages(first_deliveries(changes.drop("changed_local"), state)).drop("op")
 
 
-@dataclass(frozen=True)
-class JsonChangeFeed:
-    """A change log that comes through a topic, one JSON event per record.
+def decode_change_events(records: DataFrame, row_type: DataType) -> DataFrame:
+    """A change log from topic records that hold one JSON event each.
 
     An event has the log position ``seq``, ``op``, the rows ``before`` and ``after``, and may
-    have the database's clock as ``changed_local``. Records without a position are skipped.
+    have the database's clock as ``changed_local``. Records that are no event are skipped.
     """
-
-    topic: Feed
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._decode(self.topic.read(spark, TOPIC_RECORDS), schema)
-
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._decode(self.topic.stream(spark, TOPIC_RECORDS), schema)
-
-    @staticmethod
-    def _decode(records: DataFrame, schema: str) -> DataFrame:
-        row = struct_type(schema)["new_row"].dataType.simpleString()
-        event = f"seq bigint, op string, before {row}, after {row}, changed_local string"
-        events = records.select("arrived_at", F.inline(F.array(F.from_json("payload", event))))
-        return events.where("seq IS NOT NULL AND op IS NOT NULL").selectExpr(
-            "seq AS change_id",
-            "arrived_at",
-            "op",
-            "before AS old_row",
-            "after AS new_row",
-            "changed_local",
-        )
+    row = row_type.simpleString()
+    event = f"seq bigint, op string, before {row}, after {row}, changed_local string"
+    events = records.select("arrived_at", F.inline(F.array(F.from_json("payload", event))))
+    return events.where("seq IS NOT NULL AND op IS NOT NULL").selectExpr(
+        "seq AS change_id",
+        "arrived_at",
+        "op",
+        "before AS old_row",
+        "after AS new_row",
+        "changed_local",
+    )

@@ -28,7 +28,7 @@ class JsonFormat:
     A text field gives a string's content or another value's JSON text. An integer field gives
     a JSON integer or a string that holds one, and otherwise null. Of a repeated field the last
     counts. List the fields in the order in which senders write them: such payloads are cut
-    apart directly, which is several times faster than parsing them.
+    apart directly, which takes about half the time of parsing them.
     """
 
     fields: Mapping[str, Field]
@@ -36,33 +36,28 @@ class JsonFormat:
 
     def parse(self, records: DataFrame) -> DataFrame:
         """Add a column per field, and ``decodable``: is the payload one well-formed object?"""
-        payload = F.col(self.source)
-        texts = F.when(payload.rlike(self._plain_layout()), self._cut(payload))
-        parsed = computed_once(records, "_texts", texts.otherwise(self._parsed(payload)))
+        payload, is_plain = F.col(self.source), F.col("_plain")
+        sorted_out = records.withColumn("_plain", payload.rlike(self._plain_layout()))
+        listed = sorted_out.withColumn("_list", F.when(~is_plain, self._parsed_in_list(payload)))
+        texts = F.when(is_plain, self._cut(payload)).otherwise(_sole_object("_list"))
+        parsed = computed_once(listed, "_texts", texts)
         columns = {"decodable": F.col("_texts").isNotNull()}
         for name, kind in self.fields.items():
             text = F.col("_texts")[name]
             columns[name] = text if kind is Field.TEXT else integer(text)
-        return parsed.withColumns(columns).drop("_texts")
+        return parsed.withColumns(columns).drop("_plain", "_list", "_texts")
 
     def decode(self, records: DataFrame) -> DataFrame:
         """The decodable records, with a column per field."""
         return self.parse(records).where("decodable").drop("decodable")
 
-    def _parsed(self, payload: Column) -> Column:
+    def _parsed_in_list(self, payload: Column) -> Column:
         # from_json ignores whatever follows the first value. Inside a list that must end with
         # a marker, such a remainder is a syntax error or displaces the marker.
         wrapped = F.concat(F.lit('{"_items":['), payload, F.lit(',{"_marker":""}]}'))
         fields = ", ".join(f"`{name}` string" for name in [*self.fields, "_marker"])
         schema = f"_items array<struct<{fields}>>, _malformed string"
-
-        def sole_object(document: Column) -> Column:
-            items = document["_items"]
-            marked = (F.array_size(items) == 2) & F.get(items, 1)["_marker"].isNotNull()
-            well_formed = document["_malformed"].isNull() & marked
-            return F.when(well_formed, F.get(items, 0).dropFields("_marker"))
-
-        return F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), sole_object)[0]
+        return F.from_json(wrapped, schema, _STANDARD_JSON)
 
     def _plain_layout(self) -> str:
         members = [
@@ -80,3 +75,11 @@ class JsonFormat:
             rest = F.substring_index(payload, f'"{name}":{quote}', -1)
             texts.append(F.substring_index(rest, closing, 1).alias(name))
         return F.struct(*texts)
+
+
+def _sole_object(parsed: str) -> Column:
+    well_formed = (
+        f"{parsed}._malformed IS NULL AND array_size({parsed}._items) = 2 "
+        f"AND get({parsed}._items, 1)._marker IS NOT NULL"
+    )
+    return F.expr(f"if({well_formed}, get({parsed}._items, 0), NULL)").dropFields("_marker")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import struct_type
 from millrace.functions.headers import HEADERS_TYPE
+from millrace.sources.changelog import decode_change_events
 from millrace.sources.feeds import Feed
 from millrace.storage import Location
 
@@ -18,7 +19,7 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """A Kafka topic, as topic records or as lines. Needs Spark's Kafka connector.
+    """A Kafka topic, as topic records, lines or a change log. Needs Spark's Kafka connector.
 
     ``start`` applies when a stream first attaches; later runs resume from their checkpoint.
     ``options`` go to the connector, for instance ``maxOffsetsPerTrigger``.
@@ -97,4 +98,7 @@ def _from_wire(wire: DataFrame, schema: str) -> DataFrame:
         "payload": text,
         "line": text,
     }
-    return wire.select(*(columns[name].alias(name) for name in struct_type(schema).names))
+    records, wanted = wire.withColumns(columns), struct_type(schema)
+    if "new_row" in wanted.names:
+        records = decode_change_events(records, wanted["new_row"].dataType)
+    return records.select(wanted.names)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import SHUFFLE_PARTITIONS, fallback_settings
+from millrace.session import SHUFFLE_PARTITIONS, fallback_settings, parallelism
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,9 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds():f} seconds")
-    # Stateful queries cannot adapt their partitions as they run, so they get one per core.
-    cores = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    with fallback_settings(spark, _STATE_STORE | cores):
+    # A stateful query keeps its first partitioning for good, so it gets a partition per core.
+    # A cluster may still be growing, and so never gets fewer than Spark's default.
+    context = spark.sparkContext
+    tasks = context.defaultParallelism if context.master.startswith("local") else parallelism(spark)
+    with fallback_settings(spark, _STATE_STORE | {SHUFFLE_PARTITIONS: str(tasks)}):
         return writer.option("checkpointLocation", checkpoint).start()
