@@ -12,6 +12,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one that shows times in UTC."""
+    if running := SparkSession.getActiveSession():
+        return running
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import parallelism
 from millrace.sources.files import CSV_DIALECT
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -14,8 +15,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def add_text_files(lines: DataFrame, folder: str) -> None:
-    """Add column ``line`` to a folder as UTF-8 text files. A line must hold no line break."""
+    """Deal column ``line`` out over new UTF-8 text files. A line must hold no line break."""
     # Readers drop a byte order mark at the start of a file, so one that is data gets doubled.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    lines.select(F.concat_ws("", guard, "line")).write.mode("append").text(folder)
+    files = lines.select("line").repartition(parallelism(lines.sparkSession))
+    files.select(F.concat_ws("", guard, "line")).write.mode("append").text(folder)

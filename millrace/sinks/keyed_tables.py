@@ -58,8 +58,9 @@ class KeyedTable(ABC):
         entries = self.entries(before)
         if entries is None:
             return None
-        keys = wanted.select(*self._keys)
-        return self._merge(join_nulls_equal(entries, keys, self._keys, "left_semi"))
+        if self._keys:
+            entries = join_nulls_equal(entries, wanted.select(self._keys), self._keys, "left_semi")
+        return self._merge(entries)
 
     def _write(self, changes: Callable[[int], DataFrame], tag: str) -> None:
         """Store one row per changed key as the next version, unless the tag is stored."""

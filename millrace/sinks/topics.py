@@ -59,7 +59,8 @@ class KafkaTopic:
 
     brokers: str
     topic: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, records: DataFrame, tag: str) -> None:
         wire = records.selectExpr(
@@ -68,8 +69,8 @@ class KafkaTopic:
             "CAST(headers AS array<struct<key: string, value: binary>>) AS headers",
         )
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic, **self.options}
-        wire.write.format("kafka").mode("append").save(**options)
+        wire.write.format(self.connector).mode("append").save(**options)
 
     def published(self, spark: SparkSession) -> DataFrame:
-        feed = KafkaFeed(self.brokers, self.topic, options=self.options)
+        feed = KafkaFeed(self.brokers, self.topic, options=self.options, connector=self.connector)
         return feed.read(spark, PUBLISHED_RECORDS)

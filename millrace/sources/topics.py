@@ -28,13 +28,15 @@ class KafkaFeed:
     brokers: str
     topic: str
     start: Literal["earliest", "latest"] = "earliest"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return _from_wire(spark.read.format("kafka").load(**self._options("earliest")), schema)
+        reader = spark.read.format(self.connector)
+        return _from_wire(reader.load(**self._options("earliest")), schema)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.format("kafka")
+        reader = spark.readStream.format(self.connector)
         return _from_wire(reader.load(**self._options(self.start)), schema)
 
     def _options(self, start: str) -> dict[str, str]:

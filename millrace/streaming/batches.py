@@ -50,6 +50,8 @@ class Batch(StoredState):
     @cached_property
     def clock(self) -> int | None:
         reached = self.settle_value("newest_arrivals", self._newest_arrivals)
+        if self.final:
+            return max(reached.values(), default=None)
         bounds = []
         if reached.keys() >= self._job.columns.keys():
             bounds.append(min(reached.values()))

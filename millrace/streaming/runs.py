@@ -14,8 +14,11 @@ from millrace.session import SHUFFLE_PARTITIONS, fallback_settings, parallelism
 
 log = logging.getLogger(__name__)
 
-# Join and aggregation state may outgrow the heap, so it lives on disk by default.
-_STATE_STORE = {
+# What a query runs with, unless the session says otherwise.
+_QUERY_SETTINGS = {
+    # Split a join's hot keys even when the aggregate that follows must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join and aggregation state may outgrow the heap, so it lives on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -112,5 +115,5 @@ def _start(
     # A cluster may still be growing, and so never gets fewer than Spark's default.
     context = spark.sparkContext
     tasks = context.defaultParallelism if context.master.startswith("local") else parallelism(spark)
-    with fallback_settings(spark, _STATE_STORE | {SHUFFLE_PARTITIONS: str(tasks)}):
+    with fallback_settings(spark, _QUERY_SETTINGS | {SHUFFLE_PARTITIONS: str(tasks)}):
         return writer.option("checkpointLocation", checkpoint).start()

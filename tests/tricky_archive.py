@@ -16,7 +16,7 @@ from tests.support import START, at
 
 USERS = [1001, 1001, 1001, 2, 3, -4, 123, 2**63 - 1]
 ORDERS = [123, 123, 123, 7, 8, 2, -9, 2**63 - 1]
-NAMES = [None, "", " ", "Kipo", "kipo", "Kipo ", "null", "007", 'a,"b"\\', "x\r\ny", "é", "é"]
+NAMES = [None, "", " ", "Kipo", "kipo", "Kipo ", "null", "007", 'a,"b"\\', "x\r\ny", "é", "e\u0301"]
 WORDS = ["a", "a", "a", "", "A", " a", "b", "😀"]
 READINGS = [None, "", "2024-02-30 10:00:00", "2024-2-28 10:00:00", "2024-02-29 07:59:59"]
 BAD_JSON = [None, "", "null", "42", "[{}]", "{'id':1}", '{"id":1', '{"id":1} x']
