@@ -57,7 +57,9 @@ def user_groups(link_lines: DataFrame) -> DataFrame:
         links.select("user_id")
         .distinct()
         .join(salted_join(components, groups, ["component"]), "user_id", "left")
-        .selectExpr("user_id", "nvl(smallest, user_id) AS group_id", "nvl(members, 1) AS group_size")
+        .selectExpr(
+            "user_id", "nvl(smallest, user_id) AS group_id", "nvl(members, 1) AS group_size"
+        )
     )
 
 

@@ -102,7 +102,8 @@ def compact_table(table: HourlyTable) -> DataFrame:
     before = table.file_sizes().toDF("dt", "tim", "files_before", "bytes_before")
     table.compact(table.hours())
     after = table.file_sizes().selectExpr("dt", "tim", "n_files AS files_after")
-    contents = table.stored().groupBy("dt", "tim").agg(
+    hours = table.stored().groupBy("dt", "tim")
+    contents = hours.agg(
         F.count("*").alias("n_rows"), F.count_distinct(F.struct("name", "id")).alias("n_pairs")
     )
     return contents.join(before, ["dt", "tim"]).join(after, ["dt", "tim"])
@@ -118,6 +119,7 @@ def log_commits(
 ) -> None:
     """Keep a log of the very record at which each hour became complete."""
     log = _commit_log(spark, output)
+    watermark = Watermark("rowtime", disorder)
     records = BEHAVIOR.decode(topic_stream(spark, source)).select(*RECORD_ORDER, "rowtime")
     # Each record sets a timer for the end of its hour. Stepping the watermark back to the last
     # hour's end that it has strictly passed makes that timer fire at the commit.
@@ -127,7 +129,7 @@ def log_commits(
     hour_end = shifted(floored("rowtime", HOUR), HOUR)
 
     def step(batch: Batch) -> None:
-        rows = with_watermarks(batch.rows, RECORD_ORDER, Watermark("rowtime", disorder), state=batch)
+        rows = with_watermarks(batch.rows, RECORD_ORDER, watermark, state=batch)
         commits = watermark_timers(rows.withColumns(passed), [], RECORD_ORDER, hour_end, batch)
         log.add(commits, batch.tag)
 
@@ -139,7 +141,8 @@ def read_commit_log(spark: SparkSession, location: str) -> DataFrame:
     start = shifted("due_at", -HOUR)
     # An hour whose first record is already late commits with that one record.
     covered = F.when(F.col("fired_by").isNotNull(), F.greatest("n_early", F.lit(1)))
-    return _commit_log(spark, location).read().select(
+    hours = _commit_log(spark, location).read()
+    return hours.select(
         *(value.alias(name) for name, value in day_and_hour(start).items()),
         start.alias("partition_time"),
         "n_rows",

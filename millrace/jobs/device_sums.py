@@ -84,7 +84,10 @@ def timer_table(spark: SparkSession, location: str) -> RollupTable:
 
 
 def left_timers(
-    readings: DataFrame, state: State, disorder: timedelta = DISORDER, delay: timedelta = TIMER_DELAY
+    readings: DataFrame,
+    state: State,
+    disorder: timedelta = DISORDER,
+    delay: timedelta = TIMER_DELAY,
 ) -> DataFrame:
     """Changes to the timer table. A timer fires when both inputs' watermarks have reached it."""
     marked = with_joint_watermark(readings, _ORDER, *_watermarks(disorder), state)

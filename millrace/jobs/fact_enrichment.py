@@ -14,7 +14,7 @@ from millrace.sources.formats import FACT
 from millrace.storage import saved
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run
-from millrace.streaming.state import BOUNDED, State
+from millrace.streaming.state import State
 
 _ORDER = ("arrived_at", "side_rank", "cause_id", "diff")
 
@@ -85,14 +85,14 @@ def _connected(facts: DataFrame, user_messages: DataFrame) -> DataFrame:
     )
 
 
-def _emissions(arrivals: DataFrame, ttl: timedelta, state: State = BOUNDED) -> DataFrame:
+def _emissions(arrivals: DataFrame, ttl: timedelta, state: State) -> DataFrame:
     content = ["name", "arrived_at", "diff"]
     return (
         match_slots(arrivals, ["id"], _ORDER, content, ttl, state)
         .where("partner IS NOT NULL")
         .withColumn("sent", F.expr(f"if(side = 'fact', partner, struct({', '.join(content)}))"))
         .selectExpr(
-            "CASE WHEN side = 'fact' THEN side WHEN diff > 0 THEN 'add' ELSE 'retract' END AS cause",
+            "if(side = 'fact', 'fact', if(diff > 0, 'add', 'retract')) AS cause",
             "cause_id",
             "id",
             "sent.name",

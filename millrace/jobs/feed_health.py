@@ -78,7 +78,8 @@ def reconcile_topics(topics: Mapping[str, JsonTopic]) -> DataFrame:
     marks = records.withColumn(
         "own", F.expr("explode(if(topic_offset & 63 = 63, array(true, false), array(true)))")
     )
-    words = marks.groupBy("topic", "topic_partition", F.expr("(topic_offset >> 6) + int(NOT own)")).agg(
+    word = F.expr("(topic_offset >> 6) + int(NOT own)")
+    words = marks.groupBy("topic", "topic_partition", word).agg(
         F.expr("bit_or(if(own, 1L << int(topic_offset & 63), 0L)) AS bits"),
         F.expr("max(bigint(NOT own)) AS neighbour"),
         F.expr("min(topic_offset) AS first_offset"),

@@ -32,7 +32,10 @@ def order_time() -> Column:
     return F.timestamp_millis("order_time")
 
 
-def order_windows(size: timedelta = WINDOW_SIZE, disorder: timedelta = DISORDER) -> EventTimeWindows:
+def order_windows(
+    size: timedelta = WINDOW_SIZE, disorder: timedelta = DISORDER
+) -> EventTimeWindows:
+    """The windows of the live job."""
     return EventTimeWindows(Watermark(order_time(), disorder), size)
 
 
@@ -129,10 +132,9 @@ def losses_by_delay(
 
 def named_windows(lines: DataFrame, orders: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
     """All windows of the raw order lines, with the name their order had before they ended."""
-    counted = with_window(order_lines(lines), order_time(), size).groupBy("order_id", *BOUNDS).count()
-    names = order_records(orders).selectExpr(
-        "order_id", "rowtime AS window_end", "record_id", "order_name"
-    )
+    windowed = with_window(order_lines(lines), order_time(), size)
+    counted = saved(windowed.groupBy("order_id", *BOUNDS).count())
+    names = saved(order_records(orders).withColumnRenamed("rowtime", "window_end"))
     named = as_of_join(counted, names, ["order_id"], ["window_end"], ["record_id"], inclusive=False)
     return named.selectExpr("order_id", "window_start", "match.order_name", "count AS n_rows")
 

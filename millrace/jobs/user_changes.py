@@ -88,8 +88,9 @@ def read_replica(spark: SparkSession, location: str) -> DataFrame:
 def name_history(changes: DataFrame) -> DataFrame:
     """Which name each id had when: an add opens a version and the id's next message closes it."""
     sent = saved(messages(changes).where("id IS NOT NULL"))
-    timeline = Timeline.of(sent, ["id"], MESSAGE_ORDER)
-    versions = timeline.scan(version=total(F.expr("int(diff > 0)")), valid_to=upcoming("arrived_at"))
+    versions = Timeline.of(sent, ["id"], MESSAGE_ORDER).scan(
+        version=total(F.expr("int(diff > 0)")), valid_to=upcoming("arrived_at")
+    )
     return versions.rows.where("diff > 0").selectExpr(
         "change_id", "id", "name", "version", "arrived_at AS valid_from", "valid_to"
     )
@@ -108,7 +109,7 @@ def with_user_at_arrival(behavior: DataFrame, changes: DataFrame) -> DataFrame:
     return known.selectExpr(
         "record_id",
         "id",
-        "CASE match.diff WHEN 1 THEN 'present' WHEN -1 THEN 'removed' ELSE 'unknown' END user_state",
+        "if(match IS NULL, 'unknown', if(match.diff = 1, 'present', 'removed')) AS user_state",
         "if(match.diff = 1, match.name, NULL) AS user_name",
         "match.change_id",
     )

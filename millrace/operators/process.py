@@ -138,7 +138,8 @@ def _python_values(column: pa.Array) -> list:
     if pa.types.is_timestamp(column.type):
         column = column.cast(pa.int64())
     # The way through NumPy is many times faster, where it keeps the values as they are.
-    if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
+    whole_integers = pa.types.is_integer(column.type) and not column.null_count
+    if whole_integers or pa.types.is_string(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()
 

@@ -98,7 +98,8 @@ class Salt:
             return F.lit(1)
         hashes = F.from_json(F.lit(json.dumps(list(self.ways))), "array<bigint>")
         ways = F.from_json(F.lit(json.dumps(list(self.ways.values()))), "array<int>")
-        return F.coalesce(F.map_from_arrays(hashes, ways)[key_hash(self.keys)], F.lit(1))
+        own = key_hash(self.keys)
+        return F.when(own.isin(*self.ways), F.map_from_arrays(hashes, ways)[own]).otherwise(1)
 
 
 def salted_join(

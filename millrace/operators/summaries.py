@@ -48,6 +48,8 @@ class QuantileModel:
 
     Each group's own quantile is pulled towards that of the coarser group above it, the more so
     the fewer rows it has. Unseen and very rare groups get the coarser group's estimate.
+    Quantiles are read from histograms with bins of width ``resolution``, so a group's size does
+    not matter to the task that finishes it.
     """
 
     # Groups below this share of the rows are not kept, which bounds the model's size.
@@ -59,16 +61,19 @@ class QuantileModel:
         features: Sequence[str],
         value: str,
         quantile: float,
+        resolution: float = 0.01,
         prior_rows: int = 30,
     ):
         self._features = list(features)
         self._prior_rows = prior_rows
         depth = len(features) - F.bit_count(F.grouping_id())
+        binned = (F.ceil(F.col(value) / resolution) * resolution).alias("_bin")
+        histogram = training.dropna(subset=value).groupBy(*features, binned).count()
         groups = saved(
-            training.rollup(*features).agg(
+            histogram.rollup(*features).agg(
                 depth.alias("_depth"),
-                F.count(value).alias("_n"),
-                F.percentile_approx(value, quantile).alias("_quantile"),
+                F.sum("count").alias("_n"),
+                F.percentile("_bin", quantile, F.col("count")).alias("_quantile"),
             )
         )
         overall = groups.where("_depth = 0").select("_n", "_quantile").first()

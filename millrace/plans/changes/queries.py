@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs import user_changes, user_directory
+from millrace.jobs import user_changes
+from millrace.jobs.user_directory import apply_user_changes, stored_directory, upsert_behavior
 from millrace.sources.archive import Replay, archived, read_table
 from millrace.storage import work_folder
 
@@ -27,12 +28,12 @@ def user_snapshot_merge(spark: SparkSession, archive: str, batches: int = 1) ->
 
 def behavior_upsert_by_name(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """The user directory after every behaviour record has written its id under its name."""
-    return _directory_after(user_directory.upsert_behavior, spark, archive, "user_behavior", batches)
+    return _directory_after(upsert_behavior, spark, archive, "user_behavior", batches)
 
 
 def user_changes_upsert_by_name(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """The user directory after the change log's inserts, renames and deletes."""
-    return _directory_after(user_directory.apply_user_changes, spark, archive, "user_info", batches)
+    return _directory_after(apply_user_changes, spark, archive, "user_info", batches)
 
 
 def changelog_consistency_audit(spark: SparkSession, archive: str) -> DataFrame:
@@ -59,4 +60,4 @@ def _directory_after(
     target = replay.path("directory")
     initial_rows = read_table(spark, archive, "user_directory")
     job(spark, replay[feed], target, replay.path("quarantine"), replay.run, initial_rows)
-    return user_directory.stored_directory(spark, target).read()
+    return stored_directory(spark, target).read()

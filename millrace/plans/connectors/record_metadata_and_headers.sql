@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT record_id, unnest(headers) AS entry, generate_subscripts(headers, 1) AS place FROM behavior
+    SELECT record_id, unnest(headers) AS entry, generate_subscripts(headers, 1) AS place
+    FROM behavior
 ),
 last_entries AS (
     SELECT record_id, entry.name AS header_name, hex(entry.content) AS header_hex

@@ -1,5 +1,5 @@
 SELECT word, arrived_at + INTERVAL 60 SECOND AS due_at, count(*) AS n_tokens,
-       epoch_us(arrived_at) + 60000000 <= (SELECT max(epoch_us(arrived_at)) FROM left_words) AS fired
+       epoch_us(due_at) <= (SELECT max(epoch_us(arrived_at)) FROM left_words) AS fired
 FROM tokens
 WHERE side = 'left'
 GROUP BY word, arrived_at

@@ -16,7 +16,8 @@ json_records AS (
     SELECT *,
            json_extract_string(object, text_path) AS name,
            json_extract_string(object, '$.aptime') AS aptime,
-           TRY_CAST(regexp_extract(json_extract_string(object, '$.id'), '^[+-]?[0-9]+$') AS BIGINT) AS id
+           json_extract_string(object, '$.id') AS id_text,
+           TRY_CAST(regexp_extract(id_text, '^[+-]?[0-9]+$') AS BIGINT) AS id
     FROM json_objects
 ),
 behavior AS (
@@ -41,7 +42,7 @@ split_lines AS NOT MATERIALIZED (
     SELECT feed, line_id, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
            CASE WHEN regexp_full_match(line, ',+') THEN []
                 ELSE string_split(rtrim(line, ','), ',') END AS pieces,
-           [TRY_CAST(regexp_extract(piece, '^[+-]?[0-9]+$') AS BIGINT) FOR piece IN pieces] AS numbers
+           [TRY_CAST(regexp_extract(p, '^[+-]?[0-9]+$') AS BIGINT) FOR p IN pieces] AS numbers
     FROM raw_lines
 ),
 order_lines AS (
@@ -79,7 +80,8 @@ changes AS (
     SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(arrived_at)) AS arrived_at) FROM user_info
 ),
 messages AS (
-    SELECT change_id, arrived_at, op, changed_local, -1 AS diff, old_row.id AS id, old_row.name AS name
+    SELECT change_id, arrived_at, op, changed_local, -1 AS diff,
+           old_row.id AS id, old_row.name AS name
     FROM changes WHERE op IN ('u', 'd') AND old_row IS NOT NULL
     UNION ALL
     SELECT change_id, arrived_at, op, changed_local, 1, new_row.id, new_row.name

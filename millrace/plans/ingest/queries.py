@@ -42,7 +42,8 @@ def ingest_resume_after_stop(spark: SparkSession, archive: str, batches: int = 3
             raise
     job.ingest_behavior(spark, source, table, run)
     job.ingest_behavior(spark, source, table, run)
-    return table.stored().groupBy(_HOUR).agg(
+    stored = table.stored()
+    return stored.groupBy(_HOUR).agg(
         F.count("*").alias("n_rows"),
         F.count("name").alias("n_named"),
         F.count_distinct("id").alias("n_ids"),
@@ -87,7 +88,8 @@ def partition_publish(spark: SparkSession, archive: str) -> DataFrame:
 
 def hourly_table_rebuild(spark: SparkSession, archive: str) -> DataFrame:
     """A summary of each partition after the table is dropped, recreated and backfilled."""
-    return _rebuilt_table(spark, archive).visible().groupBy(_HOUR).agg(
+    visible = _rebuilt_table(spark, archive).visible()
+    return visible.groupBy(_HOUR).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("name").alias("n_names"),
         F.min("id").alias("min_id"),

@@ -10,7 +10,7 @@ from millrace.operators.joins import interval_join, window_join
 from millrace.operators.skew import Salt
 from millrace.operators.transforms import query_views
 from millrace.operators.windows import cogroup_windows
-from millrace.sources.archive import Replay, read_table
+from millrace.sources.archive import Replay, read_table, read_tables
 from millrace.sources.changelog import messages
 from millrace.sources.formats import FACT, LINK, order_records
 from millrace.streaming.batches import Batch
@@ -26,7 +26,7 @@ _LINKS_WITH_ORDERS = """
 
 def user_order_join_stream(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """What the live join's adds and retracts come to: a row per link, user copy and order."""
-    return repeated(current_rows(_join_messages(spark, archive, batches, full_history=False)))
+    return repeated(current_rows(_join_messages(spark, archive, batches)))
 
 
 def user_order_join_changes(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -36,12 +36,12 @@ def user_order_join_changes(spark: SparkSession, archive: str, batches: int = 1)
 
 def user_order_join_batch(spark: SparkSession, archive: str) -> DataFrame:
     """The join of links, current users and order records in one bounded run."""
-    return user_orders.join_current(*(read_table(spark, archive, name) for name in _THREE_FEEDS))
+    return user_orders.join_current(*read_tables(spark, archive, *_THREE_FEEDS))
 
 
 def unmatched_links(spark: SparkSession, archive: str) -> DataFrame:
     """The links that the join leaves out, and whether their user or their order is missing."""
-    return user_orders.links_left_out(*(read_table(spark, archive, name) for name in _THREE_FEEDS))
+    return user_orders.links_left_out(*read_tables(spark, archive, *_THREE_FEEDS))
 
 
 def orders_per_name_upsert(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -64,10 +64,10 @@ def stream_view_sql(
     history = LINK.valid(read_table(spark, archive, "link_lines"))
     salt = Salt.fit_once(history, ["order_id"], replay.run.checkpoint)
     links = LINK.valid(replay.stream("link_lines")).select("line_id", *LINK.fields)
-    orders = order_records(replay.stream("order_info")).select("record_id", "order_name", "order_id")
+    orders = order_records(replay.stream("order_info")).drop("rowtime", "arrived_at")
     views = {
         "link_stream": (salt.scatter(links), ["line_id", "userId", "orderId", "salt"]),
-        "order_stream": (salt.replicate(orders), ["record_id", "orderName", "id", "salt"]),
+        "order_stream": (salt.replicate(orders), ["record_id", "id", "orderName", "salt"]),
     }
     return replay.appended(query_views(spark, statement, views))
 
@@ -94,9 +94,10 @@ def interval_join_links_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Each link paired with its order's records whose own time is within an hour of it."""
     links = LINK.valid(read_table(spark, archive, "link_lines"))
     orders = order_records(read_table(spark, archive, "order_info")).drop("arrived_at")
-    gap = elapsed("arrived_at", "rowtime", MILLISECOND).alias("gap_ms")
+    times = ("arrived_at", "rowtime")
+    gap = elapsed(*times, MILLISECOND).alias("gap_ms")
     output = ["line_id", "record_id", "user_id", "order_id", "order_name", gap]
-    return interval_join(links, orders, ["order_id"], ("arrived_at", "rowtime"), -HOUR, HOUR, output)
+    return interval_join(links, orders, ["order_id"], times, -HOUR, HOUR, output)
 
 
 def cogroup_facts_and_changes(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -126,10 +127,10 @@ def behavior_with_user_as_of(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
-def _join_messages(spark: SparkSession, archive: str, batches: int, full_history: bool) -> DataFrame:
+def _join_messages(spark: SparkSession, archive: str, batches: int, **options: bool) -> DataFrame:
     replay = Replay(spark, archive, *_THREE_FEEDS, batches=batches)
     outputs = replay.path("messages"), replay.path("quarantine")
-    user_orders.maintain_join(spark, *replay.sources, *outputs, replay.run, full_history=full_history)
+    user_orders.maintain_join(spark, *replay.sources, *outputs, replay.run, **options)
     return replay.read("messages")
 
 

@@ -14,7 +14,7 @@ from millrace.operators.running import running_count
 from millrace.operators.transforms import connect
 from millrace.plans.keyed_state.logic import AwaitOrder, TimedBuffer
 from millrace.sinks.folders import read_routed
-from millrace.sources.archive import Replay, read_table
+from millrace.sources.archive import Replay, read_table, read_tables
 from millrace.sources.feeds import LINE_ORDER, RECORD_ORDER
 from millrace.sources.formats import BEHAVIOR, FACT, LINK, order_records, words
 from millrace.streaming.batches import Batch
@@ -33,9 +33,7 @@ def enrich_facts_stream(spark: SparkSession, archive: str, batches: int = 1) ->
 
 def enrich_facts_replay_outcomes(spark: SparkSession, archive: str) -> DataFrame:
     """Whether the enrichment matched, answered, replaced or lost each fact."""
-    return fact_enrichment.fact_outcomes(
-        read_table(spark, archive, "fact_lines"), read_table(spark, archive, "user_info")
-    )
+    return fact_enrichment.fact_outcomes(*read_tables(spark, archive, "fact_lines", "user_info"))
 
 
 def word_count_match_stream(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -76,12 +74,12 @@ def wall_clock_expiry_and_timers(
 
 def word_match_true_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Each token with its word's recent occurrences on both sides."""
-    return word_match.match_occurrences(*(read_table(spark, archive, name) for name in _WORD_FEEDS))
+    return word_match.match_occurrences(*read_tables(spark, archive, *_WORD_FEEDS))
 
 
 def word_match_rates_hourly(spark: SparkSession, archive: str) -> DataFrame:
     """How much of each side's hourly traffic finds its word on the other side."""
-    return word_match.hourly_match_rates(*(read_table(spark, archive, name) for name in _WORD_FEEDS))
+    return word_match.hourly_match_rates(*read_tables(spark, archive, *_WORD_FEEDS))
 
 
 def word_totals_upsert(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -106,8 +104,8 @@ def running_word_count(spark: SparkSession, archive: str, batches: int = 1) -> D
 def keyed_sum_match_stream(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """Each device reading with its device's live sums and the output that it went to."""
     replay = Replay(spark, archive, "left_times", "right_times", batches=batches)
-    main, side, timers, quarantine = map(replay.path, ("main", "side", "timers", "quarantine"))
-    device_sums.match_device_sums(spark, *replay.sources, main, side, timers, quarantine, replay.run)
+    main, side, *others = map(replay.path, ("main", "side", "timers", "quarantine"))
+    device_sums.match_device_sums(spark, *replay.sources, main, side, *others, replay.run)
     return read_routed(spark, main, side)
 
 

@@ -1,7 +1,7 @@
 WITH accesses AS (
     SELECT id, name, arrived_at, row_number() OVER earlier AS seq,
-           (arrived_at < max(arrived_at) FILTER (name IS NOT NULL) OVER earlier + INTERVAL 60 SECOND)
-               IS TRUE AS live
+           max(arrived_at) FILTER (name IS NOT NULL) OVER earlier AS written_at,
+           (arrived_at < written_at + INTERVAL 60 SECOND) IS TRUE AS live
     FROM behavior WHERE id IS NOT NULL
     WINDOW earlier AS (PARTITION BY id ORDER BY arrived_at, record_id
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM tokens WINDOW own AS (PARTITION BY word, side ORDER BY arrived_at, line_id, pos)
 ),
 lives AS (
-    SELECT *, count(*) FILTER (restarts) OVER (PARTITION BY word, side ORDER BY seq) AS life FROM gaps
+    SELECT *, count(*) FILTER (restarts) OVER (PARTITION BY word, side ORDER BY seq) AS life
+    FROM gaps
 ),
 counts AS (
     SELECT *, if(side = 'left', 'right', 'left') AS other_side,

@@ -8,18 +8,19 @@ from millrace.functions.times import SECOND, elapsed, local_instant
 from millrace.jobs.order_exports import route_orders
 from millrace.jobs.order_windows import SIDE_ORDER
 from millrace.operators.transforms import flat_map_rows, map_rows, with_processing_time
-from millrace.sinks.folders import append_rows, read_routed
+from millrace.sinks.folders import read_routed
 from millrace.sources.archive import Replay, read_table
 from millrace.sources.changelog import messages
 from millrace.sources.formats import BEHAVIOR, ORDER_LINE, SHOP_ZONE, parsed_order_lines
 from millrace.storage import work_folder
 
 
-def parse_order_lines(spark: SparkSession, archive: str, quarantine: str | None = None) -> DataFrame:
+def parse_order_lines(
+    spark: SparkSession, archive: str, quarantine: str | None = None
+) -> DataFrame:
     """Each order line's values, or why it was refused. Refused payloads go to ``quarantine``."""
     parsed = parsed_order_lines(read_table(spark, archive, "order_feed"))
-    quarantine = quarantine or work_folder(spark, "quarantine").path
-    append_rows(ORDER_LINE.refused(parsed), quarantine, "backfill")
+    ORDER_LINE.refused(parsed).write.parquet(quarantine or work_folder(spark, "quarantine").path)
     return parsed.select("record_id", *ORDER_LINE.fields, "error")
 
 

@@ -33,7 +33,8 @@ def order_window_resume_after_failure(
     """The order windows written by a job that fails in mid-stream and restarts itself."""
     replay = Replay(spark, archive, "order_feed", batches=batches)
     run = replace(replay.run, after_batch=InterruptOnce(replay.run.batches))
-    return _written_windows(spark, replay, run).select("order_id", "window_start", "n_rows", "route")
+    written = _written_windows(spark, replay, run)
+    return written.select("order_id", "window_start", "n_rows", "route")
 
 
 def late_orders_dropped(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:

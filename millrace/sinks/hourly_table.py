@@ -208,15 +208,13 @@ class HourlyTable:
         # two files of one hour.
         firsts = accumulate(files_per_hour.values(), initial=0)
         layout = [(*hour, n, first) for (hour, n), first in zip(files_per_hour.items(), firsts)]
+        layout_schema = "dt string, tim string, _n_files int, _first bigint"
         n_tasks = max(parallelism(self._spark), *files_per_hour.values())
         file = f"int((_first + pmod(_draw, _n_files)) % {n_tasks})"
         rows = (
             self.stored(files_per_hour)
             .withColumn("_draw", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-            .join(
-                local_frame(self._spark, layout, "dt string, tim string, _n_files int, _first long"),
-                ["dt", "tim"],
-            )
+            .join(local_frame(self._spark, layout, layout_schema), ["dt", "tim"])
             .repartitionById(n_tasks, F.expr(file))
             .select(*self._columns)
         )

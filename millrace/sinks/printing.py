@@ -15,4 +15,5 @@ def printed_message(label: str, *values: str) -> Column:
 def console_writer(rows: DataFrame, label: str, rows_shown: int = 20) -> DataStreamWriter:
     """Show the first rows of each batch on the console. Use a text output to keep them all."""
     text = labelled(F.lit(label), printed_tuple(*rows.columns)).alias("printed")
-    return rows.select(text).writeStream.format("console").options(numRows=rows_shown, truncate=False)
+    console = rows.select(text).writeStream.format("console")
+    return console.options(numRows=rows_shown, truncate=False)

@@ -36,6 +36,10 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return archived(archive, name).read(spark, SCHEMAS[name])
 
 
+def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, archive, name) for name in names]
+
+
 class Replay:
     """Archived tables as the sources of one streaming run, with a fresh folder for its outputs.
 
@@ -88,8 +92,11 @@ class Replay:
         aligned: bool = False,
     ) -> DataFrame:
         """Append what ``emit`` makes of each micro-batch to an output, and return that output."""
-        output = self.path("output")
-        run_batches(inputs, lambda b: append_rows(emit(b), output, b.tag), self.run, aligned=aligned)
+
+        def step(batch: Batch) -> None:
+            append_rows(emit(batch), self.path("output"), batch.tag)
+
+        run_batches(inputs, step, self.run, aligned=aligned)
         return self.read("output")
 
     def _copy_in_order(self, name: str, batches: int) -> int:

@@ -20,10 +20,10 @@ def first_deliveries(changes: DataFrame, state: State = BOUNDED) -> DataFrame:
 
     Ids are positions in the log and lie close together, so those of earlier batches are
     remembered at one bit each. A watermarked stream is left to Spark's own state, which
-    forgets a change once the watermark would drop its copies anyway.
+    recognises the copies whose ``arrived_at`` is within the watermark's delay of the first.
     """
     if changes.isStreaming:
-        return changes.dropDuplicates(["change_id", "arrived_at"])
+        return changes.dropDuplicatesWithinWatermark(["change_id"])
     unique = changes.dropDuplicates(["change_id"])
     seen = state.table("seen_changes", "_word bigint, _bits bigint", merge={"_bits": F.bit_or})
     if seen is None:

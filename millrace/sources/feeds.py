@@ -4,10 +4,12 @@ Every feed has ``arrived_at``, the time at which a row reached the reader, and a
 first column. The two together give the feed's *arrival order*.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.functions.headers import HEADERS_TYPE
 from millrace.storage import Location
@@ -26,6 +28,9 @@ USER_CHANGES = (
 RECORD_ORDER = ("arrived_at", "record_id")
 LINE_ORDER = ("arrived_at", "line_id")
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class Feed(Protocol):
     """Anything that can deliver raw rows of a declared schema."""
@@ -52,18 +57,30 @@ class ParquetFeed:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path)
+        return self._load(spark, spark.read.schema(schema))
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return self._load(spark, reader)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         location = Location(spark, self.path)
         if not location.is_file():
-            return reader.parquet(self.path)
+            return reader.parquet(self.path, recursiveFileLookup=True)
         # Spark streams a single file only when a pattern names it.
         folder, _, name = location.path.rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}")
+        rows = reader.parquet(f"{folder}/{{{name}}}")
+        return _spread_if_small(rows, n_bytes=location.size()[1])
+
+
+def _spread_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal out the rows of a file too small to be split, as decoding costs more than reading."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
+    splits = math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def as_feed(source: Source) -> Feed:

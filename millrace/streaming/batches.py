@@ -118,12 +118,7 @@ class _Job:
         self._created: dict[int, Created] = {}
 
     def on_batch(self, rows: DataFrame, number: int) -> None:
-        final = self._run.input_ends and number + 1 == self._run.batches
-        if final or self._end.exists():
-            end = self._end.remember(lambda: {"batches": number + 1, "closing_step": False})
-            if number >= end["batches"]:
-                raise RuntimeError(f"rows came after the end of input at {self.checkpoint.path}")
-            final = True
+        final = self._closes_job(number)
         if created := (self.states / str(number)).create_folder():
             self._created[number] = created
         self._process(Batch(self, rows, number, str(number), final))
@@ -140,6 +135,16 @@ class _Job:
             nothing = local_frame(self.stream.sparkSession, [], self.stream.schema)
             self._process(Batch(self, nothing, batches, "closing", final=True))
 
+    def _closes_job(self, number: int) -> bool:
+        """Whether this is the last batch. A retry gets the same answer as the first attempt."""
+        is_last = self._run.input_ends and number + 1 == self._run.batches
+        if not self._end.exists() and (not is_last or (self.states / str(number)).exists()):
+            return False
+        end = self._end.remember(lambda: {"batches": number + 1, "closing_step": False})
+        if number >= end["batches"]:
+            raise RuntimeError(f"rows came after the end of input at {self.checkpoint.path}")
+        return True
+
     def _process(self, batch: Batch) -> None:
         try:
             self._step(batch)

@@ -101,7 +101,8 @@ def carried(spark, folder, batch, name):
 
 
 def topic_record(record_id, payload, rowtime=START, arrived_at=None, partition=0):
-    return record_id, partition, record_id, rowtime, arrived_at or at(record_id), None, None, payload
+    arrived_at = arrived_at or at(record_id)
+    return record_id, partition, record_id, rowtime, arrived_at, None, None, payload
 
 
 def _plain(value):

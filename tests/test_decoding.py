@@ -139,7 +139,8 @@ def test_a_clock_reading_must_be_exactly_a_real_time(spark):
             None,
         ]
     )
-    assert evaluated(spark, lambda it: times.local_instant(it, "Asia/Shanghai"), expected) == expected
+    result = evaluated(spark, lambda it: times.local_instant(it, "Asia/Shanghai"), expected)
+    assert result == expected
 
 
 def test_partition_values_are_utc_and_give_back_the_hour(spark):

@@ -28,7 +28,8 @@ def test_csv_keeps_every_text_and_tells_null_from_empty(spark, tmp_path):
 
 
 def test_text_files_keep_empty_lines_and_a_leading_byte_order_mark(spark, tmp_path):
-    lines = local_frame(spark, [("\ufeffa",), ("",), ("\ufeffb",), (" ",), ("",)] * 5, "line string")
+    texts = ["\ufeffa", "", "\ufeffb", " ", ""] * 5
+    lines = local_frame(spark, [(text,) for text in texts], "line string")
 
     add_text_files(lines, str(tmp_path))
 

@@ -38,7 +38,8 @@ def table(open_table):
 
 def rows_in_both_hours(spark, start, n=10):
     time = F.when(F.col("id") % 2 == 0, F.lit(at(36_000))).otherwise(F.lit(at(39_600)))
-    return spark.range(start, start + n).withColumns({"name": F.expr("md5(string(id))"), "time": time})
+    columns = {"name": F.expr("md5(string(id))"), "time": time}
+    return spark.range(start, start + n).withColumns(columns)
 
 
 def crash_at_call(monkeypatch, owner, method, number):

@@ -118,7 +118,8 @@ def test_the_replica_applies_neither_snapshot_nor_change_twice(spark, start, tmp
 
 
 def test_messages_are_printed_to_text_files(start, tmp_path):
-    Inbox(tmp_path / "source", USER_CHANGES).deliver([(1, at(0), "u", (None, None), (7, "Kipo"), None)])
+    update = (1, at(0), "u", (None, None), (7, "Kipo"), None)
+    Inbox(tmp_path / "source", USER_CHANGES).deliver([update])
 
     start("print-messages", "source text-output index", "--label=users")
 
@@ -127,7 +128,8 @@ def test_messages_are_printed_to_text_files(start, tmp_path):
 
 
 def test_a_condition_that_is_null_routes_to_the_main_output(start, output, tmp_path):
-    Inbox(tmp_path / "source", TOPIC_RECORDS).deliver([topic_record(n, f"7,0,{n}") for n in range(3)])
+    lines = [topic_record(good, f"7,0,{good}") for good in range(3)]
+    Inbox(tmp_path / "source", TOPIC_RECORDS).deliver(lines)
 
     start("route-orders", "source main side", "--to-side=nullif(good_id, 0) = 1")
 

@@ -73,7 +73,8 @@ def test_salted_stream_joins_match_across_batches_and_release_old_rows(
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_an_as_of_join_finds_the_nearest_version(spark, split_hot_keys, forward, inclusive):
     rows, versions = timed_rows(3), timed_rows(4)
-    frames = (local_frame(spark, it, "key long, time timestamp, id long") for it in (rows, versions))
+    schema = "key bigint, time timestamp, id bigint"
+    frames = (local_frame(spark, it, schema) for it in (rows, versions))
 
     def nearest(key, time):
         fitting = [
@@ -108,9 +109,9 @@ def test_the_live_join_retracts_what_an_update_or_delete_removes(spark, tmp_path
         [], [topic_record(1, '{"orderName":"book","id":10}')]
     )
     output, quarantine = str(tmp_path / "output"), str(tmp_path / "quarantine")
+    run = Run(str(tmp_path / "checkpoint"))
 
-    sources = links.feed, users.feed, orders.feed
-    user_orders.maintain_join(spark, *sources, output, quarantine, Run(str(tmp_path / "checkpoint")))
+    user_orders.maintain_join(spark, links.feed, users.feed, orders.feed, output, quarantine, run)
 
     sent = spark.read.parquet(output).selectExpr("int(right(batch, 1)) AS batch", "name", "diff")
     assert sorted(rows_of(sent)) == [

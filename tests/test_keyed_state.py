@@ -1,19 +1,23 @@
 """Operators over keyed state, on tables and on streams, against row-by-row models."""
 
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.frames import local_frame
-from millrace.functions.times import MINUTE
+from millrace.functions.times import MINUTE, SECOND
 from millrace.operators import expiring
 from millrace.operators.process import KeyedLogic, process_keyed
 from millrace.operators.running import running_sum
 from millrace.operators.timers import clock_timers
+from millrace.plans.keyed_state.logic import TimedBuffer
+from millrace.streaming.live_logic import process_live
+from millrace.streaming.runs import Run, run_writers
 from tests import models
 from tests.models import ARRIVALS, ORDER
-from tests.support import at, bag, carried, rows_of, streamed
+from tests.support import Inbox, at, bag, carried, rows_of, streamed
 
 
 def sums(rows, *state):
@@ -51,7 +55,10 @@ MODELS = {
 @pytest.mark.parametrize("operator", MODELS)
 def test_a_table_with_split_keys_matches_the_model(spark, split_hot_keys, operator):
     arrivals = models.random_arrivals(3000)
-    assert bag(operator(local_frame(spark, arrivals, ARRIVALS))) == Counter(MODELS[operator](arrivals))
+
+    result = operator(local_frame(spark, arrivals, ARRIVALS))
+
+    assert bag(result) == Counter(MODELS[operator](arrivals))
 
 
 @pytest.mark.parametrize("operator", MODELS)
@@ -87,9 +94,8 @@ def test_sums_survive_totals_beyond_64_bits(spark):
 
 
 def test_a_matched_row_is_not_stored_and_a_read_extends_nothing(spark):
-    user, fact = 0, 1
-    sides = {0: user, 10: fact, 20: user, 21: user, 30: fact, 81: fact, 90: user, 91: user, 100: fact}
-    arrivals = [("k", at(seconds), side, seconds, 0) for seconds, side in sides.items()]
+    users, facts = [0, 20, 21, 90, 91], [10, 30, 81, 100]
+    arrivals = [("k", at(second), int(second in facts), second, 0) for second in users + facts]
 
     result = rows_of(slots(local_frame(spark, arrivals, ARRIVALS)).where("partner IS NOT NULL"))
 
@@ -127,12 +133,13 @@ def test_keyed_logic_sees_rows_and_timers_in_time_order_across_batches(spark, tm
     def journal(rows, state):
         return process_keyed(rows, ["key"], ["arrived_at", "id"], Journal(), state)
 
+    schema = "key string, arrived_at timestamp, id bigint"
     batches = [
         [("a", at(0), 2), ("a", at(0), 1), (None, at(0), 3)],
         [("a", at(5), 4), ("a", at(10), 5), ("b", at(12), 6)],
     ]
 
-    result = streamed(spark, tmp_path, "key string, arrived_at timestamp, id long", batches, journal)
+    result = streamed(spark, tmp_path, schema, batches, journal)
 
     assert bag(result) == Counter(
         [
@@ -145,3 +152,20 @@ def test_keyed_logic_sees_rows_and_timers_in_time_order_across_batches(spark, tm
     )
     remembered = carried(spark, tmp_path, 1, "keyed_logic").select("key")
     assert sorted(rows_of(remembered)) == [("a",), ("b",)]
+
+
+def test_keyed_logic_runs_live_and_its_timers_fire_in_silence(spark, tmp_path):
+    facts = [(7, at(0), 2, "a", "a"), (7, at(999), 3, "a", "a"), (2**63 - 1, at(0), 1, None, "b")]
+    schema = "id bigint, arrived_at timestamp, n bigint, first string, last string"
+    stream = Inbox(tmp_path / "facts", schema).deliver(facts).stream(spark)
+    flushed, deadline = [], time.monotonic() + 120
+
+    def done():
+        return len(flushed) >= 2 or time.monotonic() > deadline
+
+    buffers = process_live(stream, ["id"], TimedBuffer(SECOND))
+    writer = buffers.writeStream.foreachBatch(lambda rows, _: flushed.extend(rows_of(rows)))
+    run_writers(spark, {"buffers": writer}, Run(str(tmp_path), every=SECOND, until=done))
+
+    result = [(key, closed - opened, *rest) for key, opened, closed, *rest in sorted(flushed)]
+    assert result == [(7, SECOND, 5, "a", "a"), (2**63 - 1, SECOND, 1, None, "b")]

@@ -32,7 +32,8 @@ def in_files(spark, tmp_path):
 
 @pytest.fixture
 def in_database(spark, database):
-    return DatabaseTable(spark, database, "names", {"name": "VARCHAR(99)", "id": "BIGINT"}, ["name"])
+    columns = {"name": "VARCHAR(99)", "id": "BIGINT"}
+    return DatabaseTable(spark, database, "names", columns, ["name"])
 
 
 def change(change_id, op, old=None, new=None):

@@ -69,7 +69,8 @@ def test_frequent_words_include_all_hot_and_no_rare_ones(spark, archive):
 
     result = rows_of(reports.approx_frequent_words(spark, archive, batches=3))
 
-    assert {word for word, _, _ in result} >= {w for w, count in counts.items() if count > 0.002 * n}
+    hot = {word for word, count in counts.items() if count > 0.002 * n}
+    assert {word for word, _, _ in result} >= hot
     for word, estimate, n_tokens in result:
         assert n_tokens == n
         assert counts[word] >= 0.001 * n
@@ -91,7 +92,7 @@ def test_learned_delays_beat_one_fixed_allowance_on_held_out_records(spark, larg
                           greatest(0, (epoch_us(arrived_at) - sent) // 1000) FROM user_behavior"""
     records = decoded(larger_archive, statement)
     first, last = (end(sent for _, sent, _ in records) for end in (min, max))
-    held_out = {key: delay for key, sent, delay in records if 3 * (sent - first) > 2 * (last - first)}
+    held_out = {key: delay for key, sent, delay in records if 3 * sent > first + 2 * last}
     training = sorted(delay for key, _, delay in records if key not in held_out)
     fixed = training[int(0.9 * len(training))]
 
@@ -133,13 +134,15 @@ def test_wall_clock_timers_fire_while_the_input_is_silent(spark, tricky_archive)
 
 def test_relayed_records_decode_to_the_values_of_their_sources(spark, tricky_archive):
     statements = {
-        "user_behavior": "SELECT record_id, id::VARCHAR, name, id, aptime FROM behavior",
-        "order_info": "SELECT record_id, order_id::VARCHAR, order_name, order_id FROM order_records",
+        "user_behavior": "SELECT record_id, id::TEXT, name, id, aptime FROM behavior",
+        "order_info": "SELECT record_id, order_id::TEXT, order_name, order_id FROM order_records",
         "order_feed": (
-            "SELECT record_id, order_id::VARCHAR, order_id, order_time, good_id FROM order_lines"
+            "SELECT record_id, order_id::TEXT, order_id, order_time, good_id FROM order_lines"
         ),
     }
-    expected = [(topic, *row) for topic, sql in statements.items() for row in decoded(tricky_archive, sql)]
+    expected = [
+        (topic, *row) for topic, sql in statements.items() for row in decoded(tricky_archive, sql)
+    ]
 
     result = rows_of(live_topic_read_and_publish(spark, tricky_archive, batches=2))
 

@@ -109,9 +109,10 @@ def test_a_hot_group_is_reduced_in_pieces_to_the_same_result(skewed, split_hot_k
     def add(one, other):
         return F.struct((one["id"] + other["id"]).alias("id"))
 
-    reduced = reduce_groups(skewed.select("key", "id"), ["key"], add).select("key", "accumulator.id")
+    reduced = reduce_groups(skewed.select("key", "id"), ["key"], add)
 
-    assert bag(reduced) == bag(skewed.groupBy("key").agg(F.sum("id").alias("id")))
+    expected = skewed.groupBy("key").agg(F.sum("id").alias("id"))
+    assert bag(reduced.select("key", "accumulator.id")) == bag(expected)
 
 
 def test_both_hot_keys_of_a_streaming_change_join_are_split(spark, tmp_path, uncoalesced):

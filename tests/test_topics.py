@@ -30,7 +30,8 @@ def connector(spark):
     """A format with the real connector's options and columns, backed by files."""
 
     def topic_file(options):
-        return Path(options["kafka.bootstrap.servers"], options.get("subscribe") or options["topic"])
+        topic = options.get("subscribe") or options["topic"]
+        return Path(options["kafka.bootstrap.servers"], topic)
 
     def stored(options):
         lines = topic_file(options).read_text().split()
@@ -136,5 +137,6 @@ def test_the_latest_positions_are_fixed_when_the_reader_first_attaches(spark, tm
     assert read(attach_at=at(10)) == ["at the instant"]
 
     straggler = topic_record(4, "lower offset", arrived_at=at(20))
-    inbox.deliver([straggler, topic_record(1, "new partition", partition=1), topic_record(30, "next")])
+    elsewhere = topic_record(1, "new partition", partition=1)
+    inbox.deliver([straggler, elsewhere, topic_record(30, "next")])
     assert read(attach_at=at(99)) == ["at the instant", "new partition", "next"]

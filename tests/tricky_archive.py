@@ -18,6 +18,7 @@ USERS = [1001, 1001, 1001, 2, 3, -4, 123, 2**63 - 1]
 ORDERS = [123, 123, 123, 7, 8, 2, -9, 2**63 - 1]
 NAMES = [None, "", " ", "Kipo", "kipo", "Kipo ", "null", "007", 'a,"b"\\', "x\r\ny", "é", "e\u0301"]
 WORDS = ["a", "a", "a", "", "A", " a", "b", "😀"]
+OPS = "rcccuuudU"
 READINGS = [None, "", "2024-02-30 10:00:00", "2024-2-28 10:00:00", "2024-02-29 07:59:59"]
 BAD_JSON = [None, "", "null", "42", "[{}]", "{'id':1}", '{"id":1', '{"id":1} x']
 BAD_LINES = ["", ",", "x,y,z", " 1,2,3", "1;2;3", "1,2.0,3", "1,9223372036854775808,3", "1,-1,3"]
@@ -83,8 +84,8 @@ class _Maker:
             if rows and self._random.random() < 0.25:
                 _, partition, _, rowtime, earlier, _, _, text = self._pick(rows[-3:])
                 arrived_at = earlier + timedelta(seconds=self._pick([0, 40, 59.999999, 60]))
-            key = self._pick([None, "k"])
-            rows.append((record_id, partition, offset, rowtime, arrived_at, key, self._headers(), text))
+            key, headers = self._pick([None, "k"]), self._headers()
+            rows.append((record_id, partition, offset, rowtime, arrived_at, key, headers, text))
         return rows
 
     def lines(self, line):
@@ -93,7 +94,7 @@ class _Maker:
 
     def changes(self):
         rows = [
-            (it, self._arrival(), self._pick("rcccuuudU"), self._user(), self._user(), self._clock())
+            (it, self._arrival(), self._pick(OPS), self._user(), self._user(), self._clock())
             for it in self._ids()[::2]
         ]
         return rows + rows[::5]
@@ -105,7 +106,8 @@ class _Maker:
         return self._json(orderName=self._pick([*NAMES[:4], 4711]), id=self._json_id(ORDERS[:-2]))
 
     def order_line(self, time):
-        return self._pick([None] + 20 * [self._line(self._pick(ORDERS), _ms(time), self._pick("123"))])
+        line = self._line(self._pick(ORDERS), _ms(time), self._pick("123"))
+        return self._pick([None] + 20 * [line])
 
     def link(self, _time):
         return self._line(self._pick([*USERS, 99]), self._pick(ORDERS))
@@ -124,7 +126,8 @@ class _Maker:
 
     def _arrival(self):
         hour = self._pick([23, 24, 24, 25, 49])
-        return at(3600 * hour + 20 * self._pick(range(-12, 12)) + self._pick([0, 0, 0, 1e-6, -1e-6, 2]))
+        jitter = self._pick([0, 0, 0, 1e-6, -1e-6, 2])
+        return at(3600 * hour + 20 * self._pick(range(-12, 12)) + jitter)
 
     def _event_time(self, arrived_at):
         return arrived_at - timedelta(seconds=self._pick([0, 0, 0, -1, 1, 2, 4, 6, 20, 7200]))
