@@ -27,6 +27,10 @@ _ENOUGH_PIECES = 4096
 _SAMPLES_PER_PIECE = 8
 
 
+def min_piece_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
@@ -55,7 +59,7 @@ def hot_key_cuts(
         return []
 
     n_rows = sum(stratum[1] for stratum in strata)
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
+    min_rows = min_piece_rows(spark)
     min_share = min_rows / n_rows if keys else min(min_rows / n_rows, 1 / tasks)
     stride = max(_SAMPLES_PER_PIECE, math.ceil(min_share * len(strata)))
     sample = sorted(tuple(stratum[2:]) for stratum in strata)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.frames import union_all
 from millrace.functions import ColumnOrName
 from millrace.functions.times import floored, instant, shifted
-from millrace.operators.skew import SALT, Salt
+from millrace.operators.skew import min_piece_rows
 from millrace.operators.watermarks import Watermark, with_watermarks
 from millrace.streaming.state import BOUNDED, State
 
@@ -153,13 +154,22 @@ def _fold_groups(
     fold: Callable[[Column], Column],
     merge: Rule,
 ) -> DataFrame:
-    """Fold each group; a hot one is folded in many pieces, whose results are then merged."""
-    folded = fold(F.collect_list(value)).alias("accumulator")
-    salt = Salt.fit(rows, groups)
-    if not salt.ways:
-        return rows.groupBy(*groups).agg(folded)
-    pieces = salt.scatter(rows).groupBy(*groups, SALT).agg(folded)
-    return pieces.groupBy(*groups).agg(merged_by(merge)("accumulator").alias("accumulator"))
+    """Fold each group as a tree, so that no list in memory grows with the size of a group.
+
+    Rows are dealt to the leaves by their contents, so give equal rows an id.
+    """
+    fan_in = max(2, min_piece_rows(rows.sparkSession))
+    largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 1
+    n_parts = math.ceil(largest / fan_in)
+    parts = rows.groupBy(*groups, F.pmod(F.xxhash64(*rows.columns), n_parts).alias("_part")).agg(
+        fold(F.collect_list(value)).alias("accumulator")
+    )
+    while n_parts > 1:
+        n_parts = math.ceil(n_parts / fan_in)
+        parts = parts.groupBy(*groups, F.pmod("_part", n_parts).alias("_part")).agg(
+            merged_by(merge)("accumulator").alias("accumulator")
+        )
+    return parts.drop("_part")
 
 
 def _reduce(values: Column, rule: Rule) -> Column:

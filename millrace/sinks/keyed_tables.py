@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from millrace.frames import conformed, join_nulls_equal, last_per_key, local_frame, struct_type
 from millrace.storage import Created, Location
 
+# A snapshot merges at least the first and at most the second number of folders.
 FOLDERS_PER_SNAPSHOT = 16
+_MOST_FOLDERS = 256
 
 
 class KeyedTable(ABC):
@@ -75,6 +77,11 @@ class KeyedTable(ABC):
         folders = self._current_folders()
         if len(folders) < self._folders_per_snapshot:
             return
+        # Waiting until the changes outweigh the last snapshot keeps the total cost of rewriting
+        # in proportion to the changes.
+        oldest, *newer = ((self._root / name).size()[1] for name in folders)
+        if sum(newer) < oldest and len(folders) < _MOST_FOLDERS:
+            return
         self._store(f"{version:010d}-snapshot", self._merge(self._scan(folders)))
         # The folders just merged stay until the next snapshot, for readers that have begun.
         for name in [name for name in self._created if name < folders[0]]:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import join_changes
-from millrace.operators.skew import Salt, hot_key_cuts, salted_join
+from millrace.operators.skew import MIN_PIECE_ROWS, Salt, hot_key_cuts, salted_join
 from millrace.operators.timeline import Timeline, latest, peak, total, upcoming
 from millrace.operators.windows import reduce_groups
 from millrace.streaming.batches import run_batches
@@ -105,14 +105,16 @@ def test_the_salt_of_a_stream_stays_as_it_was_first_fitted(skewed, split_hot_key
     assert Salt.fit_once(skewed.limit(0), ["key"], str(tmp_path)) == first
 
 
-def test_a_hot_group_is_reduced_in_pieces_to_the_same_result(skewed, split_hot_keys):
+def test_a_hot_group_is_reduced_in_pieces_to_the_same_result(spark, skewed):
     def add(one, other):
         return F.struct((one["id"] + other["id"]).alias("id"))
 
-    reduced = reduce_groups(skewed.select("key", "id"), ["key"], add)
+    with setting(spark, MIN_PIECE_ROWS, "20"):
+        reduced = reduce_groups(skewed.select("key", "id"), ["key"], add)
 
     expected = skewed.groupBy("key").agg(F.sum("id").alias("id"))
     assert bag(reduced.select("key", "accumulator.id")) == bag(expected)
+    assert executed_plan(reduced).count("Exchange hash") == 3
 
 
 def test_both_hot_keys_of_a_streaming_change_join_are_split(spark, tmp_path, uncoalesced):
