@@ -28,6 +28,7 @@ from millrace.jobs import (
     user_orders,
     word_match,
 )
+from millrace.plans import write_query
 from millrace.session import get_session
 from millrace.sinks.hourly_table import DEFAULT_TARGET_FILE_BYTES, HourlyTable
 from millrace.sinks.topics import FolderTopic, KafkaTopic, Topic
@@ -35,9 +36,10 @@ from millrace.sources.feeds import Feed, ParquetFeed, Source
 from millrace.sources.topics import KafkaFeed
 from millrace.streaming.runs import Run
 
-JOBS: dict[str, Callable[..., None]] = {
+JOBS: dict[str, Callable[..., object]] = {
     "ingest-behavior": behavior_ingest.ingest_behavior,
     "rebuild-behavior": behavior_ingest.rebuild_behavior_table,
+    "compact-behavior": behavior_ingest.compact_table,
     "log-commits": behavior_ingest.log_commits,
     "sketch-users": audience.sketch_users,
     "join-user-orders": user_orders.maintain_join,
@@ -58,6 +60,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "replicate-users": user_changes.replicate_users,
     "write-name-history": user_changes.write_name_history,
     "capture-lines": text_lines.capture_lines,
+    "query": write_query,
 }
 
 

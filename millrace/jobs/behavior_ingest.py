@@ -1,5 +1,6 @@
 """Keeps the behaviour topic in a catalog table partitioned by the hour of its record time."""
 
+import math
 from collections.abc import Iterable
 from datetime import timedelta
 from uuid import uuid4
@@ -58,9 +59,10 @@ def ingest_behavior(
 ) -> None:
     """Append decodable records to their hours, and commit each hour once it is complete.
 
-    A late record is written like any other and its hour is committed again; ``late_output``
-    lists such records for readers that have already consumed the hour. With ``retry_window``,
-    a record whose previous copy came less than that long before is left out.
+    The newest hours stay pending, unless the run declares the end of the input. A late record
+    is written like any other and its hour is committed again; ``late_output`` lists such records
+    for readers that have already consumed the hour. With ``retry_window``, a record whose
+    previous copy came less than that long before is left out.
     """
     table.create_if_absent()
     watermark = Watermark("rowtime", disorder)
@@ -69,11 +71,11 @@ def ingest_behavior(
 
     def step(batch: Batch) -> None:
         rows = batch.rows
-        reached = watermark.advance(rows, batch)
         if retry_window:
             rows = drop_recent_copies(rows, _RETRY_KEYS, RECORD_ORDER, retry_window, batch)
         written = table.append(rows, "rowtime", batch.tag)
         waiting = {*written, *(Hour(*hour) for hour in batch.recall_value("pending_hours", []))}
+        reached = math.inf if batch.final else watermark.advance(batch.rows, batch)
         due = complete_hours(waiting, reached)
         table.commit(due)
         batch.settle_value("pending_hours", lambda: sorted(waiting.difference(due)))
@@ -99,6 +101,7 @@ def rebuild_behavior_table(
 
 def compact_table(table: HourlyTable) -> DataFrame:
     """Compact every hour, and report its files before and after and the rows that it now has."""
+    table.create_if_absent()
     before = table.file_sizes().toDF("dt", "tim", "files_before", "bytes_before")
     table.compact(table.hours())
     after = table.file_sizes().selectExpr("dt", "tim", "n_files AS files_after")
@@ -109,7 +112,7 @@ def compact_table(table: HourlyTable) -> DataFrame:
     return contents.join(before, ["dt", "tim"]).join(after, ["dt", "tim"])
 
 
-def complete_hours(hours: Iterable[Hour], watermark: int | None) -> list[Hour]:
+def complete_hours(hours: Iterable[Hour], watermark: float | None) -> list[Hour]:
     """The hours whose end the watermark has strictly passed."""
     return sorted(hour for hour in hours if watermark is not None and watermark > hour.end)
 

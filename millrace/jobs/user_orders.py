@@ -13,12 +13,13 @@ from millrace.operators.changes import (
     net,
 )
 from millrace.operators.running import with_totals
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import Salt, salted_join
 from millrace.sinks.folders import append_rows
 from millrace.sinks.keyed_tables import UpsertTable
 from millrace.sources.changelog import messages
 from millrace.sources.feeds import Source, change_stream, line_stream, topic_stream
 from millrace.sources.formats import LINK, order_records
+from millrace.storage import saved
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run
 
@@ -66,7 +67,8 @@ def count_orders_per_name(
         named = _join_changes(batch, full_history=False).where("name IS NOT NULL")
         pairs = net(named.select("name", "order_id", "diff"))
         # An order starts or stops counting for a name when its rows leave or reach zero.
-        per_name = with_totals(pairs, ["diff"], "rows_per_order", batch).groupBy("name").agg(
+        per_order = with_totals(pairs, ["diff"], "rows_per_order", batch)
+        per_name = per_order.groupBy("name").agg(
             F.expr("sum(diff) AS rows"),
             F.expr("sum(int(diff_total > 0) - int(diff_total - diff > 0)) AS orders"),
         )
@@ -98,10 +100,11 @@ def links_left_out(links: DataFrame, users: DataFrame, orders: DataFrame) -> Dat
         .agg(F.expr("if(max(copies) > 0, 'present', 'removed') AS user_state"))
     )
     known_orders = order_records(orders).selectExpr("order_id", "'present' AS order_state")
-    with_users = salted_join(LINK.valid(links), user_states, ["user_id"], "left")
+    joined = valid = saved(LINK.valid(links).drop("arrived_at"))
+    for key, states in {"user_id": user_states, "order_id": known_orders.distinct()}.items():
+        joined = salted_join(joined, states, [key], "left", Salt.fit(valid, [key]))
     return (
-        salted_join(with_users, known_orders.distinct(), ["order_id"], "left")
-        .fillna("unknown", ["user_state", "order_state"])
+        joined.fillna("unknown", ["user_state", "order_state"])
         .where("user_state != 'present' OR order_state != 'present'")
         .select("line_id", "user_id", "order_id", "user_state", "order_state")
     )

@@ -9,6 +9,7 @@ key. If one may be hot, combine its rows first or add a period of time to the ke
 from __future__ import annotations
 
 import heapq
+import json
 import math
 from abc import ABC, abstractmethod
 from collections import namedtuple
@@ -26,20 +27,21 @@ from pyspark.sql.types import StructType
 from millrace.frames import struct_type
 from millrace.streaming.state import BOUNDED, CARRIED, State
 
+_MEMORY = "_memory"
 _ROWS_PER_ARROW_BATCH = 10_000
 
 
 class KeyContext:
     """What the logic sees of one key. All times are epoch microseconds.
 
-    ``state`` is ``None`` or a dict with the fields of the logic's ``state_schema``. A key with
-    no state and no timer takes no space.
+    ``state`` is any value that JSON can hold. A key whose state is ``None`` and that has no
+    timer takes no space.
     """
 
     def __init__(self, key: tuple):
         self.key = key
         self.now: int | None = None
-        self.state: dict[str, Any] | None = None
+        self.state: Any = None
         self.timers: list[int] = []
         self.emitted: list[tuple] = []
 
@@ -59,11 +61,19 @@ class KeyContext:
                 heapq.heappop(self.timers)
             logic.on_timer(self)
 
+    def memory(self) -> str | None:
+        """The state and timers as text for the next batch, if there are any."""
+        if self.state is None and not self.timers:
+            return None
+        return json.dumps([self.state, self.timers])
+
+    def restore(self, memory: str) -> None:
+        self.state, self.timers = json.loads(memory)
+
 
 class KeyedLogic(ABC):
     """Stateful logic over one input. A timer fires before the rows of its own instant."""
 
-    state_schema: str
     output_schema: str
 
     @abstractmethod
@@ -101,35 +111,34 @@ def process_keyed(
 
     Returns the keys and the emitted rows. When the input ends, all remaining timers fire.
     """
-    memory = struct_type(f"_state struct<{logic.state_schema}>, _timers array<bigint>")
-    output = struct_type(logic.output_schema)
-    schema = StructType([*(rows.schema[key] for key in keys), *output, *memory]).toNullable()
+    emitted = [*(rows.schema[key] for key in keys), *struct_type(logic.output_schema)]
+    schema = StructType(emitted).add(_MEMORY, "string").toNullable()
     arrow_schema = to_arrow_schema(schema)
-    fields = [*keys, *(name for name in rows.columns if name not in keys)]
+    n_outputs = len(schema) - len(keys) - 1
     horizon = math.inf if state.final else -math.inf if state.clock is None else state.clock
 
     def run_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = _run_keys(_records(batches, len(keys)), len(output), logic, horizon)
+        results = _run_keys(_records(batches, len(keys)), n_outputs, logic, horizon)
         while chunk := list(islice(results, _ROWS_PER_ARROW_BATCH)):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 
-    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in memory]
-    # A key's stored state has no place in the order, so it sorts ahead of the key's rows.
-    resumed = state.resume("keyed_logic", rows.select(*fields, *blank)).drop(CARRIED)
+    fresh = rows.select(*keys, *rows.drop(*keys).columns, F.lit(None).cast("string").alias(_MEMORY))
+    # A key's memory has no place in the order, so it sorts ahead of the key's rows.
+    resumed = state.resume("keyed_logic", fresh).drop(CARRIED)
     ordered = resumed.repartition(*keys).sortWithinPartitions(*keys, *order)
     processed = ordered.mapInArrow(run_partition, schema)
+    is_memory = F.col(_MEMORY).isNotNull()
     if not state.final:
-        remembered = state.cache(processed).where("_timers IS NOT NULL")
-        state.carry("keyed_logic", remembered.select(*keys, *memory.names))
-    return processed.where("_timers IS NULL").select(*keys, *output.names)
+        state.carry("keyed_logic", state.cache(processed).where(is_memory).select(*keys, _MEMORY))
+    return processed.where(~is_memory).drop(_MEMORY)
 
 
 def _records(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[tuple]:
-    """Each row as ``(key, named row, stored state, stored timers)``."""
+    """Each row as ``(key, named row, memory)``."""
     for batch in batches:
-        *columns, states, timers = map(_python_values, batch.columns)
-        as_row = namedtuple("Row", batch.column_names[:-2], rename=True)
-        yield from zip(zip(*columns[:n_keys]), map(as_row, *columns), states, timers)
+        *columns, memories = map(_python_values, batch.columns)
+        as_row = namedtuple("Row", batch.column_names[:-1], rename=True)
+        yield from zip(zip(*columns[:n_keys]), map(as_row, *columns), memories)
 
 
 def _python_values(column: pa.Array) -> list:
@@ -148,21 +157,20 @@ def _run_keys(
     records: Iterator[tuple], n_outputs: int, logic: KeyedLogic, horizon: float
 ) -> Iterator[tuple]:
     """Yield each key's emitted rows, then a row with what it still remembers."""
-    no_output, no_memory = (None,) * n_outputs, (None, None)
     for key, group in groupby(records, key=itemgetter(0)):
         context = KeyContext(key)
         emitted = context.emitted
-        for _, row, stored_state, stored_timers in group:
-            if stored_timers is not None:
-                context.state, context.timers = stored_state, stored_timers
+        for _, row, memory in group:
+            if memory is not None:
+                context.restore(memory)
                 continue
             context.fire_timers(logic, row.arrived_at)
             context.now = row.arrived_at
             logic.on_row(row, context)
             while emitted:
-                yield key + emitted.pop() + no_memory
+                yield *key, *emitted.pop(), None
         context.fire_timers(logic, horizon)
         while emitted:
-            yield key + emitted.pop() + no_memory
-        if context.state is not None or context.timers:
-            yield key + no_output + (context.state, context.timers)
+            yield *key, *emitted.pop(), None
+        if memory := context.memory():
+            yield *key, *[None] * n_outputs, memory

@@ -15,7 +15,7 @@ from importlib import import_module
 from importlib.resources import files
 from pkgutil import iter_modules
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -30,6 +30,14 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def write_query(spark: SparkSession, name: str, archive: str, output: str) -> None:
+    """Run a ready-made query over an archive, and store its result as a new Parquet table."""
+    queries = all_queries()
+    if name not in queries:
+        raise LookupError(f"no query is named {name}; there are {', '.join(sorted(queries))}")
+    queries[name](spark, archive).write.parquet(output)
+
+
 def expected_sql(query: str) -> str | None:
     """A query's DuckDB statement, if it has one, over views named like the archive's tables."""
     plans = files(__name__)

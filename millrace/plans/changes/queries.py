@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs import user_changes
 from millrace.jobs.user_directory import apply_user_changes, stored_directory, upsert_behavior
-from millrace.sources.archive import Replay, archived, read_table
+from millrace.plans.replay import Replay
+from millrace.sources.archive import archived, read_table
 from millrace.storage import work_folder
 
 

@@ -7,9 +7,10 @@ from millrace.frames import union_all
 from millrace.functions.headers import header_map, header_text
 from millrace.functions.times import DAY, MILLISECOND, floored, instant, shifted
 from millrace.jobs import order_exports, order_windows, topic_relay, user_changes
+from millrace.plans.replay import Replay
 from millrace.sinks.files import write_csv
 from millrace.sinks.topics import FolderTopic, KafkaTopic
-from millrace.sources.archive import Replay, read_table
+from millrace.sources.archive import read_table
 from millrace.sources.feeds import topic_stream
 from millrace.sources.files import read_csv
 from millrace.sources.formats import BEHAVIOR, ORDER_RECORD

@@ -9,7 +9,7 @@ from millrace.jobs import device_sums
 from millrace.jobs.word_match import TIMER_DELAY
 from millrace.operators.timers import clock_timers
 from millrace.operators.watermarks import Watermark, periodic_watermark, with_watermarks
-from millrace.sources.archive import Replay
+from millrace.plans.replay import Replay
 from millrace.sources.feeds import RECORD_ORDER
 from millrace.sources.formats import ORDER_RECORD, READING, words
 from millrace.streaming.batches import Batch, run_batches

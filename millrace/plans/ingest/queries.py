@@ -10,8 +10,9 @@ from millrace.functions.times import DAY, MINUTE, partition_time, shifted
 from millrace.jobs import behavior_ingest as job
 from millrace.operators.watermarks import Watermark
 from millrace.plans.drills import InterruptOnce
+from millrace.plans.replay import Replay
 from millrace.sinks.hourly_table import HourlyTable
-from millrace.sources.archive import Replay, archived, read_table
+from millrace.sources.archive import archived, read_table
 from millrace.sources.formats import BEHAVIOR
 
 _HOUR = ["dt", "tim"]

@@ -10,7 +10,8 @@ from millrace.operators.joins import interval_join, window_join
 from millrace.operators.skew import Salt
 from millrace.operators.transforms import query_views
 from millrace.operators.windows import cogroup_windows
-from millrace.sources.archive import Replay, read_table, read_tables
+from millrace.plans.replay import Replay
+from millrace.sources.archive import read_table, read_tables
 from millrace.sources.changelog import messages
 from millrace.sources.formats import FACT, LINK, order_records
 from millrace.streaming.batches import Batch

@@ -14,7 +14,6 @@ class TimedBuffer(KeyedLogic):
     A row stands for ``n`` facts of one instant, from payload ``first`` to payload ``last``.
     """
 
-    state_schema = "opened_at: bigint, n: bigint, first: string, last: string"
     output_schema = (
         "opened_at timestamp, flushed_at timestamp, n_facts bigint, "
         "first_payload string, last_payload string"
@@ -41,10 +40,6 @@ class AwaitOrder(TwoInputLogic):
     A link that finds none waits for the next, and times out if that takes too long.
     """
 
-    state_schema = (
-        "record: struct<id: bigint, name: string, expires_at: bigint>, "
-        "waiting: array<struct<line_id: bigint, expires_at: bigint>>"
-    )
     output_schema = (
         "line_id bigint, status string, record_id bigint, order_name string, emitted_at timestamp"
     )

@@ -13,8 +13,9 @@ from millrace.operators.process import process_keyed
 from millrace.operators.running import running_count
 from millrace.operators.transforms import connect
 from millrace.plans.keyed_state.logic import AwaitOrder, TimedBuffer
+from millrace.plans.replay import Replay
 from millrace.sinks.folders import read_routed
-from millrace.sources.archive import Replay, read_table, read_tables
+from millrace.sources.archive import read_table, read_tables
 from millrace.sources.feeds import LINE_ORDER, RECORD_ORDER
 from millrace.sources.formats import BEHAVIOR, FACT, LINK, order_records, words
 from millrace.streaming.batches import Batch

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions.times import instant
 from millrace.jobs import audience, feed_health, word_match
 from millrace.jobs.feed_health import DelayModel, JsonTopic
-from millrace.sources.archive import Replay, read_table
+from millrace.plans.replay import Replay
+from millrace.sources.archive import read_table
 from millrace.sources.formats import BEHAVIOR, FACT, LINK, ORDER_LINE, ORDER_RECORD, READING
 
 _LINE_FORMATS = {

@@ -8,8 +8,9 @@ from millrace.functions.times import SECOND, elapsed, local_instant
 from millrace.jobs.order_exports import route_orders
 from millrace.jobs.order_windows import SIDE_ORDER
 from millrace.operators.transforms import flat_map_rows, map_rows, with_processing_time
+from millrace.plans.replay import Replay
 from millrace.sinks.folders import read_routed
-from millrace.sources.archive import Replay, read_table
+from millrace.sources.archive import read_table
 from millrace.sources.changelog import messages
 from millrace.sources.formats import BEHAVIOR, ORDER_LINE, SHOP_ZONE, parsed_order_lines
 from millrace.storage import work_folder

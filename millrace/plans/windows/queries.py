@@ -9,9 +9,10 @@ from millrace.functions.times import MINUTE
 from millrace.jobs import order_windows as job
 from millrace.operators.windows import process_windows, with_window
 from millrace.plans.drills import InterruptOnce
+from millrace.plans.replay import Replay
 from millrace.plans.windows.logic import OrderStatistics, goods_of_window, keep_newest
 from millrace.sinks.folders import read_routed
-from millrace.sources.archive import Replay, read_table
+from millrace.sources.archive import read_table
 from millrace.sources.feeds import RECORD_ORDER
 from millrace.sources.formats import BEHAVIOR, order_lines
 from millrace.streaming.batches import Batch

@@ -1,17 +1,8 @@
-"""An archive of the shop's feeds, one Parquet table each, and replaying it through a job."""
-
-import math
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+"""An archive of the shop's feeds: a folder with one Parquet table for each."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import parallelism
-from millrace.sinks.folders import append_rows, read_rows
 from millrace.sources.feeds import LINES, TOPIC_RECORDS, USER_CHANGES, ParquetFeed
-from millrace.storage import work_folder
-from millrace.streaming.batches import Batch, run_batches
-from millrace.streaming.runs import Run, append_stream
 
 SCHEMAS = {
     "user_behavior": TOPIC_RECORDS,
@@ -38,77 +29,3 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, archive, name) for name in names]
-
-
-class Replay:
-    """Archived tables as the sources of one streaming run, with a fresh folder for its outputs.
-
-    By default the tables are streamed where they lie, in one micro-batch, which is the fastest
-    way to catch up. With more ``batches``, each table is first copied in arrival order and is
-    then cut by its own row count, independently of the others.
-    """
-
-    def __init__(self, spark: SparkSession, archive: str, *names: str, batches: int = 1):
-        self._spark = spark
-        self._folder = work_folder(spark, "replay")
-        self._feeds = {name: archived(archive, name) for name in names}
-        if batches > 1:
-            batches = max([self._copy_in_order(name, batches) for name in names])
-        self.run = Run(self.path("checkpoint"), input_ends=True, batches=batches)
-
-    @property
-    def open_run(self) -> Run:
-        """A run that expects further input, and so flushes nothing at the end."""
-        return replace(self.run, input_ends=False)
-
-    def __getitem__(self, name: str) -> ParquetFeed:
-        return self._feeds[name]
-
-    @property
-    def sources(self) -> list[ParquetFeed]:
-        """All feeds, in the order in which they were named."""
-        return list(self._feeds.values())
-
-    def stream(self, name: str) -> DataFrame:
-        return self[name].stream(self._spark, SCHEMAS[name])
-
-    def path(self, name: str) -> str:
-        """A location for one of the run's outputs."""
-        return (self._folder / name).path
-
-    def read(self, name: str) -> DataFrame:
-        """The rows that the run appended to one of its outputs."""
-        return read_rows(self._spark, self.path(name))
-
-    def appended(self, stream: DataFrame) -> DataFrame:
-        """Append an insert-only stream to an output, and return that output."""
-        append_stream(stream, self.path("output"), self.run)
-        return self._spark.read.schema(stream.schema).parquet(self.path("output"))
-
-    def emitted(
-        self,
-        inputs: DataFrame | Mapping[str, DataFrame],
-        emit: Callable[[Batch], DataFrame],
-        aligned: bool = False,
-    ) -> DataFrame:
-        """Append what ``emit`` makes of each micro-batch to an output, and return that output."""
-
-        def step(batch: Batch) -> None:
-            append_rows(emit(batch), self.path("output"), batch.tag)
-
-        run_batches(inputs, step, self.run, aligned=aligned)
-        return self.read("output")
-
-    def _copy_in_order(self, name: str, batches: int) -> int:
-        """Replace a feed by a sorted copy, and return how many micro-batches that makes."""
-        rows = self[name].read(self._spark, SCHEMAS[name])
-        copy = self._folder / name
-        ranges = batches * parallelism(self._spark)
-        rows.repartitionByRange(ranges, "arrived_at", rows.columns[0]).write.parquet(copy.path)
-        # A stream takes files by age, and part-<n> holds the n-th range.
-        files = copy.names()
-        for file in files:
-            (copy / file).set_modified(1000 * (1 + int(file.split("-")[1])))
-        files_per_batch = math.ceil(len(files) / batches)
-        self._feeds[name] = ParquetFeed(copy.path, files_per_batch)
-        return math.ceil(len(files) / files_per_batch)

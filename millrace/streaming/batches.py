@@ -119,9 +119,14 @@ class _Job:
 
     def on_batch(self, rows: DataFrame, number: int) -> None:
         final = self._closes_job(number)
+        batch = Batch(self, rows, number, str(number), final)
         if created := (self.states / str(number)).create_folder():
             self._created[number] = created
-        self._process(Batch(self, rows, number, str(number), final))
+        else:
+            # On a retry the sinks may skip every row, but Spark's own stateful operators in the
+            # stream commit only if the whole batch is computed.
+            rows.count()
+        self._process(batch)
         if outdated := self._created.pop(number - 2, None):
             outdated.remove()
         if self._run.after_batch:

@@ -40,8 +40,7 @@ class _Processor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        schema = f"state struct<{self._logic.state_schema}>, timers array<bigint>"
-        self._memory = handle.getValueState("memory", schema)
+        self._memory = handle.getValueState("memory", "memory string")
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
@@ -57,18 +56,17 @@ class _Processor(StatefulProcessor):
         now = 1000 * clock.getCurrentProcessingTimeInMs()
         context = KeyContext(tuple(key))
         if remembered := self._memory.get():
-            state, context.timers = remembered
-            context.state = state and state.asDict(recursive=True)
+            context.restore(remembered[0])
         context.fire_timers(self._logic, now)
         context.now = now
         for row in rows:
             self._logic.on_row(row, context)
             yield from self._drain(context)
 
-        if context.state is None and not context.timers:
-            self._memory.clear()
+        if memory := context.memory():
+            self._memory.update((memory,))
         else:
-            self._memory.update((context.state, context.timers))
+            self._memory.clear()
         if context.timers:
             self._handle.registerTimer(math.ceil(context.timers[0] / 1000))
         yield from self._drain(context)

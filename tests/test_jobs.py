@@ -1,6 +1,7 @@
 """The jobs as an operator runs them: from the command line, with all of their outputs."""
 
 import inspect
+from datetime import timedelta
 
 import pandas as pd
 import pytest
@@ -10,7 +11,9 @@ from millrace import cli
 from millrace.jobs.device_sums import timer_table
 from millrace.jobs.user_changes import read_replica
 from millrace.jobs.user_directory import stored_directory
+from millrace.jobs.word_match import total_words, word_totals_table
 from millrace.operators.transforms import flat_map_rows
+from millrace.plans.drills import InterruptOnce
 from millrace.sinks.folders import read_rows
 from millrace.sinks.printing import console_writer
 from millrace.sinks.topics import FolderTopic, KafkaTopic
@@ -117,6 +120,18 @@ def test_the_replica_applies_neither_snapshot_nor_change_twice(spark, start, tmp
     assert sorted(rows_of(replica)) == [(7, "Ann", 2), (7, "Bo", 1)]
 
 
+def test_word_totals_survive_a_batch_that_is_applied_again(spark, tmp_path):
+    left = Inbox(tmp_path / "left", LINES).deliver(*([(n, at(n), "a,a,b")] for n in range(3)))
+    right = Inbox(tmp_path / "right", LINES).deliver([(1, at(0), "a,,c")])
+    target, checkpoint = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
+    run = Run(checkpoint, restarts=1, restart_delay=timedelta(0), after_batch=InterruptOnce(3))
+
+    total_words(spark, left.feed, right.feed, target, run)
+
+    totals = rows_of(word_totals_table(spark, target).read())
+    assert sorted(totals) == [("", 0, 1), ("a", 6, 1), ("b", 3, 0), ("c", 0, 1)]
+
+
 def test_messages_are_printed_to_text_files(start, tmp_path):
     update = (1, at(0), "u", (None, None), (7, "Kipo"), None)
     Inbox(tmp_path / "source", USER_CHANGES).deliver([update])

@@ -119,7 +119,6 @@ def test_clock_timers_are_reported_once_and_only_fire_when_reached(spark, tmp_pa
 
 def test_keyed_logic_sees_rows_and_timers_in_time_order_across_batches(spark, tmp_path):
     class Journal(KeyedLogic):
-        state_schema = "ids: array<bigint>"
         output_schema = "flushed_at timestamp, ids array<bigint>"
 
         def on_row(self, row, context):
