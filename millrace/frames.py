@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A million words, which let few rows pass by chance for up to some ten million keys.
+_FILTER_BITS = 2**26
+
 
 def struct_type(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -46,6 +49,18 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few more, found without shuffling the rows.
+
+    The wanted keys are hashed into a bit set of a fixed size, which is broadcast.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys)}), {_FILTER_BITS})"
+    word, bit = f"{slot} >> 6", f"1L << int({slot} & 63)"
+    bit_set = wanted.groupBy(F.expr(f"{word} AS _slots")).agg(F.expr(f"bit_or({bit}) AS _taken"))
+    is_set = F.expr(f"({word}) = _slots AND (({bit}) & _taken) != 0")
+    return rows.join(F.broadcast(bit_set), is_set, "left_semi")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. An aggregate, so a hot key is reduced before it is shuffled."""
     others = [name for name in rows.columns if name not in keys]

@@ -12,13 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.frames import conformed, join_nulls_equal, last_per_key, local_frame, struct_type
+from millrace.frames import (
+    conformed,
+    join_nulls_equal,
+    last_per_key,
+    local_frame,
+    narrowed_to,
+    struct_type,
+)
 from millrace.storage import Created, Location
 
 # A snapshot merges at least the first and at most the second number of folders.
 FOLDERS_PER_SNAPSHOT = 16
 _MOST_FOLDERS = 256
 
+LARGE_TABLE_BYTES = 64 * 1024 * 1024
+
 
 class KeyedTable(ABC):
     """Stores change folders; a subclass says how the rows of one key merge."""
@@ -55,12 +64,18 @@ class KeyedTable(ABC):
         entries = self._scan(folders)
         return entries if len(folders) == 1 else self._merge(entries)
 
+    def is_large(self) -> bool:
+        """Whether it pays to filter the entries by the keys of a batch before shuffling them."""
+        return sum(self._sizes(self._current_folders())) > LARGE_TABLE_BYTES
+
     def lookup(self, wanted: DataFrame, before: str) -> DataFrame | None:
         """The rows that the keys in ``wanted`` had before the batch tagged ``before``."""
         entries = self.entries(before)
         if entries is None:
             return None
         if self._keys:
+            if self.is_large():
+                entries = narrowed_to(entries, wanted, self._keys)
             entries = join_nulls_equal(entries, wanted.select(self._keys), self._keys, "left_semi")
         return self._merge(entries)
 
@@ -79,7 +94,7 @@ class KeyedTable(ABC):
             return
         # Waiting until the changes outweigh the last snapshot keeps the total cost of rewriting
         # in proportion to the changes.
-        oldest, *newer = ((self._root / name).size()[1] for name in folders)
+        oldest, *newer = self._sizes(folders)
         if sum(newer) < oldest and len(folders) < _MOST_FOLDERS:
             return
         self._store(f"{version:010d}-snapshot", self._merge(self._scan(folders)))
@@ -96,6 +111,9 @@ class KeyedTable(ABC):
         snapshots = [place for place, name in enumerate(names) if name[10:] == "-snapshot"]
         return names[max(snapshots, default=0) :]
 
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [(self._root / name).size().n_bytes for name in folders]
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [(self._root / name).path for name in folders]
         return self._spark.read.schema(self._schema).parquet(*paths)

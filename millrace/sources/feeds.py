@@ -72,7 +72,7 @@ class ParquetFeed:
         # Spark streams a single file only when a pattern names it.
         folder, _, name = location.path.rpartition("/")
         rows = reader.parquet(f"{folder}/{{{name}}}")
-        return _spread_if_small(rows, n_bytes=location.size()[1])
+        return _spread_if_small(rows, location.size().n_bytes)
 
 
 def _spread_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:

@@ -12,7 +12,7 @@ import json
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+class Size(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 class Location:
     """A file or folder on any file system that Spark can reach."""
 
@@ -49,10 +54,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> tuple[int, int]:
-        """The number of files under the folder, and their bytes."""
+    def size(self) -> Size:
+        """All that lies at or under this location."""
         summary = self._files.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
+        return Size(summary.getFileCount(), summary.getLength())
 
     def read_text(self) -> str:
         stream = self._files.open(self._handle)

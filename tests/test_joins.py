@@ -6,17 +6,20 @@ from datetime import timedelta
 
 import pytest
 
-from millrace.frames import local_frame
+from millrace.frames import local_frame, narrowed_to
 from millrace.functions.times import DAY, HOUR
 from millrace.jobs import user_orders
 from millrace.operators.changes import repeated
 from millrace.operators.joins import as_of_join, interval_join, window_join
 from millrace.operators.skew import Salt
+from millrace.plans import expected_sql
+from millrace.plans.joins.queries import orders_per_name_upsert
+from millrace.sinks import keyed_tables
 from millrace.sinks.folders import read_rows
 from millrace.sources.changelog import messages
 from millrace.sources.feeds import LINES, TOPIC_RECORDS, USER_CHANGES
 from millrace.streaming.runs import Run, append_stream
-from tests.support import Inbox, at, bag, rows_of, streamed, topic_record
+from tests.support import Inbox, assert_matches_sql, at, bag, rows_of, streamed, topic_record
 
 LEFT, RIGHT = (f"key bigint, {side}_at timestamp, {side}_id bigint" for side in ("left", "right"))
 TIMES, IDS = ("left_at", "right_at"), ["left_id", "right_id"]
@@ -124,6 +127,24 @@ def test_the_live_join_retracts_what_an_update_or_delete_removes(spark, tmp_path
     assert rows_of(read_rows(spark, quarantine)) == [(2, at(0), "1;10", "missing_field")]
 
 
+def test_filtering_large_histories_changes_no_result(spark, tricky_archive, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "LARGE_TABLE_BYTES", 0)
+
+    result = orders_per_name_upsert(spark, tricky_archive, batches=2)
+
+    assert_matches_sql(result, tricky_archive, expected_sql("orders_per_name_upsert"))
+
+
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 1000")
+
+    kept = set(rows_of(narrowed_to(rows, wanted, ["key"])))
+
+    assert kept >= set(rows_of(wanted))
+    assert len(kept) < 1020
+
+
 def test_a_change_counts_once_in_whatever_order_it_is_delivered(spark, tmp_path):
     def inserts(*change_ids):
         return [(it, at(0), "c", None, (it, None), None) for it in change_ids]
