@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -24,7 +23,7 @@ SALT = "salt"
 # Pieces are hashed to tasks, so several small ones per task even out the load.
 _PIECES_PER_TASK = 8
 _ENOUGH_PIECES = 4096
-_SAMPLES_PER_PIECE = 8
+_SAMPLES_PER_PIECE = 10
 
 
 def min_piece_rows(spark: SparkSession) -> int:
@@ -40,31 +39,23 @@ def hot_key_cuts(
 ) -> list[tuple[int, ...]]:
     """Points ``(key hash, *position)`` that cut each hot key into pieces that fit a task.
 
-    The points come from one pass that keeps a uniform sample. Its size follows from the
-    session's parallelism, never from the data. Results do not depend on where the cuts fall.
-    Without keys the whole table is one key, which is always cut.
+    The points come from a uniform sample whose size the session's parallelism bounds, however
+    large the table is. Results do not depend on where the cuts fall. Without keys the whole
+    table is one key, which gets at least a piece per core.
     """
     spark = rows.sparkSession
-    tasks = parallelism(spark)
-    pieces = max(tasks, min(tasks * _PIECES_PER_TASK, _ENOUGH_PIECES))
-    sample_size = pieces * _SAMPLES_PER_PIECE
-    parts = {f"_part{i}": part for i, part in enumerate([key_hash(keys), *position])}
-    strata = (
-        rows.withColumns({"_draw": F.rand(seed=1), **parts})
-        .groupBy(F.expr(f"int(_draw * {sample_size})"))
-        .agg(F.expr("count(*)"), *(F.expr(f"min_by({name}, _draw)") for name in parts))
-        .collect()
-    )
-    if not strata:
+    n_rows, tasks = rows.count(), parallelism(spark)
+    most_pieces = max(tasks, min(tasks * _PIECES_PER_TASK, _ENOUGH_PIECES))
+    fewest_pieces = 0 if keys else spark.sparkContext.defaultParallelism
+    pieces = max(fewest_pieces, min(most_pieces, n_rows // min_piece_rows(spark)))
+    if not n_rows or pieces < 2:
         return []
 
-    n_rows = sum(stratum[1] for stratum in strata)
-    min_rows = min_piece_rows(spark)
-    min_share = min_rows / n_rows if keys else min(min_rows / n_rows, 1 / tasks)
-    stride = max(_SAMPLES_PER_PIECE, math.ceil(min_share * len(strata)))
-    sample = sorted(tuple(stratum[2:]) for stratum in strata)
-    by_key = (list(points) for _, points in groupby(sample, key=itemgetter(0)))
-    return [cut for points in by_key for cut in points[stride::stride]]
+    fraction = min(1.0, pieces * _SAMPLES_PER_PIECE / n_rows)
+    points = rows.select(key_hash(keys), *position).sample(fraction, seed=1)
+    sample = sorted(map(tuple, points.collect()))
+    by_key = (list(own) for _, own in groupby(sample, key=itemgetter(0)))
+    return [cut for own in by_key for cut in own[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]]
 
 
 @dataclass(frozen=True)

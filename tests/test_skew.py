@@ -85,7 +85,7 @@ def test_small_keys_are_not_split(skewed):
 
 def test_the_number_of_cuts_does_not_grow_with_the_rows(spark, split_hot_keys):
     few, many = (hot_key_cuts(spark.range(n), [], [F.col("id")]) for n in (20_000, 400_000))
-    assert len(few) == len(many)
+    assert len(many) == pytest.approx(len(few), rel=0.2)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
