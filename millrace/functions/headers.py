@@ -1,5 +1,7 @@
 """Topic record headers, stored as an array of ``(name, content)`` entries."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def header_map(headers: ColumnOrName) -> Column:
 
 def header_text(headers: ColumnOrName, name: str) -> Column:
     """The content of the last header with this name, in any letter case, as text."""
-    named = F.filter(headers, lambda entry: F.lower(entry["name"]) == name.lower())
+    named = F.filter(headers, lambda entry: entry["name"].rlike(rf"(?iu)^{re.escape(name)}\z"))
     return F.try_element_at(named, F.lit(-1))["content"].cast("string")
 
 
