@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import day_and_hour
 from millrace.operators.graphs import connected_components
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import Salt, salted_join
 from millrace.sinks.keyed_tables import RollupTable
 from millrace.sources.feeds import Source, topic_stream
 from millrace.sources.formats import BEHAVIOR, LINK
@@ -48,7 +48,7 @@ def user_groups(link_lines: DataFrame) -> DataFrame:
     links = saved(LINK.valid(link_lines).select("user_id", "order_id").distinct())
     # Tying an order's users to its smallest one connects them without forming all pairs.
     hubs = links.groupBy("order_id").agg(F.min("user_id").alias("b"), F.count("*").alias("n"))
-    ties = salted_join(links, hubs.where("n > 1"), ["order_id"]).selectExpr("user_id AS a", "b")
+    ties = _with_summary(links, hubs.where("n > 1"), "order_id").selectExpr("user_id AS a", "b")
     components = connected_components(ties).withColumnRenamed("node", "user_id")
     groups = components.groupBy("component").agg(
         F.min("user_id").alias("smallest"), F.count("*").alias("members")
@@ -56,13 +56,17 @@ def user_groups(link_lines: DataFrame) -> DataFrame:
     return (
         links.select("user_id")
         .distinct()
-        .join(salted_join(components, groups, ["component"]), "user_id", "left")
+        .join(_with_summary(components, groups, "component"), "user_id", "left")
         .selectExpr(
             "user_id", "nvl(smallest, user_id) AS group_id", "nvl(members, 1) AS group_size"
         )
     )
 
 
+def _with_summary(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    return salted_join(rows, per_key, [key], Salt.fit([key], rows))
+
+
 def _sketches(spark: SparkSession, location: str) -> RollupTable:
     schema = "dt string, tim string, n_rows bigint, users binary"
     return RollupTable(spark, location, schema, {"n_rows": F.sum, "users": F.hll_union_agg})

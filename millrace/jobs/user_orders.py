@@ -102,7 +102,7 @@ def links_left_out(links: DataFrame, users: DataFrame, orders: DataFrame) -> Dat
     known_orders = order_records(orders).selectExpr("order_id", "'present' AS order_state")
     joined = valid = saved(LINK.valid(links).drop("arrived_at"))
     for key, states in {"user_id": user_states, "order_id": known_orders.distinct()}.items():
-        joined = salted_join(joined, states, [key], "left", Salt.fit(valid, [key]))
+        joined = salted_join(joined, states, [key], Salt.fit([key], valid), "left")
     return (
         joined.fillna("unknown", ["user_state", "order_state"])
         .where("user_state != 'present' OR order_state != 'present'")

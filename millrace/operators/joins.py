@@ -32,13 +32,13 @@ def window_join(
     """Pair the rows that have equal keys and lie in the same tumbling window.
 
     ``times`` names each side's event time. ``output`` gives the columns of a pair, in which a
-    struct ``window`` takes the place of the two times. ``salt`` splits the left side's hot keys.
+    struct ``window`` takes the place of the two times. ``salt`` splits the hot keys of streams.
     """
     sides = [
         rows.withColumn("window", F.window(time, f"{micros(size)} microseconds")).drop(time)
         for rows, time in zip((left, right), times, strict=True)
     ]
-    return salted_join(*sides, [*keys, "window"], salt=salt).select(*output)
+    return salted_join(*sides, [*keys, "window"], salt).select(*output)
 
 
 def interval_join(
@@ -54,7 +54,7 @@ def interval_join(
     """Pair rows of equal keys whose right time is ``lower`` to ``upper`` after the left time.
 
     Both bounds are included. ``times`` names each side's event time, ``output`` gives the
-    columns of a pair, and ``salt`` splits the left side's hot keys.
+    columns of a pair, and ``salt`` splits the hot keys of streams.
     """
     if lower > upper:
         raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
@@ -66,7 +66,7 @@ def interval_join(
         left.withColumn("_period", F.explode(F.sequence(first, last))),
         right.withColumn("_period", period_number(right_time, period)),
         [*keys, "_period"],
-        salt=salt,
+        salt,
     )
     earliest, newest = (F.col(left_time) + _interval(bound) for bound in (lower, upper))
     return pairs.where(F.col(right_time).between(earliest, newest)).drop("_period").select(*output)
@@ -98,9 +98,11 @@ def as_of_join(
         F.lit(0 if versions_first else 2).alias("_rank"),
         F.struct("*").alias("_version"),
     )
-    merged = union_all([rows.withColumn("_rank", F.lit(1)), candidates])
+    # Rows at the same position get an arbitrary order, so that a burst of them can be cut too.
+    probes = rows.withColumns({"_rank": F.lit(1), "_spread": F.hash(*rows.columns)})
+    order = [*on, "_rank", *tie_columns, "_spread"]
     nearest = upcoming("_version") if forward else latest("_version")
-    timeline = Timeline.of(merged, keys, [*on, "_rank", *tie_columns]).scan(match=nearest)
+    timeline = Timeline.of(union_all([probes, candidates]), keys, order).scan(match=nearest)
     return timeline.rows.where("_rank = 1").select(*rows.columns, "match")
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
 
@@ -60,57 +61,74 @@ def hot_key_cuts(
 
 @dataclass(frozen=True)
 class Salt:
-    """An extra join or grouping key that splits hot keys and is 0 for all others.
+    """An extra join key that splits hot keys and is 0 for all others.
 
-    For a join, ``scatter`` the side that holds the hot keys and ``replicate`` the other.
+    On the side where a key is hot, each row gets one of the key's salts; on the other side each
+    row gets all of them. ``left`` and ``right`` map key hashes to their numbers of salts.
+
+    Adaptive execution splits hot keys by itself in plain joins of tables. It cannot for streams,
+    nor when one side is an aggregate on the join keys, and that is where a salt is needed.
     """
 
     keys: Sequence[str]
-    ways: Mapping[int, int]
+    left: Mapping[int, int] = field(default_factory=dict)
+    right: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str]) -> Salt:
-        """Split each key that is hot in a bounded table by as much as it needs."""
-        cuts = groupby(hot_key_cuts(rows, keys), key=itemgetter(0))
-        return cls(keys, {hot: len(list(points)) + 1 for hot, points in cuts})
+    def fit(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> Salt:
+        """Split each key that is hot in a bounded table, on the side where it is hotter."""
+        on_left = _pieces_per_key(left, keys)
+        on_right = Counter() if right is None else _pieces_per_key(right, keys)
+        return cls(
+            keys,
+            {key: n for key, n in on_left.items() if n >= on_right[key]},
+            {key: n for key, n in on_right.items() if n > on_left[key]},
+        )
 
     @classmethod
-    def fit_once(cls, history: DataFrame, keys: Sequence[str], checkpoint: str) -> Salt:
-        """A salt for a stream, fitted to its history and kept for as long as its state is."""
-        stored = Location(history.sparkSession, checkpoint) / "salt.json"
-        return cls(keys, dict(stored.remember(lambda: list(cls.fit(history, keys).ways.items()))))
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, chosen by the row's contents."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._ways()))
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Give each row all of its key's salts."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
-
-    def _ways(self) -> Column:
-        if not self.ways:
+    def fit_once(cls, keys: Sequence[str], left: DataFrame, right: DataFrame, folder: str) -> Salt:
+        """A salt for two streams, fitted to their history and kept in their checkpoint folder."""
+
+        def fitted() -> list:
+            salt = cls.fit(keys, left, right)
+            return [list(side.items()) for side in (salt.left, salt.right)]
+
+        stored = Location(left.sparkSession, folder) / "salt.json"
+        return cls(keys, *map(dict, stored.remember(fitted)))
+
+    def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add the column ``SALT`` to both sides of a join."""
+        if left.select(*self.keys).dtypes != right.select(*self.keys).dtypes:
+            raise TypeError(f"the keys {self.keys} must have the same types on both sides")
+        return self._salted(left, self.left, self.right), self._salted(right, self.right, self.left)
+
+    def _salted(
+        self, rows: DataFrame, hot_here: Mapping[int, int], hot_there: Mapping[int, int]
+    ) -> DataFrame:
+        own = F.pmod(F.hash(*rows.columns), self._n_salts(hot_here))
+        return rows.withColumn(SALT, F.explode(F.sequence(own, own + self._n_salts(hot_there) - 1)))
+
+    def _n_salts(self, hot: Mapping[int, int]) -> Column:
+        if not hot:
             return F.lit(1)
-        hashes = F.from_json(F.lit(json.dumps(list(self.ways))), "array<bigint>")
-        ways = F.from_json(F.lit(json.dumps(list(self.ways.values()))), "array<int>")
-        own = key_hash(self.keys)
-        return F.when(own.isin(*self.ways), F.map_from_arrays(hashes, ways)[own]).otherwise(1)
+        hashes = F.from_json(F.lit(json.dumps(list(hot))), "array<bigint>")
+        counts = F.from_json(F.lit(json.dumps(list(hot.values()))), "array<int>")
+        key = key_hash(self.keys)
+        return F.when(key.isin(*hot), F.map_from_arrays(hashes, counts)[key]).otherwise(1)
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    salt: Salt | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salt: Salt | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that splits the left side's hot keys.
-
-    Adaptive execution does this by itself for plain joins of tables. It cannot for streams,
-    nor when the right side is an aggregate on the join keys. A stream needs a given ``salt``.
-    """
-    if salt is None and not left.isStreaming:
-        salt = Salt.fit(left, keys)
-    if salt is None or not salt.ways:
+    """An inner or left equi-join that splits the salt's hot keys, if it has any."""
+    if salt is None or not (salt.left or salt.right):
         return left.join(right, list(keys), how)
-    return salt.scatter(left).join(salt.replicate(right), [*keys, SALT], how).drop(SALT)
+    if how != "inner" and (how != "left" or salt.right):
+        raise ValueError(f"this salt would repeat the unmatched rows of a {how} join")
+    salted_left, salted_right = salt.apply(left, right)
+    return salted_left.join(salted_right, [*keys, SALT], how).drop(SALT)
+
+
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Counter[int]:
+    cuts = Counter(key for (key,) in hot_key_cuts(rows, keys))
+    return Counter({key: n_cuts + 1 for key, n_cuts in cuts.items()})

@@ -12,7 +12,7 @@ from millrace.operators.transforms import query_views
 from millrace.operators.windows import cogroup_windows
 from millrace.plans.replay import Replay
 from millrace.sources.archive import read_table, read_tables
-from millrace.sources.changelog import messages
+from millrace.sources.changelog import messages, to_messages
 from millrace.sources.formats import FACT, LINK, order_records
 from millrace.streaming.batches import Batch
 
@@ -59,16 +59,21 @@ def stream_view_sql(
     """SQL over the views ``link_stream`` and ``order_stream``; by default their join.
 
     Both views have a column ``salt``. A join on the order id also compares it, which spreads
-    the links of a hot order over many tasks.
+    a hot order over many tasks.
     """
-    replay = Replay(spark, archive, "link_lines", "order_info", batches=batches)
-    history = LINK.valid(read_table(spark, archive, "link_lines"))
-    salt = Salt.fit_once(history, ["order_id"], replay.run.checkpoint)
-    links = LINK.valid(replay.stream("link_lines")).select("line_id", *LINK.fields)
-    orders = order_records(replay.stream("order_info")).drop("rowtime", "arrived_at")
+
+    def decoded(lines: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        links = LINK.valid(lines).select("line_id", "user_id", "order_id")
+        return links, order_records(records).select("record_id", "order_name", "order_id")
+
+    feeds = ("link_lines", "order_info")
+    replay = Replay(spark, archive, *feeds, batches=batches)
+    history = decoded(*read_tables(spark, archive, *feeds))
+    salt = Salt.fit_once(["order_id"], *history, replay.run.checkpoint)
+    links, orders = salt.apply(*decoded(*map(replay.stream, feeds)))
     views = {
-        "link_stream": (salt.scatter(links), ["line_id", "userId", "orderId", "salt"]),
-        "order_stream": (salt.replicate(orders), ["record_id", "id", "orderName", "salt"]),
+        "link_stream": (links, ["line_id", "userId", "orderId", "salt"]),
+        "order_stream": (orders, ["record_id", "orderName", "id", "salt"]),
     }
     return replay.appended(query_views(spark, statement, views))
 
@@ -138,10 +143,10 @@ def _join_messages(spark: SparkSession, archive: str, batches: int, **options: b
 def _facts_and_messages(
     spark: SparkSession, archive: str, batches: int
 ) -> tuple[Replay, DataFrame, DataFrame, Salt]:
-    """Facts and user messages as watermarked streams, and a salt for the facts' hot users."""
+    """Facts and user messages as watermarked streams, and a salt for their hot users."""
     replay = Replay(spark, archive, "fact_lines", "user_info", batches=batches)
     facts = FACT.valid(replay.stream("fact_lines")).withColumnRenamed("arrived_at", "fact_at")
     sent = messages(replay.stream("user_info").withWatermark("arrived_at", "1 second"))
-    history = FACT.valid(read_table(spark, archive, "fact_lines"))
-    salt = Salt.fit_once(history, ["id"], replay.run.checkpoint)
+    lines, changes = read_tables(spark, archive, "fact_lines", "user_info")
+    salt = Salt.fit_once(["id"], FACT.valid(lines), to_messages(changes), replay.run.checkpoint)
     return replay, facts.withWatermark("fact_at", "1 second"), sent, salt

@@ -60,8 +60,8 @@ def test_salted_stream_joins_match_across_batches_and_release_old_rows(
     left = Inbox(tmp_path / "left", LEFT).deliver(hot, [(2, at(9000), 40)])
     right = Inbox(tmp_path / "right", RIGHT).deliver([], [(1, at(10), 0), (3, at(9000), 1)])
     streams = [it.stream(spark).withWatermark(t, "1 second") for it, t in zip((left, right), TIMES)]
-    salt = Salt.fit(local_frame(spark, hot, LEFT), ["key"])
-    assert salt.ways
+    salt = Salt.fit(["key"], local_frame(spark, hot, LEFT))
+    assert salt.left
 
     pairs = join(*streams, ["key"], TIMES, *reach, IDS, salt)
     append_stream(pairs, str(tmp_path / "pairs"), Run(str(tmp_path / "checkpoint")))

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import join_changes
+from millrace.operators.joins import as_of_join
 from millrace.operators.skew import MIN_PIECE_ROWS, Salt, hot_key_cuts, salted_join
 from millrace.operators.timeline import Timeline, latest, peak, total, upcoming
 from millrace.operators.windows import reduce_groups
@@ -93,16 +94,34 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, split_hot_keys, uncoale
     right = spark.range(-1, 250).selectExpr("id AS key", "-id AS label")
 
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        joined = salted_join(skewed, right, ["key"], how)
+        joined = salted_join(skewed, right, ["key"], Salt.fit(["key"], skewed), how)
 
         assert bag(joined) == bag(skewed.join(right, "key", how))
         assert largest_task(joined.where("label IS NOT NULL")) < N_ROWS / 3
 
 
 def test_the_salt_of_a_stream_stays_as_it_was_first_fitted(skewed, split_hot_keys, tmp_path):
-    first = Salt.fit_once(skewed, ["key"], str(tmp_path))
-    assert first.ways
-    assert Salt.fit_once(skewed.limit(0), ["key"], str(tmp_path)) == first
+    first = Salt.fit_once(["key"], skewed, skewed.limit(0), str(tmp_path))
+    assert first.left
+    assert Salt.fit_once(["key"], skewed.limit(0), skewed, str(tmp_path)) == first
+
+
+def test_a_salt_splits_each_key_on_the_side_where_it_is_hot(spark, skewed, split_hot_keys):
+    right = spark.range(-1, 900).selectExpr("if(id < 500, id, 7) AS key", "id AS label")
+    salt = Salt.fit(["key"], skewed, right)
+
+    assert salt.left and salt.right
+    assert bag(salted_join(skewed, right, ["key"], salt)) == bag(skewed.join(right, "key"))
+    with pytest.raises(ValueError, match="unmatched rows"):
+        salted_join(skewed, right, ["key"], salt, "left")
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed, right.selectExpr("int(key) AS key"), ["key"], salt)
+
+
+def test_an_as_of_join_cuts_a_burst_of_one_key_and_instant(skewed, split_hot_keys, uncoalesced):
+    joined = as_of_join(skewed, skewed.where("id < 50"), ["key"], ["time"], ["id"])
+
+    assert largest_task(joined.where("match IS NOT NULL")) < N_ROWS / 3
 
 
 def test_a_hot_group_is_reduced_in_pieces_to_the_same_result(spark, skewed):
