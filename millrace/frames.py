@@ -14,6 +14,7 @@ _FILTER_BITS = 2**26
 
 
 def struct_type(schema: StructType | str) -> StructType:
+    """A schema, parsed if it is given as DDL."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 

@@ -7,4 +7,5 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """A column, looked up if it is given by name."""
     return F.col(value) if isinstance(value, str) else value

@@ -19,6 +19,7 @@ _CLOCK_READING = r"^(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // MICROSECOND
 
 
@@ -28,6 +29,7 @@ def instant(epoch_micros: int | None) -> Column:
 
 
 def shifted(time: ColumnOrName, by: timedelta) -> Column:
+    """The instant an exact duration later, whatever clocks do in between."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
@@ -56,6 +58,7 @@ def is_live(written_at: ColumnOrName, now: ColumnOrName, ttl: timedelta) -> Colu
 
 
 def hour_of_day(time: ColumnOrName) -> Column:
+    """The UTC hour, from 0 to 23."""
     return F.pmod(period_number(time, HOUR), 24)
 
 

@@ -56,43 +56,52 @@ def validate_feeds(feeds: Mapping[str, tuple[DataFrame, LineFormat]]) -> DataFra
 
 
 def reconcile_topics(topics: Mapping[str, JsonTopic]) -> DataFrame:
-    """Per topic partition: its offsets and their gaps, and what decoding skipped or nulled.
-
-    Gaps are found without sorting a partition. Offsets are set as bits in words of 64, and a
-    run of offsets starts at each bit whose lower neighbour is clear.
-    """
-    tallies = {
-        "n_records": "true",
-        "n_skipped": "NOT decodable",
-        "n_decoded": "decodable",
-        "n_null_text": "decodable AND text IS NULL",
-        "n_null_id": "decodable AND id IS NULL",
-    }
+    """Per topic partition: its offsets and their gaps, and what decoding skipped or nulled."""
     records = union_all(
         topic.format.parse(topic.records)
         .withColumns({"topic": F.lit(name), "text": F.col(topic.text_field)})
         .select("topic", "topic_partition", "topic_offset", "decodable", "text", "id")
         for name, topic in topics.items()
     )
-    # The last offset of a word is the lower neighbour of the next word's first bit.
-    marks = records.withColumn(
-        "own", F.expr("explode(if(topic_offset & 63 = 63, array(true, false), array(true)))")
-    )
-    word = F.expr("(topic_offset >> 6) + int(NOT own)")
-    words = marks.groupBy("topic", "topic_partition", word).agg(
-        F.expr("bit_or(if(own, 1L << int(topic_offset & 63), 0L)) AS bits"),
-        F.expr("max(bigint(NOT own)) AS neighbour"),
-        F.expr("min(topic_offset) AS first_offset"),
-        F.expr("max(topic_offset) AS last_offset"),
-        *(F.expr(f"count_if(own AND {test}) AS {name}") for name, test in tallies.items()),
+    tallies = {
+        "n_skipped": "NOT decodable",
+        "n_decoded": "decodable",
+        "n_null_text": "decodable AND text IS NULL",
+        "n_null_id": "decodable AND id IS NULL",
+    }
+    # A run of consecutive offsets starts at each bit whose lower neighbour is clear.
+    n_runs = F.expr("sum(bit_count(present & ~((present << 1) | below)))")
+    return (
+        _offset_blocks(records, {"n_records": "true", **tallies})
+        .groupBy("topic", "topic_partition")
+        .agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum("n_records").alias("n_records"),
+            (n_runs - 1).alias("n_gaps"),
+            *(F.sum(name).alias(name) for name in tallies),
+        )
     )
-    n_records, *n_by_outcome = (F.sum(name).alias(name) for name in tallies)
-    return words.groupBy("topic", "topic_partition").agg(
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-        n_records,
-        F.expr("sum(bit_count(bits & ~((bits << 1) | neighbour))) - 1 AS n_gaps"),
-        *n_by_outcome,
+
+
+def _offset_blocks(records: DataFrame, tallies: Mapping[str, str]) -> DataFrame:
+    """Summarise every 64 offsets of a partition, so that gaps are found without sorting it.
+
+    ``present`` has a bit for each offset of the block, and ``below`` one for the offset just
+    before it. To set that, a block's last offset also visits the next block.
+    """
+    visit = F.expr("explode(sequence(0, int(topic_offset & 63 = 63)))")
+    block = F.expr("(topic_offset >> 6) + visit")
+    return (
+        records.withColumn("visit", visit)
+        .groupBy("topic", "topic_partition", block)
+        .agg(
+            F.expr("bit_or(if(visit = 0, 1L << int(topic_offset & 63), 0L)) AS present"),
+            F.expr("bigint(max(visit)) AS below"),
+            F.min("topic_offset").alias("first_offset"),
+            F.max("topic_offset").alias("last_offset"),
+            *(F.expr(f"count_if(visit = 0 AND {test})").alias(n) for n, test in tallies.items()),
+        )
     )
 
 

@@ -29,6 +29,7 @@ NAMED_WINDOW_PAYLOAD = "orderId bigint, windowStart bigint, orderName string, ro
 
 
 def order_time() -> Column:
+    """An order line's event time as a timestamp."""
     return F.timestamp_millis("order_time")
 
 

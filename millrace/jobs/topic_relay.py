@@ -25,7 +25,7 @@ def relay_topics(
     spark: SparkSession, sources: Mapping[str, Source], targets: Mapping[str, Topic], run: Run
 ) -> None:
     """Publish each usable record of the named topics as typed JSON, keyed by its own id."""
-    records = {name: _cleaned(name, topic_stream(spark, it)) for name, it in sources.items()}
+    records = {name: _cleaned(name, topic_stream(spark, sources[name])) for name in sources}
 
     def step(batch: Batch) -> None:
         for name in sources:

@@ -53,6 +53,7 @@ def maintain_join(
 
 
 def orders_per_name_table(spark: SparkSession, location: str) -> UpsertTable:
+    """The table that ``count_orders_per_name`` keeps."""
     return UpsertTable(spark, location, "name string, n_rows bigint, n_orders bigint", ["name"])
 
 

@@ -28,10 +28,12 @@ _SAMPLES_PER_PIECE = 10
 
 
 def min_piece_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task takes without the key counting as hot."""
     return int(spark.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
 
 
 def key_hash(keys: Sequence[str]) -> Column:
+    """A number by which hot keys are recognised. A collision only splits one key more."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 

@@ -13,7 +13,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
@@ -27,7 +27,11 @@ _SMALLEST = -(2**63)
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's rows up to the current one. Null values are skipped."""
+    """An aggregate over a key's rows up to the current one. Null values are skipped.
+
+    ``fold`` aggregates the values, and ``combine`` joins a piece's own result with the result
+    that it inherits from the pieces before it.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -40,6 +44,20 @@ class Running:
         """The same aggregate without the current row."""
         return replace(self, with_current=False)
 
+    def along(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """Its value at each row of a partition, as a window function."""
+        direction = [F.desc(name) for name in order] if self.backwards else order
+        window = Window.partitionBy(*partition).orderBy(*direction)
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.with_current else -1)
+        return self.fold(self.value).over(frame)
+
+    def overall(self, order: Sequence[str]) -> Column:
+        """Its value after all rows of a group, as an aggregate that needs no sorted input."""
+        if not self.order_matters:
+            return self.fold(self.value)
+        pick = F.min_by if self.backwards else F.max_by
+        return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
 
 def total(value: ColumnOrName) -> Running:
     """The sum so far."""
@@ -87,21 +105,19 @@ class Timeline:
 
     def scan(self, **aggregates: Running) -> Timeline:
         """Add a new column per aggregate. A later scan may use the columns of an earlier one."""
-        partition = [*self._keys, _PIECE]
-        local = {
-            name: it.fold(it.value).over(
-                _frame(partition, self._order, it.with_current, it.backwards)
-            )
-            for name, it in aggregates.items()
+        piece = [*self._keys, _PIECE]
+        rows = self._rows.withColumns(
+            {name: running.along(piece, self._order) for name, running in aggregates.items()}
+        )
+        if not self._hot:
+            return replace(self, _rows=rows)
+        inherited = {f"_inherited_{name}": running for name, running in aggregates.items()}
+        whole = {
+            name: running.combine(F.col(name), F.col(f"_inherited_{name}"))
+            for name, running in aggregates.items()
         }
-        rows = self._rows.withColumns(local)
-        if self._hot:
-            inherited = {name: f"_inherited_{name}" for name in aggregates}
-            summary = self._inheritance({inherited[n]: it for n, it in aggregates.items()})
-            whole = {n: it.combine(F.col(n), F.col(inherited[n])) for n, it in aggregates.items()}
-            joined = join_nulls_equal(rows, F.broadcast(summary), partition, "left")
-            rows = joined.withColumns(whole).drop(*inherited.values())
-        return replace(self, _rows=rows)
+        joined = join_nulls_equal(rows, F.broadcast(self._inheritance(inherited)), piece, "left")
+        return replace(self, _rows=joined.withColumns(whole).drop(*inherited))
 
     def _inheritance(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """For each piece of a hot key, the aggregates over the pieces that precede it."""
@@ -110,33 +126,18 @@ class Timeline:
             .groupBy(*self._keys, _PIECE)
             .agg(
                 F.min(key_hash(self._keys)).alias("_hash"),
-                *(self._over_piece(it).alias(name) for name, it in aggregates.items()),
+                *(running.overall(self._order).alias(name) for name, running in aggregates.items()),
             )
         )
+        key = ["_hash", *self._keys]
         preceding = {
-            name: it.fold(F.col(name)).over(
-                _frame(["_hash", *self._keys], [_PIECE], False, it.backwards)
-            )
-            for name, it in aggregates.items()
+            name: replace(running, value=F.col(name)).before_row().along(key, [_PIECE])
+            for name, running in aggregates.items()
         }
         # At most two rows per cut. Pinning them keeps each scan's plan from containing
         # all earlier scans twice.
         return pinned(per_piece.withColumns(preceding).drop("_hash"))
 
-    def _over_piece(self, running: Running) -> Column:
-        if not running.order_matters:
-            return running.fold(running.value)
-        pick = F.min_by if running.backwards else F.max_by
-        return pick(running.value, F.when(running.value.isNotNull(), F.struct(*self._order)))
-
-
-def _frame(
-    partition: Sequence[str], order: Sequence[str], with_current: bool, backwards: bool
-) -> WindowSpec:
-    direction = [F.desc(name) for name in order] if backwards else order
-    window = Window.partitionBy(*partition).orderBy(*direction)
-    return window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
-
 
 def _as_number(rows: DataFrame, name: str) -> Column:
     kind = rows.schema[name].dataType

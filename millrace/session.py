@@ -31,8 +31,10 @@ def parallelism(spark: SparkSession) -> int:
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that none waits for another's last task."""
+    # Each action gets its own copy of this thread's job properties, so stopping a query stops it.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(it)) for it in actions]
+        running = [threads.submit(action) for action in inheriting]
         return [action.result() for action in running]
 
 

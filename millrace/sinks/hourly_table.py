@@ -135,8 +135,9 @@ class HourlyTable:
         """
         registered = self.registered().intersection(hours)
         before = self._folders(hours)
+        sizes = _for_each(hours, lambda hour: before[hour].size())
         wanted = {}
-        for hour, (n_files, n_bytes) in _for_each(hours, lambda it: before[it].size()).items():
+        for hour, (n_files, n_bytes) in sizes.items():
             share = n_bytes / self._target_file_bytes
             if n_files > (1 + 2 * share if hour in registered else math.ceil(share)):
                 wanted[hour] = math.ceil(share)
@@ -228,7 +229,8 @@ class HourlyTable:
             _for_each(_hours_under(scratch / "rows"), move_in)
 
     def _register(self, hours: Sequence[Hour]) -> None:
-        specs = [f"{hour.spec} LOCATION {_quoted(it)}" for hour, it in self._folders(hours).items()]
+        folders = self._folders(hours)
+        specs = [f"{hour.spec} LOCATION {_quoted(folders[hour])}" for hour in hours]
         for some in batched(specs, _PARTITIONS_PER_STATEMENT):
             self._alter(f"ADD IF NOT EXISTS {' '.join(some)}")
         self._spark.catalog.refreshTable(self.name)

@@ -20,12 +20,15 @@ SCHEMAS = {
 
 
 def archived(archive: str, name: str) -> ParquetFeed:
+    """One table of the archive as a feed."""
     return ParquetFeed(f"{archive}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """One table of the archive, with its declared schema."""
     return archived(archive, name).read(spark, SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFrame]:
+    """Several tables of the archive, in the given order."""
     return [read_table(spark, archive, name) for name in names]

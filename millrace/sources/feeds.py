@@ -84,16 +84,20 @@ def _spread_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def as_feed(source: Source) -> Feed:
+    """A source as a feed; a plain path names Parquet files."""
     return ParquetFeed(source) if isinstance(source, str) else source
 
 
 def topic_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """A source of topic records as a stream."""
     return as_feed(source).stream(spark, TOPIC_RECORDS)
 
 
 def line_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """A source of lines as a stream."""
     return as_feed(source).stream(spark, LINES)
 
 
 def change_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """The user table's change log as a stream."""
     return as_feed(source).stream(spark, USER_CHANGES)

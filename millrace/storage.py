@@ -21,6 +21,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 class Size(NamedTuple):
+    """A number of files, and their bytes together."""
+
     n_files: int
     n_bytes: int
 

@@ -21,15 +21,15 @@ def process_live(stream: DataFrame, keys: Sequence[str], logic: KeyedLogic) -> D
     and come in no particular order.
     """
     emitted = [*(stream.schema[key] for key in keys), *struct_type(logic.output_schema)]
-    raw_output = StructType(
-        [StructField(it.name, LongType() if _is_time(it) else it.dataType) for it in emitted]
-    )
-    raw_input = {it.name: F.unix_micros(it.name) for it in stream.schema if _is_time(it)}
+    times_in, times_out = _times(stream.schema), _times(emitted)
+    raw_output = StructType()
+    for field in emitted:
+        raw_output.add(field.name, LongType() if field.name in times_out else field.dataType)
     return (
-        stream.withColumns(raw_input)
+        stream.withColumns({name: F.unix_micros(name) for name in times_in})
         .groupBy(*keys)
         .transformWithState(_Processor(logic, raw_output), raw_output, "append", "processingTime")
-        .withColumns({it.name: F.timestamp_micros(it.name) for it in emitted if _is_time(it)})
+        .withColumns({name: F.timestamp_micros(name) for name in times_out})
     )
 
 
@@ -76,5 +76,6 @@ class _Processor(StatefulProcessor):
             yield Row(*self._columns)(*context.key, *context.emitted.pop())
 
 
-def _is_time(field: StructField) -> bool:
-    return isinstance(field.dataType, TimestampType)
+def _times(fields: Iterable[StructField]) -> list[str]:
+    """The timestamp columns, which the logic handles as epoch microseconds."""
+    return [field.name for field in fields if isinstance(field.dataType, TimestampType)]
