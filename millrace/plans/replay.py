@@ -6,11 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import parallelism
+from millrace.session import tasks_for
 from millrace.sinks.folders import append_rows, read_rows
 from millrace.sources.archive import SCHEMAS, archived
 from millrace.sources.feeds import ParquetFeed
-from millrace.storage import work_folder
+from millrace.storage import Location, work_folder
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run, append_stream
 
@@ -78,7 +78,8 @@ class Replay:
         """Replace a feed by a sorted copy, and return how many micro-batches that makes."""
         rows = self[name].read(self._spark, SCHEMAS[name])
         copy = self._folder / name
-        ranges = batches * parallelism(self._spark)
+        n_bytes = Location(self._spark, self[name].path).size().n_bytes
+        ranges = batches * tasks_for(self._spark, n_bytes // batches)
         rows.repartitionByRange(ranges, "arrived_at", rows.columns[0]).write.parquet(copy.path)
         # A stream takes files by age, and part-<n> holds the n-th range.
         files = copy.names()

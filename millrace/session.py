@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_FEWEST_BYTES_PER_TASK = 256 * 1024
+_MOST_BYTES_PER_TASK = 256 * 1024 * 1024
+
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one that shows times in UTC."""
@@ -29,6 +32,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks so much stored input deserves: all cores if it is worth their while."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_bytes // _FEWEST_BYTES_PER_TASK)
+    return max(1, worthwhile, n_bytes // _MOST_BYTES_PER_TASK)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that none waits for another's last task."""
     # Each action gets its own copy of this thread's job properties, so stopping a query stops it.

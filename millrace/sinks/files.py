@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import parallelism
 from millrace.sources.files import CSV_DIALECT
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -19,5 +18,5 @@ def add_text_files(lines: DataFrame, folder: str) -> None:
     # Readers drop a byte order mark at the start of a file, so one that is data gets doubled.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    files = lines.select("line").repartition(parallelism(lines.sparkSession))
+    files = lines.select("line").repartition(lines.sparkSession.sparkContext.defaultParallelism)
     files.select(F.concat_ws("", guard, "line")).write.mode("append").text(folder)

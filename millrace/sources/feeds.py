@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from millrace.functions.headers import HEADERS_TYPE
+from millrace.session import tasks_for
 from millrace.storage import Location
 
 TOPIC_RECORDS = (
@@ -28,7 +29,6 @@ USER_CHANGES = (
 RECORD_ORDER = ("arrived_at", "record_id")
 LINE_ORDER = ("arrived_at", "line_id")
 
-_BYTES_WORTH_A_TASK = 256 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -77,8 +77,7 @@ class ParquetFeed:
 
 def _spread_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Deal out the rows of a file too small to be split, as decoding costs more than reading."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
+    tasks = tasks_for(rows.sparkSession, n_bytes)
     splits = math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES)
     return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 

@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, SECOND
+from millrace.plans.replay import Replay
 from millrace.sinks.folders import append_rows, read_rows
+from millrace.sources.archive import read_table
+from millrace.sources.feeds import RECORD_ORDER
 from millrace.storage import CHECKPOINT_DIR, Location, work_folder
 from millrace.streaming.batches import run_batches
 from millrace.streaming.runs import Run
@@ -147,6 +150,21 @@ def test_contradictory_runs_are_refused(options):
         Run("checkpoint", **options)
 
 
+def test_a_replay_delivers_a_whole_table_in_arrival_order(spark, data_dir):
+    archive = str(data_dir / "sf0.1")
+    replay = Replay(spark, archive, "order_feed", batches=3)
+    delivered = []
+
+    def step(batch):
+        delivered.append(sorted(rows_of(batch.rows.select(*RECORD_ORDER))))
+
+    run_batches(replay.stream("order_feed"), step, replay.run)
+
+    assert len(delivered) == 3
+    table = read_table(spark, archive, "order_feed").select(*RECORD_ORDER)
+    assert [row for batch in delivered for row in batch] == sorted(rows_of(table))
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     first, second = work_folder(spark, "test"), work_folder(spark, "test")
 
