@@ -81,8 +81,8 @@ def test_linked_user_groups_equal_a_flood_fill(spark, archive):
     links = decoded(archive, "SELECT user_id, order_id FROM links")
     expected = []
     for group in groups_by_flooding((("user", user), ("order", order)) for user, order in links):
-        users = [node for kind, node in group if kind == "user"]
-        expected += [(user, min(users), len(users)) for user in users]
+        users = sorted(node for kind, node in group if kind == "user")
+        expected += [(user, users[0], len(users)) for user in users]
 
     assert bag(reports.linked_user_groups(spark, archive)) == Counter(expected)
 
