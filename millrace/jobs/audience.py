@@ -50,15 +50,13 @@ def user_groups(link_lines: DataFrame) -> DataFrame:
     hubs = links.groupBy("order_id").agg(F.min("user_id").alias("b"), F.count("*").alias("n"))
     ties = _with_summary(links, hubs.where("n > 1"), "order_id").selectExpr("user_id AS a", "b")
     components = connected_components(ties).withColumnRenamed("node", "user_id")
-    groups = components.groupBy("component").agg(
-        F.min("user_id").alias("smallest"), F.count("*").alias("members")
-    )
+    groups = components.groupBy("component").agg(F.count("*").alias("members"))
     return (
         links.select("user_id")
         .distinct()
         .join(_with_summary(components, groups, "component"), "user_id", "left")
         .selectExpr(
-            "user_id", "nvl(smallest, user_id) AS group_id", "nvl(members, 1) AS group_size"
+            "user_id", "nvl(component, user_id) AS group_id", "nvl(members, 1) AS group_size"
         )
     )
 

@@ -5,7 +5,7 @@ pass at most. The joins are between saved tables, so adaptive execution splits t
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,34 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import union_all
+from millrace.operators.skew import min_piece_rows
 from millrace.storage import saved
 
 # How many Arrow batches of edges a task holds in memory at once.
 _BATCHES_PER_CHUNK = 100
+# An edge is two numbers, so a task takes this many for each ordinary row that it would take.
+_EDGES_PER_ROW = 40
+_LABELS = "node bigint, component bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)`` with a ``component``, one of its own nodes.
+    """Label each ``node`` of the edges ``(a, b)`` with its ``component``'s smallest node.
 
     Each pass gives the nodes random ranks, merges every node into the lowest-ranked one that
     its task can reach, and keeps the edges between different results. That removes a constant
     share of the nodes on average, whatever the graph's shape (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Loops are ignored.
+    "In-database connected component analysis", 2020). The passes end when the remaining edges
+    are few enough for one task. Loops are ignored.
     """
     merges = []
     remaining = saved(edges.where("a != b").select("a", "b").distinct())
-    for seed in count():
-        if merges and remaining.isEmpty():
-            break
-        merges.append(saved(_merge_targets(remaining, seed)))
+    while remaining.count() > _EDGES_PER_ROW * min_piece_rows(edges.sparkSession):
+        merges.append(saved(_merge_targets(remaining, seed=len(merges))))
         contracted = _renamed(_renamed(remaining, "a", merges[-1]), "b", merges[-1])
         between = contracted.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b")
         remaining = saved(between.distinct())
 
-    components = merges.pop()
+    components = saved(remaining.coalesce(1).mapInArrow(_smallest_reachable, _LABELS))
+    if not merges:
+        return components
     for earlier in reversed(merges):
         components = saved(_renamed(earlier, "component", components))
-    return components
+    smallest = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return saved(_renamed(components, "component", saved(smallest)))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         "a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b"
     )
     return (
-        ranked.mapInArrow(_lowest_reachable, "node bigint, component bigint")
+        ranked.mapInArrow(_lowest_reachable, _LABELS)
         .groupBy("node")
         .agg(F.expr(f"min_by(component, xxhash64({seed}, component)) AS component"))
     )
@@ -90,11 +96,19 @@ def _lowest_reachable(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         nodes, first, ends = np.unique(np.concatenate([a, b]), True, True)
         by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends]
-        roots = _smallest_connected(len(nodes), *np.split(ends, 2))
+        roots = smallest_connected(len(nodes), *np.split(ends, 2))
         yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
-def _smallest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _smallest_reachable(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if chunk := list(batches):
+        a, b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        roots = smallest_connected(len(nodes), *np.split(ends, 2))
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
+def smallest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 and the edges between them, the smallest that each reaches."""
     parent = np.arange(n_nodes)
     while (apart := parent[one] != parent[other]).any():

@@ -8,6 +8,7 @@ system with atomic renames, as streaming checkpoints do.
 from __future__ import annotations
 
 import copy
+import gc
 import json
 import tempfile
 from collections.abc import Callable, Iterator
@@ -150,7 +151,28 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
 
 def saved(rows: DataFrame) -> DataFrame:
     """Cut lineage: write the rows to the shared folder and read them from there."""
-    spark = rows.sparkSession
-    path = work_folder(spark, "saved").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(work_folder(rows.sparkSession, "saved"), rows)
+
+
+@contextmanager
+def saved_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``saved``, for a large table that nothing reads after the block."""
+    created = work_folder(rows.sparkSession, "brief").create_folder()
+    try:
+        yield _stored_at(created.location / "rows", rows)
+    finally:
+        created.remove()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now.
+
+    It does so when their plans are garbage-collected, which it otherwise forces only twice an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def _stored_at(location: Location, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(location.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)

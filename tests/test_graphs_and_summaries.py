@@ -11,7 +11,7 @@ from tests.models import groups_by_flooding
 from tests.support import bag, carried, rows_of, setting, streamed
 
 
-def test_components_are_found_when_no_task_sees_a_whole_one(spark):
+def test_components_are_found_when_no_task_sees_a_whole_one(spark, split_hot_keys):
     chance = random.Random(0)
     path = list(pairwise(range(400)))
     star = [(-1, leaf) for leaf in range(1000, 1300)]
@@ -25,6 +25,7 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     assert len(labels) == len(labelled)
     found = {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
     assert found == set(map(frozenset, groups_by_flooding(edges)))
+    assert set(labels.values()) == set(map(min, found))
 
 
 def test_long_and_merging_chains_are_followed_to_their_ends(spark):
