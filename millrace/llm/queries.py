@@ -5,11 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import read_documents, read_labels
+from millrace.llm.corpus import read_documents, read_labels, read_table
 from millrace.llm.frames import one_label_each
+from millrace.llm.jaccard import JaccardJoin
 from millrace.llm.mixing import DomainClassifier, Mixture
+from millrace.llm.neighbours import PermutationIndex
 from millrace.llm.packing import pack, token_pieces
 from millrace.llm.sharding import assign_shards
+from millrace.llm.vector_duplicates import near_duplicates
 
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -55,6 +58,23 @@ def mixing_rates(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each embedding's links and component among those of its label, at a cosine of 0.98."""
+    return near_duplicates(read_table(spark, corpus, "embeddings"), 0.98, scope=F.col("label"))
+
+
+def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's component, at a Jaccard similarity of 0.85 between 4-word shingles."""
+    return JaccardJoin(read_documents(spark, corpus), shingle_words=4, threshold=0.85).components()
+
+
+def nearest_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, corpus, "embeddings")
+    found = PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
 def packing_manifest(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packed_digests(read_documents(spark, corpus))
