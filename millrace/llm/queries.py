@@ -2,17 +2,24 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import read_documents, read_labels, read_table
 from millrace.llm.frames import one_label_each
+from millrace.llm.identifiers import FORMATTED_KINDS, SECRET
 from millrace.llm.jaccard import JaccardJoin
+from millrace.llm.license_notices import FAMILY_NAMES
+from millrace.llm.licenses import LicenseIndex
 from millrace.llm.mixing import DomainClassifier, Mixture
 from millrace.llm.neighbours import PermutationIndex
 from millrace.llm.packing import pack, token_pieces
+from millrace.llm.pii import PersonalData
+from millrace.llm.quality import QualityModel, statistics
 from millrace.llm.sharding import assign_shards
+from millrace.llm.toxicity import ToxicityModel
 from millrace.llm.vector_duplicates import near_duplicates
+from millrace.storage import saved
 
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -58,6 +65,53 @@ def mixing_rates(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the formatted ones."""
+    found = PersonalData.find(read_documents(spark, corpus)).with_spans()
+    formatted = F.filter("spans", lambda span: ~span.discovered & span.kind.isin(*FORMATTED_KINDS))
+    return found.withColumn("base", formatted).select(
+        "doc_id",
+        *(
+            F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
+            for kind in FORMATTED_KINDS
+        ),
+        F.sha2(_spelled_out("base"), 256).alias("base_sha256"),
+        _spelled_out("spans").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    documents, held_out = read_documents(spark, corpus), _fold(5) == 0
+    model = ToxicityModel.fit(documents, read_labels(spark, corpus, "toxic").where(~held_out))
+    return _verdicts(documents, held_out, model.score(), threshold=0.5)
+
+
+def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a quarter of them."""
+    held_out = _fold(4) == 2
+    described = saved(read_documents(spark, corpus).select("doc_id", statistics().alias("statistics")))
+    model = QualityModel.fit(described, read_labels(spark, corpus, "quality").where(~held_out))
+    return _verdicts(described, held_out, model.score(), threshold=0.7)
+
+
+def license_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's licence labels, and where it names a family of licences."""
+    documents = read_documents(spark, corpus)
+    scans = documents.select("doc_id", LicenseIndex(documents).scan().alias("scan"))
+    named = f"filter(scan.matches, found -> found.notice < {len(FAMILY_NAMES)}) AS base"
+    return scans.selectExpr("doc_id", "scan.*", named).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "nvl(array_max(matches.score), 0) AS score",
+    )
+
+
 def embedding_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
     """Each embedding's links and component among those of its label, at a cosine of 0.98."""
     return near_duplicates(read_table(spark, corpus, "embeddings"), 0.98, scope=F.col("label"))
@@ -100,3 +154,19 @@ def packed_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return pack(digests, SEQUENCE_TOKENS)
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+
+
+def _verdicts(rows: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = rows.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _spelled_out(spans: str) -> Column:
+    """``kind:start:end`` for each span, by kind and then by start, joined by commas."""
+    kinds = ", ".join(f"'{kind}'" for kind in (*FORMATTED_KINDS, SECRET))
+    ordered = f"flatten(transform(array({kinds}), kind -> filter({spans}, span -> span.kind = kind)))"
+    return F.expr(f"array_join(transform({ordered}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
