@@ -94,7 +94,9 @@ def _described(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield batch.drop_columns("text").append_column("features", arrays.listed_rows(features))
 
 
-def _features(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None = None) -> np.ndarray:
+def _features(
+    texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None = None
+) -> np.ndarray:
     words, n_stand_ins = undisguised(texts)
     strengths = lexicon.strengths(words, own_labels)
     abusive = [np.flatnonzero(strengths >= least) for least in STRENGTHS]
@@ -105,13 +107,9 @@ def _features(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None =
         np.diff(np.searchsorted(places, words.bounds))
         for places in (*abusive, *aimed, pronouns, lone_letters)
     ]
-    # A long text dilutes one abusive passage, so the fullest passage is a feature as well.
-    peaks = [
-        arrays.row_maxima(
-            _count_around(hits, hits, _PASSAGE_WORDS // 2, words), np.searchsorted(hits, words.bounds)
-        )
-        for hits in abusive
-    ]
+    # A long text dilutes one abusive passage, so the fullest passage is a feature as well. It is
+    # listed first, because a tree takes the first of the features that split equally well.
+    peaks = [_fullest_passages(hits, words) for hits in abusive]
 
     written = TextBytes.of(texts)
     is_letter, masks = written.among(LETTERS), np.flatnonzero(written.among(b"*#%._"))
@@ -119,7 +117,13 @@ def _features(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None =
     byte_counts = [written.count(b"!?"), written.count(b".,;:"), n_masked, n_stand_ins]
     rates = np.array([*word_counts, *byte_counts]) / np.maximum(words.counts, 1)
     capitals = written.count(CAPITALS) / np.maximum(written.lengths, 1)
-    return np.column_stack([*rates, *peaks, capitals, words.counts])
+    return np.column_stack([*peaks, *rates, capitals, words.counts])
+
+
+def _fullest_passages(hits: np.ndarray, words: Words) -> np.ndarray:
+    """For each text, the most of these words that one passage of it holds."""
+    nearby = _count_around(hits, hits, _PASSAGE_WORDS // 2, words)
+    return arrays.row_maxima(nearby, np.searchsorted(hits, words.bounds))
 
 
 def _count_around(centres: np.ndarray, others: np.ndarray, reach: int, words: Words) -> np.ndarray:
