@@ -101,7 +101,9 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return np.pad(middles[chosen], (0, _N_BINS - len(chosen)), constant_values=np.inf)
 
 
-def _grown(bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, ...]:
+def _grown(
+    bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One tree's features and cuts, and each example's leaf. A useless split sends all left."""
     rows = np.arange(len(bins))
     nodes, features, cuts = np.zeros_like(rows), [], []

@@ -37,7 +37,20 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return stored.withColumn(name, constant(list(before), "array<bigint>")[partition] + place)
 
 
-def joined_to_ranges(rows: DataFrame, number: str, ranges: Sequence[tuple], fields: str) -> DataFrame:
+def unwrapped(rows: DataFrame, struct: str, **fields: Column) -> DataFrame:
+    """The fields of a struct column as the whole row, with some added or replaced.
+
+    Operators keep a caller's row in a struct while they work, so that no names can clash.
+    """
+    whole = F.col(struct)
+    for name, value in fields.items():
+        whole = whole.withField(name, value)
+    return rows.select(whole.alias(struct)).select(f"{struct}.*")
+
+
+def joined_to_ranges(
+    rows: DataFrame, number: str, ranges: Sequence[tuple], fields: str
+) -> DataFrame:
     """Give each row the fields of the range that holds its number.
 
     ``ranges`` are tuples of integers ``(first, stop, *fields)``, few enough to be broadcast.
@@ -46,12 +59,13 @@ def joined_to_ranges(rows: DataFrame, number: str, ranges: Sequence[tuple], fiel
     names = ["first", "stop", *fields.split()]
     stretch = max((stop for _, stop, *_ in ranges), default=0) // max(len(ranges), 1) + 1
     listed = F.explode(constant(list(ranges), "array<array<bigint>>")).alias("range")
+    touched = f"sequence(first DIV {stretch}, (stop - 1) DIV {stretch})"
     table = (
         rows.sparkSession.range(1)
         .select(listed)
         .select(*(F.col("range")[i].alias(name) for i, name in enumerate(names)))
         .where("first < stop")
-        .selectExpr("*", f"explode(sequence(first DIV {stretch}, (stop - 1) DIV {stretch})) stretch")
+        .selectExpr("*", f"explode({touched}) AS stretch")
     )
     holds = f"{number} DIV {stretch} = stretch AND {number} >= first AND {number} < stop"
     return rows.join(F.broadcast(table), F.expr(holds)).drop("stretch", "stop")

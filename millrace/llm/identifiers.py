@@ -1,4 +1,4 @@
-"""Finding identifiers in one text: those that their format proves, and look-alikes that it does not.
+"""Finding identifiers in one text: those that their format proves, and mere look-alikes.
 
 Positions count code points, and ends are exclusive. Every search takes time linear in the text.
 """
@@ -26,7 +26,7 @@ _LOOK_ALIKE = re.compile(
     )""",
     re.VERBOSE,
 )
-_SHORTEST_IDENTIFIER, _LONGEST_IDENTIFIER = 7, 320
+_IDENTIFIER_LENGTHS = range(7, 321)
 
 
 class Span(NamedTuple):
@@ -41,8 +41,11 @@ def formatted_spans(text: str) -> Iterator[Span]:
     while match := _EMAIL.match(text, position) or _EMAIL_AFTER_GAP.search(text, position):
         yield Span(*match.span(), "email")
         position = match.end()
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-        yield from (Span(*match.span(), kind) for match in pattern.finditer(text) if is_valid(match[0]))
+    checked = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    for kind, pattern, is_valid in checked:
+        for match in pattern.finditer(text):
+            if is_valid(match[0]):
+                yield Span(*match.span(), kind)
     yield from (Span(*match.span(1), SECRET) for match in _QUOTED_KEY.finditer(text))
 
 
@@ -53,7 +56,7 @@ def all_spans(text: str) -> list[Span]:
     for start, end, _ in spans:
         is_taken[start:end] = b"\1" * (end - start)
     for start, end in map(re.Match.span, _LOOK_ALIKE.finditer(text)):
-        if _SHORTEST_IDENTIFIER <= end - start <= _LONGEST_IDENTIFIER and 1 not in is_taken[start:end]:
+        if end - start in _IDENTIFIER_LENGTHS and 1 not in is_taken[start:end]:
             spans.append(Span(start, end, None))
     return spans
 
@@ -66,7 +69,8 @@ def shape_of(identifier: str) -> str:
 
 
 def _is_ip(match: str) -> bool:
-    return all(len(part := digits.lstrip("0")) <= 3 and int(part or 0) <= 255 for digits in match.split("."))
+    parts = (digits.lstrip("0") for digits in match.split("."))
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _is_card(match: str) -> bool:

@@ -51,7 +51,8 @@ class LatticeHash:
         chance = np.random.default_rng(seed)
         scale = _SPREAD / math.sqrt(2 - 2 * threshold)
         self._shape = (n_tables, n_lattices, 8)
-        self._axes = scale * np.hstack([_axes(chance, width, 8 * n_lattices) for _ in range(n_tables)])
+        projections = [_axes(chance, width, 8 * n_lattices) for _ in range(n_tables)]
+        self._axes = scale * np.hstack(projections)
         self._shifts = chance.uniform(0, 2, self._shape)
         self._factors = chance.integers(-(2**63), 2**63, self._shape)
         self._salts = chance.integers(-(2**63), 2**63, n_tables)

@@ -27,6 +27,7 @@ _STAND_INS, _STOOD_FOR = b"013457@$!", b"oieastasi"
 # a text is one use of that word and of its stems.
 STRENGTHS = (0.5, 0.6, 0.75, 0.9, 0.97)
 _SMOOTHING_USES = 2
+_SEED_USES = 1e9
 # Clean texts are weighted to outnumber toxic ones at least this much, whatever the sample holds.
 _CLEAN_PER_TOXIC = 8
 _STEM_BYTES = (4, 5, 6, 7)
@@ -53,7 +54,7 @@ class Lexicon:
 
     @classmethod
     def fit(cls, examples: DataFrame, seed_words: Sequence[str], max_terms: int) -> Lexicon:
-        """Count terms in the examples (``text``, ``label``) and keep the ``max_terms`` strongest."""
+        """Count terms in the examples (``text``, ``label``); keep the ``max_terms`` strongest."""
         n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         clean_weight = max(1.0, _CLEAN_PER_TOXIC * n_toxic / max(n_clean, 1))
         # A term is also needed if it is strong only once a clean example leaves itself out.
@@ -68,7 +69,8 @@ class Lexicon:
         )
         counts = {term: (toxic, clean) for term, toxic, clean in learned.collect()}
         seeds, _ = undisguised(pa.array(seed_words, pa.string()))
-        return cls(counts | dict.fromkeys(seeds.hashes.view(np.int64).tolist(), (1e9, 0)), clean_weight)
+        certain = dict.fromkeys(seeds.hashes.view(np.int64).tolist(), (_SEED_USES, 0))
+        return cls(counts | certain, clean_weight)
 
     def strengths(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
         """For each word, the strength of its strongest term.

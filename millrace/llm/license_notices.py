@@ -23,8 +23,16 @@ FAMILY_NAMES = (
 
 # The customary notices of particular licences, and the opening words of some licence texts.
 LICENSE_NOTICES = (
-    Notice("agpl", "under the terms of the GNU Affero General Public License", ("Affero General Public License",)),
-    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
+    Notice(
+        "agpl",
+        "under the terms of the GNU Affero General Public License",
+        ("Affero General Public License",),
+    ),
+    Notice(
+        "apache-2.0",
+        "Licensed under the Apache License, Version 2.0",
+        ("Apache License", "2.0"),
+    ),
     Notice("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     Notice(
         "bsd",
@@ -41,7 +49,11 @@ LICENSE_NOTICES = (
     Notice("cc-by-sa", "CC BY-SA"),
     Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Notice("cc0", "CC0 1.0 Universal", ("CC0 1.0",)),
-    Notice("gpl-2.0", "under the GNU General Public License, version 2", ("GNU General Public License", "version 2")),
+    Notice(
+        "gpl-2.0",
+        "under the GNU General Public License, version 2",
+        ("GNU General Public License", "version 2"),
+    ),
     Notice(
         "gpl-2.0",
         "under the terms of the GNU General Public License as published by the Free Software"
@@ -49,7 +61,11 @@ LICENSE_NOTICES = (
         ("GNU General Public License", "version 2"),
     ),
     Notice("gpl-2.0", "SPDX-License-Identifier: GPL-2.0"),
-    Notice("gpl-3.0", "under the GNU General Public License, version 3", ("GNU General Public License", "version 3")),
+    Notice(
+        "gpl-3.0",
+        "under the GNU General Public License, version 3",
+        ("GNU General Public License", "version 3"),
+    ),
     Notice(
         "gpl-3.0",
         "under the terms of the GNU General Public License as published by the Free Software"
@@ -63,7 +79,11 @@ LICENSE_NOTICES = (
         " without fee is hereby granted",
         ("with or without fee", "is hereby granted"),
     ),
-    Notice("lgpl", "under the terms of the GNU Lesser General Public License", ("Lesser General Public License",)),
+    Notice(
+        "lgpl",
+        "under the terms of the GNU Lesser General Public License",
+        ("Lesser General Public License",),
+    ),
     Notice("mit", "under the MIT License", ("MIT License",)),
     Notice(
         "mit",

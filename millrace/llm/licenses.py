@@ -38,13 +38,15 @@ class LicenseIndex:
     are all equal for an empty corpus.
     """
 
-    def __init__(self, documents: DataFrame, notices: Sequence[Notice] = NOTICES, min_score: float = 0.7):
+    def __init__(
+        self, documents: DataFrame, notices: Sequence[Notice] = NOTICES, min_score: float = 0.7
+    ):
         vocabulary = np.unique(words_of([notice.wording for notice in notices]).hashes)
         self._vocabulary = HashIndex(vocabulary)
         count = partial(_document_counts, self._vocabulary, len(vocabulary))
-        totals = documents.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").sum("n")
+        per_task = documents.select("text").mapInArrow(count, "word bigint, n bigint")
         counts = np.zeros(len(vocabulary) + 1)
-        for word, n_documents in totals.collect():
+        for word, n_documents in per_task.groupBy("word").sum("n").collect():
             counts[word] = n_documents
         weights = np.log((counts[-1] + 2) / (counts[:-1] + 1))
         self._templates = [_Template(notice, self._vocabulary, weights) for notice in notices]
@@ -59,8 +61,8 @@ class LicenseIndex:
         scan_type = to_arrow_type(struct_type(_SCAN))
 
         def license_scan(texts: pa.Array) -> pa.Array:
-            scans = [scan for chunk in arrays.text_chunks(texts) for scan in self._scans(texts[chunk])]
-            return pa.array(scans, scan_type)
+            runs = (texts[chunk] for chunk in arrays.text_chunks(texts))
+            return pa.array([scan for run in runs for scan in self._scans(run)], scan_type)
 
         return F.arrow_udf(license_scan, _SCAN)(text)
 
@@ -103,7 +105,8 @@ class _Template:
     def __init__(self, notice: Notice, vocabulary: HashIndex, weights: np.ndarray):
         self.label = notice.label
         wording = words_of([notice.wording]).hashes
-        self._phrases = [_located(phrase, wording) for phrase in notice.key_phrases or [notice.wording]]
+        mandatory = notice.key_phrases or [notice.wording]
+        self._phrases = [_located(phrase, wording) for phrase in mandatory]
         _, self._words = vocabulary.find(wording)
         self._weights = weights[self._words]
         self._anchors = [phrase.start + self._weights[phrase].argmax() for phrase in self._phrases]
@@ -113,7 +116,8 @@ class _Template:
         texts, starts = self._starts(postings)
         if not len(texts):
             return iter(())
-        around = postings.words_at(texts, starts[:, None] + np.arange(-_DRIFT, len(self._words) + _DRIFT))
+        offsets = np.arange(-_DRIFT, len(self._words) + _DRIFT)
+        around = postings.words_at(texts, starts[:, None] + offsets)
         # For each place, each shift within the drift, and each word of the notice.
         agrees = sliding_window_view(around, len(self._words), axis=1) == self._words
         first, *others = self._phrases
@@ -131,7 +135,8 @@ class _Template:
         for anchor in others:
             own_texts, own_positions = postings.places_of(self._words[anchor])
             votes, wanted = (own_texts << 32) + own_positions - anchor, (texts << 32) + starts
-            agreed = np.searchsorted(votes, wanted - _DRIFT) < np.searchsorted(votes, wanted + _DRIFT, "right")
+            n_too_early = np.searchsorted(votes, wanted - _DRIFT)
+            agreed = np.searchsorted(votes, wanted + _DRIFT, "right") > n_too_early
             texts, starts = texts[agreed], starts[agreed]
         return texts, starts
 

@@ -24,8 +24,8 @@ from millrace.storage import saved
 _BUCKETS = 2**16
 # Each domain's word counts are blended with this many words of all domains together.
 _SMOOTHING_WORDS = 1000
-# Words are not independent, so a whole text weighs as much as this many. That keeps a text that
-# mixes two domains from being given wholly to one.
+# Words are not independent, so a whole text weighs as much as this many. Without that, length
+# alone would make a posterior certain.
 _EVIDENCE_WORDS = 12
 _STEPS_PER_SAVE = 8
 
@@ -51,7 +51,8 @@ class DomainClassifier:
         Other labels are ignored, and a domain without a labelled word is left out.
         """
         domains = list(domains)
-        examples = labelled_sample(documents, labels.where(F.col("label").isin(domains)), max_examples)
+        relevant = labels.where(F.col("label").isin(domains))
+        examples = labelled_sample(documents, relevant, max_examples)
         per_domain = [F.count_if(F.col("label") == d).alias(f"n{i}") for i, d in enumerate(domains)]
         counts = saved(
             examples.select("label", F.explode(_words()).alias("word"))
@@ -133,7 +134,7 @@ class Mixture:
         count, and share one rate. Ids may be null. Other columns are ignored.
         """
         if budget <= 0 or max_rate <= 0 or any(weight < 0 for weight in targets.values()):
-            raise ValueError("the budget and the highest rate must be positive, and no target negative")
+            raise ValueError("the budget and highest rate must be positive, and no target negative")
         domains = classifier.domains
         rates = saved(classifier.memberships(documents).withColumn("rate", F.lit(1.0)))
         available = _expected_tokens(rates, len(domains))
@@ -181,7 +182,7 @@ def _bucket() -> Column:
 
 
 def _expected_tokens(rates: DataFrame, n_domains: int) -> list[float]:
-    totals = [f"coalesce(sum(rate * n_rows * tokens * posteriors[{d}]), 0)" for d in range(n_domains)]
+    totals = [f"nvl(sum(rate * n_rows * tokens * posteriors[{d}]), 0)" for d in range(n_domains)]
     return list(rates.selectExpr(*totals).first()) if totals else []
 
 

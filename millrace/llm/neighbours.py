@@ -53,7 +53,8 @@ class PermutationIndex:
         vectors = _vectors(embeddings)
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
         pivots = _spread_out(arrays.matrix_of(sample, widest(vectors)), n_pivots)
-        return cls(pivots, saved(vectors.mapInArrow(partial(_permutations, pivots, depth), _ENTRIES)))
+        entries = vectors.mapInArrow(partial(_permutations, pivots, depth), _ENTRIES)
+        return cls(pivots, saved(entries))
 
     def search(
         self,
@@ -76,8 +77,8 @@ class PermutationIndex:
         n_shards = self.entries.count() // shard_rows + 1
         n_blocks = vectors.count() // block_queries + 1
         asked = vectors.mapInArrow(partial(_permutations, self.pivots, depth), _ENTRIES)
-        asked = asked.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards))
-        stored = self.entries.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
+        asked = asked.withColumns({"block": _one_of(n_blocks), "shard": _each_of(n_shards)})
+        stored = self.entries.withColumns({"shard": _one_of(n_shards), "block": _each_of(n_blocks)})
         found = (
             stored.groupBy("shard", "block")
             .cogroup(asked.groupBy("shard", "block"))
@@ -87,7 +88,8 @@ class PermutationIndex:
             )
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(f"rank <= {k}")
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+        return ranked.where(F.col("rank") <= k)
 
 
 class _InvertedFiles:
@@ -112,7 +114,7 @@ class _InvertedFiles:
 
 
 def _vectors(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), usable_vector().alias("vector"))
+    rows = embeddings.select(F.expr("bigint(vec_id) AS vec_id"), usable_vector().alias("vector"))
     least = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     return saved(least.where("vector IS NOT NULL"))
 

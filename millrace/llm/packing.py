@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, packed, ranges
-from millrace.llm.frames import joined_to_ranges, numbered
+from millrace.llm.frames import joined_to_ranges, numbered, unwrapped
 from millrace.llm.tokenizing import Encoder
 from millrace.storage import saved
 
@@ -40,7 +40,9 @@ class Pattern(NamedTuple):
         return Pattern(self.used + length * repeats, tuple(runs.items()), count)
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
+) -> DataFrame:
     """Tokenise every document, end it with ``end_id``, and cut it only where it exceeds a sequence.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
@@ -73,16 +75,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = joined_to_ranges(
         numbered(stored, order, "rank"), "rank", places, "first_sequence first_offset repeats"
     )
-    piece = (
-        F.col("piece")
-        .withField("sequence_id", F.expr("first_sequence + (rank - first) DIV repeats"))
-        .withField("offset", F.expr("first_offset + (rank - first) % repeats * piece.length"))
+    return unwrapped(
+        placed,
+        "piece",
+        sequence_id=F.expr("first_sequence + (rank - first) DIV repeats"),
+        offset=F.expr("first_offset + (rank - first) % repeats * piece.length"),
     )
-    return placed.select(piece.alias("piece")).select("piece.*")
 
 
 def sequences(packed_pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """Each sequence's padded ``ids``, and the ``doc_ids`` and ``offsets`` for its attention mask."""
+    """Each sequence's padded ``ids``, with ``doc_ids`` and ``offsets`` for its attention mask."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     return (

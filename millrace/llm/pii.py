@@ -1,11 +1,11 @@
 """Finding and redacting personal data, by bootstrapping from identifiers whose format is certain.
 
 Formatted identifiers, and any that the caller knows, are the seeds. The one or two words before or
-after a mention form a *pattern*. Patterns and identifiers make a bipartite graph, in which a pattern
-is trusted as far as its identifiers are, and an identifier as far as its best pattern is (Riloff
-and Jones, "Learning dictionaries for information extraction by multi-level bootstrapping", 1999).
-Each round lets trusted patterns vouch for identifiers that no format covers, and those for further
-patterns. An identifier that is discovered once is found wherever it is mentioned.
+after a mention form a *pattern*. Patterns and identifiers make a bipartite graph, in which a
+pattern is trusted as far as its identifiers are, and an identifier as far as its best pattern is
+(Riloff and Jones, "Learning dictionaries for information extraction by multi-level bootstrapping",
+1999). Each pass lets trusted patterns vouch for identifiers that no format covers, and those for
+further patterns. An identifier that is discovered once is found wherever it is mentioned.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.frames import struct_type
 from millrace.llm import arrays
-from millrace.llm.frames import document_key
+from millrace.llm.frames import document_key, unwrapped
 from millrace.llm.identifiers import all_spans, shape_of
 from millrace.llm.words import ALPHANUMERIC, TextBytes, Words
 from millrace.storage import saved
@@ -43,7 +43,8 @@ class PersonalData:
 
     Null and empty texts hold nothing, and texts of any length are searched whole. Ids may be null
     or repeated: a row's spans are those of its own text. Repeated mentions of one identifier do
-    not add to the trust in a pattern. Of two equally trusted kinds the later name wins.
+    not add to the trust in a pattern. Of two equally trusted kinds the later name wins. Other
+    columns pass through whatever their names, and an empty table stays empty.
     """
 
     documents: DataFrame
@@ -56,7 +57,7 @@ class PersonalData:
         documents: DataFrame,
         seeds: DataFrame | None = None,
         *,
-        rounds: int = 3,
+        passes: int = 3,
         min_support: int = 3,
         min_confidence: float = 0.6,
         min_specificity: float = 0.02,
@@ -67,8 +68,8 @@ class PersonalData:
         averages ``min_confidence`` over all that it frames, and its words stand beside such shapes
         in ``min_specificity`` of their occurrences, which rules out words like "the".
         """
-        if rounds < 1:
-            raise ValueError("there must be at least one round")
+        if passes < 1:
+            raise ValueError("there must be at least one pass")
         schema = struct_type(_MENTIONS)
         texts = documents.select(document_key().alias("key"), "text")
         extract = partial(_mentions, to_arrow_schema(schema))
@@ -79,7 +80,7 @@ class PersonalData:
         if seeds is not None:
             certain = certain.union(seeds.select("identifier", "kind"))
         known = _most_trusted(certain.dropna().withColumn("trust", F.lit(1.0)))
-        for _ in range(rounds):
+        for _ in range(passes):
             patterns = saved(
                 edges.join(known, "identifier")
                 .groupBy("pattern", "kind")
@@ -101,21 +102,21 @@ class PersonalData:
             .groupBy("key")
             .agg(F.expr("sort_array(collect_set(struct(start, end, kind, discovered))) AS spans"))
         )
-        return cls(documents, saved(found), patterns.select("pattern.*", "kind", "support", "trust"))
+        trusted = patterns.select("pattern.*", "kind", "support", "trust")
+        return cls(documents, saved(found), trusted)
 
     def with_spans(self) -> DataFrame:
-        """The documents with ``spans`` (``start``, ``end``, ``kind``, ``discovered``) in text order.
+        """The documents with ``spans`` (``start``, ``end``, ``kind``, ``discovered``), by start.
 
         A column of that name is replaced.
         """
-        row = F.col("row").withField("spans", F.expr("nvl(spans, array())"))
-        return self._joined().select(row.alias("row")).select("row.*")
+        return unwrapped(self._joined(), "row", spans=F.expr("nvl(spans, array())"))
 
     def redacted(self) -> DataFrame:
         """The documents with a tag such as ``[EMAIL]`` for each span, or each overlapping run."""
-        redacted = F.arrow_udf(_redact, "string")(F.expr("if(spans IS NULL, NULL, row.text)"), "spans")
-        rows = self._joined().select("row", F.coalesce(redacted, "row.text").alias("text"))
-        return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        affected = F.expr("if(spans IS NULL, NULL, row.text)")
+        text = F.coalesce(F.arrow_udf(_redact, "string")(affected, "spans"), "row.text")
+        return unwrapped(self._joined().withColumn("text", text), "row", text=F.col("text"))
 
     def _joined(self) -> DataFrame:
         rows = self.documents.select(document_key().alias("key"), F.struct("*").alias("row"))
@@ -146,7 +147,8 @@ def _graph(
 def _occurrences(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """How often the contexts occur in all texts. A bit set of a fixed size screens out the rest."""
     slots = contexts.selectExpr(f"context & {_CONTEXT_SLOTS - 1} AS slot")
-    filled = slots.groupBy(F.expr("slot >> 6")).agg(F.expr("bit_or(1L << int(slot & 63))")).toArrow()
+    bits = F.expr("bit_or(1L << int(slot & 63))")
+    filled = slots.groupBy(F.expr("slot >> 6")).agg(bits).toArrow()
     bit_set = np.zeros(_CONTEXT_SLOTS // 64, np.int64)
     bit_set[filled[0].to_numpy()] = filled[1].to_numpy()
     return (
@@ -173,20 +175,25 @@ def _mentions_in(key: dict, text: str) -> Iterator[dict]:
         shape = shape_of(identifier)
         before = _WORD.findall(text, max(0, start - _CONTEXT_CHARACTERS), start)
         after = _WORD.findall(text, end, end + _CONTEXT_CHARACTERS)
-        contexts = {("before", *before[-n:]) for n in (1, 2)} | {("after", *after[:n]) for n in (1, 2)}
-        patterns = [
-            (side, " ".join(words).encode().lower().decode(), shape) for side, *words in contexts if words
-        ]
-        yield dict(key=key, start=start, end=end, kind=kind, identifier=identifier, patterns=patterns)
+        patterns = {
+            (side, " ".join(words).encode().lower().decode(), shape)
+            for n in (1, 2)
+            for side, words in (("before", before[-n:]), ("after", after[:n]))
+            if words
+        }
+        span = dict(key=key, start=start, end=end, kind=kind)
+        yield dict(span, identifier=identifier, patterns=sorted(patterns))
 
 
 def _context_hashes(contexts: pa.Array) -> pa.Array:
     words = Words(TextBytes.of(contexts), ALPHANUMERIC)
-    pairs, _ = words.shingles(2)
-    return pa.array(np.where(words.counts == 1, words.hashes[words.bounds[:-1]], pairs).view(np.int64))
+    firsts, (pairs, _) = words.hashes[words.bounds[:-1]], words.shingles(2)
+    return pa.array(np.where(words.counts == 1, firsts, pairs).view(np.int64))
 
 
-def _context_counts(bit_set: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_counts(
+    bit_set: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
         words = Words(TextBytes.of(batch["text"]), ALPHANUMERIC)
         contexts = np.concatenate([words.hashes, words.shingles(2)[0]]).view(np.int64)

@@ -75,7 +75,7 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Scores depend on a text's statistics alone."""
+    """Scores depend on a whole text's statistics alone, so equal texts get equal scores."""
 
     poor: Gaussian
     good: Gaussian
@@ -131,7 +131,7 @@ def _statistics(texts: TextBytes) -> np.ndarray:
 
     n_words, n_bytes = words.counts + _PADDING_WORDS, texts.lengths + _PADDING_BYTES
     sizes = [n_words, n_bytes / n_words, n_words / (texts.count(b"\n") + 1)]
-    of_bytes = [texts.count(kind) for kind in (CAPITALS, DIGITS, _PUNCTUATION, _EXCLAMATIONS, _SYMBOLS)]
+    of_bytes = list(map(texts.count, (CAPITALS, DIGITS, _PUNCTUATION, _EXCLAMATIONS, _SYMBOLS)))
     of_words = [
         arrays.row_sums(words.lengths == 1, words.bounds),
         words.counts - np.diff(word_bounds),

@@ -44,9 +44,8 @@ def shard_manifest(spark: SparkSession, corpus: str) -> DataFrame:
     sharded = assign_shards(
         records, N_SHARDS, size=F.col("size"), group=F.col("digest"), order=F.col("doc_id")
     )
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def mixing_rates(spark: SparkSession, corpus: str) -> DataFrame:
@@ -89,8 +88,8 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of a quarter of them."""
-    held_out = _fold(4) == 2
-    described = saved(read_documents(spark, corpus).select("doc_id", statistics().alias("statistics")))
+    documents, held_out = read_documents(spark, corpus), _fold(4) == 2
+    described = saved(documents.select("doc_id", statistics().alias("statistics")))
     model = QualityModel.fit(described, read_labels(spark, corpus, "quality").where(~held_out))
     return _verdicts(described, held_out, model.score(), threshold=0.7)
 
@@ -135,7 +134,7 @@ def packing_manifest(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def domain_classifier(spark: SparkSession, documents: DataFrame, corpus: str) -> DomainClassifier:
-    """Learn from the labelled documents: good ones stand for their language, the others for junk."""
+    """Learn from the labelled documents: good ones stand for their language, the rest for junk."""
     quality = one_label_each(read_labels(spark, corpus, "quality"))
     domains = (
         documents.select("doc_id", "lang")
@@ -152,8 +151,8 @@ def packed_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return pack(digests, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
 
 
 def _fold(n_folds: int) -> Column:
@@ -168,5 +167,6 @@ def _verdicts(rows: DataFrame, held_out: Column, score: Column, threshold: float
 def _spelled_out(spans: str) -> Column:
     """``kind:start:end`` for each span, by kind and then by start, joined by commas."""
     kinds = ", ".join(f"'{kind}'" for kind in (*FORMATTED_KINDS, SECRET))
-    ordered = f"flatten(transform(array({kinds}), kind -> filter({spans}, span -> span.kind = kind)))"
-    return F.expr(f"array_join(transform({ordered}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    by_kind = f"transform(array({kinds}), kind -> filter({spans}, span -> span.kind = kind))"
+    spelled = "span -> concat_ws(':', span.kind, span.start, span.end)"
+    return F.expr(f"array_join(transform(flatten({by_kind}), {spelled}), ',')")

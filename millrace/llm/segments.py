@@ -53,11 +53,12 @@ class Segmentation:
 
     def tolerance(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
         """The most elements by which a set differs from any partner that it meets in a band."""
-        largest = np.where(self.is_home(sizes, bands), self._largest_partner(sizes), self._tops[bands])
+        is_home = self.is_home(sizes, bands)
+        largest = np.where(is_home, self._largest_partner(sizes), self._tops[bands])
         return self._differences(sizes, largest)
 
     def spare_lookups(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """How many of its two lookups per segment a set can skip and still find smaller partners."""
+        """How many of its two lookups per segment a set can skip and miss no smaller partner."""
         needed = self._differences(sizes, np.minimum(sizes, self._tops[bands])) + 1
         return 2 * self.n_segments[bands] - needed
 

@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import constant, joined_to_ranges, numbered
+from millrace.llm.frames import constant, joined_to_ranges, numbered, unwrapped
 from millrace.session import parallelism
 from millrace.storage import saved
 
@@ -55,8 +55,7 @@ def assign_shards(
 
     shards = [(*span, shard) for shard, span in enumerate(pairwise(map(line.row_at, cuts)))]
     placed = joined_to_ranges(ordered, "number", shards, "shard")
-    row = F.col("row").withField("shard", F.expr("int(shard)"))
-    return placed.select(row.withField("slot", F.expr("number - first")).alias("row")).select("row.*")
+    return unwrapped(placed, "row", shard=F.expr("int(shard)"), slot=F.expr("number - first"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -143,7 +142,9 @@ def _laid_out(ordered: DataFrame) -> tuple[DataFrame, int, int]:
     n_blocks = max(sizes, default=0) + 1
     before = list(accumulate((sizes.get(block, 0) for block in range(n_blocks)), initial=0))
     stop = F.col("stop") + constant(before, "array<bigint>")[F.col("block")]
-    spans = groups.select((stop - F.col("size")).alias("start"), stop.alias("stop"), "first_row", "stop_row")
+    spans = groups.withColumn("stop", stop).selectExpr(
+        "stop - size AS start", "stop", "first_row", "stop_row"
+    )
     return spans, before[-1], sum(n_groups for _, _, n_groups in blocks)
 
 

@@ -40,7 +40,7 @@ def crossings(holdings: DataFrame) -> DataFrame:
     """
     held = saved(holdings.select("key", "block", "party", "probes", "posts").distinct())
     parties = [
-        F.expr(f"array(min(party) FILTER (WHERE {role}), max(party) FILTER (WHERE {role})) AS {name}")
+        F.expr(f"array(min(if({role}, party, NULL)), max(if({role}, party, NULL))) AS {name}")
         for role, name in (("probes", "probers"), ("posts", "posters"))
     ]
     elsewhere = saved(held.groupBy("key", F.col("block").alias("other_block")).agg(*parties))

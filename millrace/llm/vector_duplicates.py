@@ -21,6 +21,7 @@ from millrace.operators.graphs import connected_components, smallest_connected
 from millrace.storage import saved, saved_briefly
 
 _CELLS = "member bigint, scope_hash bigint, own array<bigint>, nearby array<bigint>"
+_VERIFIED = "member bigint, n_links bigint, root bigint"
 _HASHED_AT_ONCE = 64
 
 
@@ -55,7 +56,11 @@ def near_duplicates(
     members = saved(
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "scope")
-        .agg(F.expr("first(vector) AS vector"), F.expr("count(*) AS n_rows"), F.expr("min(vec_id) AS first_id"))
+        .agg(
+            F.expr("first(vector) AS vector"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(vec_id) AS first_id"),
+        )
         .withColumn("member", F.monotonically_increasing_id())
     )
 
@@ -64,9 +69,7 @@ def near_duplicates(
     verified = saved(
         _in_tiles(members, met, block_vectors)
         .groupBy("tile")
-        .applyInArrow(
-            lambda tile: _verify(tile, width, threshold), "member bigint, n_links bigint, root bigint"
-        )
+        .applyInArrow(lambda tile: _verify(tile, width, threshold), _VERIFIED)
     )
     components = connected_components(verified.selectExpr("member AS a", "root AS b"))
     linked = saved(
@@ -88,11 +91,10 @@ def _meetings(members: DataFrame, width: int, lattice: LatticeHash) -> DataFrame
     scoped = members.selectExpr("member", "xxhash64(scope) AS scope_hash", "vector")
     with saved_briefly(scoped.mapInArrow(partial(_cells, lattice, width), _CELLS)) as cells:
         keys = cells.selectExpr(
-            "member", "scope_hash", "size(own) AS n_own", "posexplode(concat(own, nearby)) AS (place, cell)"
-        )
-        return tiles.meetings(
-            keys.selectExpr("member", "cell ^ scope_hash AS key", "true AS probes", "place < n_own AS posts")
+            "*", "size(own) AS n_own", "posexplode(concat(own, nearby)) AS (place, cell)"
         )
+        roles = "true AS probes", "place < n_own AS posts"
+        return tiles.meetings(keys.selectExpr("member", "cell ^ scope_hash AS key", *roles))
 
 
 def _in_tiles(members: DataFrame, met: DataFrame, block_vectors: int) -> DataFrame:
