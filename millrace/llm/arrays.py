@@ -78,12 +78,17 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and bounds of a text or binary column without nulls, not copied."""
+def unpacked(
+    column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values packed in a text or binary column without nulls, and its rows' bounds."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
 
 
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -5,7 +5,8 @@
    equal sets only one goes on.
 2. The others index each segment's subset and its one-deletion neighbourhood. Looking a segment up
    as it is accounts for one difference, and looking up its neighbours for a second. Each set skips
-   its costliest lookups, so a passage that many documents share brings no candidates.
+   its costliest lookups, so a passage that many documents share brings no candidates (see
+   ``segment_index``).
 3. Candidates are verified on their whole sets, in tiles of a bounded size (see ``tiles``).
 
 A *member* is a set in one band. Shingles are compared by 64-bit hashes.
@@ -17,11 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import narrowed_to
-from millrace.llm import arrays, tiles
+from millrace.llm import arrays, parcels, segment_index, tiles
 from millrace.llm.frames import document_key, numbered
 from millrace.llm.segments import Segmentation
 from millrace.llm.words import NOT_BLANK, TextBytes, Words
@@ -29,11 +30,10 @@ from millrace.operators.graphs import connected_components
 from millrace.storage import release_shuffles, saved, saved_briefly
 
 _PROFILES = """
-    doc_id bigint, text_hash bigint, n_shingles bigint, fingerprint binary,
+    doc_id bigint, text_hash bigint, n_shingles bigint, fingerprint binary, signatures binary,
     bands array<struct<
-        band bigint, is_home boolean, tolerance bigint, spare bigint, signatures array<bigint>>>
+        band bigint, is_home boolean, tolerance bigint, spare bigint, n_signatures bigint>>
 """
-_ENTRIES = "member bigint, is_home boolean, spare int, segment int, is_cut boolean, signature bigint"
 _LINKS = "a bigint, b bigint, similarity double"
 # A set of more shingles than this takes up the room of several in a block.
 _SHINGLES_PER_PLACE = 512
@@ -45,8 +45,9 @@ class JaccardJoin:
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than
     ``shingle_words`` has one shingle of them all. A null, empty or blank text has an empty set and
     links with nothing. Texts of any length are read whole. Every row is a document, also when its
-    id is null or repeated, so repeated rows link with each other. Other columns are ignored.
-    A task verifies at most two blocks of ``block_sets`` sets at a time.
+    id is null or repeated, so repeated rows link with each other. Other columns are ignored, and
+    an empty table gives empty results. A task holds about ``entries_per_task`` index entries, or
+    two blocks of ``block_sets`` sets, at a time.
     """
 
     def __init__(
@@ -55,16 +56,18 @@ class JaccardJoin:
         shingle_words: int = 5,
         threshold: float = 0.8,
         block_sets: int = 512,
+        entries_per_task: int = parcels.ENTRIES_PER_BUCKET,
     ):
         self._documents = documents
         self._shingle_words = shingle_words
         self._segmentation = Segmentation(threshold)
         texts = documents.select(document_key().alias("key"), "text").select("key.*", "text")
-        self._rows, suspects = self._screened(texts)
+        self._rows, suspects = self._screened(texts, entries_per_task)
         release_shuffles(documents.sparkSession)
         with saved_briefly(self._with_shingles(suspects, texts)) as members:
             release_shuffles(documents.sparkSession)
-            with saved_briefly(self._holdings(members)) as holdings:
+            allocated = segment_index.holdings(members, self._segmentation, entries_per_task)
+            with saved_briefly(allocated) as holdings:
                 release_shuffles(documents.sparkSession)
                 self._met = tiles.meetings(holdings)
             self._members = _in_blocks(members, self._met, block_sets)
@@ -104,6 +107,7 @@ class JaccardJoin:
         wordless = labelled.where("n_shingles = 0").selectExpr("key", "false AS once").distinct()
         repeats = labelled.groupBy("key").agg(F.count("*").alias("n_rows"))
         wanted = saved(leaders.union(wordless).join(repeats, "key"))
+        release_shuffles(wanted.sparkSession)
 
         rows = self._documents.select(document_key().alias("key"), F.struct("*").alias("row"))
         kept = rows.join(wanted.where("n_rows = 1 OR NOT once"), "key", "left_semi")
@@ -113,7 +117,7 @@ class JaccardJoin:
             kept = kept.union(copies.dropDuplicates(["key"]))
         return kept.select("row.*")
 
-    def _screened(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _screened(self, texts: DataFrame, entries_per_task: int) -> tuple[DataFrame, DataFrame]:
         """Every row with its class of equal sets, and the members that may have a partner."""
         profile = partial(_profiles, self._segmentation, self._shingle_words)
         identified = texts.mapInArrow(profile, _PROFILES).withColumn(
@@ -126,26 +130,22 @@ class JaccardJoin:
                 .agg(F.expr("min(row) AS class"), F.expr("min(doc_id) AS class_id"))
             )
             rows = profiles.join(saved(classes), "fingerprint", "left")
-            rows = saved(rows.drop("bands", "fingerprint"))
+            rows = saved(rows.drop("bands", "fingerprint", "signatures"))
 
-            members = profiles.selectExpr("row", "inline(bands)").withColumn(
-                "member", F.expr("2 * row + int(is_home)")
-            )
-            unshared = (
-                members.selectExpr("member", "explode(signatures) AS signature")
-                .groupBy("signature")
-                .agg(F.expr("min(member) AS member"), F.expr("count(*) AS n_holders"))
-                .where("n_holders = 1")
-                .groupBy("member")
-                .agg(F.expr("count(*) AS n_unshared"))
+            signed = profiles.selectExpr(
+                "transform(bands, own -> 2 * row + int(own.is_home)) AS members",
+                "bands.n_signatures AS counts",
+                "signatures",
             )
             suspects = (
-                members.join(unshared, "member", "left")
-                .where("nvl(n_unshared, 0) <= tolerance")
+                profiles.selectExpr("row", "inline(bands)")
+                .withColumn("member", F.expr("2 * row + int(is_home)"))
+                .join(segment_index.shared_counts(signed, entries_per_task), "member", "left")
+                .where("n_signatures - nvl(n_shared, 0) <= tolerance")
+                .select("row", "member", "band", "is_home", "spare")
                 .join(rows.where("row = class"), "row")
-                .select("member", "class", "band", "is_home", "spare", "doc_id", "text_hash")
             )
-            return rows, saved(suspects)
+            return rows, saved(suspects.drop("row", "class_id"))
 
     def _with_shingles(self, suspects: DataFrame, texts: DataFrame) -> DataFrame:
         wanted = suspects.withColumn("key", F.struct("doc_id", "text_hash"))
@@ -153,42 +153,12 @@ class JaccardJoin:
             narrowed_to(texts, suspects, ["doc_id"])
             .select(F.struct("doc_id", "text_hash").alias("key"), "text")
             .join(wanted, "key")
-            .select("member", "class", "band", "is_home", "spare", "text")
+            .select("member", "class", "band", "is_home", "spare", "n_shingles", "text")
         )
         schema = found.drop("text").schema.toDDL() + ", top_hash bigint, shingles binary"
         attach = partial(_attach_shingles, self._shingle_words)
         return found.mapInArrow(attach, schema).dropDuplicates(["member"])
 
-    def _holdings(self, members: DataFrame) -> DataFrame:
-        """What each member posts, and the cheapest probes that cannot miss a smaller partner."""
-        entries = members.mapInArrow(partial(_entries, self._segmentation), _ENTRIES)
-        list_lengths = saved(
-            entries.groupBy("signature")
-            .agg(
-                F.expr("count_if(is_home AND NOT is_cut) AS n_whole"),
-                F.expr("count_if(is_home AND is_cut) AS n_cut"),
-                F.expr("count(*) > 1 AND NOT every(is_cut) AS is_shared"),
-            )
-            .where("is_shared")
-        )
-        release_shuffles(members.sparkSession)
-        # Whole subsets are listed under their signature, and cut ones under its complement.
-        both_lists = """stack(2,
-            signature, 1 + int(is_cut), n_whole - int(is_home AND NOT is_cut), is_home AND NOT is_cut,
-            ~signature, 2, if(is_cut, 0, n_cut), is_home AND is_cut
-        ) AS (key, level, cost, posts)"""
-        lookups = entries.join(list_lengths, "signature").repartition("member")
-        # The second level of a segment needs the first, so it costs both and is skipped before it.
-        price = F.sum("cost").over(Window.partitionBy("member", "segment").orderBy("level"))
-        dearest = Window.partitionBy("member").orderBy(F.desc("price"), "segment", F.desc("level"))
-        return (
-            lookups.selectExpr("member", "spare", "segment", both_lists)
-            .withColumn("price", price)
-            .withColumn("rank", F.dense_rank().over(dearest))
-            .selectExpr("member", "key", "cost > 0 AND rank > spare AS probes", "posts")
-            .where("probes OR posts")
-        )
-
     def _labelled(self) -> DataFrame:
         """The rows with their components. Sets already known to be connected are not compared."""
         alone = self._members.withColumn("party", F.col("class"))
@@ -202,7 +172,7 @@ class JaccardJoin:
             more = self._verified(self._distant_tiles(grouped), spanning=True)
             components = connected_components(links.union(more)).toDF("class", "component")
 
-        classes = self._rows.where("row = class").select("class", "class_id").join(components, "class")
+        classes = self._rows.where("row = class").join(components, "class")
         least = saved(classes.groupBy("component").agg(F.expr("min(class_id) AS least_id")))
         return self._rows.join(components.join(least, "component"), "class", "left").withColumns(
             {
@@ -234,19 +204,24 @@ def _in_blocks(members: DataFrame, met: DataFrame, block_sets: int) -> DataFrame
         F.expr("collect_list(if(probes, key, NULL)) AS probed"),
         F.expr("collect_list(if(posts, key, NULL)) AS posted"),
     )
-    described = members.join(tiles.families(met), "member").join(keys, "member")
-    with saved_briefly(described.drop("is_home", "spare")) as unordered:
-        ordered = numbered(unordered, ["band", "family", "top_hash", "member"], "number")
-    places = f"ceil(max(length(shingles)) / 8 / {_SHINGLES_PER_PLACE})"
+    related = members.select("member", "band", "top_hash", "n_shingles").join(
+        tiles.families(met), "member"
+    )
+    ordered = numbered(saved(related), ["band", "family", "top_hash", "member"], "number")
+    places = f"ceil(max(n_shingles) / {_SHINGLES_PER_PLACE})"
     # There are a few dozen bands.
     capacities = saved(ordered.groupBy("band").agg(F.expr(f"ceil({block_sets} / {places}) AS n")))
-    block = F.expr("shiftleft(band, 48) + number DIV n")
-    return ordered.join(F.broadcast(capacities), "band").withColumn("block", block)
+    placed = ordered.join(F.broadcast(capacities), "band").selectExpr(
+        "member", "family", "shiftleft(band, 48) + number DIV n AS block"
+    )
+    sets = members.select("member", "class", "shingles")
+    return saved(sets.join(placed, "member").join(keys, "member"))
 
 
 def _nearby_tiles(members: DataFrame) -> DataFrame:
     """Every block with the next. These tiles hold all of any family that fits into a block."""
-    return members.selectExpr("*", "explode(array(array(block - 1, block), array(block, block + 1))) tile")
+    both = "array(array(block - 1, block), array(block, block + 1))"
+    return members.selectExpr("*", f"explode({both}) AS tile")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,33 +232,45 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _profiles(
     segmentation: Segmentation, width: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
-        shingles, bounds = _shingle_sets(batch["text"], width)
-        sums = [arrays.row_sums(hashes, bounds) for hashes in (shingles, arrays.scrambled(shingles))]
-        bands, band_bounds = segmentation.bands(np.diff(bounds))
-        owners = arrays.row_numbers(band_bounds)
-        sizes = np.diff(bounds)[owners]
-        signatures, signature_bounds, _ = segmentation.signatures(
-            shingles[arrays.ranges(bounds[owners], sizes)], arrays.bounds_of(sizes), bands
-        )
+    for batch in filter(len, batches):
+        texts = batch["text"]
+        parts = [_signed(segmentation, width, texts[chunk]) for chunk in arrays.text_chunks(texts)]
+        n_shingles, fingerprints, signatures = map(np.concatenate, zip(*parts, strict=True))
+        bands, band_bounds = segmentation.bands(n_shingles)
+        sizes = n_shingles[arrays.row_numbers(band_bounds)]
+        kept = segment_index.at_most_twice(signatures)
+        kept_bounds = np.searchsorted(kept, arrays.bounds_of(segmentation.n_segments[bands]))
         members = {
             "band": bands,
             "is_home": segmentation.is_home(sizes, bands),
             "tolerance": segmentation.tolerance(sizes, bands),
             "spare": segmentation.spare_lookups(sizes, bands),
-            "signatures": arrays.listed(signatures.view(np.int64), signature_bounds),
+            "n_signatures": np.diff(kept_bounds),
         }
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
-                "n_shingles": np.diff(bounds),
-                "fingerprint": arrays.packed(np.ravel(sums, "F"), 2 * np.arange(len(bounds))),
+                "n_shingles": n_shingles,
+                "fingerprint": arrays.packed(fingerprints, 2 * np.arange(len(batch) + 1)),
+                "signatures": arrays.packed(signatures[kept], kept_bounds[band_bounds]),
                 "bands": arrays.listed(pa.record_batch(members).to_struct_array(), band_bounds),
             }
         )
 
 
+def _signed(segmentation: Segmentation, width: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The sizes of some texts' sets, two hashes of each set, and their members' signatures."""
+    shingles, bounds = _shingle_sets(texts, width)
+    sums = [arrays.row_sums(hashes, bounds) for hashes in (shingles, arrays.scrambled(shingles))]
+    bands, band_bounds = segmentation.bands(np.diff(bounds))
+    owners = arrays.row_numbers(band_bounds)
+    sizes = np.diff(bounds)[owners]
+    elements = shingles[arrays.ranges(bounds[owners], sizes)]
+    signatures, _, _ = segmentation.signatures(elements, arrays.bounds_of(sizes), bands)
+    return np.diff(bounds), np.ravel(sums, "F"), signatures
+
+
 def _attach_shingles(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
         shingles, bounds = _shingle_sets(batch["text"], width)
@@ -294,33 +281,9 @@ def _attach_shingles(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _entries(segmentation: Segmentation, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member's segment subsets, whole and with one element cut out."""
-    for batch in (big[chunk] for big in batches for chunk in arrays.text_chunks(big["shingles"])):
-        shingles, bounds = _unpacked_sets(batch["shingles"])
-        whole, whole_bounds, places = segmentation.signatures(shingles, bounds, batch["band"].to_numpy())
-        subsets = np.concatenate([np.arange(len(whole)), places])
-        owners = arrays.row_numbers(whole_bounds)[subsets]
-        yield pa.record_batch(
-            {
-                "member": batch["member"].take(owners),
-                "is_home": batch["is_home"].take(owners),
-                "spare": batch["spare"].cast(pa.int32()).take(owners),
-                "segment": (subsets - whole_bounds[owners]).astype(np.int32),
-                "is_cut": np.arange(len(subsets)) >= len(whole),
-                "signature": np.concatenate([whole, whole[places] - shingles]).view(np.int64),
-            }
-        )
-
-
-def _unpacked_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.unpacked(column)
-    return data.view(np.uint64), bounds // 8
-
-
 def _verify(segmentation: Segmentation, tile: pa.Table, spanning: bool) -> pa.Table:
     """The tile's candidates that reach the threshold; if ``spanning``, just enough to connect."""
-    hashes, bounds = _unpacked_sets(tile["shingles"].combine_chunks())
+    hashes, bounds = arrays.unpacked(tile["shingles"], np.uint64)
     universe = pa.array(hashes).dictionary_encode()
     elements, sizes = universe.indices.to_numpy(), np.diff(bounds)
     is_own = np.zeros(len(universe.dictionary), bool)

@@ -60,7 +60,7 @@ def test_the_join_finds_exactly_the_pairs_of_a_brute_force(spark, width, thresho
         equals[own or doc_id].append(doc_id)
     first = {doc_id: ids[0] for ids in equals.values() for doc_id in ids}
 
-    join = JaccardJoin(documents(spark, rows), width, threshold, block_sets)
+    join = JaccardJoin(documents(spark, rows), width, threshold, block_sets, 1000 * block_sets)
 
     assert sorted(rows_of(join.components())) == [
         (doc_id, len(own), component.get(doc_id, doc_id), first[doc_id])
