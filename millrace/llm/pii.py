@@ -194,12 +194,15 @@ def _context_hashes(contexts: pa.Array) -> pa.Array:
 def _context_counts(
     bit_set: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
-        words = Words(TextBytes.of(batch["text"]), ALPHANUMERIC)
+    def wanted(texts: pa.Array) -> np.ndarray:
+        words = Words(TextBytes.of(texts), ALPHANUMERIC)
         contexts = np.concatenate([words.hashes, words.shingles(2)[0]]).view(np.int64)
         slots = contexts & (_CONTEXT_SLOTS - 1)
-        wanted = contexts[(bit_set[slots >> 6] >> (slots & 63)) & 1 == 1]
-        yield pa.record_batch(list(np.unique(wanted, return_counts=True)), ["context", "n"])
+        return contexts[(bit_set[slots >> 6] >> (slots & 63)) & 1 == 1]
+
+    for texts in (batch["text"] for batch in filter(len, batches)):
+        found = np.concatenate([wanted(texts[chunk]) for chunk in arrays.text_chunks(texts)])
+        yield pa.record_batch(list(np.unique(found, return_counts=True)), ["context", "n"])
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
