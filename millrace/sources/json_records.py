@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ _STANDARD_JSON = {
 # A JSON string without escapes, and a JSON integer.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+# In well-formed JSON, a string's content or else a number.
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+# How the parser prints a number that it has rounded to a double.
+_ROUNDED_NUMBER = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'
+# A member name that no payload can guess.
+_MARKER = f"_{uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -44,18 +51,24 @@ class JsonFormat:
         columns = {"decodable": F.col("_texts").isNotNull()}
         for name, kind in self.fields.items():
             text = F.col("_texts")[name]
-            columns[name] = text if kind is Field.TEXT else integer(text)
+            columns[name] = self._as_written(text, name) if kind is Field.TEXT else integer(text)
         return parsed.withColumns(columns).drop("_plain", "_list", "_texts")
 
     def decode(self, records: DataFrame) -> DataFrame:
         """The decodable records, with a column per field."""
         return self.parse(records).where("decodable").drop("decodable")
 
+    def _as_written(self, text: Column, name: str) -> Column:
+        """A field's text; a fraction is read again from a payload whose numbers are quoted."""
+        quoted = F.regexp_replace(self.source, _STRING_OR_NUMBER, '"$1$2"')
+        token = F.from_json(quoted, f"`{name}` string")[name]
+        return F.when(~F.col("_plain") & text.rlike(_ROUNDED_NUMBER), token).otherwise(text)
+
     def _parsed_in_list(self, payload: Column) -> Column:
         # from_json ignores whatever follows the first value. Inside a list that must end with
         # a marker, such a remainder is a syntax error or displaces the marker.
-        wrapped = F.concat(F.lit('{"_items":['), payload, F.lit(',{"_marker":""}]}'))
-        fields = ", ".join(f"`{name}` string" for name in [*self.fields, "_marker"])
+        wrapped = F.concat(F.lit('{"_items":['), payload, F.lit(f',{{"{_MARKER}":""}}]}}'))
+        fields = ", ".join(f"`{name}` string" for name in [*self.fields, _MARKER])
         schema = f"_items array<struct<{fields}>>, _malformed string"
         return F.from_json(wrapped, schema, _STANDARD_JSON)
 
@@ -80,6 +93,6 @@ class JsonFormat:
 def _sole_object(parsed: str) -> Column:
     well_formed = (
         f"{parsed}._malformed IS NULL AND array_size({parsed}._items) = 2 "
-        f"AND get({parsed}._items, 1)._marker IS NOT NULL"
+        f"AND get({parsed}._items, 1).{_MARKER} IS NOT NULL"
     )
-    return F.expr(f"if({well_formed}, get({parsed}._items, 0), NULL)").dropFields("_marker")
+    return F.expr(f"if({well_formed}, get({parsed}._items, 0), NULL)").dropFields(_MARKER)

@@ -105,6 +105,7 @@ def test_json_decoding_agrees_with_the_standard_library(spark):
         '{"id":1}{"id":2}',
         '{"id":1},{"id":2}',
         '{"id":1}]}',
+        '{"name":"x","id":1},{"_marker":""}]}',
         '[{"id":1}]',
         "{'id':1}",
         "{}",
@@ -123,6 +124,16 @@ def test_json_decoding_agrees_with_the_standard_library(spark):
     assert dict(rows_of(result)) == {payload: decoded_by_python(payload) for payload in payloads}
 
 
+def test_a_number_in_a_text_field_is_kept_as_written(spark):
+    numbers = ["12345678901234567890.123", "1e400", "-1E-400", "1.50", "7"]
+    expected = {f'{{"a":{{"name":2.5}},"name":0.5,"b":"\\"1", "name":{n} }}': n for n in numbers}
+    expected['{"name":"1.50"}'] = "1.50"
+
+    decoded = BEHAVIOR.decode(local_frame(spark, [(it,) for it in expected], "payload string"))
+
+    assert dict(rows_of(decoded.select("payload", "name"))) == expected
+
+
 def test_a_clock_reading_must_be_exactly_a_real_time(spark):
     expected = {"2024-02-29 08:00:07": datetime(2024, 2, 29, 0, 0, 7, tzinfo=UTC)}
     expected |= dict.fromkeys(
