@@ -1,13 +1,14 @@
 """A catalog table partitioned by UTC day and hour, whose hours become visible when complete.
 
     <location>/edition=0/dt=2024-02-28/tim=07/generation=0/*.parquet
-    <location>/edition=0/dt=2024-02-28/tim=07/_SUCCESS
+    <location>/edition=0/dt=2024-02-28/tim=07/generation=0/_SUCCESS
 
 Data files are never changed. Compaction writes an hour's next *generation* and then points the
 catalog at it, so readers see either all old files or all new ones, and an interruption loses
 nothing. Replacing the table starts its next *edition* in the same way. A run removes the
 superseded folders that it wrote itself; ``superseded`` lists those that earlier runs left.
-A table has one writer at a time.
+The marker lies in the folder that the catalog names, which holds each row once. A table has one
+writer at a time.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from millrace.frames import local_frame, struct_type
 from millrace.functions.times import HOUR, day_and_hour, micros, partition_time
 from millrace.session import fallback_settings, parallelism
-from millrace.storage import Created, Location
+from millrace.storage import Created, Location, Size
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024
 MARKER = "_SUCCESS"
@@ -84,7 +85,8 @@ class HourlyTable:
             f"CREATE TABLE {self.name} ({self._schema}) USING parquet "
             f"PARTITIONED BY (dt, tim) LOCATION {_quoted(self._root)}"
         )
-        self._register([hour for hour, marked in self._marked().items() if marked])
+        published = _for_each(self.hours(), self._was_published)
+        self.publish([hour for hour in published if published[hour]])
 
     def recreate(self) -> None:
         """Drop the table with its rows and partitions, if it exists, and create it empty."""
@@ -133,9 +135,10 @@ class HourlyTable:
 
         A published hour may have twice as many, so that it is not rewritten for each late row.
         """
-        registered = self.registered().intersection(hours)
+        days = {hour.dt for hour in hours}
+        registered = {hour for day in days for hour in self.registered(day)}.intersection(hours)
         before = self._folders(hours)
-        sizes = _for_each(hours, lambda hour: before[hour].size())
+        sizes = _for_each(hours, lambda hour: _data_size(before[hour]))
         wanted = {}
         for hour, (n_files, n_bytes) in sizes.items():
             share = n_bytes / self._target_file_bytes
@@ -147,6 +150,7 @@ class HourlyTable:
         for hour, folder in self._folders(registered).items():
             if _value(folder.path) != "0":
                 self._alter(f"{hour.spec} SET LOCATION {_quoted(folder)}")
+                (folder / MARKER).write_text("")
         _for_each(wanted, lambda hour: self._remove_if_own(before[hour]))
 
     def publish(self, hours: Sequence[Hour]) -> None:
@@ -158,23 +162,25 @@ class HourlyTable:
         """All hours that hold rows, published or pending."""
         return _hours_under(self._root)
 
-    def registered(self) -> set[Hour]:
-        """The hours that the catalog lists."""
-        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def registered(self, day: str | None = None) -> set[Hour]:
+        """The hours that the catalog lists, of one day or of all."""
+        only = f"PARTITION (dt = '{day}')" if day else ""
+        listed = self._spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect()
         return {Hour(*(_value(part) for part in row[0].split("/"))) for row in listed}
 
     def publication(self) -> DataFrame:
         """Per stored hour: is it ``registered`` in the catalog, and ``has_marker``?"""
         registered = self.registered()
-        found = [(*hour, hour in registered, marked) for hour, marked in self._marked().items()]
+        marked = _for_each(self.hours(), lambda hour: self._marker(hour).exists())
+        found = [(*hour, hour in registered, marked[hour]) for hour in marked]
         schema = "dt string, tim string, registered boolean, has_marker boolean"
         return local_frame(self._spark, found, schema)
 
     def file_sizes(self) -> DataFrame:
         """Per stored hour, its data files: ``n_files`` and ``n_bytes``."""
-        found = _for_each(self.hours(), lambda hour: (*hour, *self._files(hour).size())).values()
+        found = _for_each(self.hours(), lambda hour: (*hour, *_data_size(self._files(hour))))
         schema = "dt string, tim string, n_files bigint, n_bytes bigint"
-        return local_frame(self._spark, found, schema)
+        return local_frame(self._spark, found.values(), schema)
 
     def stored(self, hours: Iterable[Hour] | None = None) -> DataFrame:
         """The rows in the files of some or all hours, including pending ones."""
@@ -241,14 +247,15 @@ class HourlyTable:
     def _folders(self, hours: Iterable[Hour]) -> dict[Hour, Location]:
         return _for_each(hours, self._files)
 
-    def _marked(self) -> dict[Hour, bool]:
-        return _for_each(self.hours(), lambda hour: self._marker(hour).exists())
+    def _was_published(self, hour: Hour) -> bool:
+        generations = _numbered(self._root / hour.folder, "generation")
+        return any((folder / MARKER).exists() for folder in generations)
 
     def _files(self, hour: Hour) -> Location:
         return _newest(self._root / hour.folder, "generation")
 
     def _marker(self, hour: Hour) -> Location:
-        return self._root / hour.folder / MARKER
+        return self._files(hour) / MARKER
 
     def _own(self, created: Created | None) -> None:
         if created:
@@ -266,6 +273,11 @@ def _for_each[T](hours: Iterable[Hour], request: Callable[[Hour], T]) -> dict[Ho
         return dict(zip(listed, threads.map(request, listed), strict=True))
 
 
+def _data_size(folder: Location) -> Size:
+    n_files, n_bytes = folder.size()
+    return Size(n_files - (folder / MARKER).exists(), n_bytes)
+
+
 def _write_hours(rows: DataFrame, target: Location) -> None:
     rows.write.partitionBy("dt", "tim").parquet(target.path)
 

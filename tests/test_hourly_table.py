@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import pytest
@@ -57,6 +58,12 @@ def ids(frame):
     return sorted(row_id for (row_id,) in rows_of(frame.select("id")))
 
 
+def registered_folder(table):
+    """The one folder that readers of the table are sent to."""
+    (folder,) = {Path(unquote(urlsplit(file).path)).parent for file in table.visible().inputFiles()}
+    return folder
+
+
 def test_an_hour_commits_once_the_watermark_is_strictly_past_its_end(spark, tmp_path, open_table):
     inbox = Inbox(tmp_path / "topic", TOPIC_RECORDS)
 
@@ -70,12 +77,12 @@ def test_an_hour_commits_once_the_watermark_is_strictly_past_its_end(spark, tmp_
     assert ingest(2, 39_602) == []
     assert ingest(3, 99_999, payload="not JSON, so it moves nothing") == []
     assert ingest(4, 39_602.001) == [1]
-    (marker,) = tmp_path.glob("a table/*/dt=*/tim=*/_SUCCESS")
+    (marker,) = tmp_path.glob("a table/*/dt=*/tim=*/*/_SUCCESS")
     first_commit = marker.stat().st_mtime_ns
 
     assert ingest(5, 39_540) == [1, 5]
 
-    assert marker.stat().st_mtime_ns > first_commit
+    assert (registered_folder(open_table()) / "_SUCCESS").stat().st_mtime_ns > first_commit
     assert rows_of(open_table().publication()) == [(*TEN, True, True), (*ELEVEN, False, False)]
     assert rows_of(open_table().file_sizes().select("n_files")) == [(1,), (2,)]
 
@@ -149,6 +156,24 @@ def test_files_of_an_earlier_run_are_superseded_but_never_removed(spark, table,
     assert ids(later_run.stored()) == list(range(20))
 
 
+@pytest.mark.parametrize("was_published", [False, True])
+def test_after_a_later_compaction_every_marked_folder_holds_each_row_once(
+    spark, table, open_table, tmp_path, was_published
+):
+    for part in range(2):
+        table.append(rows_in_both_hours(spark, 2 * part, n=2), "time", str(part))
+    if was_published:
+        table.publish([TEN])
+        open_table().compact([TEN])
+    else:
+        open_table().commit([TEN])
+
+    marked = [marker.parent for marker in tmp_path.glob("a table/*/dt=*/**/_SUCCESS")]
+    assert registered_folder(table).name == "generation=1"
+    assert registered_folder(table) in marked
+    assert all(ids(spark.read.parquet(str(folder))) == [0, 2] for folder in marked)
+
+
 def test_a_range_read_opens_no_file_outside_the_range(spark, table, tmp_path):
     table.commit(table.append(rows_in_both_hours(spark, 0), "time", "all"))
     (outside,) = tmp_path.glob("a table/*/dt=*/tim=11/*/*.parquet")
