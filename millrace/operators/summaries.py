@@ -1,8 +1,11 @@
 """Summaries of a fixed size that stand in for large inputs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +20,20 @@ def frequent_items(
     """The items that make up more than ``share`` of all rows so far.
 
     Returns the item, ``approx_count`` and ``n_rows``. A count falls short by at most ``error``
-    times ``n_rows``, so an item above ``share - error`` may be reported too. The state is a
-    Misra-Gries summary of ``1 / error`` counters, whose bound holds however the rows are
-    batched (Agarwal et al., "Mergeable Summaries", 2012).
+    times ``n_rows``, so an item above ``share - error`` may be reported too. Each task, and the
+    state, keeps a Misra-Gries summary of ``1 / error`` counters, whose bound holds however the
+    rows are divided (Agarwal et al., "Mergeable Summaries", 2012). The rows are read once.
     """
     if not 0 < error <= share:
         raise ValueError(f"the error must be above 0 and at most the share, not {error}")
     n_counters = math.ceil(1 / error)
-    n_rows = state.settle_value("n_rows", lambda: state.recall_value("n_rows", 0) + rows.count())
     occurrences = rows.selectExpr(item, "1L AS approx_count")
+    schema = f"n_rows bigint, counters array<{occurrences.schema.simpleString()}>"
+    summaries = state.cache(occurrences.mapInArrow(partial(_summary, n_counters), schema))
+    n_new = summaries.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+    n_rows = state.settle_value("n_rows", lambda: state.recall_value("n_rows", 0) + n_new)
     largest = (
-        state.resume("counters", occurrences)
+        state.resume("counters", summaries.select(F.inline("counters")))
         .drop(CARRIED)
         .groupBy(item)
         .agg(F.sum("approx_count").alias("approx_count"))
@@ -43,18 +49,34 @@ def frequent_items(
     return frequent.withColumn("n_rows", F.lit(n_rows).cast("bigint"))
 
 
+def _summary(n_counters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a task's items: how many there were, and their Misra-Gries counters."""
+    held, n_rows = [], 0
+    for batch in batches:
+        n_rows += len(batch)
+        item, count = names = batch.column_names
+        both = pa.concat_tables([*held, pa.table(batch.columns, names)])
+        summed = both.group_by(item, use_threads=False).aggregate([(count, "sum")])
+        counts = summed[f"{count}_sum"].to_numpy()
+        if len(counts) > n_counters:
+            counts = counts - np.sort(counts)[-n_counters - 1]
+        held = [pa.table([summed[item], counts], names).filter(counts > 0)]
+    for table in held:
+        columns = [column.combine_chunks() for column in table.columns]
+        counters = pa.StructArray.from_arrays(columns, table.column_names)
+        listed = pa.ListArray.from_arrays([0, len(counters)], counters)
+        yield pa.record_batch({"n_rows": [n_rows], "counters": listed})
+
+
 class QuantileModel:
     """Predicts a quantile of a value from a hierarchy of categorical features.
 
     Each group's own quantile is pulled towards that of the coarser group above it, the more so
-    the fewer rows it has. Unseen and very rare groups get the coarser group's estimate.
+    the fewer rows it has. An unseen group gets the coarser group's estimate.
     Quantiles are read from histograms with bins of width ``resolution``, so a group's size does
     not matter to the task that finishes it.
     """
 
-    # Groups below this share of the rows are not kept, which bounds the model's size.
-    MIN_SHARE = 1e-5
-
     def __init__(
         self,
         training: DataFrame,
@@ -69,16 +91,14 @@ class QuantileModel:
         depth = len(features) - F.bit_count(F.grouping_id())
         binned = (F.ceil(F.col(value) / resolution) * resolution).alias("_bin")
         histogram = training.dropna(subset=value).groupBy(*features, binned).count()
-        groups = saved(
+        self._groups = saved(
             histogram.rollup(*features).agg(
                 depth.alias("_depth"),
                 F.sum("count").alias("_n"),
                 F.percentile("_bin", quantile, F.col("count")).alias("_quantile"),
             )
         )
-        overall = groups.where("_depth = 0").select("_n", "_quantile").first()
-        n_rows, self._overall = overall or (0, 0.0)
-        self._groups = groups.where(F.col("_n") >= self.MIN_SHARE * n_rows)
+        (self._overall,) = self._groups.where("_depth = 0").select("_quantile").first() or (0.0,)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the estimate for each row's features as column ``name``."""
@@ -88,7 +108,7 @@ class QuantileModel:
             keys = self._features[:depth]
             level = self._groups.where(f"_depth = {depth}").select(*keys, "_n", "_quantile")
             rows = (
-                join_nulls_equal(rows, F.broadcast(level), keys, "left")
+                join_nulls_equal(rows, level, keys, "left")
                 .withColumn(name, F.expr(f"coalesce({blend}, {name})"))
                 .drop("_n", "_quantile")
             )
