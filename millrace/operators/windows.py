@@ -11,15 +11,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.frames import union_all
+from millrace.frames import join_nulls_equal, union_all
 from millrace.functions import ColumnOrName
 from millrace.functions.times import floored, instant, shifted
 from millrace.operators.skew import min_piece_rows
 from millrace.operators.watermarks import Watermark, with_watermarks
+from millrace.storage import saved
 from millrace.streaming.state import BOUNDED, State
 
 BOUNDS = ("window_start", "window_end")
 
+# An accumulator may grow with its rows and is copied at every step, so folds are kept short.
+_ROWS_PER_LEAF = 256
+_PARTS_PER_MERGE = 16
+
 
 def with_window(rows: DataFrame, time: ColumnOrName, size: timedelta) -> DataFrame:
     """Add the bounds of the window that holds each row's time."""
@@ -154,22 +159,28 @@ def _fold_groups(
     fold: Callable[[Column], Column],
     merge: Rule,
 ) -> DataFrame:
-    """Fold each group as a tree, so that no list in memory grows with the size of a group.
+    """Fold small groups at once and large ones as a tree, so that every list stays short.
 
     Rows are dealt to the leaves by their contents, so give equal rows an id.
     """
-    fan_in = max(2, min_piece_rows(rows.sparkSession))
-    largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 1
-    n_parts = math.ceil(largest / fan_in)
-    parts = rows.groupBy(*groups, F.pmod(F.xxhash64(*rows.columns), n_parts).alias("_part")).agg(
-        fold(F.collect_list(value)).alias("accumulator")
-    )
+    leaf_rows = min(_ROWS_PER_LEAF, min_piece_rows(rows.sparkSession))
+    folded = fold(F.collect_list(value)).alias("accumulator")
+    leaves = rows.groupBy(*groups).agg(F.ceil(F.count("*") / leaf_rows).alias("_n_leaves"))
+    large = leaves.where("_n_leaves > 1")
+    if (n_parts := large.agg(F.max("_n_leaves")).first()[0]) is None:
+        return rows.groupBy(*groups).agg(folded)
+
+    # Stored, the sizes leave adaptive execution free to broadcast them or to split a hot key.
+    large = saved(large)
+    leaf = F.pmod(F.xxhash64(*rows.columns), F.col("_n_leaves")).alias("_part")
+    parts = join_nulls_equal(rows, large, groups).groupBy(*groups, leaf).agg(folded)
     while n_parts > 1:
-        n_parts = math.ceil(n_parts / fan_in)
-        parts = parts.groupBy(*groups, F.pmod("_part", n_parts).alias("_part")).agg(
+        n_parts = math.ceil(n_parts / _PARTS_PER_MERGE)
+        parts = parts.groupBy(*groups, F.expr(f"_part DIV {_PARTS_PER_MERGE} AS _part")).agg(
             merged_by(merge)("accumulator").alias("accumulator")
         )
-    return parts.drop("_part")
+    small = join_nulls_equal(rows, large, groups, "left_anti").groupBy(*groups).agg(folded)
+    return small.unionByName(parts.drop("_part"))
 
 
 def _reduce(values: Column, rule: Rule) -> Column:
