@@ -2,6 +2,7 @@
 
 A batch writes only its own changes, to a folder of its own, and readers merge the folders by
 key. Now and then the folders are merged into a snapshot, which bounds the cost of reading.
+Files are sorted by a hash of the key, so a lookup of a few keys skips nearly all of their pages.
 A table has one writer at a time.
 """
 
@@ -27,10 +28,16 @@ FOLDERS_PER_SNAPSHOT = 16
 _MOST_FOLDERS = 256
 
 LARGE_TABLE_BYTES = 64 * 1024 * 1024
+# More keys than this are looked up by one filtered scan instead.
+_MOST_SEEKS = 256
+_HASH = "_key_hash"
 
 
 class KeyedTable(ABC):
-    """Stores change folders; a subclass says how the rows of one key merge."""
+    """Stores change folders; a subclass says how the rows of one key merge.
+
+    ``index`` names the part of the key by which rows are looked up; by default all of it.
+    """
 
     def __init__(
         self,
@@ -39,11 +46,13 @@ class KeyedTable(ABC):
         schema: StructType | str,
         keys: Sequence[str],
         folders_per_snapshot: int = FOLDERS_PER_SNAPSHOT,
+        index: Sequence[str] = (),
     ):
         self._spark = spark
         self._root = Location(spark, location)
         self._schema = struct_type(schema)
         self._keys = list(keys)
+        self._index = list(index or keys)
         self._folders_per_snapshot = folders_per_snapshot
         self._created: dict[str, Created] = {}
 
@@ -68,14 +77,25 @@ class KeyedTable(ABC):
         """Whether it pays to filter the entries by the keys of a batch before shuffling them."""
         return sum(self._sizes(self._current_folders())) > LARGE_TABLE_BYTES
 
+    def entries_for(self, wanted: DataFrame, before: str) -> DataFrame | None:
+        """At least those ``entries`` whose index columns occur in ``wanted``."""
+        if not (folders := self._current_folders(before)):
+            return None
+        if not (self._index and self.is_large()):
+            return self._scan(folders)
+        hashes = wanted.select(self._hash()).distinct().take(_MOST_SEEKS + 1)
+        if len(hashes) > _MOST_SEEKS:
+            return narrowed_to(self._scan(folders), wanted, self._index)
+        # Parquet tests each equality against a page's range, but only the ends of an IN list.
+        seeks = " OR ".join(f"{_HASH} = {value}" for (value,) in hashes)
+        return self._scan(folders, seeks or "false")
+
     def lookup(self, wanted: DataFrame, before: str) -> DataFrame | None:
         """The rows that the keys in ``wanted`` had before the batch tagged ``before``."""
-        entries = self.entries(before)
+        entries = self.entries_for(wanted, before)
         if entries is None:
             return None
         if self._keys:
-            if self.is_large():
-                entries = narrowed_to(entries, wanted, self._keys)
             entries = join_nulls_equal(entries, wanted.select(self._keys), self._keys, "left_semi")
         return self._merge(entries)
 
@@ -86,7 +106,8 @@ class KeyedTable(ABC):
             return
         version = int(folders[-1].partition("-")[0]) if folders else 0
         self._snapshot_if_due(version)
-        self._store(f"{version + 1:010d}-changes-{tag}", changes(version + 1))
+        rows = self._hashed(changes(version + 1)).sortWithinPartitions(_HASH)
+        self._store(f"{version + 1:010d}-changes-{tag}", rows)
 
     def _snapshot_if_due(self, version: int) -> None:
         folders = self._current_folders()
@@ -97,13 +118,21 @@ class KeyedTable(ABC):
         oldest, *newer = self._sizes(folders)
         if sum(newer) < oldest and len(folders) < _MOST_FOLDERS:
             return
-        self._store(f"{version:010d}-snapshot", self._merge(self._scan(folders)))
+        merged = self._hashed(self._merge(self._scan(folders)))
+        self._store(f"{version:010d}-snapshot", merged.orderBy(_HASH))
         # The folders just merged stay until the next snapshot, for readers that have begun.
         for name in [name for name in self._created if name < folders[0]]:
             self._created.pop(name).remove()
 
+    def _hash(self) -> Column:
+        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._index)
+        return F.hash(F.lit(0), *typed)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return conformed(rows, self._schema).withColumn(_HASH, self._hash())
+
     def _store(self, name: str, rows: DataFrame) -> None:
-        if created := (self._root / name).store_once(conformed(rows, self._schema)):
+        if created := (self._root / name).store_once(rows):
             self._created[name] = created
 
     def _current_folders(self, before: str | None = None) -> list[str]:
@@ -114,9 +143,10 @@ class KeyedTable(ABC):
     def _sizes(self, folders: Sequence[str]) -> list[int]:
         return [(self._root / name).size().n_bytes for name in folders]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], condition: str = "true") -> DataFrame:
         paths = [(self._root / name).path for name in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        stored = StructType(list(self._schema)).add(_HASH, "integer")
+        return self._spark.read.schema(stored).parquet(*paths).where(condition).drop(_HASH)
 
 
 class UpsertTable(KeyedTable):
@@ -174,10 +204,11 @@ class RollupTable(KeyedTable):
         merge: Mapping[str, Callable[[str], Column]],
         keep_if: str = "true",
         folders_per_snapshot: int = FOLDERS_PER_SNAPSHOT,
+        index: Sequence[str] = (),
     ):
         declared = struct_type(schema)
         keys = [name for name in declared.names if name not in merge]
-        super().__init__(spark, location, declared, keys, folders_per_snapshot)
+        super().__init__(spark, location, declared, keys, folders_per_snapshot, index)
         self._aggregates = merge
         self._keep_if = keep_if
 
