@@ -67,17 +67,17 @@ def print_messages(
 
 
 def replicate_users(spark: SparkSession, source: Source, replica: str, run: Run) -> None:
-    """Load the log's snapshot, which must be complete, and then merge in all later changes."""
+    """Load the log's snapshot and merge in all changes. The snapshot may arrive in any batches."""
     table = _replica(spark, replica)
-    is_snapshot = F.col("op") == SNAPSHOT_OP
-    if table.entries() is None:
-        snapshot = as_feed(source).read(spark, USER_CHANGES).where(is_snapshot)
-        table.add(net(messages(snapshot).select("id", "name", "diff")), "initial")
+    is_snapshot, columns = F.col("op") == SNAPSHOT_OP, ["id", "name", "diff"]
 
     def step(batch: Batch) -> None:
-        table.add(net(messages(batch.rows, batch).select("id", "name", "diff")), batch.tag)
+        sent = batch.cache(to_messages(first_deliveries(batch.rows, batch)))
+        if not (loaded := sent.where(is_snapshot)).isEmpty():
+            table.add(net(loaded.select(columns)), f"{batch.tag}-initial")
+        table.add(net(sent.where(~is_snapshot).select(columns)), batch.tag)
 
-    run_batches(change_stream(spark, source).where(~is_snapshot).drop("changed_local"), step, run)
+    run_batches(change_stream(spark, source).drop("changed_local"), step, run)
 
 
 def read_replica(spark: SparkSession, location: str) -> DataFrame:
