@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.frames import local_frame, union_all
-from millrace.functions.times import instant, micros
+from millrace.functions import ColumnOrName
+from millrace.functions.times import micros
 from millrace.sinks.keyed_tables import RollupTable
 from millrace.storage import Created, Location
 from millrace.streaming.runs import Run, run_writers
-from millrace.streaming.state import StoredState
+from millrace.streaming.state import KEPT_UNTIL, StoredState
 
 log = logging.getLogger(__name__)
 
 _INPUT = "_input"
 _SOLE_INPUT = "rows"
+_BEFORE_ALL_TIME = -(2**63)
 
 
 class Batch(StoredState):
@@ -65,6 +67,29 @@ class Batch(StoredState):
             self._job.tables[name] = RollupTable(self._spark, location.path, schema, **rules)
         return self._job.tables[name]
 
+    def keep(
+        self, name: str, rows: DataFrame, until: ColumnOrName, now: int | None
+    ) -> DataFrame | None:
+        folder, timed = self._job.checkpoint / "kept" / name, _timed(rows, until)
+        # Each batch's rows are one part, which is listed with its greatest time.
+        passed, parts = self.recall_value(name, (_BEFORE_ALL_TIME, {}))
+        written = self._job.kept.setdefault(name, {})
+        for outdated in written.keys() - {*parts, self.tag}:
+            written.pop(outdated).remove()
+        if not self.final:
+            now = passed if now is None else max(passed, now)
+            staying = timed.where(F.col(KEPT_UNTIL) >= now)
+            live = {part: last for part, last in parts.items() if last >= now}
+            if (last := staying.agg(F.max(KEPT_UNTIL)).first()[0]) is not None:
+                live[self.tag] = last
+                if created := (folder / self.tag).store_once(staying):
+                    written[self.tag] = created
+            self.settle_value(name, lambda: (now, live))
+        if not parts:
+            return None
+        stored = self._spark.read.schema(timed.schema).parquet(*((folder / p).path for p in parts))
+        return stored.where(F.col(KEPT_UNTIL) >= passed)
+
     def _newest_arrivals(self) -> dict[str, int]:
         earlier = self.recall_value("newest_arrivals", {})
         newest = self._arrived.groupBy(_INPUT).agg(F.unix_micros(F.max("arrived_at"))).collect()
@@ -74,8 +99,11 @@ class Batch(StoredState):
     def _released(self) -> DataFrame:
         if not self._job.aligned:
             return self._arrived
-        passed = F.lit(True) if self.final else F.col("arrived_at") < instant(self.clock)
-        return self.hold("ahead_of_other_inputs", self._arrived, until=passed)
+        now = None if self.final else self.clock
+        has_passed = F.lit(True) if self.final else F.col(KEPT_UNTIL) < F.lit(now)
+        fresh = _timed(self._arrived, "arrived_at").where(has_passed | F.isnull(KEPT_UNTIL))
+        held = self.keep("ahead_of_other_inputs", self._arrived, "arrived_at", now)
+        return fresh if held is None else self.cache(fresh.unionByName(held.where(has_passed)))
 
 
 Step = Callable[[Batch], None]
@@ -112,6 +140,7 @@ class _Job:
         self.states = self.checkpoint / "carried"
         self.writer_id = (self.checkpoint / "writer.json").remember(lambda: uuid4().hex[:12])
         self.tables: dict[str, RollupTable] = {}
+        self.kept: dict[str, dict[str, Created]] = {}
         self._step = step
         self._run = run
         self._end = self.checkpoint / "end.json"
@@ -159,6 +188,10 @@ class _Job:
         log.info("Finished batch %s at %s", batch.tag, self.checkpoint.path)
 
 
+def _timed(rows: DataFrame, until: ColumnOrName) -> DataFrame:
+    return rows.withColumn(KEPT_UNTIL, F.unix_micros(until))
+
+
 def _on_wall_clock(stream: DataFrame) -> DataFrame:
     """Stamp rows with the time of their batch, and keep batches coming in silence."""
     ticks = stream.sparkSession.readStream.format("rate-micro-batch")

@@ -21,6 +21,7 @@ from millrace.sinks.keyed_tables import RollupTable
 from millrace.storage import Location
 
 CARRIED = "_carried"
+KEPT_UNTIL = "_kept_until"
 
 
 class State:
@@ -62,6 +63,16 @@ class State:
         """A table for state that never expires; a batch writes only the keys that it changes."""
         return None
 
+    def keep(
+        self, name: str, rows: DataFrame, until: ColumnOrName, now: int | None
+    ) -> DataFrame | None:
+        """Keep each row until ``now`` has passed its time. Unlike carried rows, it is written once.
+
+        Returns the rows that the previous batch still kept, if any, with their times as
+        ``KEPT_UNTIL``. That column and ``now`` are epoch microseconds.
+        """
+        return None
+
     def has_reached(self, time: ColumnOrName) -> Column:
         """Whether every row that arrives before ``time`` has been seen."""
         return F.lit(True) if self.final else (column(time) <= instant(self.clock)).eqNullSafe(True)

@@ -134,6 +134,17 @@ def test_an_input_that_runs_ahead_waits_for_the_other(spark, tmp_path, run, max_
     assert released == expected
 
 
+def test_rows_that_wait_for_a_silent_input_are_written_once(spark, tmp_path, run):
+    fast = Inbox(tmp_path / "fast", ROWS).deliver(arriving(1), arriving(2), arriving(3))
+    inputs = {"fast": fast.stream(spark), "silent": Inbox(tmp_path / "silent", ROWS).stream(spark)}
+    released = []
+
+    run_batches(inputs, lambda batch: released.extend(ids(batch["fast"])), run, aligned=True)
+
+    stored = spark.read.parquet(*map(str, (tmp_path / "checkpoint").rglob("*.parquet")))
+    assert (released, ids(stored)) == ([], [1, 2, 3])
+
+
 def test_a_job_leaves_no_cached_rows_or_changed_settings(spark, inbox, copy_job, run):
     settings = spark.conf.getAll
     inbox.deliver(arriving(1, 2))
