@@ -22,6 +22,7 @@ from millrace.sources.formats import BEHAVIOR
 from millrace.storage import work_folder
 from millrace.streaming.batches import Batch, run_batches
 from millrace.streaming.runs import Run
+from millrace.streaming.topics import run_in_arrival_order
 
 COLUMNS = "name string, id bigint"
 DISORDER = timedelta(seconds=2)
@@ -123,7 +124,6 @@ def log_commits(
     """Keep a log of the very record at which each hour became complete."""
     log = _commit_log(spark, output)
     watermark = Watermark("rowtime", disorder)
-    records = BEHAVIOR.decode(topic_stream(spark, source)).select(*RECORD_ORDER, "rowtime")
     # Each record sets a timer for the end of its hour. Stepping the watermark back to the last
     # hour's end that it has strictly passed makes that timer fire at the commit.
     passed = {
@@ -131,12 +131,15 @@ def log_commits(
     }
     hour_end = shifted(floored("rowtime", HOUR), HOUR)
 
-    def step(batch: Batch) -> None:
-        rows = with_watermarks(batch.rows, RECORD_ORDER, watermark, state=batch)
+    def decode(records: DataFrame) -> DataFrame:
+        return BEHAVIOR.decode(records).select(*RECORD_ORDER, "rowtime")
+
+    def step(records: DataFrame, batch: Batch) -> None:
+        rows = with_watermarks(records, RECORD_ORDER, watermark, state=batch)
         commits = watermark_timers(rows.withColumns(passed), [], RECORD_ORDER, hour_end, batch)
         log.add(commits, batch.tag)
 
-    run_batches(records, step, run)
+    run_in_arrival_order(spark, source, decode, step, run)
 
 
 def read_commit_log(spark: SparkSession, location: str) -> DataFrame:

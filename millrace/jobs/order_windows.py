@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import MILLISECOND, SECOND, elapsed
 from millrace.operators.joins import as_of_join
+from millrace.operators.partitions import MERGED_ORDER
+from millrace.operators.running import running_count
 from millrace.operators.transforms import with_route
 from millrace.operators.watermarks import Watermark
 from millrace.operators.windows import BOUNDS, EventTimeWindows, with_window
 from millrace.sinks.folders import append_routed, append_rows
 from millrace.sinks.topics import Topic, json_records
-from millrace.sources.feeds import RECORD_ORDER, Source, topic_stream
+from millrace.sources.feeds import RECORD_ORDER, Source
 from millrace.sources.formats import ORDER_LINE, order_lines, order_records, parsed_order_lines
 from millrace.storage import saved
-from millrace.streaming.batches import Batch, run_batches
+from millrace.streaming.batches import Batch
 from millrace.streaming.runs import Run
+from millrace.streaming.topics import run_in_arrival_order, run_merged
 
 WINDOW_SIZE = timedelta(seconds=5)
 DISORDER = SECOND
@@ -61,9 +64,9 @@ def window_orders(
     """
     windows = order_windows(size, disorder)
 
-    def step(batch: Batch) -> None:
-        append_rows(ORDER_LINE.refused(batch.rows), quarantine, batch.tag)
-        assigned = windows.assign(ORDER_LINE.accepted(batch.rows), RECORD_ORDER, batch)
+    def step(lines: DataFrame, batch: Batch) -> None:
+        append_rows(ORDER_LINE.refused(lines), quarantine, batch.tag)
+        assigned = windows.assign(ORDER_LINE.accepted(lines), RECORD_ORDER, batch)
         if late_output:
             append_rows(late_lines(batch.cache(assigned)), late_output, batch.tag)
         closed = (
@@ -76,7 +79,39 @@ def window_orders(
 
     if run.restarts is None:
         run = replace(run, restarts=RESTARTS)
-    run_batches(parsed_order_lines(topic_stream(spark, source)), step, run)
+    run_in_arrival_order(spark, source, parsed_order_lines, step, run)
+
+
+def merge_order_lines(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    run: Run,
+    *,
+    size: timedelta = WINDOW_SIZE,
+    disorder: timedelta = DISORDER,
+) -> None:
+    """Write the topic's records as one sequence in time order, held to the slowest partition.
+
+    Each gets its place ``seq``, the watermark that it met, and a ``status``: ``invalid``, ``late``
+    for its window, or ``kept``. No line turns late because its partition is read slowly.
+    """
+    windows = order_windows(size, disorder)
+    status = "CASE WHEN error IS NOT NULL THEN 'invalid' WHEN is_late THEN 'late' ELSE 'kept' END"
+
+    def step(records: DataFrame, batch: Batch) -> None:
+        lines = batch.cache(ORDER_LINE.parse(records).select(*MERGED_ORDER, "order_time", "error"))
+        numbered = batch.cache(running_count(lines, [], MERGED_ORDER, "seq", batch))
+        merged = windows.assign(numbered, ["seq"], batch).selectExpr(
+            "record_id",
+            "merged_at",
+            "seq",
+            "unix_millis(watermark_met) AS watermark_ms",
+            f"{status} AS status",
+        )
+        append_rows(merged, output, batch.tag)
+
+    run_merged(spark, source, step, run)
 
 
 def late_lines(assigned: DataFrame) -> DataFrame:

@@ -90,18 +90,22 @@ def publish_orders_to_topic(spark: SparkSession, archive: str, batches: int = 1)
     return _with_source_id(topic.published(spark))
 
 
-def live_topic_read_and_publish(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
+def live_topic_read_and_publish(
+    spark: SparkSession, archive: str, batches: int = 1, start: str = "earliest"
+) -> DataFrame:
     """The clean records relayed from all three topics to their ``<topic>_clean`` counterparts.
 
     If the session setting ``spark.millrace.brokers`` names Kafka brokers, the topics are read
     from and published to them. Otherwise the archive and folders stand in for the brokers.
+    With ``start`` at ``latest``, only records that arrive from now on are relayed.
     """
     replay = Replay(spark, archive, *topic_relay.TOPICS, batches=batches)
     brokers = spark.conf.get(BROKERS, None)
     sources, targets = {}, {}
     for name in topic_relay.TOPICS:
         clean = f"{name}_clean"
-        sources[name] = KafkaFeed(brokers, name) if brokers else replay[name]
+        stored = {"earliest": replay[name], "latest": FromLatest(replay[name], replay.path(name))}
+        sources[name] = KafkaFeed(brokers, name, start) if brokers else stored[start]
         targets[name] = KafkaTopic(brokers, clean) if brokers else FolderTopic(replay.path(clean))
     topic_relay.relay_topics(spark, sources, targets, replay.run)
     return union_all(

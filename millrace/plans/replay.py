@@ -19,12 +19,20 @@ class Replay:
     """Archived tables as the sources of one streaming run, with a fresh folder for its outputs.
 
     By default the tables are streamed where they lie, in one micro-batch, which is the fastest
-    way to catch up. With more ``batches``, each table is first copied in arrival order and is
-    then cut by its own row count, independently of the others.
+    way to catch up. With more ``batches``, each table is first copied in the order of
+    ``delivered_by`` and is then cut by its own row count, independently of the others.
     """
 
-    def __init__(self, spark: SparkSession, archive: str, *names: str, batches: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        archive: str,
+        *names: str,
+        batches: int = 1,
+        delivered_by: str = "arrived_at",
+    ):
         self._spark = spark
+        self._delivered_by = delivered_by
         self._folder = work_folder(spark, "replay")
         self._feeds = {name: archived(archive, name) for name in names}
         if batches > 1:
@@ -80,7 +88,8 @@ class Replay:
         copy = self._folder / name
         n_bytes = Location(self._spark, self[name].path).size().n_bytes
         ranges = batches * tasks_for(self._spark, n_bytes // batches)
-        rows.repartitionByRange(ranges, "arrived_at", rows.columns[0]).write.parquet(copy.path)
+        order = self._delivered_by, rows.columns[0]
+        rows.repartitionByRange(ranges, *order).write.parquet(copy.path)
         # A stream takes files by age, and part-<n> holds the n-th range.
         files = copy.names()
         for file in files:

@@ -38,6 +38,15 @@ def order_window_resume_after_failure(
     return written.select("order_id", "window_start", "n_rows", "route")
 
 
+def topic_partitions_merged_stream(
+    spark: SparkSession, archive: str, batches: int = 1
+) -> DataFrame:
+    """Each order record's place and fate when the partitions are read by offset and merged."""
+    replay = Replay(spark, archive, "order_feed", batches=batches, delivered_by="topic_offset")
+    job.merge_order_lines(spark, replay["order_feed"], replay.path("merged"), replay.run)
+    return replay.read("merged")
+
+
 def late_orders_dropped(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """The order lines that came after their window had closed."""
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from millrace.frames import struct_type
 from millrace.functions.headers import HEADERS_TYPE
 from millrace.sources.changelog import decode_change_events
-from millrace.sources.feeds import Feed
+from millrace.sources.feeds import TOPIC_RECORDS, Feed, Source, as_feed
 from millrace.storage import Location
 
-# A record's id holds its partition in the low bits and its offset above them.
-_PARTITION_BITS = 16
+# A record's id holds its offset in the low bits and its partition above them.
+_OFFSET_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class KafkaFeed:
     """A Kafka topic, as topic records, lines or a change log. Needs Spark's Kafka connector.
 
     ``start`` applies when a stream first attaches; later runs resume from their checkpoint.
-    ``options`` go to the connector, for instance ``maxOffsetsPerTrigger``.
+    ``options`` go to the connector, for instance ``maxOffsetsPerTrigger``. Without the number of
+    ``partitions``, a job that merges them reads the topic once to find them.
     """
 
     brokers: str
@@ -30,6 +31,7 @@ class KafkaFeed:
     start: Literal["earliest", "latest"] = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.read.format(self.connector)
@@ -85,8 +87,16 @@ class FromLatest:
         )
 
 
+def partitions_of(spark: SparkSession, topic: Source) -> list[int]:
+    """A topic's partitions: those that it declares, or else those that hold a record."""
+    if isinstance(topic, KafkaFeed) and topic.partitions:
+        return list(range(topic.partitions))
+    found = as_feed(topic).read(spark, TOPIC_RECORDS).select("topic_partition").distinct()
+    return sorted(partition for (partition,) in found.collect())
+
+
 def _from_wire(wire: DataFrame, schema: str) -> DataFrame:
-    identity = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
+    identity = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     text = F.col("value").cast("string")
     columns = {
         "record_id": identity,

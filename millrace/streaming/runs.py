@@ -43,7 +43,7 @@ class Run:
             every timer at its end. The checkpoint takes no rows after that.
         batches: How many micro-batches the input holds, if known. It lets the last one close
             the job, which saves a separate closing step.
-        max_lag: How far one input of a job that merges several in arrival order may fall
+        max_lag: How far one input or topic partition of a job that merges several may fall
             behind before the job stops waiting for it. By default it waits.
         wall_clock: Run expiry and timers on the real clock, also while the input is silent.
         restarts: How often a failed query is started again. By default the job decides.

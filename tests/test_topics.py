@@ -2,6 +2,7 @@
 
 import json
 import pickle
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql.datasource import (
 
 from millrace.frames import local_frame
 from millrace.jobs.order_exports import publish_orders
+from millrace.jobs.order_windows import window_orders
 from millrace.sinks.folders import read_rows
 from millrace.sinks.topics import PUBLISHED_RECORDS, KafkaTopic
 from millrace.sources.changelog import messages
@@ -24,10 +26,16 @@ from millrace.sources.topics import FromLatest, KafkaFeed
 from millrace.streaming.runs import Run, append_stream
 from tests.support import START, Inbox, at, rows_of, topic_record
 
+N_PARTITIONS = 8
+
 
 @pytest.fixture(scope="module")
 def connector(spark):
-    """A format with the real connector's options and columns, backed by files."""
+    """A format with the real connector's options and columns, backed by files.
+
+    Records are a second apart, and go in turn to partitions whose offsets lie far apart. The
+    option ``behind`` says how many records of the odd partitions each batch leaves unread.
+    """
 
     def topic_file(options):
         topic = options.get("subscribe") or options["topic"]
@@ -35,30 +43,37 @@ def connector(spark):
 
     def stored(options):
         lines = topic_file(options).read_text().split()
-        records = (pickle.loads(bytes.fromhex(line)) for line in lines)
-        return [(key, value, "t", 3, n, START, 0, h) for n, (key, value, h) in enumerate(records)]
+        partitions = {str(number): [] for number in range(N_PARTITIONS)}
+        for n, line in enumerate(lines):
+            (key, value, headers), number = pickle.loads(bytes.fromhex(line)), n % N_PARTITIONS
+            place = number, 1000 * number + n // n_partitions, START + timedelta(seconds=n)
+            partitions[str(number)].append((key, value, "t", *place, 0, headers))
+        return partitions
 
     class Reader(DataSourceReader):
         def __init__(self, options):
             self.options = options
 
         def read(self, partition):
-            return iter(stored(self.options))
+            return (record for own in stored(self.options).values() for record in own)
 
     class StreamReader(SimpleDataSourceStreamReader):
         def __init__(self, options):
             self.options = options
+            self.lags = options.get("behind", "0").split(",")
 
         def initialOffset(self):
             latest = self.options["startingOffsets"] == "latest"
-            return {"offset": len(stored(self.options)) if latest else 0}
+            return {number: len(own) * latest for number, own in stored(self.options).items()}
 
         def read(self, start):
-            records = stored(self.options)
-            return iter(records[start["offset"] :]), {"offset": len(records)}
+            behind, partitions = int(self.lags.pop(0) if self.lags else 0), stored(self.options)
+            end = {n: len(own) - behind * (int(n) % 2) for n, own in partitions.items()}
+            return self.readBetweenOffsets(start, end), end
 
         def readBetweenOffsets(self, start, end):
-            return iter(stored(self.options)[start["offset"] : end["offset"]])
+            partitions = stored(self.options).items()
+            return iter([record for n, own in partitions for record in own[start[n] : end[n]]])
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
@@ -110,10 +125,50 @@ def test_orders_are_published_from_one_broker_topic_to_another(spark, connector,
     publish_orders(spark, source, target, quarantine, Run(str(tmp_path / "checkpoint")))
 
     payload = '{"orderId":7,"orderTime":1000,"goodId":42}'
-    assert rows_of(target.published(spark)) == [("7", payload, (("source_id", b"3"),))]
+    assert rows_of(target.published(spark)) == [("7", payload, (("source_id", b"0"),))]
     assert rows_of(read_rows(spark, quarantine).select("payload")) == [("7;1000;42",)]
 
 
+@pytest.mark.parametrize("lags", [[0], [6, 0]])
+def test_only_truly_late_lines_are_dropped_however_the_partitions_are_read(
+    spark, connector, send, tmp_path, lags
+):
+    send("raw", *(f"7,{0 if n in (30, 71) else 1000 * n},{n}" for n in range(80)))
+    main, *others, late = (str(tmp_path / name) for name in ("main", "side", "invalid", "late"))
+    options = {"behind": ",".join(map(str, lags))}
+    source = KafkaFeed(str(tmp_path), "raw", "earliest", options, connector, N_PARTITIONS)
+    finished = []
+    run = Run(
+        str(tmp_path / "checkpoint"),
+        every=timedelta(0),
+        after_batch=finished.append,
+        until=lambda: len(finished) == len(lags),
+    )
+
+    window_orders(spark, source, main, *others, run, late_output=late)
+
+    assert sorted(rows_of(read_rows(spark, late).select("good_id"))) == [(30,), (71,)]
+    closed = rows_of(read_rows(spark, main).select(F.explode("good_ids")))
+    # The slowest partition ends at line 72, which leaves the window from line 70 open.
+    assert sorted(closed) == [(n,) for n in range(70) if n != 30]
+
+
+def test_a_broker_topic_is_read_from_its_latest_offsets(spark, connector, send, tmp_path):
+    send("raw", "old")
+    records = topic_stream(spark, KafkaFeed(str(tmp_path), "raw", "latest", connector=connector))
+    payloads = []
+    writer = records.select("payload").writeStream
+    query = writer.foreachBatch(lambda rows, _: payloads.extend(rows_of(rows))).start()
+    try:
+        query.processAllAvailable()
+        send("raw", "new")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert payloads == [("new",)]
+
+
 def test_change_events_on_a_topic_become_messages(spark, connector, send, tmp_path):
     update = {"seq": 5, "op": "u", "before": {"id": 1, "name": "Ann"}, "after": {"id": 1}}
     send("changes", json.dumps(update), "{not an event", None, json.dumps(update))
