@@ -4,16 +4,19 @@ The window and interval joins take two tables or two watermarked streams. On str
 Spark's own stream-stream joins, which release the rows that can no longer match. Time is part
 of the join key in both, so a hot key is spread over its windows and a row is compared only
 with its neighbours in time. Apart from the keys, the two sides must not share column names.
+
+A given ``salt`` splits keys that are known to be hot. For tables, ``split_hot`` instead counts the
+pairs of each key and window first, and splits those that have too many for one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import union_all
+from millrace.frames import narrowed_to, union_all
 from millrace.functions import ColumnOrName
 from millrace.functions.times import SECOND, micros, period_number, shifted
 from millrace.operators.skew import Salt, salted_join
@@ -28,17 +31,18 @@ def window_join(
     size: timedelta,
     output: Sequence[ColumnOrName] = ("*",),
     salt: Salt | None = None,
+    split_hot: bool = False,
 ) -> DataFrame:
     """Pair the rows that have equal keys and lie in the same tumbling window.
 
     ``times`` names each side's event time. ``output`` gives the columns of a pair, in which a
-    struct ``window`` takes the place of the two times. ``salt`` splits the hot keys of streams.
+    struct ``window`` takes the place of the two times.
     """
     sides = [
         rows.withColumn("window", F.window(time, f"{micros(size)} microseconds")).drop(time)
         for rows, time in zip((left, right), times, strict=True)
     ]
-    return salted_join(*sides, [*keys, "window"], salt).select(*output)
+    return _joined(*sides, [*keys, "window"], salt, split_hot).select(*output)
 
 
 def interval_join(
@@ -50,11 +54,12 @@ def interval_join(
     upper: timedelta,
     output: Sequence[ColumnOrName] = ("*",),
     salt: Salt | None = None,
+    split_hot: bool = False,
 ) -> DataFrame:
     """Pair rows of equal keys whose right time is ``lower`` to ``upper`` after the left time.
 
-    Both bounds are included. ``times`` names each side's event time, ``output`` gives the
-    columns of a pair, and ``salt`` splits the hot keys of streams.
+    Both bounds are included. ``times`` names each side's event time, and ``output`` gives the
+    columns of a pair.
     """
     if lower > upper:
         raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
@@ -62,16 +67,37 @@ def interval_join(
     # Periods are as long as the interval, so a left row reaches into two of them at most.
     period = max(upper - lower, SECOND)
     first, last = (period_number(shifted(left_time, bound), period) for bound in (lower, upper))
-    pairs = salted_join(
+    pairs = _joined(
         left.withColumn("_period", F.explode(F.sequence(first, last))),
         right.withColumn("_period", period_number(right_time, period)),
         [*keys, "_period"],
         salt,
+        split_hot,
     )
     earliest, newest = (F.col(left_time) + _interval(bound) for bound in (lower, upper))
     return pairs.where(F.col(right_time).between(earliest, newest)).drop("_period").select(*output)
 
 
+def new_pairs(
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    keys: Sequence[str],
+    fresh: tuple[DataFrame, DataFrame],
+    earlier: tuple[DataFrame | None, DataFrame | None],
+) -> DataFrame:
+    """The pairs of an inner join that have a fresh row on either side.
+
+    Earlier rows are never paired with each other, and are shuffled only if their key is fresh.
+    """
+    (left, right), (earlier_left, earlier_right) = fresh, earlier
+    all_right = right
+    if earlier_right is not None:
+        all_right = right.union(narrowed_to(earlier_right.select(right.columns), left, keys))
+    pairs = join(left, all_right)
+    if earlier_left is None:
+        return pairs
+    return pairs.union(join(narrowed_to(earlier_left.select(left.columns), right, keys), right))
+
+
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,
@@ -106,6 +132,12 @@ def as_of_join(
     return timeline.rows.where("_rank = 1").select(*rows.columns, "match")
 
 
+def _joined(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salt: Salt | None, split_hot: bool
+) -> DataFrame:
+    return salted_join(left, right, keys, Salt.for_pairs(keys, left, right) if split_hot else salt)
+
+
 def _interval(duration: timedelta) -> Column:
     """An interval of exact seconds: Spark derives a join's state bounds from these."""
     return F.make_interval(secs=F.lit(Decimal(micros(duration)).scaleb(-6)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import parallelism
-from millrace.storage import Location
 
 # Session setting: a key is not split into pieces of fewer rows than this.
 MIN_PIECE_ROWS = "spark.millrace.minPieceRows"
@@ -25,6 +25,8 @@ SALT = "salt"
 _PIECES_PER_TASK = 8
 _ENOUGH_PIECES = 4096
 _SAMPLES_PER_PIECE = 10
+# A pair is only written, so a task takes this many for each row that it would have to sort.
+_PAIRS_PER_ROW = 40
 
 
 def min_piece_rows(spark: SparkSession) -> int:
@@ -69,7 +71,7 @@ class Salt:
     row gets all of them. ``left`` and ``right`` map key hashes to their numbers of salts.
 
     Adaptive execution splits hot keys by itself in plain joins of tables. It cannot for streams,
-    nor when one side is an aggregate on the join keys, and that is where a salt is needed.
+    when one side is an aggregate on the join keys, or when few rows make many pairs.
     """
 
     keys: Sequence[str]
@@ -88,15 +90,25 @@ class Salt:
         )
 
     @classmethod
-    def fit_once(cls, keys: Sequence[str], left: DataFrame, right: DataFrame, folder: str) -> Salt:
-        """A salt for two streams, fitted to their history and kept in their checkpoint folder."""
-
-        def fitted() -> list:
-            salt = cls.fit(keys, left, right)
-            return [list(side.items()) for side in (salt.left, salt.right)]
-
-        stored = Location(left.sparkSession, folder) / "salt.json"
-        return cls(keys, *map(dict, stored.remember(fitted)))
+    def for_pairs(cls, keys: Sequence[str], left: DataFrame, right: DataFrame) -> Salt:
+        """Split each key of two bounded tables by the pairs that it makes, on its larger side."""
+        spark, key = left.sparkSession, key_hash(keys).alias("key")
+        enough, tasks = _PAIRS_PER_ROW * min_piece_rows(spark), parallelism(spark)
+        busiest = (
+            left.select(key, F.lit(True).alias("is_left"))
+            .union(right.select(key, F.lit(False)))
+            .groupBy("key")
+            .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+            .selectExpr("key", "n_left >= n_right", f"double(n_left) * n_right / {enough} AS loads")
+            .where("loads > 1")
+            # Any other key makes too small a share of all pairs to hold up the join.
+            .orderBy(F.desc("loads"))
+            .limit(_ENOUGH_PIECES)
+        )
+        sides: dict[bool, dict[int, int]] = {True: {}, False: {}}
+        for hashed, is_left, loads in busiest.collect():
+            sides[is_left][hashed] = min(tasks, math.ceil(loads))
+        return cls(keys, sides[True], sides[False])
 
     def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add the column ``SALT`` to both sides of a join."""

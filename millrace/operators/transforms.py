@@ -1,6 +1,7 @@
 """Row-by-row operators. They keep no state and work on tables and streams alike."""
 
 from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from millrace.frames import union_all
 # Takes the row as a struct. Any column expression will do, a pandas UDF included.
 RowLogic = Callable[[Column], Column]
 
+# View names belong to the session, so jobs that start side by side take turns with them.
+_NAMING_VIEWS = Lock()
+
 
 def map_rows(
     rows: DataFrame,
@@ -62,6 +66,7 @@ def query_views(
     spark: SparkSession, statement: str, views: Mapping[str, tuple[DataFrame, Sequence[str]]]
 ) -> DataFrame:
     """Run a SQL statement over views, each given as its rows and its field names."""
-    for name, (rows, fields) in views.items():
-        register_view(rows, name, fields)
-    return spark.sql(statement)
+    with _NAMING_VIEWS:
+        for name, (rows, fields) in views.items():
+            register_view(rows, name, fields)
+        return spark.sql(statement)

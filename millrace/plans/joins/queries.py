@@ -1,19 +1,18 @@
 """Queries that join feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, HOUR, MILLISECOND, MINUTE, elapsed
-from millrace.jobs import user_changes, user_orders
+from millrace.functions.times import HOUR, MILLISECOND, MINUTE, elapsed
+from millrace.jobs import stream_sql, time_joins, user_changes, user_orders
 from millrace.operators.changes import current_rows, net, repeated
-from millrace.operators.joins import interval_join, window_join
-from millrace.operators.skew import Salt
-from millrace.operators.transforms import query_views
+from millrace.operators.joins import interval_join
 from millrace.operators.windows import cogroup_windows
 from millrace.plans.replay import Replay
 from millrace.sources.archive import read_table, read_tables
-from millrace.sources.changelog import messages, to_messages
-from millrace.sources.formats import FACT, LINK, order_records
+from millrace.sources.changelog import messages
+from millrace.sources.formats import FACT, LINK, ORDER_RECORD, order_records
 from millrace.streaming.batches import Batch
 
 _THREE_FEEDS = ("link_lines", "user_info", "order_info")
@@ -21,7 +20,14 @@ _THREE_FEEDS = ("link_lines", "user_info", "order_info")
 _LINKS_WITH_ORDERS = """
     SELECT l.line_id, o.record_id, l.userId AS user_id, l.orderId AS order_id,
            o.orderName AS order_name
-    FROM link_stream l JOIN order_stream o ON l.orderId = o.id AND l.salt = o.salt
+    FROM link_stream l JOIN order_stream o ON l.orderId = o.id
+"""
+_COUNTS_PER_ORDER = """
+    SELECT order_id, count(line_id) AS n_links, count(record_id) AS n_records
+    FROM (SELECT orderId AS order_id, line_id, NULL AS record_id FROM link_stream
+          UNION ALL
+          SELECT id, NULL, record_id FROM order_stream WHERE id IS NOT NULL)
+    GROUP BY order_id
 """
 
 
@@ -56,44 +62,38 @@ def orders_per_name_upsert(spark: SparkSession, archive: str, batches: int = 1)
 def stream_view_sql(
     spark: SparkSession, archive: str, batches: int = 1, statement: str = _LINKS_WITH_ORDERS
 ) -> DataFrame:
-    """SQL over the views ``link_stream`` and ``order_stream``; by default their join.
+    """SQL over the views ``link_stream`` and ``order_stream``; by default their join."""
+    replay = Replay(spark, archive, "link_lines", "order_info", batches=batches)
+    return replay.appended(stream_sql.streaming_result(spark, _views(replay), statement))
 
-    Both views have a column ``salt``. A join on the order id also compares it, which spreads
-    a hot order over many tasks.
-    """
 
-    def decoded(lines: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        links = LINK.valid(lines).select("line_id", "user_id", "order_id")
-        return links, order_records(records).select("record_id", "order_name", "order_id")
-
-    feeds = ("link_lines", "order_info")
-    replay = Replay(spark, archive, *feeds, batches=batches)
-    history = decoded(*read_tables(spark, archive, *feeds))
-    salt = Salt.fit_once(["order_id"], *history, replay.run.checkpoint)
-    links, orders = salt.apply(*decoded(*map(replay.stream, feeds)))
-    views = {
-        "link_stream": (links, ["line_id", "userId", "orderId", "salt"]),
-        "order_stream": (orders, ["record_id", "orderName", "id", "salt"]),
-    }
-    return replay.appended(query_views(spark, statement, views))
+def stream_sql_to_retract_stream(
+    spark: SparkSession,
+    archive: str,
+    batches: int = 1,
+    statement: str | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """What the adds and retracts of a changing result come to; by default, counts per order."""
+    if statement is None:
+        statement, keys = _COUNTS_PER_ORDER, ["order_id"]
+    replay = Replay(spark, archive, "link_lines", "order_info", batches=batches)
+    outputs = replay.path("messages"), replay.path("quarantine")
+    stream_sql.maintain_sql(spark, _views(replay), statement, *outputs, replay.run, keys)
+    return repeated(current_rows(replay.read("messages")))
 
 
 def daily_window_join(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """Each user message paired with that user's facts of the same UTC day."""
-    replay, facts, sent, salt = _facts_and_messages(spark, archive, batches)
-    start = F.col("window.start").alias("window_start")
-    output = ["change_id", "diff", "line_id", "id", start, "name", "payload"]
-    pairs = window_join(facts, sent, ["id"], ("fact_at", "arrived_at"), DAY, output, salt)
-    return replay.appended(pairs)
+    pairs = _pairs_in_time(spark, archive, batches, "window_output")
+    return pairs.select("change_id", "diff", "line_id", "id", "window_start", "name", "payload")
 
 
 def interval_join_facts_changes(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """Each user message paired with that user's facts up to an hour before or after it."""
-    replay, facts, sent, salt = _facts_and_messages(spark, archive, batches)
-    times = ("fact_at", "arrived_at")
-    joined_at = F.greatest(*times).alias("joined_at")
-    output = ["change_id", "diff", "line_id", "id", "name", "payload", joined_at]
-    return replay.appended(interval_join(facts, sent, ["id"], times, -HOUR, HOUR, output, salt))
+    pairs = _pairs_in_time(spark, archive, batches, "interval_output")
+    joined_at = "greatest(changed_at, fact_at) AS joined_at"
+    return pairs.selectExpr("change_id", "diff", "line_id", "id", "name", "payload", joined_at)
 
 
 def interval_join_links_orders(spark: SparkSession, archive: str) -> DataFrame:
@@ -140,13 +140,16 @@ def _join_messages(spark: SparkSession, archive: str, batches: int, **options: b
     return replay.read("messages")
 
 
-def _facts_and_messages(
-    spark: SparkSession, archive: str, batches: int
-) -> tuple[Replay, DataFrame, DataFrame, Salt]:
-    """Facts and user messages as watermarked streams, and a salt for their hot users."""
+def _views(replay: Replay) -> list[stream_sql.View]:
+    links, orders = replay.sources
+    return [
+        stream_sql.View("link_stream", links, LINK, ["line_id", "userId", "orderId"]),
+        stream_sql.View("order_stream", orders, ORDER_RECORD, ["record_id", "orderName", "id"]),
+    ]
+
+
+def _pairs_in_time(spark: SparkSession, archive: str, batches: int, output: str) -> DataFrame:
     replay = Replay(spark, archive, "fact_lines", "user_info", batches=batches)
-    facts = FACT.valid(replay.stream("fact_lines")).withColumnRenamed("arrived_at", "fact_at")
-    sent = messages(replay.stream("user_info").withWatermark("arrived_at", "1 second"))
-    lines, changes = read_tables(spark, archive, "fact_lines", "user_info")
-    salt = Salt.fit_once(["id"], FACT.valid(lines), to_messages(changes), replay.run.checkpoint)
-    return replay, facts.withWatermark("fact_at", "1 second"), sent, salt
+    outputs = {"quarantine": replay.path("quarantine"), output: replay.path("pairs")}
+    time_joins.join_in_time(spark, *replay.sources, run=replay.run, **outputs)
+    return replay.read("pairs")

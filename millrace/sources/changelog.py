@@ -16,15 +16,18 @@ ADDING_OPS = ("r", "c", "u")
 
 
 def first_deliveries(changes: DataFrame, state: State = BOUNDED) -> DataFrame:
-    """Each ``change_id`` once, however often and whenever it is delivered.
+    """Each ``change_id`` once and at its first arrival, however much later it comes again.
 
     Ids are positions in the log and lie close together, so those of earlier batches are
-    remembered at one bit each. A watermarked stream is left to Spark's own state, which
-    recognises the copies whose ``arrived_at`` is within the watermark's delay of the first.
+    remembered at one bit each. A stream that is not cut into batches uses Spark's own state.
     """
     if changes.isStreaming:
-        return changes.dropDuplicatesWithinWatermark(["change_id"])
-    unique = changes.dropDuplicates(["change_id"])
+        return changes.dropDuplicates(["change_id"])
+    firsts = [
+        (F.min if name == "arrived_at" else F.first)(name).alias(name)
+        for name in changes.drop("change_id").columns
+    ]
+    unique = changes.groupBy("change_id").agg(*firsts).select(*changes.columns)
     seen = state.table("seen_changes", "_word bigint, _bits bigint", merge={"_bits": F.bit_or})
     if seen is None:
         return unique

@@ -12,8 +12,8 @@ from millrace.jobs import user_orders
 from millrace.operators.changes import repeated
 from millrace.operators.joins import as_of_join, interval_join, window_join
 from millrace.operators.skew import Salt
-from millrace.plans import expected_sql
-from millrace.plans.joins.queries import orders_per_name_upsert
+from millrace.plans import expected_sql, over_decoded_feeds
+from millrace.plans.joins.queries import orders_per_name_upsert, stream_sql_to_retract_stream
 from millrace.sinks import keyed_tables
 from millrace.sinks.folders import read_rows
 from millrace.sources.changelog import messages
@@ -135,6 +135,16 @@ def test_filtering_large_histories_changes_no_result(spark, tricky_archive, monk
     assert_matches_sql(result, tricky_archive, expected_sql("orders_per_name_upsert"))
 
 
+def test_views_hold_each_row_once_however_hot_an_order_is(spark, tricky_archive, split_hot_keys):
+    counts = "SELECT (SELECT count(*) FROM {}) AS n_links, (SELECT count(*) FROM {}) AS n_records"
+    statement = counts.format("link_stream", "order_stream")
+
+    result = stream_sql_to_retract_stream(spark, tricky_archive, statement=statement)
+
+    expected = over_decoded_feeds(counts.format("links", "order_records"))
+    assert_matches_sql(result, tricky_archive, expected)
+
+
 def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
     rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
     wanted = rows.where("key IS NULL OR key < 1000")
