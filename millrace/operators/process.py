@@ -2,8 +2,9 @@
 
 This is the general, slower path for logic that column expressions cannot state. Spark
 partitions the rows by key and sorts them; the logic then sees them one Arrow batch at a time,
-so memory holds one key's state and never its rows. Arbitrary logic cannot be split within a
-key. If one may be hot, combine its rows first or add a period of time to the key.
+so memory holds one key's state and never its rows. A hot key is spread over many tasks if the
+logic declares a ``lifespan``. Other logic cannot be split within a key: combine its rows first, or
+add a period of time to the key.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import timedelta
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -25,6 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.frames import struct_type
+from millrace.functions.times import shifted
+from millrace.operators.lifespans import PART, with_parts
 from millrace.streaming.state import BOUNDED, CARRIED, State
 
 _MEMORY = "_memory"
@@ -72,9 +76,14 @@ class KeyContext:
 
 
 class KeyedLogic(ABC):
-    """Stateful logic over one input. A timer fires before the rows of its own instant."""
+    """Stateful logic over one input. A timer fires before the rows of its own instant.
+
+    A ``lifespan`` promises that a row which finds no state sets the key's only timer that far
+    ahead, and that this timer clears the state.
+    """
 
     output_schema: str
+    lifespan: timedelta | None = None
 
     @abstractmethod
     def on_row(self, row: tuple, context: KeyContext) -> None:
@@ -125,7 +134,8 @@ def process_keyed(
     fresh = rows.select(*keys, *rows.drop(*keys).columns, F.lit(None).cast("string").alias(_MEMORY))
     # A key's memory has no place in the order, so it sorts ahead of the key's rows.
     resumed = state.resume("keyed_logic", fresh).drop(CARRIED)
-    ordered = resumed.repartition(*keys).sortWithinPartitions(*keys, *order)
+    parted = _in_parts(resumed, keys, logic.lifespan)
+    ordered = parted.repartition(*keys, PART).sortWithinPartitions(*keys, PART, *order)
     processed = ordered.mapInArrow(run_partition, schema)
     is_memory = F.col(_MEMORY).isNotNull()
     if not state.final:
@@ -133,12 +143,20 @@ def process_keyed(
     return processed.where(~is_memory).drop(_MEMORY)
 
 
+def _in_parts(rows: DataFrame, keys: Sequence[str], lifespan: timedelta | None) -> DataFrame:
+    if lifespan is None:
+        return rows.withColumn(PART, F.lit(0))
+    # A remembered state takes the place of the row that opened it.
+    timer = F.timestamp_micros(F.get_json_object(_MEMORY, "$[1][0]").cast("bigint"))
+    return with_parts(rows, keys, F.coalesce("arrived_at", shifted(timer, -lifespan)), lifespan)
+
+
 def _records(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[tuple]:
-    """Each row as ``(key, named row, memory)``."""
+    """Each row as ``(key, part, named row, memory)``."""
     for batch in batches:
-        *columns, memories = map(_python_values, batch.columns)
-        as_row = namedtuple("Row", batch.column_names[:-1], rename=True)
-        yield from zip(zip(*columns[:n_keys]), map(as_row, *columns), memories)
+        *columns, memories, parts = map(_python_values, batch.columns)
+        as_row = namedtuple("Row", batch.column_names[:-2], rename=True)
+        yield from zip(zip(*columns[:n_keys]), parts, map(as_row, *columns), memories)
 
 
 def _python_values(column: pa.Array) -> list:
@@ -157,10 +175,10 @@ def _run_keys(
     records: Iterator[tuple], n_outputs: int, logic: KeyedLogic, horizon: float
 ) -> Iterator[tuple]:
     """Yield each key's emitted rows, then a row with what it still remembers."""
-    for key, group in groupby(records, key=itemgetter(0)):
+    for (key, _), group in groupby(records, key=itemgetter(0, 1)):
         context = KeyContext(key)
         emitted = context.emitted
-        for _, row, memory in group:
+        for _, _, row, memory in group:
             if memory is not None:
                 context.restore(memory)
                 continue

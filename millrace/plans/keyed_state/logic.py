@@ -5,33 +5,7 @@ from datetime import timedelta
 from operator import itemgetter
 
 from millrace.functions.times import micros
-from millrace.operators.process import KeyContext, KeyedLogic, TwoInputLogic
-
-
-class TimedBuffer(KeyedLogic):
-    """Buffers a key's facts, and flushes them a fixed time after the first.
-
-    A row stands for ``n`` facts of one instant, from payload ``first`` to payload ``last``.
-    """
-
-    output_schema = (
-        "opened_at timestamp, flushed_at timestamp, n_facts bigint, "
-        "first_payload string, last_payload string"
-    )
-
-    def __init__(self, wait: timedelta):
-        self._wait = micros(wait)
-
-    def on_row(self, row: tuple, context: KeyContext) -> None:
-        if context.state is None:
-            context.state = {"opened_at": context.now, "n": 0, "first": row.first}
-            context.set_timer(context.now + self._wait)
-        context.state["n"] += row.n
-        context.state["last"] = row.last
-
-    def on_timer(self, context: KeyContext) -> None:
-        buffer, context.state = context.state, None
-        context.emit(buffer["opened_at"], context.now, buffer["n"], buffer["first"], buffer["last"])
+from millrace.operators.process import KeyContext, TwoInputLogic
 
 
 class AwaitOrder(TwoInputLogic):

@@ -6,18 +6,22 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MINUTE, SECOND, period_number, shifted
+from millrace.frames import union_all
+from millrace.functions.numbers import exact_bigint
+from millrace.functions.times import MINUTE, SECOND, instant, period_number, shifted
 from millrace.jobs import device_sums, fact_enrichment, word_match
+from millrace.jobs.fact_buffers import TimedBuffer, process_facts
 from millrace.operators.expiring import value_lifetimes
 from millrace.operators.process import process_keyed
 from millrace.operators.running import running_count
 from millrace.operators.transforms import connect
-from millrace.plans.keyed_state.logic import AwaitOrder, TimedBuffer
+from millrace.plans.keyed_state.logic import AwaitOrder
 from millrace.plans.replay import Replay
 from millrace.sinks.folders import read_routed
 from millrace.sources.archive import read_table, read_tables
 from millrace.sources.feeds import LINE_ORDER, RECORD_ORDER
 from millrace.sources.formats import BEHAVIOR, FACT, LINK, order_records, words
+from millrace.storage import Location
 from millrace.streaming.batches import Batch
 from millrace.streaming.runs import Run
 
@@ -42,35 +46,39 @@ def word_count_match_stream(spark: SparkSession, archive: str, batches: int = 1)
     replay = Replay(spark, archive, *_WORD_FEEDS, batches=batches)
     main, side, timers = map(replay.path, ("main", "side", "timers"))
     word_match.match_words(spark, *replay.sources, main, side, timers, replay.run)
-    return read_routed(spark, main, side).drop("printed")
+    return _routed_words(spark, main, side)
 
 
 def wall_clock_expiry_and_timers(
     spark: SparkSession, archive: str, span: timedelta = 2 * SECOND
 ) -> DataFrame:
-    """The timers that a live word match fires on the real clock, after its input falls silent.
+    """The routed tokens and the fired timers of a live word match on the real clock.
 
-    Sums expire and timers fire after ``span``, in place of the job's minute, so that the run is
-    short. It stops once the timers of all left tokens have been reported.
+    The left lines and the earlier half of the right ones come first. The input then falls silent
+    until every timer has fired, so the other right lines find all left sums expired. Timers have
+    the ``route`` ``timer``, and the tokens that set them as their ``amount``. Sums expire and
+    timers fire after ``span``, which a job sets to a minute.
     """
-    replay = Replay(spark, archive, *_WORD_FEEDS)
-    n_tokens = words(read_table(spark, archive, "left_words")).count()
-    all_fired = Event()
-
-    def check_timers(_batch: int) -> None:
-        if replay.read("timers").agg(F.zeroifnull(F.sum("n_rows"))).first()[0] >= n_tokens:
-            all_fired.set()
-
-    run = Run(
-        replay.run.checkpoint,
-        every=span,
-        wall_clock=True,
-        after_batch=check_timers,
-        until=all_fired.is_set,
-    )
-    outputs = map(replay.path, ("main", "side", "timers"))
-    word_match.match_words(spark, *replay.sources, *outputs, run, ttl=span, timer_delay=span)
-    return replay.read("timers").withColumnRenamed("n_rows", "n_tokens")
+    replay = Replay(spark, archive, "left_words")
+    left, right = read_tables(spark, archive, *_WORD_FEEDS)
+    n_left, n_right = words(left).count(), words(right).count()
+    middle = right.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    is_early, waves = F.col("arrived_at") <= instant(middle), Location(spark, replay.path("right"))
+    main, side, timers = map(replay.path, ("main", "side", "timers"))
+    done = Event()
+
+    def after_batch(_number: int) -> None:
+        if replay.read("timers").agg(F.zeroifnull(F.sum("n_rows"))).first()[0] == n_left:
+            (waves / "second").store_once(right.where(~is_early))
+            if read_routed(spark, main, side).count() == n_left + n_right:
+                done.set()
+
+    (waves / "first").store_once(right.where(is_early))
+    run = Run(replay.run.checkpoint, span, done.is_set, wall_clock=True, after_batch=after_batch)
+    sources = replay["left_words"], waves.path
+    word_match.match_words(spark, *sources, main, side, timers, run, ttl=span, timer_delay=span)
+    fired = replay.read("timers").selectExpr("word", "'timer' route", "n_rows amount", "due_at")
+    return union_all([_routed_words(spark, main, side), fired])
 
 
 def word_match_true_counts(spark: SparkSession, archive: str) -> DataFrame:
@@ -107,7 +115,8 @@ def keyed_sum_match_stream(spark: SparkSession, archive: str, batches: int = 1)
     replay = Replay(spark, archive, "left_times", "right_times", batches=batches)
     main, side, *others = map(replay.path, ("main", "side", "timers", "quarantine"))
     device_sums.match_device_sums(spark, *replay.sources, main, side, *others, replay.run)
-    return read_routed(spark, main, side)
+    sums = {name: exact_bigint(name) for name in ("own_sum", "other_sum")}
+    return read_routed(spark, main, side).withColumns(sums)
 
 
 def connect_keyed_streams(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -141,19 +150,9 @@ def state_ttl_lifetimes(spark: SparkSession, archive: str, batches: int = 1) ->
 
 def keyed_timer_batches(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
     """Each user's facts in buffers that are flushed a minute after their first fact."""
-
-    def flushed(batch: Batch) -> DataFrame:
-        # The facts of one instant share a buffer. Combining them first bounds even the hottest
-        # user's sequential work by the ticks of the clock.
-        instants = batch.rows.groupBy("id", "arrived_at").agg(
-            F.count("*").alias("n"),
-            F.min_by("payload", "line_id").alias("first"),
-            F.max_by("payload", "line_id").alias("last"),
-        )
-        return process_keyed(instants, ["id"], ["arrived_at"], TimedBuffer(MINUTE), batch)
-
-    replay = Replay(spark, archive, "fact_lines", batches=batches)
-    return replay.emitted(FACT.valid(replay.stream("fact_lines")), flushed)
+    replay, logic = Replay(spark, archive, "fact_lines", batches=batches), TimedBuffer(MINUTE)
+    process_facts(spark, *replay.sources, replay.path("buffers"), replay.run, logic)
+    return replay.read("buffers")
 
 
 def link_order_timeout(spark: SparkSession, archive: str, batches: int = 1) -> DataFrame:
@@ -181,3 +180,8 @@ def link_order_timeout(spark: SparkSession, archive: str, batches: int = 1) -> D
         "links": links.selectExpr("order_id", "arrived_at", "line_id AS id"),
     }
     return replay.emitted(inputs, decided, aligned=True)
+
+
+def _routed_words(spark: SparkSession, main: str, side: str) -> DataFrame:
+    routed = read_routed(spark, main, side).drop("printed")
+    return routed.withColumn("amount", exact_bigint("amount"))

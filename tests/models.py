@@ -49,6 +49,24 @@ def matched_sums(arrivals):
         yield row_id, own, sums.get((key, 1 - side), now)
 
 
+def matched_counts(arrivals):
+    counts, counted = defaultdict(int), []
+    for key, now, side, row_id, _ in arrivals:
+        counts[key, side] += 1
+        counted.append((key, now, side, row_id, counts[key, side]))
+    return matched_sums(counted)
+
+
+def timed_buffers(arrivals):
+    open_buffers, found = ExpiringDict(), []
+    for key, now, _, row_id, _ in arrivals:
+        if (ids := open_buffers.get(key, now)) is None:
+            found.append((key, now, ids := []))
+            open_buffers.put(key, ids, now)
+        ids.append(str(row_id))
+    return [(key, start, start + MINUTE, len(ids), ids[0], ids[-1]) for key, start, ids in found]
+
+
 def matched_slots(arrivals):
     slots = ExpiringDict()
     for key, now, side, row_id, _ in arrivals:

@@ -4,15 +4,17 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.frames import local_frame
+from millrace.functions.numbers import exact_bigint
 from millrace.functions.times import MINUTE, SECOND
+from millrace.jobs.fact_buffers import TimedBuffer
 from millrace.operators import expiring
 from millrace.operators.process import KeyedLogic, process_keyed
 from millrace.operators.running import running_sum
 from millrace.operators.timers import clock_timers
-from millrace.plans.keyed_state.logic import TimedBuffer
 from millrace.streaming.live_logic import process_live
 from millrace.streaming.runs import Run, run_writers
 from tests import models
@@ -25,6 +27,16 @@ def sums(rows, *state):
     return matched.select("id", "own_sum", "other_sum")
 
 
+def counts(rows, *state):
+    matched = expiring.match_running_counts(rows, ["key"], ORDER, MINUTE, *state)
+    return matched.select("id", "own_sum", "other_sum")
+
+
+def buffers(rows, *state):
+    facts = rows.selectExpr("*", "1L AS n", "string(id) AS first", "string(id) AS last")
+    return process_keyed(facts, ["key"], ORDER, TimedBuffer(MINUTE), *state)
+
+
 def slots(rows, *state):
     matched = expiring.match_slots(rows, ["key"], ORDER, ["id"], MINUTE, *state)
     return matched.selectExpr("id", "partner.id AS partner", "replaced.id AS replaced")
@@ -45,6 +57,8 @@ def totals(rows, *state):
 
 MODELS = {
     sums: models.matched_sums,
+    counts: models.matched_counts,
+    buffers: models.timed_buffers,
     slots: models.matched_slots,
     copies: models.without_recent_copies,
     lifetimes: models.lifetimes,
@@ -74,6 +88,15 @@ def test_a_stream_matches_the_model(spark, tmp_path, operator):
     assert bag(result) == Counter(MODELS[operator](arrivals))
 
 
+@pytest.mark.parametrize("operator", MODELS)
+def test_batches_of_one_row_match_the_model(spark, tmp_path, operator):
+    arrivals = [("k", at(second), n % 2, n, 5) for n, second in enumerate([0, 59, 60, 120])]
+
+    result = streamed(spark, tmp_path, ARRIVALS, [[row] for row in arrivals], operator)
+
+    assert bag(result) == Counter(MODELS[operator](arrivals))
+
+
 @pytest.mark.parametrize("operator", [sums, slots, copies, lifetimes])
 def test_expired_state_is_released(spark, tmp_path, operator):
     batch = [("gone", at(0), 0, 1, 1), ("live", at(1e-6), 0, 2, 1), ("new", at(60), 0, 3, 1)]
@@ -84,13 +107,15 @@ def test_expired_state_is_released(spark, tmp_path, operator):
     assert sorted(rows_of(state.select("key"))) == [("live",), ("new",)]
 
 
-def test_sums_survive_totals_beyond_64_bits(spark):
+def test_sums_beyond_64_bits_stay_exact_and_are_never_narrowed_silently(spark, tmp_path):
     big = 2**62
-    arrivals = [("k", at(seconds), 0, seconds, big) for seconds in (0, 60, 120, 121)]
+    arrivals = [("k", at(seconds), 0, seconds, big) for seconds in (0, 60, 61, 62)]
 
-    result = sorted(rows_of(sums(local_frame(spark, arrivals, ARRIVALS))))
+    result = streamed(spark, tmp_path, ARRIVALS, [arrivals[:3], arrivals[3:]], sums)
 
-    assert [own for _, own, _ in result] == [big, big, big, 2**63 - 1]
+    assert [own for _, own, _ in sorted(rows_of(result))] == [big, big, 2 * big, 3 * big]
+    with pytest.raises(SparkRuntimeException, match="own_sum exceeds 64 bits"):
+        result.select(exact_bigint("own_sum")).collect()
 
 
 def test_a_matched_row_is_not_stored_and_a_read_extends_nothing(spark):

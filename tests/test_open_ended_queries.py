@@ -118,20 +118,30 @@ def test_processing_time_is_the_wall_clock_of_the_run(spark, tricky_archive):
     assert all(started <= row[-1] <= ended for row in result)
 
 
-def test_wall_clock_timers_fire_while_the_input_is_silent(spark, tricky_archive):
+def test_wall_clock_timers_fire_and_sums_expire_while_the_input_is_silent(spark, tricky_archive):
     span = timedelta(seconds=1)
     started = datetime.now(UTC)
-    result = rows_of(wall_clock_expiry_and_timers(spark, tricky_archive, span))
+    result = wall_clock_expiry_and_timers(spark, tricky_archive, span)
     ended = datetime.now(UTC)
 
-    statement = "SELECT word, count(*), true FROM tokens WHERE side = 'left' GROUP BY word"
-    assert sorted((word, n, fired) for word, _, n, fired in result) == sorted(
-        decoded(tricky_archive, statement)
-    )
-    assert all(started + span <= due_at <= ended for _, due_at, _, _ in result)
+    statement = "SELECT word, count(*) FROM tokens WHERE side = 'left' GROUP BY word"
+    left_counts = dict(decoded(tricky_archive, statement))
+    timers = rows_of(result.where("route = 'timer'").select("word", "amount", "due_at"))
+    assert sorted(timer[:2] for timer in timers) == sorted(left_counts.items())
+    assert all(started + span <= due_at <= ended for _, _, due_at in timers)
+
+    arrivals = dict(decoded(tricky_archive, "SELECT line_id, arrived_at FROM right_words"))
+    could_match = result.where((result.side == "right") & result.word.isin(list(left_counts)))
+    routed = rows_of(could_match.select("line_id", "route"))
+    routes = [route for _, route in sorted(routed, key=lambda token: arrivals[token[0]])]
+    assert routes == sorted(routes) and set(routes) == {"main", "side"}
     assert not spark.streams.active
 
 
+def test_a_relay_from_the_latest_offsets_skips_the_stored_records(spark, tricky_archive):
+    assert live_topic_read_and_publish(spark, tricky_archive, start="latest").isEmpty()
+
+
 def test_relayed_records_decode_to_the_values_of_their_sources(spark, tricky_archive):
     statements = {
         "user_behavior": "SELECT record_id, id::TEXT, name, id, aptime FROM behavior",

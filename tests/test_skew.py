@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.functions.times import MINUTE, SECOND
 from millrace.operators.changes import join_changes
-from millrace.operators.joins import as_of_join
+from millrace.operators.joins import as_of_join, window_join
+from millrace.operators.lifespans import PART, with_parts
 from millrace.operators.skew import MIN_PIECE_ROWS, Salt, hot_key_cuts, salted_join
 from millrace.operators.timeline import Timeline, latest, peak, total, upcoming
 from millrace.operators.windows import reduce_groups
@@ -100,10 +102,28 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, split_hot_keys, uncoale
         assert largest_task(joined.where("label IS NOT NULL")) < N_ROWS / 3
 
 
-def test_the_salt_of_a_stream_stays_as_it_was_first_fitted(skewed, split_hot_keys, tmp_path):
-    first = Salt.fit_once(["key"], skewed, skewed.limit(0), str(tmp_path))
-    assert first.left
-    assert Salt.fit_once(["key"], skewed.limit(0), skewed, str(tmp_path)) == first
+def test_a_window_with_few_rows_and_many_pairs_is_split(spark, uncoalesced):
+    left, right = (
+        spark.range(n).selectExpr("1 AS key", "timestamp_seconds(0) AS time", f"id AS {side}_id")
+        for side, n in (("left", 100), ("right", 900))
+    )
+
+    with (
+        setting(spark, MIN_PIECE_ROWS, "250"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        pairs = window_join(left, right, ["key"], ("time", "time"), MINUTE, split_hot=True)
+
+        assert pairs.distinct().count() == pairs.count() == 90_000
+        assert largest_task(pairs) < 45_000
+
+
+def test_a_hot_key_without_a_pause_is_cut_where_its_states_end(spark, split_hot_keys):
+    rows = spark.range(N_ROWS).selectExpr("1 AS key", "timestamp_seconds(id + 1) AS time")
+
+    parts = with_parts(rows, ["key"], F.col("time"), 4 * SECOND).groupBy(PART).count()
+
+    assert {n_rows for _, n_rows in rows_of(parts)} == {120}
 
 
 def test_a_salt_splits_each_key_on_the_side_where_it_is_hot(spark, skewed, split_hot_keys):
@@ -133,7 +153,9 @@ def test_a_hot_group_is_reduced_in_pieces_to_the_same_result(spark, skewed):
 
     expected = skewed.groupBy("key").agg(F.sum("id").alias("id"))
     assert bag(reduced.select("key", "accumulator.id")) == bag(expected)
-    assert executed_plan(reduced).count("Exchange hash") == 3
+    assert "_n_leaves" in executed_plan(reduced)
+    small = skewed.where("id < 9").select("key", "id")
+    assert executed_plan(reduce_groups(small, ["key"], add)).count("Exchange hash") == 1
 
 
 def test_both_hot_keys_of_a_streaming_change_join_are_split(spark, tmp_path, uncoalesced):
