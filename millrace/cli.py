@@ -1,15 +1,17 @@
 """The command line: one subcommand per job, with an option for each of the job's parameters.
 
 A source or a topic is a path, or ``kafka://<brokers>/<topic>``; add ``?start=latest`` to skip
-what a Kafka source already holds. Durations are in seconds.
+what a Kafka source already holds. A directory is a path, or ``<JDBC address>#<table>``. A view is
+``<name>(<field>,...)=<format>@<source>``, and may leave out its fields. Durations are in seconds.
 """
 
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import Any
+from typing import Any, get_origin
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, SparkSession
@@ -19,10 +21,13 @@ from millrace.jobs import (
     audience,
     behavior_ingest,
     device_sums,
+    fact_buffers,
     fact_enrichment,
     order_exports,
     order_windows,
+    stream_sql,
     text_lines,
+    time_joins,
     user_changes,
     user_directory,
     user_orders,
@@ -30,8 +35,10 @@ from millrace.jobs import (
 )
 from millrace.plans import write_query
 from millrace.session import get_session
+from millrace.sinks.database import DatabaseTable
 from millrace.sinks.hourly_table import DEFAULT_TARGET_FILE_BYTES, HourlyTable
 from millrace.sinks.topics import FolderTopic, KafkaTopic, Topic
+from millrace.sources.database import CapturedTable, Database
 from millrace.sources.feeds import Feed, ParquetFeed, Source
 from millrace.sources.topics import KafkaFeed
 from millrace.streaming.runs import Run
@@ -45,7 +52,12 @@ JOBS: dict[str, Callable[..., object]] = {
     "join-user-orders": user_orders.maintain_join,
     "count-orders-per-name": user_orders.count_orders_per_name,
     "enrich-facts": fact_enrichment.enrich_facts,
+    "join-in-time": time_joins.join_in_time,
+    "buffer-facts": fact_buffers.buffer_facts,
+    "append-sql": stream_sql.append_sql,
+    "maintain-sql": stream_sql.maintain_sql,
     "window-orders": order_windows.window_orders,
+    "merge-order-lines": order_windows.merge_order_lines,
     "publish-orders": order_exports.publish_orders,
     "archive-orders": order_exports.archive_orders,
     "route-orders": order_exports.route_orders,
@@ -55,6 +67,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "match-device-sums": device_sums.match_device_sums,
     "upsert-behavior": user_directory.upsert_behavior,
     "apply-user-changes": user_directory.apply_user_changes,
+    "capture-users": user_directory.capture_users,
     "write-messages": user_changes.write_messages,
     "print-messages": user_changes.print_messages,
     "replicate-users": user_changes.replicate_users,
@@ -63,6 +76,10 @@ JOBS: dict[str, Callable[..., object]] = {
     "query": write_query,
 }
 
+_VIEW = re.compile(r"(\w+)(?:\(([\w,]+)\))?=([\w-]+)@(.+)")
+# The columns of a directory in a database. A longer name fails its batch.
+_DIRECTORY_COLUMNS = {"name": "VARCHAR(16000)", "id": "BIGINT"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
@@ -81,11 +98,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def parse_source(address: str) -> Feed:
-    """A feed from its address. A path takes the parameter ``files_per_batch``."""
+    """A feed from its address. A path takes ``files_per_batch``, and a topic ``partitions``."""
     parts = urlsplit(address)
     options = dict(parse_qsl(parts.query))
     if parts.scheme == "kafka":
-        return KafkaFeed(parts.netloc, parts.path[1:], options.pop("start", "earliest"), options)
+        start, count = options.pop("start", "earliest"), int(options.pop("partitions", 0))
+        return KafkaFeed(parts.netloc, parts.path[1:], start, options, partitions=count or None)
     return ParquetFeed(address.partition("?")[0], **{k: int(v) for k, v in options.items()})
 
 
@@ -97,6 +115,27 @@ def parse_topic(address: str) -> Topic:
     return FolderTopic(address)
 
 
+def parse_view(text: str) -> stream_sql.View:
+    """A view from its definition."""
+    if not (match := _VIEW.fullmatch(text)) or match[3] not in stream_sql.FORMATS:
+        raise ValueError(f"{text} is no view of one of the formats {', '.join(stream_sql.FORMATS)}")
+    name, fields, kind, address = match.groups()
+    names = fields.split(",") if fields else ()
+    return stream_sql.View(name, parse_source(address), stream_sql.FORMATS[kind], names)
+
+
+def _directory(address: str) -> user_directory.Directory | str:
+    if not address.startswith("jdbc:"):
+        return address
+    url, _, table = address.rpartition("#")
+    return DatabaseTable(SparkSession.active(), Database(url), table, _DIRECTORY_COLUMNS, ["name"])
+
+
+def _captured(_spark: SparkSession, options: argparse.Namespace) -> CapturedTable:
+    url, _, table = options.users.rpartition("#")
+    return CapturedTable(Database(url), table, "id bigint, name string", "id", options.position_sql)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -129,9 +168,16 @@ _CONVERTERS: dict[Any, Callable[[str], Any]] = {
     bool: bool,
     str: str,
     str | None: str,
-    user_directory.Directory | str: str,
+    Sequence[str]: list,
+    Sequence[stream_sql.View]: lambda texts: list(map(parse_view, texts)),
+    user_directory.Directory | str: _directory,
+}
+_BUILT_FROM_SEVERAL = {
+    SparkSession: lambda spark, _: spark,
+    Run: _run,
+    HourlyTable: _table,
+    CapturedTable: _captured,
 }
-_BUILT_FROM_SEVERAL = {SparkSession: lambda spark, _: spark, Run: _run, HourlyTable: _table}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,6 +204,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--table", required=True, help="the table's name in the catalog")
         add("--location", required=True, help="the folder of the table's files")
         add("--target-file-bytes", type=int, default=DEFAULT_TARGET_FILE_BYTES)
+    elif parameter.annotation is CapturedTable:
+        add("--users", required=True, help="the live table, as <JDBC address>#<table>")
+        add("--position-sql", required=True, help="SQL for the id of its last committed change")
+    elif get_origin(parameter.annotation) is Sequence:
+        add(flag, nargs="+", required=parameter.default is parameter.empty)
     elif parameter.annotation is bool:
         add(flag, action="store_true")
     elif parameter.annotation in _CONVERTERS:

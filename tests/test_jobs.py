@@ -15,11 +15,10 @@ from millrace.jobs.word_match import total_words, word_totals_table
 from millrace.operators.transforms import flat_map_rows
 from millrace.plans.drills import InterruptOnce
 from millrace.sinks.folders import read_rows
-from millrace.sinks.printing import console_writer
 from millrace.sinks.topics import FolderTopic, KafkaTopic
 from millrace.sources.feeds import LINES, TOPIC_RECORDS, USER_CHANGES, ParquetFeed
 from millrace.sources.topics import KafkaFeed
-from millrace.streaming.runs import Run, run_writers
+from millrace.streaming.runs import Run
 from tests.support import Inbox, at, rows_of, topic_record
 
 
@@ -108,11 +107,11 @@ def test_the_directory_resumes_and_sets_nameless_records_aside(spark, start, out
     assert output("quarantine", "record_id") == [(4,)]
 
 
-def test_the_replica_applies_neither_snapshot_nor_change_twice(spark, start, tmp_path):
+def test_the_replica_applies_each_snapshot_row_and_change_once(spark, start, tmp_path):
     snapshot = [(n, at(0), "r", None, (7, "Ann"), None) for n in (1, 2, 3)]
     rename = (4, at(1), "u", (7, "Ann"), (7, "Bo"), None)
     inbox = Inbox(tmp_path / "source", USER_CHANGES)
-    for changes in ([*snapshot, rename], [rename]):
+    for changes in ([*snapshot[:2], rename], [*snapshot[1:], rename]):
         inbox.deliver(changes)
         start("replicate-users", "source replica")
 
@@ -159,12 +158,46 @@ def test_a_pandas_function_can_expand_rows(spark):
     assert sorted(rows_of(flat_map_rows(spark.range(3), count_up))) == [(0,), (0,), (1,)]
 
 
-def test_the_console_output_consumes_a_stream(spark, tmp_path):
-    lines = Inbox(tmp_path / "lines", LINES).deliver([(1, at(0), "a")]).stream(spark)
+@pytest.mark.parametrize("keys", [["--keys=o"], []])
+def test_a_changing_sql_result_is_sent_as_retracts_and_adds(spark, start, output, tmp_path, keys):
+    inbox = Inbox(tmp_path / "links", LINES)
+    view = f"--views=linked(n,u,o)=links@{tmp_path / 'links'}"
+    statement = "--statement=SELECT o, max(u) AS u FROM linked GROUP BY o"
+    for lines in ({1: "5,10", 2: "5,20", 3: "5;30"}, {4: "6,10", 5: "4,20"}):
+        inbox.deliver([(n, at(n), line) for n, line in lines.items()])
+        start("maintain-sql", "output quarantine", view, statement, *keys)
 
-    run_writers(spark, {"console": console_writer(lines, "lines")}, Run(str(tmp_path)))
+    assert output("output", "*") == [(10, 5, -1), (10, 5, 1), (10, 6, 1), (20, 5, 1)]
+    assert output("quarantine/linked", "line") == [("5;30",)]
 
-    assert (tmp_path / "console/commits/0").exists()
+
+def test_sql_over_a_view_is_appended(spark, start, tmp_path):
+    Inbox(tmp_path / "orders", TOPIC_RECORDS).deliver([topic_record(1, '{"id":7}')])
+    view = f"--views=placed=orders@{tmp_path / 'orders'}"
+
+    start("append-sql", "output", view, "--statement=SELECT * FROM placed")
+
+    assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(1, None, 7)]
+
+
+def test_time_joins_pair_a_redelivered_change_once_and_release_old_rows(
+    spark, start, output, tmp_path
+):
+    def insert(change_id, seconds):
+        return change_id, at(seconds), "c", None, (7, "Ann"), None
+
+    Inbox(tmp_path / "users", USER_CHANGES).deliver(
+        [insert(1, 0)], [insert(1, 99_000)], [insert(2, 7200), insert(3, 99_000)], []
+    )
+    Inbox(tmp_path / "facts", LINES).deliver([(1, at(3600), "7,a")], [(2, at(99_000), "7,b")])
+
+    sources = (f"--{name}={tmp_path / name}?files_per_batch=1" for name in ("facts", "users"))
+    start("join-in-time", "quarantine window-output interval-output", *sources, "--upper=60")
+
+    assert output("window-output", "change_id", "line_id") == [(1, 1), (2, 1), (3, 2)]
+    assert output("interval-output", "change_id", "line_id") == [(2, 1), (3, 2)]
+    kept = spark.read.parquet(str(tmp_path / "checkpoint/kept/rows_by_fact_at/*"))
+    assert rows_of(kept.select("line_id")) == [(2,)]
 
 
 def test_addresses_name_folders_or_broker_topics():
@@ -172,6 +205,7 @@ def test_addresses_name_folders_or_broker_topics():
     assert cli.parse_source("kafka://a:1,b:2/raw?start=latest&minPartitions=9") == KafkaFeed(
         "a:1,b:2", "raw", "latest", {"minPartitions": "9"}
     )
+    assert cli.parse_source("kafka://a:1/raw?partitions=8") == KafkaFeed("a:1", "raw", partitions=8)
     assert cli.parse_topic("kafka://a:1/clean") == KafkaTopic("a:1", "clean")
     assert cli.parse_topic("/topics/clean") == FolderTopic("/topics/clean")
 

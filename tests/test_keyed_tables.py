@@ -5,10 +5,12 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import cli
 from millrace.frames import local_frame
 from millrace.jobs.user_directory import capture_users
+from millrace.sinks import keyed_tables
 from millrace.sinks.database import DatabaseTable, execute
-from millrace.sinks.keyed_tables import UpsertTable, balance_table
+from millrace.sinks.keyed_tables import RollupTable, UpsertTable, balance_table
 from millrace.sources.database import CapturedTable, ChangeFeedBehind, Database
 from millrace.sources.feeds import USER_CHANGES
 from millrace.streaming.runs import Run
@@ -84,6 +86,35 @@ def test_a_retried_batch_adds_nothing_and_sees_the_totals_before_it(spark, tmp_p
     assert dict(rows_of(table.lookup(second, before="two"))) == {None: 2, "a": 1}
 
 
+@pytest.mark.parametrize("index, n_found", [((), 2), (["user_id"], 4)])
+def test_a_small_batch_reads_a_small_part_of_a_large_history(
+    spark, tmp_path, monkeypatch, index, n_found
+):
+    monkeypatch.setattr(keyed_tables, "LARGE_TABLE_BYTES", 0)
+    links = spark.range(1_000_000).selectExpr("id DIV 2 AS user_id", "id AS order_id", "1L AS diff")
+    table = RollupTable(spark, str(tmp_path), links.schema, {"diff": F.sum}, index=index)
+    table.add(links.coalesce(1), "history")
+
+    found = table.entries_for(links.where("order_id IN (7, 900001)"), before="batch")
+
+    assert len(found.collect()) == n_found
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_the_command_line_captures_one_database_table_into_another(spark, database, tmp_path):
+    create = "CREATE TABLE users (id BIGINT, name VARCHAR(99))"
+    execute(spark, database, create, "INSERT INTO users VALUES (1, 'Ann')")
+    Inbox(tmp_path / "source", USER_CHANGES).deliver([change(3, "c", new=(5, "Bo"))])
+    folders = (f"--{name}={tmp_path / name}" for name in ("source", "quarantine", "checkpoint"))
+    tables = f"--users={database.url}#users", f"--target={database.url}#copied"
+
+    cli.main(["capture-users", *folders, *tables, "--position-sql=VALUES 2"])
+
+    copied = database.query(spark, "SELECT name, id FROM copied")
+    assert dict(rows_of(copied)) == {"Ann": 1, "Bo": 5}
+
+
 def test_capture_hands_over_from_the_snapshot_to_the_changes_after_it(
     spark, database, in_database, tmp_path
 ):
