@@ -18,6 +18,7 @@ from millrace.llm.segments import Segmentation
 from millrace.llm.words import HashIndex
 
 _OWNED = "bucket bigint, signatures binary, members binary"
+_SHARERS = "bucket bigint, members binary"
 _QUESTIONS = "bucket bigint, signatures binary, counts binary, chunk bigint"
 _ANSWERS = "bucket bigint, signatures binary, lengths binary"
 _HOLDINGS = "member bigint, key bigint, probes boolean, posts boolean"
@@ -41,9 +42,9 @@ def shared_counts(signed: DataFrame, entries_per_task: int) -> DataFrame:
     return (
         signed.mapInArrow(partial(_with_owners, n_buckets), _OWNED)
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "member bigint, n_shared bigint")
-        .groupBy("member")
-        .agg(F.expr("sum(n_shared) AS n_shared"))
+        .applyInArrow(lambda bucket: _sharers(bucket, n_buckets), _SHARERS)
+        .groupBy("bucket")
+        .applyInArrow(_tallied, "member bigint, n_shared bigint")
     )
 
 
@@ -92,11 +93,18 @@ def _with_owners(n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield from parcels.dealt(buckets, signatures=halves, members=owners).to_batches()
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _sharers(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """The owner of each signature that occurs again, dealt out anew by member."""
     signatures, _ = arrays.unpacked(bucket["signatures"], np.uint32)
     owners, _ = arrays.unpacked(bucket["members"], np.int64)
     _, which, n_holders = np.unique(signatures, return_inverse=True, return_counts=True)
-    members, n_shared = np.unique(owners[n_holders[which] > 1], return_counts=True)
+    sharers = owners[n_holders[which] > 1]
+    return parcels.dealt(parcels.bucket_of(arrays.scrambled(sharers), n_buckets), members=sharers)
+
+
+def _tallied(bucket: pa.Table) -> pa.Table:
+    sharers, _ = arrays.unpacked(bucket["members"], np.int64)
+    members, n_shared = np.unique(sharers, return_counts=True)
     return pa.table({"member": members, "n_shared": n_shared})
 
 
