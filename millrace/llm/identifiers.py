@@ -16,7 +16,14 @@ _EMAIL_AFTER_GAP = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL.pattern)
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_QUOTED_KEY = re.compile(r'"([0-9a-f]{32,64})"')
+
+# Credentials: a quoted hexadecimal key, the id of a cloud access key, and an assigned password.
+ACCESS_KEY_PREFIX = "AKIA"
+_SECRETS = (
+    re.compile(r'"([0-9a-f]{32,64})"'),
+    re.compile(rf"({ACCESS_KEY_PREFIX}[0-9A-Z]{{16}})\b"),
+    re.compile(r"=(?i:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=api_key=))([\w+/-]{6,}+)"),
+)
 
 # Up to nine groups of digits, or else a token that holds a digit or an at sign.
 _LOOK_ALIKE = re.compile(
@@ -46,7 +53,8 @@ def formatted_spans(text: str) -> Iterator[Span]:
         for match in pattern.finditer(text):
             if is_valid(match[0]):
                 yield Span(*match.span(), kind)
-    yield from (Span(*match.span(1), SECRET) for match in _QUOTED_KEY.finditer(text))
+    for pattern in _SECRETS:
+        yield from (Span(*match.span(1), SECRET) for match in pattern.finditer(text))
 
 
 def all_spans(text: str) -> list[Span]:

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from millrace.frames import struct_type
 from millrace.llm import arrays
 from millrace.llm.frames import document_key, unwrapped
-from millrace.llm.identifiers import all_spans, shape_of
+from millrace.llm.identifiers import ACCESS_KEY_PREFIX, all_spans, shape_of
 from millrace.llm.words import ALPHANUMERIC, TextBytes, Words
 from millrace.storage import saved
 
@@ -73,7 +73,8 @@ class PersonalData:
         schema = struct_type(_MENTIONS)
         texts = documents.select(document_key().alias("key"), "text")
         extract = partial(_mentions, to_arrow_schema(schema))
-        mentions = saved(texts.where(F.col("text").rlike("[0-9@]")).mapInArrow(extract, schema))
+        may_hold_one = F.col("text").rlike("[0-9@=]") | F.col("text").contains(ACCESS_KEY_PREFIX)
+        mentions = saved(texts.where(may_hold_one).mapInArrow(extract, schema))
         edges, specific = _graph(mentions, texts.select("text"), min_support, min_specificity)
 
         certain = mentions.select("identifier", "kind")

@@ -51,6 +51,13 @@ def test_formats_match_as_their_plain_patterns_do():
         assert list(formatted_spans(text)) == plain_spans(text), text
 
 
+def test_credentials_are_seeds_too():
+    secrets = ["0f" * 20, "AKIA" + "MADEUPXX" * 2, "made-up"]
+    text = 'token = "{}" or {} or PassWord={}, but not colour=yellow'.format(*secrets)
+
+    assert [text[start:end] for start, end, _ in formatted_spans(text)] == secrets
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a.", "a@", "+1", "+1 (", "a-1", "-"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
