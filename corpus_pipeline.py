@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which holds the labels. Its result is stored as Parquet before the next stage reads it, so a lost
 executor never costs more than a part of one stage.
+
+All stages read whole texts of any length and take every row for a document, also when its id is
+null or repeated. An empty table stays empty. All but the last keep further columns as they are,
+nulls included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +25,19 @@ MIX_BUDGET = 0.65
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the corpus's labelled documents takes for toxic."""
+    """Drop what a model of the corpus's labelled documents scores at a half or more.
+
+    A null text is scored as an empty one, and equal texts stay or go together.
+    """
     model = ToxicityModel.fit(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
     return model.without_toxic(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of similar documents. Those without words all stay."""
+    """Keep one row of each group of similar documents. Those without words all stay.
+
+    It is that of the least id. A null id ranks last, and a hash of the text breaks ties.
+    """
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).survivors()
 
 
@@ -38,7 +48,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards the target weights; evenly, if none of the documents is labelled."""
+    """Sample towards the target weights; evenly, if none of the documents is labelled.
+
+    A text without words belongs to the domains by their priors, a good document without a
+    language teaches nothing, and repeated rows stay or go together.
+    """
     classifier = domain_classifier(spark, docs, sf_dir)
     mixture = Mixture.fit(docs, classifier, DOMAIN_TARGETS, budget=MIX_BUDGET, max_rate=1.0)
     return mixture.resample(docs)
