@@ -46,7 +46,7 @@ def connector(spark):
         partitions = {str(number): [] for number in range(N_PARTITIONS)}
         for n, line in enumerate(lines):
             (key, value, headers), number = pickle.loads(bytes.fromhex(line)), n % N_PARTITIONS
-            place = number, 1000 * number + n // n_partitions, START + timedelta(seconds=n)
+            place = number, 1000 * number + n // N_PARTITIONS, START + timedelta(seconds=n)
             partitions[str(number)].append((key, value, "t", *place, 0, headers))
         return partitions
 
