@@ -21,7 +21,7 @@ CASES = [
     (BSD.replace("are permitted", "are not permitted"), set()),
     ("source and binary forms one two three four are permitted", set()),
     ("it ends with all rights", set()),
-    ("reserved for the general public, license aside; écc by", set()),
+    ("reserved for the general public, license aside; écc by", {"gpl"}),
     (f"{LONG_TEXT} All rights reserved.", {"reserved"}),
     *((text, set()) for _, text in ODD_DOCUMENTS),
 ]
