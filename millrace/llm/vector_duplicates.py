@@ -124,7 +124,8 @@ def _cells(
         for first in range(0, len(batch), _HASHED_AT_ONCE):
             some = batch.slice(first, _HASHED_AT_ONCE)
             own, nearby = map(arrays.listed_rows, lattice.cells(_directions(some["vector"], width)))
-            yield some.drop_columns("vector").append_column("own", own).append_column("nearby", nearby)
+            members = some.drop_columns("vector")
+            yield members.append_column("own", own).append_column("nearby", nearby)
 
 
 def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:
