@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 _INPUT = "_input"
 _SOLE_INPUT = "rows"
 _BEFORE_ALL_TIME = -(2**63)
+# Raised whenever state is stored in a way that would make older state be overlooked.
+_LAYOUT = 2
 
 
 class Batch(StoredState):
@@ -138,6 +140,7 @@ class _Job:
             self.stream = _on_wall_clock(self.stream)
         self.checkpoint = Location(self.stream.sparkSession, run.checkpoint)
         self.states = self.checkpoint / "carried"
+        _require_current_layout(self.checkpoint, is_new=not self.states.exists())
         self.writer_id = (self.checkpoint / "writer.json").remember(lambda: uuid4().hex[:12])
         self.tables: dict[str, RollupTable] = {}
         self.kept: dict[str, dict[str, Created]] = {}
@@ -188,6 +191,11 @@ class _Job:
         log.info("Finished batch %s at %s", batch.tag, self.checkpoint.path)
 
 
+def _require_current_layout(checkpoint: Location, is_new: bool) -> None:
+    if (checkpoint / "layout.json").remember(lambda: _LAYOUT if is_new else 1) != _LAYOUT:
+        raise RuntimeError(f"{checkpoint.path} holds state of another version; use a new folder")
+
+
 def _timed(rows: DataFrame, until: ColumnOrName) -> DataFrame:
     return rows.withColumn(KEPT_UNTIL, F.unix_micros(until))
 

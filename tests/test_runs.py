@@ -103,6 +103,13 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_retry(inbox, copy_job, run, tmp_
     assert copy_job(Run(str(tmp_path / "another checkpoint"))) == [2, 2]
 
 
+def test_state_in_an_older_layout_is_refused(copy_job, run, tmp_path):
+    (tmp_path / "checkpoint/carried/0").mkdir(parents=True)
+
+    with pytest.raises(RuntimeError, match="another version"):
+        copy_job(run)
+
+
 def test_a_run_removes_its_own_outdated_state_and_no_other(inbox, copy_job, run, tmp_path):
     inbox.deliver(arriving(1))
     copy_job(run)

@@ -5,6 +5,7 @@ from threading import Event
 
 from millrace.functions.times import SECOND
 from millrace.jobs.device_sums import match_device_sums
+from millrace.jobs.fact_buffers import buffer_facts
 from millrace.jobs.fact_enrichment import enrich_facts
 from millrace.sinks.folders import read_routed, read_rows
 from millrace.sources.feeds import LINES, USER_CHANGES
@@ -38,6 +39,23 @@ def test_a_stored_user_change_expires(spark, tmp_path):
     assert rows_of(read_rows(spark, output).select("cause_id", "name")) == [(1, "Ann")]
 
 
+def test_buffered_facts_are_flushed_in_silence(spark, tmp_path):
+    facts = Inbox(tmp_path / "facts", LINES).deliver([(1, START, "7,a"), (2, START, "7,b")])
+    output, deadline = tmp_path / "output", time.monotonic() + 120
+
+    def flushed():
+        reader = spark.read.schema("id bigint, n_facts bigint")
+        return (output / "_spark_metadata/0").exists() and rows_of(reader.parquet(str(output)))
+
+    def done():
+        return bool(flushed()) or time.monotonic() > deadline
+
+    run = Run(str(tmp_path / "checkpoint"), SECOND, done, wall_clock=True)
+    buffer_facts(spark, facts.feed, str(output), run, wait=SECOND)
+
+    assert flushed() == [(7, 2)]
+
+
 def test_a_device_sum_expires(spark, tmp_path):
     left = Inbox(tmp_path / "left", LINES).deliver([(1, START, "a,1")])
     right = Inbox(tmp_path / "right", LINES).deliver([(2, START, "a,20")])
