@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, micros
+from millrace.operators.batch_logic import BatchLogic, KeyedRows, Rows, process_batched
 from millrace.operators.process import KeyContext, KeyedLogic, process_keyed
 from millrace.sinks.folders import append_rows
 from millrace.sources.feeds import Source, line_stream
@@ -15,10 +17,11 @@ from millrace.streaming.live_logic import process_live
 from millrace.streaming.runs import Run, append_stream
 
 
-class TimedBuffer(KeyedLogic):
+class TimedBuffer(BatchLogic, KeyedLogic):
     """Buffers a key's facts, and flushes them a fixed time after the first.
 
-    A row stands for ``n`` facts of one instant, from payload ``first`` to payload ``last``.
+    A row stands for ``n`` facts of one instant, from payload ``first`` to payload ``last``. An
+    open buffer is such a row as well. Only runs on the real clock take the rows one by one.
     """
 
     output_schema = (
@@ -30,6 +33,26 @@ class TimedBuffer(KeyedLogic):
         self.lifespan = wait
         self._wait = micros(wait)
 
+    def on_rows(self, rows: KeyedRows) -> None:
+        openers = _chain(rows.first_from(rows.times + self._wait))
+        closers = np.append(openers[1:], len(rows)) - 1
+        rows.hold(
+            openers,
+            rows.times[openers] + self._wait,
+            n=np.add.reduceat(rows["n"].to_numpy(), openers),
+            last=rows["last"].take(closers),
+        )
+
+    def on_timers(self, due: Rows) -> None:
+        due.emit(
+            np.arange(len(due)),
+            opened_at=due["arrived_at"],
+            flushed_at=due.times,
+            n_facts=due["n"],
+            first_payload=due["first"],
+            last_payload=due["last"],
+        )
+
     def on_row(self, row: tuple, context: KeyContext) -> None:
         if context.state is None:
             context.state = {"opened_at": context.now, "n": 0, "first": row.first}
@@ -50,10 +73,16 @@ def buffer_facts(
 
 
 def process_facts(
-    spark: SparkSession, source: Source, output: str, run: Run, logic: KeyedLogic
+    spark: SparkSession, source: Source, output: str, run: Run, logic: BatchLogic | KeyedLogic
 ) -> None:
-    """Run a caller's logic over each user's facts, as rows of ``n``, ``first`` and ``last``."""
+    """Run a caller's logic over each user's facts, as rows of ``n``, ``first`` and ``last``.
+
+    The logic gets whole Arrow batches if it can take them. The real clock needs a ``KeyedLogic``.
+    """
+    if run.wall_clock and not isinstance(logic, KeyedLogic):
+        raise TypeError("logic that runs on the real clock must be a KeyedLogic")
     facts = FACT.valid(line_stream(spark, source))
+    process = process_batched if isinstance(logic, BatchLogic) else process_keyed
 
     def step(batch: Batch) -> None:
         instants = batch.rows.groupBy("id", "arrived_at").agg(
@@ -61,7 +90,7 @@ def process_facts(
             F.min_by("payload", "line_id").alias("first"),
             F.max_by("payload", "line_id").alias("last"),
         )
-        emitted = process_keyed(batch.cache(instants), ["id"], ["arrived_at"], logic, batch)
+        emitted = process(batch.cache(instants), ["id"], ["arrived_at"], logic, batch)
         append_rows(emitted, output, batch.tag)
 
     if run.wall_clock:
@@ -69,3 +98,12 @@ def process_facts(
         append_stream(process_live(singly, ["id"], logic), output, run)
     else:
         run_batches(facts, step, run)
+
+
+def _chain(following: np.ndarray) -> np.ndarray:
+    """Place 0, the place that follows it, and so on. Each pass doubles the length of the steps."""
+    end = len(following)
+    reached, steps = np.zeros(1, np.int64), np.append(following, end)
+    while reached[-1] < end:
+        reached, steps = np.append(reached, steps[reached]), steps[steps]
+    return reached[reached < end]

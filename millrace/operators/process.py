@@ -1,10 +1,10 @@
 """A caller's Python logic over keyed state and timers.
 
-This is the general, slower path for logic that column expressions cannot state. Spark
-partitions the rows by key and sorts them; the logic then sees them one Arrow batch at a time,
-so memory holds one key's state and never its rows. A hot key is spread over many tasks if the
-logic declares a ``lifespan``. Other logic cannot be split within a key: combine its rows first, or
-add a period of time to the key.
+This is the general, slower path for logic that neither column expressions nor ``batch_logic`` can
+state. Spark partitions the rows by key and sorts them; the logic then sees them one by one, so
+memory holds one key's state and never its rows. A hot key is spread over many tasks if the logic
+declares a ``lifespan``. Other logic cannot be split within a key: combine its rows first, or add a
+period of time to the key.
 """
 
 from __future__ import annotations

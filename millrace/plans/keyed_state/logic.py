@@ -1,14 +1,16 @@
-"""Stateful logic with timers, as a caller of ``process_keyed`` writes it."""
+"""Stateful logic with timers, as a caller of ``process_batched`` writes it."""
 
-from bisect import bisect_right
 from datetime import timedelta
-from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from millrace.functions.times import micros
-from millrace.operators.process import KeyContext, TwoInputLogic
+from millrace.operators.batch_logic import KeyedRows, Rows, TwoInputBatchLogic
 
 
-class AwaitOrder(TwoInputLogic):
+class AwaitOrder(TwoInputBatchLogic):
     """Serves each link (second input) with a recent record of its order (first input).
 
     A link that finds none waits for the next, and times out if that takes too long.
@@ -21,32 +23,33 @@ class AwaitOrder(TwoInputLogic):
     def __init__(self, patience: timedelta):
         self._patience = micros(patience)
 
-    def on_first(self, row: tuple, context: KeyContext) -> None:
-        for link in context.state["waiting"] if context.state else ():
-            context.emit(link["line_id"], "waited", row.id, row.order_name, context.now)
-        record = {"id": row.id, "name": row.order_name, "expires_at": self._deadline(context)}
-        context.state = {"record": record, "waiting": []}
-
-    def on_second(self, row: tuple, context: KeyContext) -> None:
-        context.state = context.state or {"record": None, "waiting": []}
-        if record := context.state["record"]:
-            context.emit(row.id, "known", record["id"], record["name"], context.now)
-        else:
-            link = {"line_id": row.id, "expires_at": self._deadline(context)}
-            context.state["waiting"].append(link)
-
-    def on_timer(self, context: KeyContext) -> None:
-        if context.state is None:
-            return
-        record, waiting = context.state["record"], context.state["waiting"]
-        n_expired = bisect_right(waiting, context.now, key=itemgetter("expires_at"))
-        for link in waiting[:n_expired]:
-            context.emit(link["line_id"], "timeout", None, None, context.now)
-        del waiting[:n_expired]
-        if not waiting and (record is None or record["expires_at"] <= context.now):
-            context.state = None
-
-    def _deadline(self, context: KeyContext) -> int:
-        deadline = context.now + self._patience
-        context.set_timer(deadline)
-        return deadline
+    def on_first(self, rows: KeyedRows, own: np.ndarray, others: np.ndarray) -> None:
+        latest = own[np.diff(rows.stops[own], append=-1) != 0]
+        rows.hold(latest, rows.times[latest] + self._patience)
+
+    def on_second(self, rows: KeyedRows, own: np.ndarray, others: np.ndarray) -> None:
+        records, n_before = np.r_[-1, others, len(rows)], np.searchsorted(others, own)
+        earlier, later = records[n_before], records[n_before + 1]
+        is_known = self._serves(rows, earlier, own)
+        is_served = is_known | self._serves(rows, later, own)
+        links, serving = own[is_served], np.where(is_known, earlier, later)[is_served]
+        rows.emit(
+            links,
+            line_id=rows["id"].take(links),
+            status=pc.if_else(is_known[is_served], "known", "waited"),
+            record_id=rows["id"].take(serving),
+            order_name=rows["order_name"].take(serving),
+            emitted_at=np.maximum(rows.times[links], rows.times[serving]),
+        )
+        waiting = own[~is_served]
+        rows.hold(waiting, rows.times[waiting] + self._patience)
+
+    def on_timers(self, due: Rows) -> None:
+        _, links = self.sides(due)
+        timeout = pa.repeat("timeout", len(links))
+        due.emit(links, line_id=due["id"].take(links), status=timeout, emitted_at=due.times[links])
+
+    def _serves(self, rows: KeyedRows, records: np.ndarray, links: np.ndarray) -> np.ndarray:
+        is_same_order = (rows.starts[links] <= records) & (records < rows.stops[links])
+        apart = np.abs(rows.times.take(records, mode="clip") - rows.times[links])
+        return is_same_order & (apart < self._patience)

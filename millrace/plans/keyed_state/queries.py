@@ -11,8 +11,8 @@ from millrace.functions.numbers import exact_bigint
 from millrace.functions.times import MINUTE, SECOND, instant, period_number, shifted
 from millrace.jobs import device_sums, fact_enrichment, word_match
 from millrace.jobs.fact_buffers import TimedBuffer, process_facts
+from millrace.operators.batch_logic import process_batched
 from millrace.operators.expiring import value_lifetimes
-from millrace.operators.process import process_keyed
 from millrace.operators.running import running_count
 from millrace.operators.transforms import connect
 from millrace.plans.keyed_state.logic import AwaitOrder
@@ -168,9 +168,8 @@ def link_order_timeout(spark: SparkSession, archive: str, batches: int = 1) -> D
             link=batch["links"].withColumn("period", period_number("arrived_at", period)),
         )
         order = ["arrived_at", "side_rank", "id"]
-        return process_keyed(both, ["order_id", "period"], order, AwaitOrder(MINUTE), batch).select(
-            "line_id", "order_id", "status", "record_id", "order_name", "emitted_at"
-        )
+        links = process_batched(both, ["order_id", "period"], order, AwaitOrder(MINUTE), batch)
+        return links.select("line_id", "order_id", "status", "record_id", "order_name", "emitted_at")
 
     replay = Replay(spark, archive, "order_info", "link_lines", batches=batches)
     orders = order_records(replay.stream("order_info"))

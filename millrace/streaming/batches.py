@@ -25,7 +25,7 @@ _INPUT = "_input"
 _SOLE_INPUT = "rows"
 _BEFORE_ALL_TIME = -(2**63)
 # Raised whenever state is stored in a way that would make older state be overlooked.
-_LAYOUT = 2
+_LAYOUT = 3
 
 
 class Batch(StoredState):

@@ -12,6 +12,7 @@ from millrace.functions.numbers import exact_bigint
 from millrace.functions.times import MINUTE, SECOND
 from millrace.jobs.fact_buffers import TimedBuffer
 from millrace.operators import expiring
+from millrace.operators.batch_logic import process_batched
 from millrace.operators.process import KeyedLogic, process_keyed
 from millrace.operators.running import running_sum
 from millrace.operators.timers import clock_timers
@@ -32,9 +33,13 @@ def counts(rows, *state):
     return matched.select("id", "own_sum", "other_sum")
 
 
-def buffers(rows, *state):
+def buffers(rows, *state, process=process_keyed):
     facts = rows.selectExpr("*", "1L AS n", "string(id) AS first", "string(id) AS last")
-    return process_keyed(facts, ["key"], ORDER, TimedBuffer(MINUTE), *state)
+    return process(facts, ["key"], ORDER, TimedBuffer(MINUTE), *state)
+
+
+def batched_buffers(rows, *state):
+    return buffers(rows, *state, process=process_batched)
 
 
 def slots(rows, *state):
@@ -59,6 +64,7 @@ MODELS = {
     sums: models.matched_sums,
     counts: models.matched_counts,
     buffers: models.timed_buffers,
+    batched_buffers: models.timed_buffers,
     slots: models.matched_slots,
     copies: models.without_recent_copies,
     lifetimes: models.lifetimes,
