@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,22 @@ from millrace.llm.arrays import bounds_of, packed, ranges, text_chunks, unpacked
 # The first UTF-8 bytes of all white space characters.
 _BLANK_LEADS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_CALL = 1000
+# An encoder remembers the words that it meets first, which include all frequent ones, up to this
+# size. Any others are encoded once per column.
+_REMEMBERED_BYTES = 16 * 1024 * 1024
+
+
+class _Vocabulary(NamedTuple):
+    """Distinct words, their ids end to end, and each word's bounds among those."""
+
+    words: pa.Array
+    ids: np.ndarray
+    bounds: np.ndarray
+
+    def within(self, n_bytes: int) -> "_Vocabulary":
+        """As many of the first words as fit into this size."""
+        n = np.searchsorted(unpacked(self.words)[1], n_bytes, "right") - 1
+        return _Vocabulary(self.words[:n], self.ids[: self.bounds[n]], self.bounds[: n + 1])
 
 
 class Encoder:
@@ -22,12 +39,14 @@ class Encoder:
     tokenizer gets the whole texts. The ids are the same either way.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _keeps_words_apart(settings)
+        self._remembered_bytes = remembered_bytes
+        self._known = _Vocabulary(pa.array([], pa.binary()), np.zeros(0, "<u4"), bounds_of([]))
         if self._by_word:
             added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
             tokens = settings["model"]["vocab"] | added
@@ -44,10 +63,12 @@ class Encoder:
             yield from ((chunk, *self._encode_whole(texts[chunk])) for chunk in chunks)
         elif chunks:
             words, word_bounds = zip(*(self._split(texts[chunk]) for chunk in chunks), strict=True)
-            coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-            ids, id_bounds = self._encode_words(coded.dictionary)
+            # Codes go by first appearance, so the known words keep theirs.
+            runs = self._known.words, *words
+            coded = pa.chunked_array(runs).dictionary_encode().combine_chunks()
+            _, ids, id_bounds = self._learn(coded.dictionary)
             id_counts = np.diff(id_bounds)
-            codes = np.split(coded.indices.to_numpy(), np.cumsum([len(run) for run in words])[:-1])
+            codes = np.split(coded.indices.to_numpy(), np.cumsum([len(run) for run in runs]))[1:-1]
             for chunk, own, bounds in zip(chunks, codes, word_bounds, strict=True):
                 counts = id_counts[own]
                 yield chunk, ids[ranges(id_bounds[own], counts)], bounds_of(counts)[bounds]
@@ -62,6 +83,16 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return packed(data, cuts), np.searchsorted(cuts, bounds)
 
+    def _learn(self, words: pa.Array) -> _Vocabulary:
+        """Encode distinct words that begin with the known ones, and remember as many as fit."""
+        known = self._known
+        ids, bounds = self._encode_words(words[len(known.words) :])
+        extended = _Vocabulary(
+            words, np.append(known.ids, ids), np.append(known.bounds, len(known.ids) + bounds[1:])
+        )
+        self._known = extended.within(self._remembered_bytes)
+        return extended
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = [np.zeros(0, "<u4")]
         for first in range(0, len(words), _WORDS_PER_CALL):

@@ -42,6 +42,18 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     assert found == ids_of(texts, name)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 100, 10**6])
+def test_words_remembered_from_earlier_columns_keep_their_ids(remembered_bytes):
+    chance = random.Random(5)
+    texts = [prose(chance, 40) + " naïve 🙂" for _ in range(30)]
+    encoder = Encoder(Path(tokenizer_file()).read_text("utf-8"), remembered_bytes)
+
+    for column in (texts[:10], ["", None], texts[:10], [], texts[5:]):
+        encoded = encoder.encode(pa.array(column, pa.string()))
+        found = [own.tolist() for _, ids, bounds in encoded for own in np.split(ids, bounds[1:-1])]
+        assert found == ids_of(column)
+
+
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 10**9), max_size=32))
 def test_patterns_hold_exactly_the_histogram(histogram):
     placed = Counter()
