@@ -22,8 +22,8 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 # In well-formed JSON, a string's content or else a number.
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
-# How the parser prints a number that it has rounded to a double.
-_ROUNDED_NUMBER = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'
+# How the parser prints a number that it has rounded to a double, alone or in a nested value.
+_ROUNDED_NUMBER = r'(^|[\[,:])(-?[0-9]++\.[0-9]++(E-?[0-9]++)?|"-?Infinity")([\],}]|\z)'
 # A member name that no payload can guess.
 _MARKER = f"_{uuid4().hex}"
 
@@ -59,10 +59,13 @@ class JsonFormat:
         return self.parse(records).where("decodable").drop("decodable")
 
     def _as_written(self, text: Column, name: str) -> Column:
-        """A field's text; a fraction is read again from a payload whose numbers are quoted."""
-        quoted = F.regexp_replace(self.source, _STRING_OR_NUMBER, '"$1$2"')
-        token = F.from_json(quoted, f"`{name}` string")[name]
-        return F.when(~F.col("_plain") & text.rlike(_ROUNDED_NUMBER), token).otherwise(text)
+        """A field's text; fractions are read again from a payload whose numbers are quoted."""
+        marked = F.regexp_replace(self.source, _STRING_OR_NUMBER, f'"$1{_MARKER}$2"')
+        # Strings end with the marker and lose it again; numbers begin with it.
+        quoted = F.replace(marked, F.lit(f'{_MARKER}"'), F.lit('"'))
+        value = F.from_json(quoted, f"`{name}` string")[name]
+        written = F.regexp_replace(value, f'"?{_MARKER}([0-9.eE+-]++)"?', "$1")
+        return F.when(~F.col("_plain") & text.rlike(_ROUNDED_NUMBER), written).otherwise(text)
 
     def _parsed_in_list(self, payload: Column) -> Column:
         # from_json ignores whatever follows the first value. Inside a list that must end with

@@ -126,8 +126,9 @@ def test_json_decoding_agrees_with_the_standard_library(spark):
 
 def test_a_number_in_a_text_field_is_kept_as_written(spark):
     numbers = ["12345678901234567890.123", "1e400", "-1E-400", "1.50", "7"]
+    numbers += ["[1.50]", '{"a":[1e400,7,"2.50",""],"b":{"c":-0.10}}']
     expected = {f'{{"a":{{"name":2.5}},"name":0.5,"b":"\\"1", "name":{n} }}': n for n in numbers}
-    expected['{"name":"1.50"}'] = "1.50"
+    expected |= {f'{{"name":"{text}"}}': text for text in ("1.50", "[1.50,2.0]")}
 
     decoded = BEHAVIOR.decode(local_frame(spark, [(it,) for it in expected], "payload string"))
 
