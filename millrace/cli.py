@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import Any, get_origin
 from urllib.parse import parse_qsl, urlsplit
@@ -83,11 +83,16 @@ _DIRECTORY_COLUMNS = {"name": "VARCHAR(16000)", "id": "BIGINT"}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(argv)
+    run_job(JOBS, argv, prog="millrace", description=__doc__)
+
+
+def run_job(jobs: Mapping[str, Callable], argv: Sequence[str] | None, **usage: str) -> None:
+    """Run one of ``jobs``, whose signatures give their options. ``usage`` describes the program."""
+    options = _parser(jobs, usage).parse_args(argv)
     logging.basicConfig()
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = get_session(f"millrace {options.job}")
-    job = JOBS[options.job]
+    job = jobs[options.job]
     given = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if build := _BUILT_FROM_SEVERAL.get(parameter.annotation):
@@ -180,10 +185,10 @@ _BUILT_FROM_SEVERAL = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
+def _parser(jobs: Mapping[str, Callable], usage: Mapping[str, str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(**usage)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
