@@ -12,6 +12,7 @@ a task. A task answers one bounded block of queries from one shard.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,12 +20,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.vectors import usable_vector, widest
-from millrace.storage import saved
+from millrace.storage import Location, saved
 
 _ENTRIES = "vec_id bigint, vector array<double>, nearest array<smallint>"
 _ORDERED_AT_ONCE = 1024
@@ -56,6 +57,18 @@ class PermutationIndex:
         entries = vectors.mapInArrow(partial(_permutations, pivots, depth), _ENTRIES)
         return cls(pivots, saved(entries))
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> PermutationIndex:
+        """The index that ``write`` stored in a folder."""
+        pivots = json.loads(Location(spark, f"{folder}/pivots.json").read_text())
+        return cls(np.array(pivots), spark.read.schema(_ENTRIES).parquet(f"{folder}/entries"))
+
+    def write(self, folder: str) -> None:
+        """Store the index in a new folder. The pivots come last, so half an index is never read."""
+        self.entries.write.parquet(f"{folder}/entries")
+        pivots = Location(self.entries.sparkSession, f"{folder}/pivots.json")
+        pivots.write_text(json.dumps(self.pivots.tolist()))
+
     def search(
         self,
         queries: DataFrame,
