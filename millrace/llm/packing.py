@@ -10,7 +10,7 @@ import heapq
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -139,18 +139,12 @@ def _places(patterns: Iterable[Pattern]) -> list[tuple[int, ...]]:
     return places
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that its later tasks find the frequent words encoded."""
-    # A task has one core, so the tokenizer's own threads would only contend with other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 def _cut(
     definition: str, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(definition)
+    # A task has one core, so the tokenizer's own threads would only contend with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder = Encoder(definition)
     for batch in batches:
         for chunk, ids, bounds in encoder.encode(batch["text"]):
             doc_tokens = np.diff(bounds) + 1
@@ -167,3 +161,7 @@ def _cut(
                     "ids": packed(np.insert(ids, bounds[1:], end_id), bounds_of(lengths)),
                 }
             )
+    # The worker goes on to serve other jobs, which need the memory that the allocators still hold.
+    del encoder
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
