@@ -27,7 +27,7 @@ def sketch_users(spark: SparkSession, source: Source, output: str, run: Run) ->
         users = F.hll_sketch_agg("id", _SKETCH_BITS).alias("users")
         table.add(hours.agg(F.count("*").alias("n_rows"), users), batch.tag)
 
-    run_batches(records, step, run)
+    run_batches(records, step, run, read_once=True)
 
 
 def read_user_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -67,4 +67,8 @@ def route_orders(
 ) -> None:
     """Write each valid line to the side output if it meets the condition, else to the main one."""
     routed = with_route(order_lines(topic_stream(spark, source)), to_side).drop("arrived_at")
-    run_batches(routed, lambda batch: append_routed(batch.rows, main, side, batch.tag), run)
+
+    def step(batch: Batch) -> None:
+        append_routed(batch.rows, main, side, batch.tag)
+
+    run_batches(routed, step, run, read_once=True)

@@ -40,7 +40,7 @@ class Batch(StoredState):
         super().__init__(rows.sparkSession, previous, job.states / name, final)
         self.tag = f"{job.writer_id}-{name}"
         self._job = job
-        self._arrived = self.cache(rows)
+        self._arrived = rows if job.read_once else self.cache(rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -112,16 +112,22 @@ Step = Callable[[Batch], None]
 
 
 def run_batches(
-    inputs: DataFrame | Mapping[str, DataFrame], step: Step, run: Run, *, aligned: bool = False
+    inputs: DataFrame | Mapping[str, DataFrame],
+    step: Step,
+    run: Run,
+    *,
+    aligned: bool = False,
+    read_once: bool = False,
 ) -> None:
     """Call ``step`` for every micro-batch of a stream, or of several named streams.
 
     Streams are cut into batches independently of each other. With ``aligned``, the rows of an
     input that runs ahead wait until the others have passed their ``arrived_at``, so that the
-    batches follow one arrival order across all inputs.
+    batches follow one arrival order across all inputs. Each batch is cached, unless ``read_once``
+    says that the step makes a single pass over it.
     """
     named = {_SOLE_INPUT: inputs} if isinstance(inputs, DataFrame) else inputs
-    job = _Job(named, step, run, aligned)
+    job = _Job(named, step, run, aligned, read_once)
     writer = job.stream.writeStream.outputMode("update").foreachBatch(job.on_batch)
     run_writers(job.stream.sparkSession, {"batches": writer}, run)
     if run.input_ends:
@@ -131,10 +137,13 @@ def run_batches(
 class _Job:
     """Ties the micro-batches of a query to the state folders in its checkpoint."""
 
-    def __init__(self, inputs: Mapping[str, DataFrame], step: Step, run: Run, aligned: bool):
+    def __init__(
+        self, inputs: Mapping[str, DataFrame], step: Step, run: Run, aligned: bool, read_once: bool
+    ):
         self.columns = {name: rows.columns for name, rows in inputs.items()}
         self.stream = union_all(rows.withColumn(_INPUT, F.lit(n)) for n, rows in inputs.items())
         self.aligned = aligned and not run.wall_clock
+        self.read_once = read_once and not self.aligned
         self.max_lag = timedelta(0) if run.wall_clock else run.max_lag
         if run.wall_clock:
             self.stream = _on_wall_clock(self.stream)

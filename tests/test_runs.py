@@ -72,6 +72,20 @@ def test_a_failed_batch_is_retried_without_repeating_rows(inbox, copy_job, run):
     assert attempts == [0, 1, 1, 1, 2]
 
 
+@pytest.mark.parametrize("read_once", [False, True])
+def test_a_batch_that_is_read_once_is_not_cached(spark, inbox, run, capsys, read_once):
+    seen = []
+
+    def step(batch):
+        batch.rows.explain()
+        seen.extend(ids(batch.rows))
+
+    run_batches(inbox.deliver(arriving(1, 2)).stream(spark), step, run, read_once=read_once)
+
+    assert seen == [1, 2]
+    assert ("InMemoryRelation" in capsys.readouterr().out) != read_once
+
+
 def test_a_job_gives_up_after_its_last_restart(inbox, copy_job, run):
     inbox.deliver(arriving(2), arriving(4))
     hook, attempts = failing(times=9)
