@@ -169,7 +169,9 @@ def link_order_timeout(spark: SparkSession, archive: str, batches: int = 1) -> D
         )
         order = ["arrived_at", "side_rank", "id"]
         links = process_batched(both, ["order_id", "period"], order, AwaitOrder(MINUTE), batch)
-        return links.select("line_id", "order_id", "status", "record_id", "order_name", "emitted_at")
+        return links.select(
+            "line_id", "order_id", "status", "record_id", "order_name", "emitted_at"
+        )
 
     replay = Replay(spark, archive, "order_info", "link_lines", batches=batches)
     orders = order_records(replay.stream("order_info"))
