@@ -37,15 +37,21 @@ def crossings(holdings: DataFrame) -> DataFrame:
     """Each ``party`` of each ``block``, with every ``other_block`` in which it has a candidate.
 
     Here the holdings name a block and a party: members that need no comparing with each other.
+    The party that leads under a key is joined only to blocks that hold another one, so a party
+    that fills many blocks costs their number and not its square.
     """
-    held = saved(holdings.select("key", "block", "party", "probes", "posts").distinct())
+    held = _contested(holdings)
     parties = [
         F.expr(f"array(min(if({role}, party, NULL)), max(if({role}, party, NULL))) AS {name}")
         for role, name in (("probes", "probers"), ("posts", "posters"))
     ]
-    elsewhere = saved(held.groupBy("key", F.col("block").alias("other_block")).agg(*parties))
+    elsewhere = saved(
+        held.groupBy("key", F.col("block").alias("other_block"))
+        .agg(*parties, F.expr("every(leads) AS leader_only"))
+        .withColumn("leads", F.expr("explode(if(leader_only, array(false), array(false, true)))"))
+    )
     return (
-        held.join(elsewhere, "key")
+        held.join(elsewhere, ["key", "leads"])
         .where("block != other_block")
         .where(
             "probes AND (posters[0] != party OR posters[1] != party)"
@@ -54,3 +60,21 @@ def crossings(holdings: DataFrame) -> DataFrame:
         .select("block", "party", "other_block")
         .distinct()
     )
+
+
+def _contested(holdings: DataFrame) -> DataFrame:
+    """The holdings of keys with several parties and blocks. The most widespread party ``leads``."""
+    held = saved(holdings.select("key", "block", "party", "probes", "posts").distinct())
+    leaders = (
+        held.groupBy("key", "party")
+        .agg(F.expr("count(*) AS n"), F.expr("min(block) AS first"), F.expr("max(block) AS last"))
+        .groupBy("key")
+        .agg(
+            F.expr("max_by(party, n) AS leader"),
+            F.expr("count(*) > 1 AND min(first) < max(last) AS is_contested"),
+        )
+        .where("is_contested")
+        .select("key", "leader")
+    )
+    marked = held.join(saved(leaders), "key").withColumn("leads", F.expr("party = leader"))
+    return saved(marked.drop("leader"))
