@@ -3,8 +3,12 @@
 Each distinct vector is posted in its cell of every hash table, and probes those cells and their
 closest neighbours (see ``lattice``). Vectors that meet are verified a tile at a time (see
 ``tiles``). A pair lies in one tile only, so links are counted without ever being listed.
+
+A crowd of near copies is verified against its centre instead. The vectors within half the
+threshold's angle of it form a *core*, in which the triangle inequality proves every link.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -23,6 +27,8 @@ from millrace.storage import saved, saved_briefly
 _CELLS = "member bigint, scope_hash bigint, own array<bigint>, nearby array<bigint>"
 _VERIFIED = "member bigint, n_links bigint, root bigint"
 _HASHED_AT_ONCE = 64
+# Far above the rounding error of a cosine, so that no pair in a core is below the threshold.
+_CORE_MARGIN = 1e-9
 
 
 def near_duplicates(
@@ -66,10 +72,13 @@ def near_duplicates(
 
     width = widest(members)
     met = _meetings(members, width, LatticeHash(width, threshold, **hashing))
+    related = saved(members.join(tiles.families(met), "member"))
+    cores = _cores(related, _centres(related, met, block_vectors // 4), width, threshold)
     verified = saved(
-        _in_tiles(members, met, block_vectors)
+        _in_tiles(related, cores, met, block_vectors)
         .groupBy("tile")
         .applyInArrow(lambda tile: _verify(tile, width, threshold), _VERIFIED)
+        .unionByName(cores)
     )
     components = connected_components(verified.selectExpr("member AS a", "root AS b"))
     linked = saved(
@@ -97,17 +106,61 @@ def _meetings(members: DataFrame, width: int, lattice: LatticeHash) -> DataFrame
         return tiles.meetings(keys.selectExpr("member", "cell ^ scope_hash AS key", *roles))
 
 
-def _in_tiles(members: DataFrame, met: DataFrame, block_vectors: int) -> DataFrame:
+def _centres(related: DataFrame, met: DataFrame, crowd: int) -> DataFrame:
+    """The ``centre`` of each family's fullest cell, if that holds more than ``crowd`` members."""
+    posted = met.where("posts")
+    fullest = saved(
+        posted.groupBy("key", F.col("hub").alias("member"))
+        .agg(F.expr("count(*) AS n_members"))
+        .where(F.col("n_members") > crowd)
+        .join(related.select("member", "family"), "member")
+        .groupBy("family")
+        .agg(F.expr("max_by(key, struct(n_members, key)) AS key"))
+    )
+    return saved(
+        related.join(posted.join(fullest.select("key"), "key"), "member")
+        .selectExpr("*", "greatest(array_max(vector), -array_min(vector)) AS scale")
+        .selectExpr("family", "scope", "scale", "posexplode(vector) AS (axis, part)")
+        .groupBy("family", "scope", "axis")
+        .agg(F.expr("avg(part / scale) AS part"))
+        .groupBy("family", "scope")
+        .agg(F.expr("sort_array(collect_list(struct(axis, part))).part AS centre"))
+        .withColumn("core", F.monotonically_increasing_id())
+    )
+
+
+def _cores(related: DataFrame, centres: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each member of a core, with its links there and the core's least member as ``root``."""
+    least_cosine = math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
+
+    def is_central(vectors: pa.Array, own_centres: pa.Array) -> pa.Array:
+        cosines = (_directions(vectors, width) * _directions(own_centres, width)).sum(axis=1)
+        return pa.array(cosines >= least_cosine)
+
+    central = saved(
+        related.join(centres, ["family", "scope"])
+        .where(F.arrow_udf(is_central, "boolean")("vector", "centre"))
+        .select("core", "member", "n_rows")
+    )
+    totals = central.groupBy("core").agg(F.expr("sum(n_rows) AS n"), F.expr("min(member) AS root"))
+    return central.join(saved(totals), "core").selectExpr("member", "n - n_rows AS n_links", "root")
+
+
+def _in_tiles(
+    related: DataFrame, cores: DataFrame, met: DataFrame, block_vectors: int
+) -> DataFrame:
     """Each member in its own block's tile, and in those of the blocks where it has candidates."""
-    ordered = numbered(tiles.families(met), ["family", "member"], "number")
-    blocks = ordered.selectExpr("member", "family", f"number DIV {block_vectors} AS block")
-    abroad = tiles.crossings(met.join(blocks, "member").withColumnRenamed("member", "party"))
-    visits = abroad.select("party", "other_block").union(blocks.select("member", "block"))
+    parties = related.join(cores, "member", "left").selectExpr(
+        "member", "family", "nvl(root, member) AS party"
+    )
+    ordered = numbered(saved(parties), ["family", "party", "member"], "number")
+    blocks = ordered.selectExpr("member", "party", f"number DIV {block_vectors} AS block")
+    abroad = blocks.join(tiles.crossings(met.join(blocks, "member")), ["block", "party"])
+    visits = abroad.unionByName(blocks.withColumn("other_block", F.col("block")))
     return (
-        members.join(blocks, "member")
-        .join(visits.withColumnRenamed("party", "member"), "member")
+        related.select("member", "family", "scope", "n_rows", "vector")
+        .join(visits, "member")
         .withColumn("tile", F.expr("sort_array(array(block, other_block))"))
-        .select("tile", "block", "other_block", "member", "family", "scope", "n_rows", "vector")
     )
 
 
@@ -130,13 +183,16 @@ def _cells(
 
 def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Each member's links within the tile, and a member that stands for all that they connect."""
-    members, blocks, families = (tile[name].to_numpy() for name in ("member", "block", "family"))
+    members, blocks, families, parties = (
+        tile[name].to_numpy() for name in ("member", "block", "family", "party")
+    )
     scopes = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
     directions = _directions(tile["vector"], width)
     is_due = (
         (blocks[:, None] == tile["other_block"].to_numpy())
         & (families[:, None] == families)
         & (scopes[:, None] == scopes)
+        & (parties[:, None] != parties)
     )
     one, other = np.nonzero(np.triu(is_due & (directions @ directions.T >= threshold), 1))
     n_rows, n_links = tile["n_rows"].to_numpy(), np.zeros(len(tile), np.int64)

@@ -73,6 +73,28 @@ def test_links_and_components_equal_a_brute_force(spark, block_vectors):
     ]
 
 
+def test_a_crowd_links_across_its_centre_only_as_far_as_the_threshold(spark):
+    # On an arc, the two ends of a core are as far apart as the triangle inequality allows.
+    chance = np.random.default_rng(5)
+    angles = 1 + np.concatenate([chance.normal(size=80) / 1000, chance.uniform(-0.3, 0.3, 120)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])[[*range(200), 0, 0, 150]]
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+
+    result = near_duplicates(table, block_vectors=32).select("vec_id", "n_links")
+
+    assert dict(rows_of(result)) == dict(enumerate((vectors @ vectors.T >= 0.98).sum(axis=1) - 1))
+
+
+def test_a_large_crowd_is_linked_without_comparing_its_pairs(spark):
+    # In blocks this small, its pairs would fill three million tiles.
+    nearly_equal = "transform(sequence(1, 8), axis -> axis + sin(id * axis) / 1e5) AS embedding"
+    table = spark.range(40_000).selectExpr("id AS vec_id", nearly_equal)
+
+    result = near_duplicates(table, block_vectors=16).select("n_links", "component_id")
+
+    assert bag(result) == {(39_999, 0): 40_000}
+
+
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     alone = [*ODD_EMBEDDINGS, (7, [1.0, 2.0], None), (8, [1.0, 2.0], None)]
     same = [(1, [1e300, 2e300], 0), (2, [1e-300, 2e-300, 0.0], 0), *[(3, [1.0, 2.0], 0)] * 2]
