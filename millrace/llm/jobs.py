@@ -119,6 +119,12 @@ def search_embeddings(
     found.write.parquet(output)
 
 
+def measure_recall(spark: SparkSession, index: str, queries: str, output: str, k: int = 10) -> None:
+    """Write, for each query, the share of its ``k`` true neighbours that a stored index finds."""
+    shares = PermutationIndex.read(spark, index).recall(spark.read.parquet(queries), k)
+    shares.write.parquet(output)
+
+
 JOBS = {
     "drop-toxic": drop_toxic,
     "score-quality": score_quality,
@@ -131,6 +137,7 @@ JOBS = {
     "link-embeddings": link_embeddings,
     "index-embeddings": index_embeddings,
     "search-embeddings": search_embeddings,
+    "measure-recall": measure_recall,
 }
 
 

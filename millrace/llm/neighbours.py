@@ -104,6 +104,17 @@ class PermutationIndex:
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
         return ranked.where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int = 10, **options: float) -> DataFrame:
+        """Each ``query_id`` with the share of its true neighbours that ``search`` finds.
+
+        The truth takes the distance to every vector, so this is for tuning on some queries. A
+        query without any candidate has no row.
+        """
+        found = self.search(queries, k, **options).select("query_id", "vec_id", "rank")
+        exact = self.search(queries, k, **options | {"rerank_share": 1.0})
+        compared = exact.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
+        return compared.groupBy("query_id").agg(F.expr("count(rank) / count(*) AS recall"))
+
 
 class _InvertedFiles:
     """For each pivot, the rows of a shard that are near it, and its rank among their pivots."""

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.llm.jobs import measure_recall
 from millrace.llm.lattice import STEPS, LatticeHash, nearest_points
 from millrace.llm.neighbours import PermutationIndex
 from millrace.llm.queries import nearest_embeddings
@@ -117,6 +118,22 @@ def test_most_true_neighbours_are_found_across_shards(spark):
     assert recall(rows_of(found), list(range(9000)), vectors, 10) >= 0.9
 
 
+def test_the_measured_recall_of_a_poor_index_is_that_of_a_brute_force(spark, tmp_path):
+    vectors = np.random.default_rng(6).normal(size=(2000, 48))
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    poor, asked = PermutationIndex.build(table, n_pivots=8, depth=4), table.where("vec_id < 40")
+    index, queries, output = (str(tmp_path / name) for name in ("index", "queries", "output"))
+    poor.write(index)
+    asked.write.parquet(queries)
+
+    measure_recall(spark, index, queries, output, k=2)
+
+    expected = recall(rows_of(poor.search(asked, k=2)), list(range(2000)), vectors, 2)
+    shares = dict(rows_of(spark.read.parquet(output)))
+    assert expected < 1 and shares.keys() == set(range(40))
+    assert np.mean(list(shares.values())) == pytest.approx(expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0], 0), (5, [1.0, 1.0], 0), (5, [1.0, 1.0], 0), (4, [1.0, -1.0], None)]
     table = embeddings(spark, [*usable, *ODD_EMBEDDINGS, (None, [1.0], 0)])
