@@ -50,11 +50,13 @@ class ParquetFeed:
     """A Parquet file, or a folder that may keep growing.
 
     Files are streamed oldest first. Jobs that depend on arrival order need a later file to
-    hold later rows, unless all files are read in one batch.
+    hold later rows, unless all files are read in one batch. Either ``files_per_batch`` or
+    ``bytes_per_batch`` cuts a backlog into batches; a batch holds at least one whole file.
     """
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._load(spark, spark.read.schema(schema))
@@ -63,6 +65,8 @@ class ParquetFeed:
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return self._load(spark, reader)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:

@@ -38,6 +38,18 @@ def inbox(tmp_path):
     return Inbox(tmp_path / "input", ROWS)
 
 
+@pytest.mark.parametrize(("n_files", "expected"), [(2.5, [[1, 2], [3]]), (0.5, [[1], [2], [3]])])
+def test_a_backlog_is_cut_into_batches_by_its_bytes(spark, inbox, run, tmp_path, n_files, expected):
+    inbox.deliver(arriving(1), arriving(2), arriving(3))
+    n_bytes = int(n_files * (tmp_path / "input" / "1.parquet").stat().st_size)
+    feed = replace(inbox.feed, files_per_batch=None, bytes_per_batch=n_bytes)
+    batches = []
+
+    run_batches(feed.stream(spark, ROWS), lambda batch: batches.append(ids(batch.rows)), run)
+
+    assert batches == expected
+
+
 @pytest.fixture
 def copy_job(spark, inbox, tmp_path):
     """Copies even ids at once and odd ones at the end of the input; returns all copied ids."""
