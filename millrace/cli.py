@@ -103,12 +103,13 @@ def run_job(jobs: Mapping[str, Callable], argv: Sequence[str] | None, **usage: s
 
 
 def parse_source(address: str) -> Feed:
-    """A feed from its address. A path takes ``files_per_batch``, and a topic ``partitions``."""
+    """A feed from its address. Its query string sets the feed's fields, or connector options."""
     parts = urlsplit(address)
     options = dict(parse_qsl(parts.query))
     if parts.scheme == "kafka":
-        start, count = options.pop("start", "earliest"), int(options.pop("partitions", 0))
-        return KafkaFeed(parts.netloc, parts.path[1:], start, options, partitions=count or None)
+        chosen = {name: options.pop(name) for name in ("start", "clock") if name in options}
+        count = int(options.pop("partitions", 0)) or None
+        return KafkaFeed(parts.netloc, parts.path[1:], options=options, partitions=count, **chosen)
     return ParquetFeed(address.partition("?")[0], **{k: int(v) for k, v in options.items()})
 
 

@@ -15,6 +15,8 @@ from millrace.storage import Location
 
 # A record's id holds its offset in the low bits and its partition above them.
 _OFFSET_BITS = 48
+# The connector's code for a timestamp that the broker set when it appended the record.
+_LOG_APPEND_TIME = 1
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,11 @@ class KafkaFeed:
     ``start`` applies when a stream first attaches; later runs resume from their checkpoint.
     ``options`` go to the connector, for instance ``maxOffsetsPerTrigger``. Without the number of
     ``partitions``, a job that merges them reads the topic once to find them.
+
+    ``clock`` says what ``arrived_at`` is. By the reader's clock a whole batch arrives at once. By
+    the broker's, each record arrives when it was appended, so the partitions interleave and state
+    expires within a backlog just as it would have live. That needs a topic whose
+    ``message.timestamp.type`` is ``LogAppendTime``, and batches that read all that is there.
     """
 
     brokers: str
@@ -32,14 +39,27 @@ class KafkaFeed:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
     partitions: int | None = None
+    clock: Literal["reader", "broker"] = "reader"
+
+    def __post_init__(self) -> None:
+        if self.clock not in ("reader", "broker"):
+            raise ValueError(f"the clock must be 'reader' or 'broker', not {self.clock!r}")
+        if self.clock == "broker" and "maxoffsetspertrigger" in map(str.lower, self.options):
+            raise ValueError("batches cut by maxOffsetsPerTrigger do not follow the broker's clock")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.read.format(self.connector)
-        return _from_wire(reader.load(**self._options("earliest")), schema)
+        return _from_wire(reader.load(**self._options("earliest")), schema, self._arrival())
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.format(self.connector)
-        return _from_wire(reader.load(**self._options(self.start)), schema)
+        return _from_wire(reader.load(**self._options(self.start)), schema, self._arrival())
+
+    def _arrival(self) -> Column:
+        if self.clock == "reader":
+            return F.current_timestamp()
+        appended_at = F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp"))
+        return appended_at.otherwise(F.raise_error(f"topic {self.topic} has no LogAppendTime"))
 
     def _options(self, start: str) -> dict[str, str]:
         return {
@@ -95,7 +115,7 @@ def partitions_of(spark: SparkSession, topic: Source) -> list[int]:
     return sorted(partition for (partition,) in found.collect())
 
 
-def _from_wire(wire: DataFrame, schema: str) -> DataFrame:
+def _from_wire(wire: DataFrame, schema: str, arrived_at: Column) -> DataFrame:
     identity = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     text = F.col("value").cast("string")
     columns = {
@@ -104,7 +124,7 @@ def _from_wire(wire: DataFrame, schema: str) -> DataFrame:
         "topic_partition": F.col("partition"),
         "topic_offset": F.col("offset"),
         "rowtime": F.col("timestamp"),
-        "arrived_at": F.current_timestamp(),
+        "arrived_at": arrived_at,
         "record_key": F.col("key").cast("string"),
         "headers": F.col("headers").cast(HEADERS_TYPE),
         "payload": text,

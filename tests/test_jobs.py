@@ -206,6 +206,8 @@ def test_addresses_name_folders_or_broker_topics():
         "a:1,b:2", "raw", "latest", {"minPartitions": "9"}
     )
     assert cli.parse_source("kafka://a:1/raw?partitions=8") == KafkaFeed("a:1", "raw", partitions=8)
+    assert cli.parse_source("kafka://a:1/t?clock=broker") == KafkaFeed("a:1", "t", clock="broker")
+    assert cli.parse_source("/feed?bytes_per_batch=9") == ParquetFeed("/feed", bytes_per_batch=9)
     assert cli.parse_topic("kafka://a:1/clean") == KafkaTopic("a:1", "clean")
     assert cli.parse_topic("/topics/clean") == FolderTopic("/topics/clean")
 

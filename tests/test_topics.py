@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -21,7 +22,13 @@ from millrace.jobs.order_windows import window_orders
 from millrace.sinks.folders import read_rows
 from millrace.sinks.topics import PUBLISHED_RECORDS, KafkaTopic
 from millrace.sources.changelog import messages
-from millrace.sources.feeds import TOPIC_RECORDS, USER_CHANGES, topic_stream
+from millrace.sources.feeds import (
+    LINE_ORDER,
+    TOPIC_RECORDS,
+    USER_CHANGES,
+    line_stream,
+    topic_stream,
+)
 from millrace.sources.topics import FromLatest, KafkaFeed
 from millrace.streaming.runs import Run, append_stream
 from tests.support import START, Inbox, at, rows_of, topic_record
@@ -34,7 +41,8 @@ def connector(spark):
     """A format with the real connector's options and columns, backed by files.
 
     Records are a second apart, and go in turn to partitions whose offsets lie far apart. The
-    option ``behind`` says how many records of the odd partitions each batch leaves unread.
+    option ``behind`` says how many records of the odd partitions each batch leaves unread, and
+    ``stamps`` gives the type of their timestamps.
     """
 
     def topic_file(options):
@@ -44,10 +52,11 @@ def connector(spark):
     def stored(options):
         lines = topic_file(options).read_text().split()
         partitions = {str(number): [] for number in range(N_PARTITIONS)}
+        stamps = int(options.get("stamps", 0))
         for n, line in enumerate(lines):
             (key, value, headers), number = pickle.loads(bytes.fromhex(line)), n % N_PARTITIONS
             place = number, 1000 * number + n // N_PARTITIONS, START + timedelta(seconds=n)
-            partitions[str(number)].append((key, value, "t", *place, 0, headers))
+            partitions[str(number)].append((key, value, "t", *place, stamps, headers))
         return partitions
 
     class Reader(DataSourceReader):
@@ -153,6 +162,27 @@ def test_only_truly_late_lines_are_dropped_however_the_partitions_are_read(
     assert sorted(closed) == [(n,) for n in range(70) if n != 30]
 
 
+def test_a_backlog_arrives_record_by_record_on_the_brokers_clock(spark, connector, send, tmp_path):
+    send("raw", *map(str, range(20)))
+    source = KafkaFeed(str(tmp_path), "raw", "earliest", {"stamps": "1"}, connector, clock="broker")
+    output = str(tmp_path / "output")
+
+    append_stream(line_stream(spark, source), output, Run(str(tmp_path / "checkpoint")))
+
+    lines = spark.read.parquet(output).orderBy(*LINE_ORDER).select("line", "arrived_at")
+    assert rows_of(lines) == [(str(n), at(n)) for n in range(20)]
+
+
+def test_the_brokers_clock_is_refused_where_it_gives_no_order(spark, connector, send, tmp_path):
+    send("raw", "stamped by its sender")
+    source = KafkaFeed(str(tmp_path), "raw", connector=connector, clock="broker")
+
+    with pytest.raises(SparkRuntimeException, match="LogAppendTime"):
+        source.read(spark, TOPIC_RECORDS).collect()
+    with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
+        KafkaFeed("a:1", "raw", options={"maxOffsetsPerTrigger": "9"}, clock="broker")
+
+
 def test_a_broker_topic_is_read_from_its_latest_offsets(spark, connector, send, tmp_path):
     send("raw", "old")
     records = topic_stream(spark, KafkaFeed(str(tmp_path), "raw", "latest", connector=connector))
