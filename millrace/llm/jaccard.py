@@ -8,6 +8,8 @@
    its costliest lookups, so a passage that many documents share brings no candidates (see
    ``segment_index``).
 3. Candidates are verified on their whole sets, in tiles of a bounded size (see ``tiles``).
+   Where a family is too large for its neighbouring blocks to settle it, the candidates that are
+   left must pass a second exact test (see ``prefixes``), and are then packed into new blocks.
 
 A *member* is a set in one band. Shingles are compared by 64-bit hashes.
 """
@@ -21,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import narrowed_to
-from millrace.llm import arrays, parcels, segment_index, tiles
+from millrace.frames import narrowed_to, union_all
+from millrace.llm import arrays, parcels, prefixes, segment_index, tiles
 from millrace.llm.frames import document_key, numbered
 from millrace.llm.segments import Segmentation
 from millrace.llm.words import NOT_BLANK, TextBytes, Words
@@ -61,6 +63,8 @@ class JaccardJoin:
         self._documents = documents
         self._shingle_words = shingle_words
         self._segmentation = Segmentation(threshold)
+        self._block_sets = block_sets
+        self._entries_per_task = entries_per_task
         texts = documents.select(document_key().alias("key"), "text").select("key.*", "text")
         self._rows, suspects = self._screened(texts, entries_per_task)
         release_shuffles(documents.sparkSession)
@@ -85,8 +89,11 @@ class JaccardJoin:
         Unlike the components, these grow with the square of a group of near copies.
         """
         members = self._members.withColumn("party", F.col("class"))
-        in_tiles = _nearby_tiles(members).unionByName(self._distant_tiles(members))
-        links = self._verified(in_tiles, spanning=False).distinct()
+        in_tiles = [_nearby_tiles(members)]
+        if not (wide := _wide_families(members)).isEmpty():
+            unsettled, met = self._unsettled(members.join(wide, "family"))
+            in_tiles += [_nearby_tiles(unsettled), _distant_tiles(unsettled, met)]
+        links = self._verified(union_all(in_tiles), spanning=False).distinct()
         names = self._rows.where("row = class").select("class", "class_id")
         named = links.join(names.toDF("a", "a_id"), "a").join(names.toDF("b", "b_id"), "b")
         return named.selectExpr(
@@ -165,11 +172,11 @@ class JaccardJoin:
         links = saved(self._verified(_nearby_tiles(alone), spanning=True))
         components = connected_components(links).toDF("class", "component")
 
-        spans = self._members.groupBy("family").agg(F.expr("max(block) - min(block) AS span"))
-        if not (wide := saved(spans.where("span > 1").select("family"))).isEmpty():
-            grouped = self._members.join(wide, "family").join(components, "class", "left")
-            grouped = grouped.withColumn("party", F.coalesce("component", "class"))
-            more = self._verified(self._distant_tiles(grouped), spanning=True)
+        if not (wide := _wide_families(alone)).isEmpty():
+            unsettled, met = self._unsettled(_in_parties(alone.join(wide, "family"), components))
+            links = links.union(saved(self._verified(_nearby_tiles(unsettled), spanning=True)))
+            grouped = _in_parties(unsettled, connected_components(links).toDF("class", "component"))
+            more = self._verified(_distant_tiles(grouped, met), spanning=True)
             components = connected_components(links.union(more)).toDF("class", "component")
 
         classes = self._rows.where("row = class").join(components, "class")
@@ -182,12 +189,20 @@ class JaccardJoin:
             }
         )
 
-    def _distant_tiles(self, members: DataFrame) -> DataFrame:
-        """Members in the tiles of blocks that are no neighbours, where they have candidates."""
-        holdings = self._met.join(members.select("member", "block", "party"), "member")
-        visits = tiles.crossings(holdings).where("abs(block - other_block) > 1")
-        tile = F.expr("sort_array(array(block, other_block))")
-        return members.join(visits, ["block", "party"]).withColumn("tile", tile).drop("other_block")
+    def _unsettled(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members that may yet link with another party, in new blocks, and their meetings.
+
+        Each party lies in one piece, so a large one faces few blocks of outsiders.
+        """
+        by_prefix = prefixes.holdings(members, self._segmentation, self._entries_per_task)
+        met = tiles.cheaper_meetings(self._met, by_prefix, members)
+        release_shuffles(members.sparkSession)
+        related = members.drop("family").join(tiles.families(met), "member")
+        starts = saved(related.groupBy("family", "party").agg(F.expr("min(block) AS start")))
+        blocks = _blocks(
+            related.join(starts, ["family", "party"]), ["start", "party"], self._block_sets
+        )
+        return saved(members.drop("family", "block").join(blocks, "member")), met
 
     def _verified(self, in_tiles: DataFrame, spanning: bool) -> DataFrame:
         segmentation = self._segmentation
@@ -204,18 +219,33 @@ def _in_blocks(members: DataFrame, met: DataFrame, block_sets: int) -> DataFrame
         F.expr("collect_list(if(probes, key, NULL)) AS probed"),
         F.expr("collect_list(if(posts, key, NULL)) AS posted"),
     )
-    related = members.select("member", "band", "top_hash", "n_shingles").join(
-        tiles.families(met), "member"
-    )
-    ordered = numbered(saved(related), ["band", "family", "top_hash", "member"], "number")
+    blocks = _blocks(members.join(tiles.families(met), "member"), ["top_hash"], block_sets)
+    sets = members.select("member", "class", "band", "is_home", "n_shingles", "shingles")
+    return saved(sets.join(blocks, "member").join(keys, "member"))
+
+
+def _blocks(members: DataFrame, within_family: list[str], block_sets: int) -> DataFrame:
+    """Each ``member`` with its ``family`` and ``block``, when families lie in the given order."""
+    order = ["band", "family", *within_family, "member"]
+    ordered = numbered(saved(members.select(*order, "n_shingles")), order, "number")
     places = f"ceil(max(n_shingles) / {_SHINGLES_PER_PLACE})"
     # There are a few dozen bands.
     capacities = saved(ordered.groupBy("band").agg(F.expr(f"ceil({block_sets} / {places}) AS n")))
-    placed = ordered.join(F.broadcast(capacities), "band").selectExpr(
+    return ordered.join(F.broadcast(capacities), "band").selectExpr(
         "member", "family", "shiftleft(band, 48) + number DIV n AS block"
     )
-    sets = members.select("member", "class", "shingles")
-    return saved(sets.join(placed, "member").join(keys, "member"))
+
+
+def _wide_families(members: DataFrame) -> DataFrame:
+    """Each ``family`` that has members in blocks that are no neighbours."""
+    spans = members.groupBy("family").agg(F.expr("max(block) - min(block) AS span"))
+    return saved(spans.where("span > 1").select("family"))
+
+
+def _in_parties(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with all that are known to be connected in one ``party``."""
+    labelled = members.join(components, "class", "left")
+    return labelled.withColumn("party", F.coalesce("component", "class")).drop("component")
 
 
 def _nearby_tiles(members: DataFrame) -> DataFrame:
@@ -224,6 +254,14 @@ def _nearby_tiles(members: DataFrame) -> DataFrame:
     return members.selectExpr("*", f"explode({both}) AS tile")
 
 
+def _distant_tiles(members: DataFrame, met: DataFrame) -> DataFrame:
+    """Members in the tiles of blocks that are no neighbours, where they have candidates."""
+    holdings = met.join(members.select("member", "block", "party"), "member")
+    visits = tiles.crossings(holdings).where("abs(block - other_block) > 1")
+    tile = F.expr("sort_array(array(block, other_block))")
+    return members.join(visits, ["block", "party"]).withColumn("tile", tile).drop("other_block")
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     shingles, bounds, _ = arrays.row_tallies(*Words(TextBytes.of(texts), NOT_BLANK).shingles(width))
     return shingles, bounds

@@ -38,6 +38,10 @@ class Segmentation:
         """Whether intersections and unions of these sizes reach the threshold."""
         return shared * self._all >= together * self._shared
 
+    def reach(self, sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """The size of the largest partner with which so many shared elements make a link."""
+        return shared * (self._all + self._shared) // self._shared - sizes
+
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bands in which sets of these sizes are compared, and each set's bounds among them.
 

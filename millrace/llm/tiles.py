@@ -10,8 +10,9 @@ is thus spread over many tasks, and each of its members travels once per tile, n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import union_all
 from millrace.operators.graphs import connected_components
-from millrace.storage import saved
+from millrace.storage import saved, saved_briefly
 
 
 def meetings(holdings: DataFrame) -> DataFrame:
@@ -33,6 +34,30 @@ def families(met: DataFrame) -> DataFrame:
     return connected_components(met.selectExpr("member AS a", "hub AS b")).toDF("member", "family")
 
 
+def cheaper_meetings(one: DataFrame, other: DataFrame, members: DataFrame) -> DataFrame:
+    """The meetings between parties, when each member probes in just one of two searches.
+
+    Either search must lead a member to all of its partners, so it takes that with the shorter
+    lists. Only the given ``members`` take part, each with its ``block`` and ``party``.
+    """
+    searches = [
+        holdings.select("member", "key", "probes", "posts", F.lit(is_first).alias("is_first"))
+        for holdings, is_first in ((one, True), (other, False))
+    ]
+    places = members.select("member", "block", "party")
+    with saved_briefly(union_all(searches).join(places, "member")) as held:
+        posted = held.where("posts")
+        excess = "sum(if(is_first, n_rivals, -n_rivals)) OVER (PARTITION BY member)"
+        probed = saved(
+            _with_rivals(held.where("probes"), posted)
+            .withColumn("excess", F.expr(excess))
+            .where("is_first = (excess <= 0)")
+            .selectExpr("member", "key", "block", "party", "probes", "false AS posts")
+        )
+        found = _with_rivals(posted, probed).withColumn("probes", F.lit(False))
+        return meetings(probed.union(found.select(probed.columns)).drop("block", "party"))
+
+
 def crossings(holdings: DataFrame) -> DataFrame:
     """Each ``party`` of each ``block``, with every ``other_block`` in which it has a candidate.
 
@@ -62,6 +87,15 @@ def crossings(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _with_rivals(holdings: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The holdings that face another party. ``n_rivals`` counts each party once for each block."""
+    lists = rivals.groupBy("key").agg(
+        F.expr("count(DISTINCT block, party) AS n_rivals"),
+        F.expr("array(min(party), max(party)) AS rivals"),
+    )
+    return holdings.join(saved(lists), "key").where("rivals[0] != party OR rivals[1] != party")
+
+
 def _contested(holdings: DataFrame) -> DataFrame:
     """The holdings of keys with several parties and blocks. The most widespread party ``leads``."""
     held = saved(holdings.select("key", "block", "party", "probes", "posts").distinct())

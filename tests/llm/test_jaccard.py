@@ -50,6 +50,13 @@ def drifting_families(chance):
     return texts
 
 
+def edited(chance, text, n_edits):
+    words = text.split()
+    for place in chance.sample(range(len(words)), n_edits):
+        words[place] = prose(chance, 1)
+    return " ".join(words)
+
+
 @pytest.mark.parametrize("width, threshold, block_sets", [(5, 0.8, 512), (2, 0.6, 4)])
 def test_the_join_finds_exactly_the_pairs_of_a_brute_force(spark, width, threshold, block_sets):
     rows = list(enumerate(drifting_families(random.Random(width))))
@@ -73,6 +80,54 @@ def test_the_join_finds_exactly_the_pairs_of_a_brute_force(spark, width, thresho
     ]
 
 
+def test_copies_too_edited_to_link_do_not_visit_every_block(spark, monkeypatch):
+    chance = random.Random(3)
+    text = prose(chance, 150)
+    texts = [edited(chance, text, chance.choice([1, 1, 4, 5, 6])) for _ in range(800)]
+    rows = list(enumerate([*texts, " ".join(text.split()[:125])]))
+    component = least_reachable(all_links({n: shingles(text, 5) for n, text in rows}, 0.8))
+    verified, n_visits = JaccardJoin._verified, []
+
+    def counted(join, in_tiles, spanning):
+        n_visits.append(in_tiles.count())
+        return verified(join, in_tiles, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+
+    result = JaccardJoin(documents(spark, rows), block_sets=16).components()
+
+    expected = [(doc_id, component.get(doc_id, doc_id)) for doc_id, _ in rows]
+    assert sorted(rows_of(result.select("doc_id", "component_id"))) == expected
+    # The copies fill fifty blocks.
+    assert sum(n_visits) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("width, threshold", [(1, 0.8), (3, 0.5)])
+def test_a_large_group_around_the_threshold_loses_no_link(spark, width, threshold):
+    chance = random.Random(width)
+    words = prose(chance, 48).split()
+    cut = [" ".join(words[chance.randrange(6) : chance.randrange(34, 49)]) for _ in range(250)]
+    rows = list(enumerate(edited(chance, text, chance.randrange(1, 9)) for text in cut))
+    links = all_links({doc_id: shingles(text, width) for doc_id, text in rows}, threshold)
+    component = least_reachable(links)
+
+    join = JaccardJoin(documents(spark, rows), width, threshold, 8, 2000)
+
+    assert sorted(rows_of(join.pairs().select("class_id", "other_id"))) == sorted(links)
+    assert sorted(rows_of(join.components().select("doc_id", "component_id"))) == [
+        (doc_id, component.get(doc_id, doc_id)) for doc_id, _ in rows
+    ]
+
+
+def test_a_large_group_that_its_neighbouring_blocks_settle_is_one_component(spark):
+    text = prose(random.Random(4), 200)
+    rows = [(doc_id, f"{text} {doc_id}") for doc_id in range(40)]
+
+    result = JaccardJoin(documents(spark, rows), block_sets=4).components()
+
+    assert bag(result.select("component_id")) == Counter({(0,): len(rows)})
+
+
 def test_one_row_of_each_group_survives_and_all_without_words(spark):
     copies = [(9010, LONG_TEXT + " more"), (9011, "A row  that comes TWICE"), (9002, "")]
     docs = documents(spark, ODD_DOCUMENTS + copies + [(9012, "a text without an id")])
