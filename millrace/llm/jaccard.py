@@ -192,12 +192,18 @@ class JaccardJoin:
     def _unsettled(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members that may yet link with another party, in new blocks, and their meetings.
 
+        Segments shared by chance tie ever more groups into one family as a corpus grows. Prefixes
+        part them again, so only the groups that still overflow a block fetch their segments' keys.
         Each party lies in one piece, so a large one faces few blocks of outsiders.
         """
         by_prefix = prefixes.holdings(members, self._segmentation, self._entries_per_task)
-        met = tiles.cheaper_meetings(self._met, by_prefix, members)
-        release_shuffles(members.sparkSession)
+        met = tiles.rival_meetings(by_prefix)
         related = members.drop("family").join(tiles.families(met), "member")
+        if not (crowded := _overflowing(related, self._block_sets)).isEmpty():
+            cheaper = tiles.cheaper_meetings(self._met, met, crowded)
+            met = saved(met.join(crowded, "member", "left_anti").unionByName(cheaper))
+            related = members.drop("family").join(tiles.families(met), "member")
+        release_shuffles(members.sparkSession)
         starts = saved(related.groupBy("family", "party").agg(F.expr("min(block) AS start")))
         blocks = _blocks(
             related.join(starts, ["family", "party"]), ["start", "party"], self._block_sets
@@ -242,6 +248,13 @@ def _wide_families(members: DataFrame) -> DataFrame:
     return saved(spans.where("span > 1").select("family"))
 
 
+def _overflowing(members: DataFrame, block_sets: int) -> DataFrame:
+    """Each ``member`` of a family too large for one block, with its ``block`` and ``party``."""
+    places = F.expr(f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE})) AS n_places")
+    large = saved(members.groupBy("family").agg(places).where(F.col("n_places") > block_sets))
+    return saved(members.join(large, "family").select("member", "block", "party"))
+
+
 def _in_parties(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members, with all that are known to be connected in one ``party``."""
     labelled = members.join(components, "class", "left")

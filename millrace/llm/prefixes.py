@@ -4,6 +4,8 @@ Edited copies of one text share segments even when they differ too much to link.
 shingles ordered from the rarest, two sets share at most what is left of either from their first
 common shingle on (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
 detection", 2008). A copy's edits come first in that order, so one with too many meets nobody.
+Only links between parties are sought, so a shingle that a single party holds counts as an edit too.
+Copies that are already connected thus drop out together, however many they are.
 
 Shingles are counted in parcels (see ``parcels``). Repeats are combined before they leave a task.
 """
@@ -18,15 +20,23 @@ from millrace.llm.segments import Segmentation
 from millrace.llm.words import HashIndex
 from millrace.storage import saved
 
-_QUESTIONS = "bucket bigint, shingles binary, counts binary, chunk bigint"
+_QUESTIONS = "bucket bigint, shingles binary, counts binary, parties binary, chunk bigint"
 _ANSWERS = "bucket bigint, shingles binary, counts binary"
-_PREFIXES = "member bigint, shingle bigint, size bigint, reach bigint, posts boolean"
+_PREFIXES = """
+    member bigint, block bigint, party bigint,
+    shingle bigint, size bigint, reach bigint, posts boolean
+"""
 # A shingle has one list for each such step in size, so a short set does not expose the longer ones.
 _SIZE_STEP = 1.02
+# Stands for the party of a shingle that several hold. Real parties are never negative.
+_SEVERAL = -1
 
 
 def holdings(members: DataFrame, segmentation: Segmentation, entries_per_task: int) -> DataFrame:
-    """What each member posts, and probes that cannot miss a smaller partner in its ``family``."""
+    """What each member posts, and probes that cannot miss a smaller partner of another ``party``.
+
+    Partners are sought in the member's ``family``. Each holding names its ``block`` and ``party``.
+    """
     prefixes = saved(_prefixes(members, segmentation, entries_per_task))
     step = F.floor(F.log(_SIZE_STEP, "size"))
     posted = prefixes.where("posts").withColumn("key", F.xxhash64("shingle", step))
@@ -36,8 +46,9 @@ def holdings(members: DataFrame, segmentation: Segmentation, entries_per_task: i
     probed = prefixes.join(saved(lists), "shingle").where(
         "least_size <= least(size, reach) AND size <= most_reach"
     )
-    return probed.selectExpr("member", "key", "true AS probes", "false AS posts").union(
-        posted.selectExpr("member", "key", "false AS probes", "true AS posts")
+    held = "member", "block", "party", "key"
+    return probed.selectExpr(*held, "true AS probes", "false AS posts").union(
+        posted.selectExpr(*held, "false AS probes", "true AS posts")
     )
 
 
@@ -45,7 +56,7 @@ def _prefixes(members: DataFrame, segmentation: Segmentation, entries_per_task:
     """Each shingle that a set may share first with a partner of at most ``reach`` shingles."""
     n_chunks = parcels.buckets_for(members, F.col("n_shingles"), entries_per_task)
     chunks = (
-        members.select("member", "family", "is_home", "shingles")
+        members.select("member", "family", "block", "party", "is_home", "shingles")
         .withColumn("chunk", F.pmod(F.xxhash64("member"), F.lit(n_chunks)))
         .groupBy("chunk")
     )
@@ -66,18 +77,30 @@ def _family_shingles(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return shingles ^ np.repeat(salts, np.diff(bounds)), bounds
 
 
+def _sole_parties(which: np.ndarray, parties: np.ndarray) -> np.ndarray:
+    """The party of each distinct shingle, given ``which`` of them each of these parties holds."""
+    sole = np.empty(which.max() + 1, np.int64)
+    sole[which] = parties
+    sole[which[sole[which] != parties]] = _SEVERAL
+    return sole
+
+
 def _questions(chunk: pa.Table, n_buckets: int) -> pa.Table:
-    distinct, counts = np.unique(_family_shingles(chunk)[0], return_counts=True)
-    sent = parcels.dealt(parcels.bucket_of(distinct, n_buckets), shingles=distinct, counts=counts)
+    shingles, bounds = _family_shingles(chunk)
+    distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    parties = _sole_parties(which, np.repeat(chunk["party"].to_numpy(), np.diff(bounds)))
+    buckets = parcels.bucket_of(distinct, n_buckets)
+    sent = parcels.dealt(buckets, shingles=distinct, counts=counts, parties=parties)
     return sent.append_column("chunk", pa.repeat(chunk["chunk"][0], len(sent)))
 
 
 def _answers(bucket: pa.Table) -> pa.Table:
-    """For each chunk, how many sets hold each of its shingles that occurs again."""
+    """For each chunk, how many sets hold each of its shingles that several parties share."""
     shingles, bounds = arrays.unpacked(bucket["shingles"], np.uint64)
     _, which = np.unique(shingles, return_inverse=True)
     totals = np.bincount(which, arrays.unpacked(bucket["counts"], np.int64)[0])[which]
-    shared = np.flatnonzero(totals > 1)
+    parties = _sole_parties(which, arrays.unpacked(bucket["parties"], np.int64)[0])[which]
+    shared = np.flatnonzero(parties == _SEVERAL)
     askers = np.repeat(bucket["chunk"].to_numpy(), np.diff(bounds))[shared]
     return parcels.dealt(askers, shingles=shingles[shared], counts=totals[shared])
 
@@ -94,7 +117,7 @@ def _rarest(segmentation: Segmentation, chunk: pa.Table, answers: pa.Table) -> p
     n_left = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
     reach = segmentation.reach(sizes, n_left)
     columns = {
-        "member": chunk["member"].to_numpy()[owners],
+        **{name: chunk[name].to_numpy()[owners] for name in ("member", "block", "party")},
         "shingle": shingles[shared].view(np.int64),
         "size": sizes,
         "reach": reach,

@@ -34,6 +34,12 @@ def families(met: DataFrame) -> DataFrame:
     return connected_components(met.selectExpr("member AS a", "hub AS b")).toDF("member", "family")
 
 
+def rival_meetings(holdings: DataFrame) -> DataFrame:
+    """The meetings between parties. Here each holding names its ``block`` and ``party``."""
+    posted = holdings.where("posts")
+    return _meetings_of(_with_rivals(holdings.where("probes"), posted), posted)
+
+
 def cheaper_meetings(one: DataFrame, other: DataFrame, members: DataFrame) -> DataFrame:
     """The meetings between parties, when each member probes in just one of two searches.
 
@@ -48,14 +54,12 @@ def cheaper_meetings(one: DataFrame, other: DataFrame, members: DataFrame) -> Da
     with saved_briefly(union_all(searches).join(places, "member")) as held:
         posted = held.where("posts")
         excess = "sum(if(is_first, n_rivals, -n_rivals)) OVER (PARTITION BY member)"
-        probed = saved(
+        chosen = (
             _with_rivals(held.where("probes"), posted)
             .withColumn("excess", F.expr(excess))
             .where("is_first = (excess <= 0)")
-            .selectExpr("member", "key", "block", "party", "probes", "false AS posts")
         )
-        found = _with_rivals(posted, probed).withColumn("probes", F.lit(False))
-        return meetings(probed.union(found.select(probed.columns)).drop("block", "party"))
+        return _meetings_of(chosen, posted)
 
 
 def crossings(holdings: DataFrame) -> DataFrame:
@@ -87,6 +91,13 @@ def crossings(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _meetings_of(probes: DataFrame, posted: DataFrame) -> DataFrame:
+    """The meetings of these probes with what other parties have posted."""
+    probed = saved(probes.selectExpr("member", "key", "block", "party", "probes", "false AS posts"))
+    found = _with_rivals(posted, probed).withColumn("probes", F.lit(False))
+    return meetings(probed.union(found.select(probed.columns)).drop("block", "party"))
+
+
 def _with_rivals(holdings: DataFrame, rivals: DataFrame) -> DataFrame:
     """The holdings that face another party. ``n_rivals`` counts each party once for each block."""
     lists = rivals.groupBy("key").agg(

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from millrace import storage
 from millrace.llm.jaccard import JaccardJoin
 from millrace.llm.queries import similar_documents
 from tests.llm.support import (
@@ -102,6 +103,31 @@ def test_copies_too_edited_to_link_do_not_visit_every_block(spark, monkeypatch):
     assert sum(n_visits) < 10 * len(rows)
 
 
+def test_settled_copies_in_a_large_family_are_not_listed_under_all_their_keys(spark, monkeypatch):
+    chance = random.Random(5)
+    text = prose(chance, 200)
+    versions = [edited(chance, text, 7) for _ in range(40)]
+    rows = list(enumerate(f"{version} {n}" for version in versions for n in range(5)))
+    component = least_reachable(all_links({n: shingles(text, 5) for n, text in rows}, 0.8))
+    # The versions share segments, but differ too much to link.
+    assert len(set(component.values())) == len(versions)
+    join = JaccardJoin(documents(spark, rows), block_sets=16)
+    stored_at, n_stored = storage._stored_at, []
+
+    def counted(location, table):
+        stored = stored_at(location, table)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(storage, "_stored_at", counted)
+
+    result = join.components()
+
+    expected = [(doc_id, component.get(doc_id, doc_id)) for doc_id, _ in rows]
+    assert sorted(rows_of(result.select("doc_id", "component_id"))) == expected
+    assert max(n_stored) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("width, threshold", [(1, 0.8), (3, 0.5)])
 def test_a_large_group_around_the_threshold_loses_no_link(spark, width, threshold):
     chance = random.Random(width)
