Look up kept rows once per batch in the time joins

Symptom: After a restart, time_joins_survive_redelivery read the rows kept from earlier batches four times, and part of the new batch twice.
Evidence: Each output's pair count and join rebuilt the key filters and rescanned about 152,000 kept rows, and three concurrent actions started on an unfilled batch cache.
Fix: new_pairs keeps the matching earlier rows for the length of the batch, and the steps that fill the caches run before the two concurrent writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 984 s, shuffle 1.52 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 11.41 -> 9.33 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2738 -> 2813 s, shuffle 9.58 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 95.66 -> 55.58 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 939 -> 1018 s, shuffle 1.52 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 16.02 -> 9.33 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,7 +1,7 @@
 """Pairs facts with the changes to their users that lie close in time."""
 
-from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,17 +70,15 @@ def join_in_time(
         earlier_sent = kept(batch, sent, "changed_at", upper, now)
         earlier_seen = kept(batch, seen, "fact_at", -lower, now)
 
-        def write(join: Callable[..., DataFrame], output: str | None) -> None:
+        # The quarantine and the pair counts fill the caches, so they run one after another.
+        # Side by side, each would compute for itself whatever is not cached yet.
+        append_rows(FACT.refused(batch["facts"]), quarantine, batch.tag)
+        writes = []
+        for join, output in ((by_window, window_output), (by_interval, interval_output)):
             if output:
-                pairs = new_pairs(join, ["id"], (sent, seen), (earlier_sent, earlier_seen))
-                append_rows(pairs, output, batch.tag)
-
-        concurrently(
-            spark,
-            lambda: append_rows(FACT.refused(batch["facts"]), quarantine, batch.tag),
-            lambda: write(by_window, window_output),
-            lambda: write(by_interval, interval_output),
-        )
+                pairs = new_pairs(join, ["id"], (sent, seen), (earlier_sent, earlier_seen), batch)
+                writes.append(partial(append_rows, pairs, output, batch.tag))
+        concurrently(spark, *writes)
 
     inputs = {
         "facts": FACT.parse(line_stream(spark, facts)),

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from millrace.functions import ColumnOrName
 from millrace.functions.times import SECOND, micros, period_number, shifted
 from millrace.operators.skew import Salt, salted_join
 from millrace.operators.timeline import Timeline, latest, upcoming
+from millrace.streaming.state import BOUNDED, State
 
 
 def window_join(
@@ -83,19 +85,27 @@ def new_pairs(
     keys: Sequence[str],
     fresh: tuple[DataFrame, DataFrame],
     earlier: tuple[DataFrame | None, DataFrame | None],
+    state: State = BOUNDED,
 ) -> DataFrame:
     """The pairs of an inner join that have a fresh row on either side.
 
     Earlier rows are never paired with each other, and are shuffled only if their key is fresh.
+    Those are looked up once per batch of ``state``, however many joins and pair counts read them.
     """
+
+    def partners(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = narrowed_to(rows, wanted, keys)
+        # Spark knows a cache by its plan, so another join of the same rows finds it there.
+        return state.cache(found) if found.storageLevel == StorageLevel.NONE else found
+
     (left, right), (earlier_left, earlier_right) = fresh, earlier
     all_right = right
     if earlier_right is not None:
-        all_right = right.union(narrowed_to(earlier_right.select(right.columns), left, keys))
+        all_right = right.union(partners(earlier_right.select(right.columns), left))
     pairs = join(left, all_right)
     if earlier_left is None:
         return pairs
-    return pairs.union(join(narrowed_to(earlier_left.select(left.columns), right, keys), right))
+    return pairs.union(join(partners(earlier_left.select(left.columns), right), right))
 
 
 def as_of_join(

@@ -5,10 +5,12 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.frames import local_frame, narrowed_to
 from millrace.functions.times import DAY, HOUR
 from millrace.jobs import user_orders
+from millrace.jobs.time_joins import join_in_time
 from millrace.operators.changes import repeated
 from millrace.operators.joins import as_of_join, interval_join, window_join
 from millrace.operators.skew import Salt
@@ -18,6 +20,7 @@ from millrace.sinks import keyed_tables
 from millrace.sinks.folders import read_rows
 from millrace.sources.changelog import messages
 from millrace.sources.feeds import LINES, TOPIC_RECORDS, USER_CHANGES
+from millrace.streaming.batches import Batch
 from millrace.streaming.runs import Run, append_stream
 from tests.support import Inbox, assert_matches_sql, at, bag, rows_of, streamed, topic_record
 
@@ -72,6 +75,64 @@ def test_salted_stream_joins_match_across_batches_and_release_old_rows(
         assert set(rows_of(state.select(f"value.{side}_id"))) == {(newest,)}
 
 
+def joined_in_time(spark, folder, facts, changes):
+    """The ids of the pairs in the window output and in the interval output, after these batches."""
+    sources = (
+        Inbox(folder / "facts", LINES).deliver(*facts).feed,
+        Inbox(folder / "users", USER_CHANGES).deliver(*changes).feed,
+    )
+    outputs = {name: str(folder / name) for name in ("window_output", "interval_output")}
+    run = Run(str(folder / "checkpoint"), input_ends=True, batches=len(facts))
+    join_in_time(spark, *sources, str(folder / "quarantine"), run, **outputs)
+    return [bag(read_rows(spark, it).select("change_id", "line_id")) for it in outputs.values()]
+
+
+def insert(change_id, seconds, user):
+    return change_id, at(seconds), "c", None, (user, None), None
+
+
+def test_both_time_joins_share_one_read_of_the_kept_rows(spark, tmp_path, monkeypatch):
+    n_read, keep = spark.sparkContext.accumulator(0), Batch.keep
+
+    @F.udf("boolean")
+    def counted(_id):
+        n_read.add(1)
+        return True
+
+    def keep_and_count(*arguments):
+        kept = keep(*arguments)
+        return None if kept is None else kept.where(counted("id"))
+
+    monkeypatch.setattr(Batch, "keep", keep_and_count)
+    facts = [[(1, at(0), "7,a")], [(2, at(60), "7,b")]]
+    changes = [[insert(1, 0, 7)], [insert(2, 60, 7)]]
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    by_window, by_interval = joined_in_time(spark, tmp_path, facts, changes)
+
+    assert by_window == by_interval == Counter([(1, 1), (1, 2), (2, 1), (2, 2)])
+    assert n_read.value == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_kept_rows_pair_with_repeated_facts_and_never_on_a_null_id(spark, tmp_path):
+    early, later = (1, at(0), "7,a"), (4, at(7200), "7,c")
+    # The lines without a usable id are made up for the test.
+    facts = [[early, early, (2, at(0), ",b"), (3, at(0), None)], [], [later, later]]
+    changes = [
+        [insert(1, 0, 7), insert(1, 0, 7), insert(2, 0, None)],
+        [],
+        [insert(1, 3600, 7), insert(3, 3600, 7), insert(4, 3600, None)],
+    ]
+
+    by_window, by_interval = joined_in_time(spark, tmp_path, facts, changes)
+
+    assert by_window == {(1, 1): 2, (1, 4): 2, (3, 1): 2, (3, 4): 2}
+    assert by_interval == {(1, 1): 2, (3, 1): 2, (3, 4): 2}
+    refused = read_rows(spark, str(tmp_path / "quarantine")).select("line_id", "error")
+    assert sorted(rows_of(refused)) == [(2, "not_integer"), (3, "null_payload")]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_an_as_of_join_finds_the_nearest_version(spark, split_hot_keys, forward, inclusive):
