Sort only the late records when listing them by hour

Symptom: partition_late_recommit cached each batch a second time and shuffled and sorted all of it by hour, although only its late records are listed.
Evidence: The running count rescanned that cache five times per batch and shuffled 1.4 million rows (49 MB) to number 10,148 records.
Fix: An hour's late records are always its last ones, so only they are cached and ordered, and a count per hour supplies the rows ahead of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 733 s, shuffle 2.06 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.22 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2410 -> 2178 s, shuffle 12.46 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 42.76 -> 25.34 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 897 -> 765 s, shuffle 2.07 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 4.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, MICROSECOND, day_and_hour, floored, shifted
 from millrace.operators.expiring import drop_recent_copies
-from millrace.operators.running import running_count
+from millrace.operators.running import AMOUNT, after_earlier_totals, running_count
 from millrace.operators.timers import watermark_timers
 from millrace.operators.watermarks import Watermark, with_watermarks
 from millrace.operators.windows import with_window
@@ -81,6 +81,9 @@ def ingest_behavior(
         table.commit(due)
         batch.settle_value("pending_hours", lambda: sorted(waiting.difference(due)))
         if late_output:
+            if retry_window:
+                # The listing makes several passes, each of which would drop the copies anew.
+                rows = batch.cache(rows.drop("topic_partition", "payload"))
             append_rows(_late_records(rows, watermark, batch), late_output, batch.tag)
 
     run_batches(records, step, run)
@@ -168,11 +171,27 @@ def _commit_log(spark: SparkSession, location: str) -> RollupTable:
 
 
 def _late_records(rows: DataFrame, watermark: Watermark, batch: Batch) -> DataFrame:
+    """The late records, each with the rows that its hour has up to and with it.
+
+    The watermark never falls, so an hour's late records are its last ones. Only they need to be
+    put in order within the hour; the records ahead of them are just counted.
+    """
+    hour = ["window_end"]
     marked = with_watermarks(rows, RECORD_ORDER, watermark, state=batch)
-    hourly = batch.cache(with_window(marked, "rowtime", HOUR))
-    counted = running_count(hourly, ["window_end"], RECORD_ORDER, "n_rows_after", batch)
+    late = batch.cache(with_window(marked, "rowtime", HOUR).where("watermark_met > window_end"))
+    arrived = batch.cache(with_window(rows, "rowtime", HOUR).groupBy(hour).count())
+    # An hour's rows in all batches so far, less the late ones of this batch.
+    ahead = (
+        after_earlier_totals(arrived, hour, F.col("count"), "n_rows_after", batch)
+        .select(*hour, AMOUNT)
+        .union(late.select(*hour, F.lit(-1)))
+        .groupBy(hour)
+        .agg(F.sum(AMOUNT).alias("n_ahead"))
+    )
     return (
-        counted.where("watermark_met > window_end")
+        running_count(late, hour, RECORD_ORDER, "n_late")
+        .join(F.broadcast(ahead), hour)
+        .withColumn("n_rows_after", F.col("n_ahead") + F.col("n_late"))
         .withColumns({**day_and_hour("rowtime"), "watermark": F.col("watermark_met")})
         .select("record_id", "dt", "tim", "name", "id", "watermark", "n_rows_after")
     )
