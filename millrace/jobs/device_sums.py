Connect both device streams in one scan of the batch

Symptom: keyed_sum_match_stream scanned its batch twice in every pass, and read and parsed a quarter of its lines a second time.
Evidence: The batch was filtered into left and right and united again, so eight passes made sixteen scans, and both halves of the first raced to fill the cache.
Fix: connect can label inputs that already share a table, and the device sums job takes both inputs that way through Batch.connected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 641 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 4.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1786 -> 1453 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 64.86 -> 25.91 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 714 -> 609 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 10.89 -> 4.39 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -54,7 +54,7 @@ def match_device_sums(
         append_routed(with_route(result, F.col("other_sum").isNull()), main, side, batch.tag)
 
     def step(batch: Batch) -> None:
-        parsed = connect(left=batch["left"], right=batch["right"])
+        parsed = batch.connected("left", "right")
         append_rows(READING.refused(parsed).drop("side_rank"), quarantine, batch.tag)
         readings = READING.accepted(parsed)
         concurrently(

@@ -45,12 +45,19 @@ def with_processing_time(rows: DataFrame, name: str = "proctime") -> DataFrame:
     return rows.withColumn(name, F.current_timestamp())
 
 
-def connect(**sides: DataFrame) -> DataFrame:
+def connect(shared: DataFrame | None = None, /, **sides: DataFrame | Column) -> DataFrame:
     """Bring inputs of different types into one, so that they can share keyed state.
 
     ``side`` names a row's input and ``side_rank`` is its place among the arguments, which
     breaks ties in time. Columns of the other inputs are null.
+
+    Inputs that lie in one ``shared`` table are given as conditions, of which a row meets one at
+    most. That table is then scanned once, where a union would scan it for each input.
     """
+    if shared is not None:
+        side = F.coalesce(*(F.when(is_own, name) for name, is_own in sides.items()))
+        rank = F.coalesce(*(F.when(is_own, place) for place, is_own in enumerate(sides.values())))
+        return shared.where(side.isNotNull()).withColumns({"side": side, "side_rank": rank})
     return union_all(
         rows.withColumns({"side": F.lit(side), "side_rank": F.lit(rank)})
         for rank, (side, rows) in enumerate(sides.items())

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from millrace.frames import local_frame, union_all
 from millrace.functions import ColumnOrName
 from millrace.functions.times import micros
+from millrace.operators.transforms import connect
 from millrace.sinks.keyed_tables import RollupTable
 from millrace.storage import Created, Location
 from millrace.streaming.runs import Run, run_writers
@@ -51,6 +52,12 @@ class Batch(StoredState):
         """The rows of the named input."""
         return self._released.where(F.col(_INPUT) == name).select(*self._job.columns[name])
 
+    def connected(self, *names: str) -> DataFrame:
+        """The named inputs as ``connect`` brings them together, from one scan of the batch."""
+        columns = dict.fromkeys(column for name in names for column in self._job.columns[name])
+        rows = connect(self._released, **{name: F.col(_INPUT) == name for name in names})
+        return rows.select(*columns, "side", "side_rank")
+
     @cached_property
     def clock(self) -> int | None:
         reached = self.settle_value("newest_arrivals", self._newest_arrivals)
